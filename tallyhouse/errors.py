@@ -8,6 +8,9 @@ class DataError(Exception):
 class EmptyDelivery(DataError):
     """A load found no order rows."""
 
+    def __init__(self, message: str = "no order rows were delivered"):
+        super().__init__(message)
+
 
 class ConstraintViolation(DataError):
     """Rows break a key, a not-null rule or a reference."""

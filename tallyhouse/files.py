@@ -9,7 +9,8 @@ class FileSystem:
     """The file system that holds `root`: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -19,7 +20,12 @@ class FileSystem:
         return self._fs.exists(self._path(path))
 
     def glob(self, pattern: str) -> list[str]:
-        return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or [])
+        """The matching paths, sorted. They cross from the JVM as one text rather than one by one."""
+        matches = self._fs.globStatus(self._path(pattern))
+        if not matches:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        return sorted(getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths).split("\0"))
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -29,3 +35,6 @@ class FileSystem:
 
     def remove(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
+
+    def remove_on_exit(self, path: str) -> None:
+        self._fs.deleteOnExit(self._path(path))

@@ -1,4 +1,4 @@
-"""Connected components and PageRank as iterated joins, checkpointed after every iteration."""
+"""Connected components and PageRank as iterated joins, written out after every iteration."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import spread_join
-from tallyhouse.session import checkpoint, persisted
+from tallyhouse.scratch import materialize
+from tallyhouse.session import persisted
 
 LINKS_PER_SHARD = 10_000
 
@@ -23,7 +24,7 @@ def link_by_shared_key(members: DataFrame, node: str, keys: Sequence[str]) -> Da
         .agg(F.min(node).alias("parent"), F.max(node).alias("_last"))
         .where(F.col("parent") != F.col("_last"))
     )
-    return spread_join(members, shared, keys, "inner", spread_by=[node]).select(F.col(node).alias("node"), "parent")
+    return spread_join(members, shared, keys, "inner").select(F.col(node).alias("node"), "parent")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,9 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014). Chains shrink by half per iteration, whatever their length.
     """
     downward = edges.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
-    edges = checkpoint(downward.where(F.col("node") != F.col("parent")).distinct())
+    edges = materialize(downward.where(F.col("node") != F.col("parent")).distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
@@ -72,7 +73,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     outgoing = links.groupBy("source").agg(
         F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards")
     )
-    nodes = checkpoint(nodes.join(outgoing.selectExpr("source AS node", "shards"), "node", "left"))
+    nodes = materialize(nodes.join(outgoing.selectExpr("source AS node", "shards"), "node", "left"))
     node_count = nodes.count()
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
@@ -102,6 +103,6 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
                 .agg(F.max("shards").alias("shards"), F.sum("received").alias("received"))
             )
             along_links = Observation()
-            state = checkpoint(arrived.observe(along_links, F.sum("received").alias("score")))
+            state = materialize(arrived.observe(along_links, F.sum("received").alias("score")))
             even_share = (1.0 - along_links.get["score"]) / node_count
     return state.select("node", (F.col("received") + even_share).alias("score"))

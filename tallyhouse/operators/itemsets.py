@@ -10,14 +10,12 @@ only probed for the sets that did show up, which makes the counts exact.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.picking import flag_members, top_rows
 from tallyhouse.operators.skew import spread_join
-from tallyhouse.session import checkpoint
+from tallyhouse.scratch import materialize
 
 NARROW_BASKET = 32
 MAX_HELD_BACK = 16
@@ -28,28 +26,28 @@ _GROUP = ["prefix", "basket"]
 _PAIR = ["prefix", "item", "partner"]
 
 
-def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int | None = None) -> DataFrame:
-    """Every set of items, single ones included, that at least `min_baskets` baskets contain.
+def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int | None = None) -> list[DataFrame]:
+    """The sets of items that at least `min_baskets` baskets contain: single items, pairs, and so on.
 
-    `contents` holds distinct (`basket`, `item`) rows and is read several times. The result has
-    `items`, in ascending order, and `baskets`.
+    `contents` holds distinct (`basket`, `item`) rows and is read several times. The result has one
+    frame per size, at least two, with `items` in ascending order and `baskets`.
     """
     no_items = F.array().cast(f"array<{contents.schema['item'].dataType.simpleString()}>")
     found = contents.select(no_items.alias("prefix"), "basket", "item")
     levels = []
     while True:
-        frequent = checkpoint(
+        frequent = materialize(
             found.groupBy("prefix", "item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
         )
         levels.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
-        if len(levels) == max_size or not _can_grow(frequent):
-            return reduce(DataFrame.unionByName, levels)
-        members = checkpoint(spread_join(found, frequent.drop("baskets"), ["prefix", "item"], "left_semi"))
+        if len(levels) > 1 and (len(levels) == max_size or not _can_grow(frequent)):
+            return levels
+        members = materialize(spread_join(found, frequent.drop("baskets"), ["prefix", "item"], "left_semi"))
         found = _pairs(members, min_baskets).select(
             F.array_append("prefix", F.col("item")).alias("prefix"), "basket", F.col("partner").alias("item")
         )
         if len(levels) + 1 != max_size:
-            found = checkpoint(found)
+            found = materialize(found)
 
 
 def _can_grow(frequent: DataFrame) -> bool:
@@ -58,19 +56,19 @@ def _can_grow(frequent: DataFrame) -> bool:
 
 def _pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """Every basket of every pair that can be frequent, along with some of pairs that cannot."""
-    wide = checkpoint(members.groupBy(*_GROUP).agg(F.count("*").alias("width")).where(F.col("width") > NARROW_BASKET))
+    wide = materialize(members.groupBy(*_GROUP).agg(F.count("*").alias("width")).where(F.col("width") > NARROW_BASKET))
     if wide.isEmpty():
         return members.join(_as_partners(members), _GROUP).where(F.col("item") < F.col("partner"))
 
     held_back = min(min_baskets - 1, MAX_HELD_BACK)
-    sized = checkpoint(spread_join(members, wide, _GROUP))
+    sized = materialize(spread_join(members, wide, _GROUP))
     widest = top_rows(sized.dropna(subset="width"), ["prefix", "item"], [F.desc("width"), "basket"], held_back, "_rank")
-    flagged = checkpoint(flag_members(sized, widest, [*_GROUP, "item"], "held"))
+    flagged = materialize(flag_members(sized, widest, [*_GROUP, "item"], "held"))
     held, in_play = flagged.where("held").drop("held", "width"), flagged.where("NOT held").drop("held")
 
-    direct = checkpoint(_pair_in_shards(in_play))
+    direct = materialize(_pair_in_shards(in_play))
     candidates = direct.groupBy(*_PAIR).count().where(F.col("count") >= min_baskets - held_back).drop("count")
-    candidates = checkpoint(candidates)
+    candidates = materialize(candidates)
     item_held = spread_join(candidates, held, ["prefix", "item"], "inner").join(
         _as_partners(sized.dropna(subset="width")), [*_GROUP, "partner"], "left_semi"
     )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpoint
+from tallyhouse.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,8 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **
     Without keys all rows are one group. Rows that tie on `order` stay in one range, so the order
     should end in something nearly unique.
     """
-    # Range bounds come from a sample. The checkpoint pins them for both of the readers below.
-    placed = checkpoint(
+    # Range bounds come from a sample. Writing the rows pins them for both of the readers below.
+    placed = materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_all": F.lit(0), "_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})

@@ -1,53 +1,65 @@
-"""Joins against a lookup table when some keys of the large side are hot."""
+"""Finding the values that dominate a column, and joining on keys that have such values."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import fits_broadcast
+
 # A key is hot when it holds one row in this many, so there are never more hot keys than this.
 MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 1_000
 
+# The tasks' sketches are merged in this many groups first, so that no task reads them all.
+MERGE_GROUPS = 256
+
 
-def frequent_values(value: Column | str, count: int) -> Column:
-    """An aggregate: the `count` most frequent values with their estimated row counts.
+def frequent_values(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """The `count` most frequent values of each of `columns`, which must be of one type.
 
-    It is a mergeable sketch of fixed size that is off by at most 1/(10 * count) of the rows.
+    The result has `column_name`, `value`, `estimated_rows` and the column's exact number of
+    non-null `all_rows`. Only fixed-size sketches are shuffled, and an estimate is off by less
+    than 1/(10 * count) of the rows.
     """
-    return F.call_function("approx_top_k", value, F.lit(count), F.lit(30 * count))
+    values = rows.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL")
+    sketches = values.groupBy("column_name", (F.spark_partition_id() % MERGE_GROUPS).alias("_group")).agg(
+        F.count("*").alias("all_rows"), F.expr(f"approx_top_k_accumulate(value, {30 * count}) AS sketch")
+    )
+    merged = sketches.groupBy("column_name").agg(
+        F.sum("all_rows").alias("all_rows"), F.expr(f"approx_top_k_combine(sketch, {30 * count}) AS sketch")
+    )
+    return merged.selectExpr(
+        "column_name", f"inline(approx_top_k_estimate(sketch, {count})) AS (value, estimated_rows)", "all_rows"
+    )
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hot keys, found in one pass without shuffling the rows."""
-    row_count, frequent = rows.agg(F.count("*"), frequent_values(F.xxhash64(*keys), MAX_HOT_KEYS)).first()
-    threshold = max(row_count / MAX_HOT_KEYS, MIN_HOT_ROWS)
-    return [key for key, key_rows in frequent if key_rows >= threshold]
+    """The hashes of the hot keys: at most `MAX_HOT_KEYS`, found in one pass."""
+    frequent = frequent_values(rows.select(F.xxhash64(*keys).alias("key")), ["key"], MAX_HOT_KEYS)
+    hot = frequent.where(f"estimated_rows >= greatest(all_rows / {MAX_HOT_KEYS}, {MIN_HOT_ROWS})")
+    return [row.value for row in hot.collect()]
 
 
 def spread_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    spread_by: Sequence[str] | None = None,
-    hot: Sequence[int] | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Join `rows` to `lookup`, which has few rows per key, without overloading a task.
 
-    The rows of a hot key, null included, are salted by a hash of `spread_by` (all columns by
-    default) and its lookup rows are repeated once per salt. Other keys are joined as usual, and
-    Spark still broadcasts a lookup that it measures to be small. `rows` is read once more to find
-    the hot keys unless they are given. The keys must have the same types on both sides.
+    A lookup within the session's broadcast limit is broadcast. Otherwise the rows of each hot key,
+    null included, are salted by a hash of their columns and its lookup rows are repeated once per
+    salt, while other keys are joined as usual. Finding the hot keys reads `rows` once more, or
+    `keys_like` if a cheaper frame has the same hot keys. Keys must have the same types on both sides.
     """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hot = find_hot_keys(rows if keys_like is None else keys_like, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt_count = F.when(F.xxhash64(*keys).isin(list(hot)), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*(spread_by or rows.columns)), salt_count))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt_count = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salt_count).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

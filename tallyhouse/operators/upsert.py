@@ -16,15 +16,17 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], keep: Se
     An incoming null replaces a stored value like any other. Only the columns in `keep` retain
     their stored value. Keys must be unique and non-null on both sides.
     """
-    values = [name for name in stored.columns if name not in keys]
-    both = stored.select(*keys, F.struct(*values).alias("_stored")).join(
-        incoming.select(*keys, F.struct(*values).alias("_incoming")), list(keys), "full"
-    )
-    newest, oldest = F.coalesce("_incoming", "_stored"), F.coalesce("_stored", "_incoming")
-    return both.select(
-        name if name in keys else (oldest if name in keep else newest)[name].alias(name) for name in stored.columns
+    values = f"struct({', '.join(name for name in stored.columns if name not in keys)})"
+    both = stored.selectExpr(*keys, f"{values} AS _stored").join(
+        incoming.selectExpr(*keys, f"{values} AS _incoming"), list(keys), "full"
     )
 
+    def merged(name: str) -> str:
+        sides = "_stored, _incoming" if name in keep else "_incoming, _stored"
+        return name if name in keys else f"coalesce({sides}).{name} AS {name}"
+
+    return both.selectExpr(*map(merged, stored.columns))
+
 
 def with_new_ids(rows: DataFrame, keys: Sequence[str], after: int, name: str = "id") -> DataFrame:
     """Give each row a distinct id above `after`.
@@ -35,4 +37,4 @@ def with_new_ids(rows: DataFrame, keys: Sequence[str], after: int, name: str = "
     """
     lane = F.pmod(F.xxhash64(*keys), F.lit(ID_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint") - 1
-    return rows.withColumn(name, F.lit(after + 1) + turn * ID_LANES + lane)
+    return rows.withColumn(name, turn * ID_LANES + lane + (after + 1))

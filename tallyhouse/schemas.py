@@ -12,6 +12,8 @@ TOTAL = "decimal(38,2)"
 
 EXPORT = "export"
 INCREMENT = "increment"
+STREAM = "stream"
+
 SHIPPED = "shipped"
 REFUNDED = "refunded"
 
@@ -39,9 +41,9 @@ class Table:
         return f"{self.layer}.{self.name}"
 
 
-# Where a staged row came from. `delivery` names the export or increment that carried it and
-# `source` says which of the two it is. (`load_order`, `row_no`) is unique within a feed that has
-# row numbers, and orders its rows from the earliest delivered to the latest.
+# Where a staged row came from. `delivery` names the export, increment or micro-batch that carried
+# it and `source` says which of these it is. Among the deliveries of one load, (`load_order`,
+# `row_no`) is unique in a feed that has row numbers, and runs from the earliest row to the latest.
 LINEAGE = {
     "delivery": "string",
     "source": "string",
@@ -49,6 +51,7 @@ LINEAGE = {
     "load_order": "int",
     "row_no": "bigint",
 }
+DELIVERY = ("delivery", "source", "batch_date", "load_order")
 ARRIVAL = ("load_order", "row_no")
 
 # What is kept of a CSV line, so that a line that cannot be read can still be quarantined.
@@ -224,7 +227,7 @@ SALE_ID_MARKS = Table("ops", "sale_id_marks", {"last_id": "bigint"})
 LOAD_LOG = Table(
     "ops",
     "load_log",
-    {"business_date": "date", "outcome": "string", "detail": "string", "logged_at": "timestamp"},
+    {"business_date": "date", "outcome": "string", "error": "string", "detail": "string", "logged_at": "timestamp"},
 )
 
 CORE_TABLES = (*(feed.staging for feed in FEEDS), CALENDAR, CITIES, CUSTOMERS, ITEMS, SALES, RETENTION)

@@ -1,12 +1,13 @@
-"""Spark sessions, the shared scratch folder and concurrent actions."""
+"""Spark sessions, their settings and concurrent actions."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,54 +15,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+_settings_lock = threading.RLock()
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **settings: str) -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on this machine, for tests and small data. Clusters use `spark-submit` instead."""
     defaults = {
+        "spark.driver.memory": "8g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tallyhouse-"),
-        # Listing a few hundred local folders is quicker than starting a Spark job to list them.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # A daily run generates more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tallyhouse")
-    return builder.config(map={**defaults, **settings}).getOrCreate()
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
-
-    Only a single-machine session may go without the setting; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that the whole cluster shares")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a short `with` block, those of `settings` that the session leaves unset."""
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for `rows`: measured for files and caches, too high after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the actions of a `with` block."""
+    """Cache `rows` for the actions of a `with` block. What an executor loses is computed again."""
     try:
         yield rows.persist()
     finally:
@@ -75,5 +76,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with a write that is still running.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,7 +1,7 @@
 """The warehouse: Parquet tables under one root folder, registered in Spark's catalog.
 
 Everything needed to go on after a stop lies in the folder, so a new session with an empty
-catalog picks the warehouse up where the last one left it. One job writes to a table at a time.
+catalog picks the warehouse up where the last one left it. One job uses a table at a time.
 """
 
 from __future__ import annotations
@@ -10,38 +10,31 @@ import hashlib
 import logging
 import threading
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.files import FileSystem
-from tallyhouse.schemas import CORE_TABLES, Table, ddl, without
-from tallyhouse.session import concurrently, scratch_folder
+from tallyhouse.operators.upsert import upsert
+from tallyhouse.schemas import CORE_TABLES, Columns, Table, ddl, without
+from tallyhouse.scratch import scratch_folder
+from tallyhouse.session import default_settings, estimated_bytes
 
 log = logging.getLogger(__name__)
 
-APPROVED = "_APPROVED"
-PUBLISHED = "_PUBLISHED"
-
+SMALL_WRITE_BYTES = 64 << 20
 
-@dataclass(frozen=True)
-class Draft:
-    """New contents for some partitions of a table, safely written but not yet visible."""
-
-    table: Table
-    folder: str
-    rows: DataFrame
+# Markers in a draft's folder: its rows are complete, and they have reached the table.
+COMPLETE = "_COMPLETE"
+PUBLISHED = "_PUBLISHED"
 
 
 class Warehouse:
     """Reads and writes the tables under `root`.
 
-    Each layer (staging, mart, quarantine, ops) is a catalog schema whose name starts with
-    `prefix`. The default prefix is derived from the root, so that warehouses never mix; pass
+    Each layer (staging, mart, quarantine, reports, ops) is a catalog schema whose name starts
+    with `prefix`. The default prefix is derived from the root, so that warehouses never mix; pass
     `prefix=""` for plain names such as `mart.f_sales`.
     """
 
@@ -50,8 +43,10 @@ class Warehouse:
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
         self.prefix = f"w{hashlib.sha256(self.root.encode()).hexdigest()[:12]}_" if prefix is None else prefix
-        self._opened: set[str] = set()
+        self._tables_by_layer: dict[str, set[str]] = {}
+        self._stored_columns: dict[str, Columns] = {}
         self._catalog_lock = threading.Lock()
+        self._recovery_lock = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -67,143 +62,189 @@ class Warehouse:
     def set_up(self) -> Warehouse:
         """Create the staging and mart tables that are missing and add columns that they lack."""
         for table in CORE_TABLES:
-            self._open(table)
+            self._register(table)
         return self
 
-    def read(self, table: Table) -> DataFrame:
-        self._finish_stopped_drafts(table)
-        return self.spark.table(self._open(table)).select(*table.columns)
-
-    def partitions(self, table: Table) -> list[str]:
-        listing = self.spark.sql(f"SHOW PARTITIONS {self._open(table)}").collect()
-        return [unquote(row.partition.partition("=")[2]) for row in listing]
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
+        """The table as it is now. Naming `partitions` spares listing the files of the others."""
+        self._finish_stopped_rewrites(table)
+        reader = self.spark.read.schema(ddl(table.columns))
+        if partitions is None:
+            folders = self._files.glob(self.location(table))
+        else:
+            stored = self._partition_folders(table)
+            folders = [stored[value] for value in {str(value) for value in partitions} & stored.keys()]
+        if folders:
+            reader = reader.option("basePath", self.location(table))
+        # Spark would start a task for every folder that it lists; one for every core is quicker.
+        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            rows = reader.parquet(*folders)
+        return rows.selectExpr(*table.columns)
+
+    def partitions(self, table: Table) -> set[str]:
+        """The values of the table's partition column, as text."""
+        self._finish_stopped_rewrites(table)
+        return set(self._partition_folders(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows`, matching columns by name. Columns that they lack are left null."""
         self._insert(table, rows, overwrite=False)
 
+    def append_records(self, table: Table, records: Sequence[tuple]) -> None:
+        """Add a few rows of bookkeeping, given in the order of the table's columns."""
+        row = f"({', '.join('?' for _ in table.columns)})"
+        values = f"VALUES {', '.join(row for _ in records)} AS records({', '.join(table.columns)})"
+        rows = self.spark.sql(values, args=[value for record in records for value in record])
+        self._conformed(table, rows).coalesce(1).write.insertInto(self.name(table))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
+        """Make `rows`, which must not be computed from the table, the whole table."""
         if table.partition is None or not self.partitions(table):
             self._insert(table, rows, overwrite=True)
             return
-        writer = self._arranged(table, rows).write.option("partitionOverwriteMode", "static")
+        writer = self._clustered(table, self._conformed(table, rows)).write.option("partitionOverwriteMode", "static")
         writer.parquet(self.location(table), mode="overwrite", partitionBy=table.partition)
         self.spark.sql(f"REPAIR TABLE {self.name(table)} SYNC PARTITIONS")
 
-    def replace_partitions(self, table: Table, rows: DataFrame, including: Collection = ()) -> None:
-        """Replace the partitions that `rows` fall in, and empty the others of `including`."""
-        stale = {str(value) for value in including}
-        if stale:
-            stale &= set(self.partitions(table))
-        if stale:
-            stale -= {row[0] for row in rows.select(F.col(table.partition).cast("string")).distinct().collect()}
+    def publish(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the table with `rows` and read it back."""
+        self.replace(table, rows)
+        return self.read(table)
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall in. Each appears whole or not at all."""
+        self._finish_stopped_rewrites(table)
         self._insert(table, rows, overwrite=True)
-        for value in sorted(stale):
-            self._empty_partition(table, value)
 
-    def draft(self, table: Table, rows: DataFrame, including: Collection = (), change: str | None = None) -> Draft:
-        """Write the future contents of some partitions next to the table.
+    def empty_partitions(self, table: Table, partitions: Collection) -> None:
+        """Leave no rows in `partitions`."""
+        if not partitions:
+            return
+        for value in sorted({str(value) for value in partitions} & self._partition_folders(table).keys()):
+            partition = f"PARTITION ({table.partition} = {_quoted(value)})"
+            nulls = ", ".join("NULL" for _ in without(self._register(table), table.partition))
+            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {partition} SELECT {nulls} WHERE false")
+
+    def upsert(self, table: Table, rows: DataFrame, partitions: Collection, keep: Sequence[str] = ()) -> None:
+        """Insert or replace `rows` by the table's key, touching only the `partitions` that they fall in.
+
+        A replaced row retains its stored values in the columns `keep`.
+        """
+        if self.partitions(table).isdisjoint(str(value) for value in partitions):
+            self._insert(table, rows, overwrite=True)
+        else:
+            self.rewrite(table, upsert(self.read(table, partitions), rows, table.key, keep))
+
+    def rewrite(self, table: Table, rows: DataFrame, including: Collection = (), change: str | None = None) -> None:
+        """Replace the partitions that `rows` fall in, where `rows` are computed from the table itself.
 
-        Rows computed from a table cannot safely overwrite it: a stop in the middle of the write
-        would leave nothing to compute them from again. A draft can be published any number of
-        times. `including` names partitions to replace even if the draft has no rows for them,
-        and `change` gives the draft a name that `is_published` remembers.
+        A stop in the middle of a plain overwrite would leave nothing to compute them from again.
+        So they are first written to a draft beside the table, and if the overwrite is cut short,
+        the next read repeats it from there. `including` names partitions to replace even if no
+        rows are left for them, and `change` is a name that `has_change` will remember.
         """
-        folder = f"{self._drafts(table)}/{change or 'unnamed'}.{uuid.uuid4().hex}"
-        rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items())).write.parquet(f"{folder}/rows")
+        draft = f"{self.root}/_drafts/{table}/{uuid.uuid4().hex}"
+        self._conformed(table, rows).write.parquet(f"{draft}/rows")
         for value in including:
-            self._files.touch(f"{folder}/partition={value}")
-        return self._draft_at(table, folder)
-
-    def publish(self, draft: Draft) -> None:
-        """Swap a draft's partitions into the table. After a stop, the next read finishes the swap."""
-        self._files.touch(f"{draft.folder}/{APPROVED}")
-        self._swap_in(draft)
-        named = not draft.folder.startswith(f"{self._drafts(draft.table)}/unnamed.")
-        self._files.remove(f"{draft.folder}/rows" if named else draft.folder)
-
-    def is_published(self, table: Table, change: str) -> bool:
-        """Whether the table holds the named change, so that a replay can skip it."""
-        self._finish_stopped_drafts(table)
-        return bool(self._files.glob(f"{self._drafts(table)}/{change}.*/{PUBLISHED}"))
-
-    def import_tables(self, rows_by_table: list[tuple[Table, DataFrame]]) -> Warehouse:
-        """Take over the contents of an existing mart, replacing those of the tables given."""
-        concurrently(self.spark, *(partial(self.replace, table, rows) for table, rows in rows_by_table))
-        return self
+            self._files.touch(f"{draft}/partition={value}")
+        if change is not None:
+            self._files.touch(f"{draft}/change={change}")
+        with self._recovery_lock:
+            self._files.touch(f"{draft}/{COMPLETE}")
+            self._publish_draft(table, draft)
+            self._files.remove(draft)
+
+    def has_change(self, table: Table, change: str) -> bool:
+        """Whether a rewrite of this name has happened, so that a replay can skip it."""
+        self._finish_stopped_rewrites(table)
+        return self._files.exists(f"{self.root}/_changes/{table}/{change}")
+
+    def _publish_draft(self, table: Table, draft: str) -> None:
+        rows = self.spark.read.schema(ddl(table.columns)).parquet(f"{draft}/rows")
+        self._insert(table, rows, overwrite=True)
+        if including := self._marked(draft, "partition"):
+            filled = rows.selectExpr(f"CAST({table.partition} AS string)").distinct().collect()
+            self.empty_partitions(table, including.keys() - {value for (value,) in filled})
+        for change in self._marked(draft, "change"):
+            self._files.touch(f"{self.root}/_changes/{table}/{change}")
+        self._files.touch(f"{draft}/{PUBLISHED}")
+
+    def _finish_stopped_rewrites(self, table: Table) -> None:
+        for marker in self._files.glob(f"{self.root}/_drafts/{table}/*/{COMPLETE}"):
+            draft = marker.removesuffix(f"/{COMPLETE}")
+            with self._recovery_lock:
+                if self._files.exists(marker) and not self._files.exists(f"{draft}/{PUBLISHED}"):
+                    log.warning("finishing a stopped write to %s", table)
+                    self._publish_draft(table, draft)
+
+    def _partition_folders(self, table: Table) -> dict[str, str]:
+        return self._marked(self.location(table), table.partition)
+
+    def _marked(self, folder: str, label: str) -> dict[str, str]:
+        """The paths `folder/label=value`, by value."""
+        paths = self._files.glob(f"{folder}/{label}=*")
+        return {unquote(path.rpartition(f"/{label}=")[2]): path for path in paths}
+
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
+        self._clustered(table, self._conformed(table, rows)).write.insertInto(self.name(table), overwrite=overwrite)
 
-    def _open(self, table: Table) -> str:
-        name = self.name(table)
+    def _conformed(self, table: Table, rows: DataFrame) -> DataFrame:
+        """`rows` with the table's stored columns, in their order and of their types."""
+        present = {name: f"`{name}`" for name in rows.columns}
+        columns = self._register(table).items()
+        return rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns))
+
+    def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """`rows` arranged into well-sized files.
+
+        Rebalancing splits a partition that holds a large share of the rows over many tasks. It
+        would also give a small write to a single task, however many folders that has to create.
+        """
+        if table.partition is None:
+            return rows.hint("rebalance")
+        if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, table.partition)
+        return rows.hint("rebalance", table.partition)
+
+    def _register(self, table: Table) -> Columns:
+        """Make sure that the catalog has the table with all its columns, and return them as stored."""
         with self._catalog_lock:
-            if str(table) not in self._opened:
-                if self.spark.catalog.tableExists(name):
-                    self._add_missing_columns(table)
-                else:
-                    self._create(table)
-                self._opened.add(str(table))
-        return name
-
-    def _create(self, table: Table) -> None:
-        if table.layer not in self._opened:
-            folder = _quoted(f"{self.root}/{table.layer}")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{table.layer} LOCATION {folder}")
-            self._opened.add(table.layer)
-        has_files = self._files.exists(self.location(table))
+            if str(table) not in self._stored_columns:
+                is_known = table.name in self._known_tables(table.layer)
+                self._stored_columns[str(table)] = self._migrate(table) if is_known else self._create(table)
+            return self._stored_columns[str(table)]
+
+    def _known_tables(self, layer: str) -> set[str]:
+        if layer not in self._tables_by_layer:
+            schema = f"{self.prefix}{layer}"
+            if self.spark.catalog.databaseExists(schema):
+                listing = self.spark.sql(f"SHOW TABLES IN {schema}").collect()
+            else:
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(f'{self.root}/{layer}')}")
+                listing = []
+            self._tables_by_layer[layer] = {row.tableName for row in listing if not row.isTemporary}
+        return self._tables_by_layer[layer]
+
+    def _create(self, table: Table) -> Columns:
         self._files.make_folder(self.location(table))
         self.spark.sql(
-            f"CREATE TABLE {self.name(table)} ({ddl(table.columns)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(table.columns)}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') "
             + (f"PARTITIONED BY ({table.partition}) " if table.partition else "")
             + f"LOCATION {_quoted(self.location(table))}"
         )
-        if has_files and table.partition:
+        if table.partition is None:
+            return table.columns
+        if self._partition_folders(table):
             self.spark.catalog.recoverPartitions(self.name(table))
+        return {**without(table.columns, table.partition), table.partition: table.columns[table.partition]}
 
-    def _add_missing_columns(self, table: Table) -> None:
-        missing = without(table.columns, *self.spark.table(self.name(table)).columns)
-        if missing:
+    def _migrate(self, table: Table) -> Columns:
+        if missing := without(table.columns, *self.spark.table(self.name(table)).columns):
             log.info("adding %s to %s", ", ".join(missing), table)
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({ddl(missing)})")
-
-    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
-        """`rows` in the table's stored column order, clustered into well-sized files.
-
-        Rebalancing splits a partition that holds a large share of the rows over many tasks.
-        """
-        present = set(rows.columns)
-        conformed = rows.select(
-            (F.col(column.name) if column.name in present else F.lit(None)).cast(column.dataType).alias(column.name)
-            for column in self.spark.table(self._open(table)).schema
-        )
-        return conformed.hint("rebalance", table.partition) if table.partition else conformed.hint("rebalance")
-
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        self._arranged(table, rows).write.insertInto(self.name(table), overwrite=overwrite)
-
-    def _empty_partition(self, table: Table, value: str) -> None:
-        partition = f"PARTITION ({table.partition} = {_quoted(value)})"
-        nulls = ", ".join("NULL" for _ in without(table.columns, table.partition))
-        self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {partition} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}")
-
-    def _drafts(self, table: Table) -> str:
-        return f"{self.root}/_drafts/{table}"
-
-    def _draft_at(self, table: Table, folder: str) -> Draft:
-        return Draft(table, folder, self.spark.read.schema(ddl(table.columns)).parquet(f"{folder}/rows"))
-
-    def _swap_in(self, draft: Draft) -> None:
-        including = [path.rpartition("/partition=")[2] for path in self._files.glob(f"{draft.folder}/partition=*")]
-        self.replace_partitions(draft.table, draft.rows, including)
-        self._files.touch(f"{draft.folder}/{PUBLISHED}")
-
-    def _finish_stopped_drafts(self, table: Table) -> None:
-        for rows in self._files.glob(f"{self._drafts(table)}/*/rows"):
-            folder = rows.removesuffix("/rows")
-            if self._files.exists(f"{folder}/{APPROVED}") and not self._files.exists(f"{folder}/{PUBLISHED}"):
-                log.warning("finishing a stopped write to %s", table)
-                self._swap_in(self._draft_at(table, folder))
+        return dict(self.spark.table(self.name(table)).dtypes)
 
 
 def _quoted(text: str) -> str:
