@@ -20,12 +20,8 @@ class FileSystem:
         return self._fs.exists(self._path(path))
 
     def glob(self, pattern: str) -> list[str]:
-        """The matching paths, sorted. They cross from the JVM as one text rather than one by one."""
-        matches = self._fs.globStatus(self._path(pattern))
-        if not matches:
-            return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        return sorted(getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths).split("\0"))
+        """The matching paths, sorted."""
+        return sorted(match.getPath().toString() for match in self._fs.globStatus(self._path(pattern)) or ())
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

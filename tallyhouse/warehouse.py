@@ -14,6 +14,7 @@ from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.files import FileSystem
 from tallyhouse.operators.upsert import upsert
@@ -93,9 +94,8 @@ class Warehouse:
 
     def append_records(self, table: Table, records: Sequence[tuple]) -> None:
         """Add a few rows of bookkeeping, given in the order of the table's columns."""
-        row = f"({', '.join('?' for _ in table.columns)})"
-        values = f"VALUES {', '.join(row for _ in records)} AS records({', '.join(table.columns)})"
-        rows = self.spark.sql(values, args=[value for record in records for value in record])
+        literals = F.array(*(F.struct(*map(F.lit, record)).cast(f"struct<{ddl(table.columns)}>") for record in records))
+        rows = self.spark.range(1).select(F.inline(literals))
         self._conformed(table, rows).coalesce(1).write.insertInto(self.name(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
