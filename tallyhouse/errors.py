@@ -22,3 +22,7 @@ class BatchRefused(DataError):
 
 class Stopped(Exception):
     """A job was asked to stop between two steps. Running it again resumes it."""
+
+
+class MissingModel(LookupError):
+    """Scoring asked for a model that was never fitted in this warehouse."""

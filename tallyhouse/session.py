@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -12,6 +13,9 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.schemas import Columns, ddl
 
 T = TypeVar("T")
 
@@ -50,6 +54,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
 
 
+def literal_rows(spark: SparkSession, columns: Columns, records: Sequence[tuple]) -> DataFrame:
+    """A few `records` as a DataFrame. Unlike `createDataFrame`, reading it starts no Python workers."""
+    text = json.dumps([dict(zip(columns, record, strict=True)) for record in records], default=str)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{ddl(columns)}>>")))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size for `rows`: measured for files and caches, too high after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
