@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection, Iterable
+from contextlib import closing
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
+# What Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def glob_literal(path: str) -> str:
+    """`path` as a glob pattern that matches nothing else."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
 
 class FileSystem:
     """The file system that holds `root`: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -21,7 +33,21 @@ class FileSystem:
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, sorted."""
-        return sorted(match.getPath().toString() for match in self._fs.globStatus(self._path(pattern)) or ())
+        matches = self._fs.globStatus(self._path(pattern)) or ()
+        return sorted(matches[place].getPath().toString() for place in range(len(matches)))
+
+    def labelled(self, folder: str, label: str, among: Collection | None = None) -> dict[str | None, str]:
+        """The paths `folder/label=value` by value, as text: all, or those `among` the given values."""
+        wanted = None if among is None else {None if value is None else str(value) for value in among}
+        if wanted is not None and not wanted:
+            return {}
+        # Spark escapes some characters in folder names. A wildcard stands in for any that it might.
+        patterns = {re.sub(r"[^\w. -]", "*", value or "*") for value in wanted or [None]}
+        paths = self.glob(f"{glob_literal(folder)}/{label}={{{','.join(patterns)}}}")
+        found = {unquote(path.rpartition(f"/{label}=")[2]): path for path in paths}
+        if NULL_PARTITION in found:
+            found[None] = found.pop(NULL_PARTITION)
+        return {value: path for value, path in found.items() if wanted is None or value in wanted}
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -29,6 +55,14 @@ class FileSystem:
     def touch(self, path: str) -> None:
         self._fs.createNewFile(self._path(path))
 
+    def write_lines(self, path: str, lines: Iterable[str]) -> None:
+        with closing(self._fs.create(self._path(path))) as stream:
+            stream.write("\n".join(lines).encode())
+
+    def read_lines(self, path: str) -> list[str]:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode().split("\n")
+
     def remove(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 

@@ -22,18 +22,18 @@ def folded_name(name: Column | str) -> Column:
     return F.nullif(F.regexp_replace(decompose(name), r"[^\p{L}\p{N}]", ""), F.lit(""))
 
 
-def typo_patterns(name: str) -> Column:
-    """An array of hashed patterns that two values of the column `name` share if one typo tells them apart.
+def typo_patterns(name: str, place: str) -> Column:
+    """The patterns that two values of the column `name` share if one typo at `place` tells them apart.
 
-    A wildcard replaces each letter in turn and is put into each gap: a wrong letter gives both names
-    the same pattern, and so does a missing one. Swapped neighbours are put in order instead. All
-    names that share a pattern are within one typo of each other, so no pairs have to be verified.
+    A wildcard replaces the letter and is put before it: a wrong letter gives both names the same
+    pattern, and so does a missing one. Swapped neighbours are put in order instead. All names that
+    share a pattern are within one typo of each other, so no pairs have to be verified.
     """
-    letter, following = f"substr({name}, i, 1)", f"substr({name}, i + 1, 1)"
-    patterns = [
-        f"overlay({name}, '?', i, 1)",
-        f"overlay({name}, '?', i, 0)",
-        f"overlay({name}, '~' || least({letter}, {following}) || greatest({letter}, {following}), i, 2)",
-    ]
-    hashed = ", ".join(f"unhex(md5({pattern}))" for pattern in patterns)
-    return F.expr(f"flatten(transform(sequence(1, char_length({name}) + 1), i -> array({hashed})))")
+    neighbours = f"substr({name}, {place}, 1), substr({name}, {place} + 1, 1)"
+    return F.expr(
+        f"""array(
+            overlay({name}, '?', {place}, 1),
+            overlay({name}, '?', {place}, 0),
+            overlay({name}, '~' || least({neighbours}) || greatest({neighbours}), {place}, 2)
+        )"""
+    )

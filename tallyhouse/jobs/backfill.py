@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime, timedelta
@@ -16,6 +17,8 @@ from tallyhouse.schemas import LOAD_LOG
 from tallyhouse.sources import Deliveries, open_deliveries
 from tallyhouse.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LOADED = "loaded"
 FAILED = "failed"
 
@@ -60,7 +63,9 @@ def run_backfill(
     outcomes = []
     for run in batched((day for day in days if day not in finished), days_per_run):
         run_outcomes = _load_dates(warehouse, deliveries, run, options)
-        warehouse.append_records(LOAD_LOG, [(*astuple(outcome), datetime.now(UTC)) for outcome in run_outcomes])
+        warehouse.append_records(LOAD_LOG, [(*astuple(outcome), datetime.now(UTC).isoformat()) for outcome in run_outcomes])
+        for outcome in run_outcomes:
+            log.info("%s: %s %s", outcome.business_date, outcome.outcome, outcome.detail or "")
         outcomes += run_outcomes
     return outcomes
 

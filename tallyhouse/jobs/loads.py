@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -21,7 +21,7 @@ from tallyhouse.errors import DataError, EmptyDelivery, Stopped
 from tallyhouse.functions.times import TUESDAY
 from tallyhouse.jobs.mart import Arrivals, check_mart, load_dimensions, load_sales
 from tallyhouse.jobs.retention import RetentionReport, refresh_retention
-from tallyhouse.jobs.staging import RowCount, stage_feed
+from tallyhouse.jobs.staging import Intake, RowCount, stage_feed
 from tallyhouse.quality.gate import require_clean
 from tallyhouse.schemas import CALENDAR, CUSTOMERS, EXPORT, FEEDS, INCREMENT, ITEMS, ORDERS, Feed
 from tallyhouse.scratch import scratch_scope
@@ -43,8 +43,9 @@ class LoadReport:
     sales: Counter[str] = field(default_factory=Counter)
     retention: RetentionReport = field(default_factory=RetentionReport)
 
-    def deliveries(self, feed: Feed = ORDERS) -> set[str]:
-        return {count.delivery for count in self.staging if count.feed == feed.name}
+    def intake(self, without: Collection[str] = ()) -> Intake:
+        """The deliveries that brought orders, leaving out those named in `without`."""
+        return Intake.of(count for count in self.staging if count.feed == ORDERS.name and count.delivery not in without)
 
     def business_dates(self) -> set[date]:
         """The dates of the increments that brought orders."""
@@ -112,10 +113,10 @@ def load(warehouse: Warehouse, read: Callable[[Feed], DataFrame], options: LoadO
 
     def load_orders(orders: DataFrame) -> None:
         report.staging.extend(step("staging", partial(stage_feed, warehouse, ORDERS, orders)))
-        deliveries = report.deliveries()
-        staged = warehouse.read(ORDERS.staging, deliveries)
-        report.dimensions = step("dimensions", partial(load_dimensions, warehouse, staged, deliveries))
-        report.sales = step("sales", partial(load_sales, warehouse, staged, deliveries))
+        intake = report.intake()
+        staged = intake.read(warehouse, ORDERS.staging)
+        report.dimensions = step("dimensions", partial(load_dimensions, warehouse, staged, intake))
+        report.sales = step("sales", partial(load_sales, warehouse, staged, intake))
         retention_days = [day for day in report.business_dates() if day.weekday() == options.retention_weekday]
         report.retention = step("retention", partial(refresh_retention, warehouse, retention_days))
 
@@ -130,8 +131,10 @@ def load(warehouse: Warehouse, read: Callable[[Feed], DataFrame], options: LoadO
         )
     for feed, counts in zip(options.side_feeds, side_counts, strict=True):
         report.staging.extend(counts)
+        # A delivery that now lacks this feed must not keep the rows of an earlier attempt.
+        lacking = report.intake(without={count.delivery for count in counts})
         for table in (feed.staging, feed.quarantine):
-            warehouse.empty_partitions(table, report.deliveries() - report.deliveries(feed))
+            lacking.replace(warehouse, table, None)
     return report
 
 

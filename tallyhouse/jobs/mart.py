@@ -4,32 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.staging import Intake
 from tallyhouse.operators.upsert import with_new_ids
 from tallyhouse.plans.calendar import calendar_between, missing_weeks, not_in_calendar
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension, new_members
 from tallyhouse.plans.sales import classify_sales
-from tallyhouse.quality.constraints import bad_keys, bad_references, enforce
-from tallyhouse.schemas import (
-    ARRIVAL,
-    CALENDAR,
-    CUSTOMERS,
-    ITEMS,
-    RETENTION,
-    SALE_ID_MARKS,
-    SALES,
-    SKIPPED_SALES,
-    Table,
-)
-from tallyhouse.scratch import materialize
-from tallyhouse.session import concurrently, persisted
+from tallyhouse.plans.staging import with_lot
+from tallyhouse.quality.constraints import enforce, mart_violations, sale_violations
+from tallyhouse.schemas import CALENDAR, SALE_ID_MARKS, SALES, SKIPPED_SALES, Table
+from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import STORED_MART, Dataset
 from tallyhouse.warehouse import Warehouse
 
@@ -40,10 +32,10 @@ LOADED = "loaded"
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The rows that some deliveries brought to a dimension, and how many of their ids came in several spellings."""
+    """The rows that a load added to a dimension, and how many of them are for ids that came in several spellings."""
 
     rows: int = 0
-    disputed_ids: int = 0
+    disputed: int = 0
 
 
 def import_mart(warehouse: Warehouse, data: Dataset, tables: Sequence[Table] = STORED_MART) -> Warehouse:
@@ -55,6 +47,11 @@ def import_mart(warehouse: Warehouse, data: Dataset, tables: Sequence[Table] = S
     return warehouse
 
 
+def working_copy(spark: SparkSession, folder: str, tables: Sequence[Table] = STORED_MART) -> Warehouse:
+    """A new warehouse in the cluster's shared folder that starts with `folder`'s copies of `tables`."""
+    return import_mart(Warehouse.scratch(spark), Dataset(spark, folder), tables)
+
+
 def fill_calendar(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """Add the days from `first` to `last` that the calendar lacks, and return them."""
     days = calendar_between(warehouse.spark, first, last)
@@ -67,59 +64,60 @@ def extend_calendar(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 
 
 def load_dimension(
-    warehouse: Warehouse, dimension: Dimension, orders: DataFrame, deliveries: Collection[str] | None = None
+    warehouse: Warehouse, dimension: Dimension, orders: DataFrame, intake: Intake | None = None
 ) -> Arrivals:
     """Append the members that the staged `orders` mention and the dimension lacks.
 
     They are noted in the table `dimension.arrivals` first, which keeps where each came from and
     whether it had other spellings. Both appends skip the ids that are there already, so a stop
-    between them loses and doubles nothing. Naming the orders' `deliveries` spares reading older notes.
+    between them loses and doubles nothing. Naming the orders' `intake` spares reading older notes.
     """
-    stored_ids = warehouse.read(dimension.table).select(dimension.id_column)
-    noted_ids = warehouse.read(dimension.arrivals, deliveries).select(dimension.id_column)
-    warehouse.append(dimension.arrivals, new_members(orders, dimension, stored_ids.union(noted_ids)))
-
-    noted = warehouse.read(dimension.arrivals, deliveries)
-    if not noted.inputFiles():
+    member, lots = dimension.id_column, intake and intake.lots
+    stored_ids = warehouse.read(dimension.table).select(member)
+    has_notes = bool(warehouse.partitions(dimension.arrivals, lots))
+    known_ids = stored_ids.union(warehouse.read(dimension.arrivals, lots).select(member)) if has_notes else stored_ids
+    warehouse.append(dimension.arrivals, with_lot(new_members(orders, dimension, known_ids)), lots)
+    if not warehouse.partitions(dimension.arrivals, lots):
         return Arrivals()
-    _, counts = concurrently(
-        warehouse.spark,
-        partial(warehouse.append, dimension.table, noted.join(stored_ids, dimension.id_column, "left_anti")),
-        noted.selectExpr("count(*)", f"count(DISTINCT IF(spellings > 1, {dimension.id_column}, NULL))").first,
-    )
-    log.info("%s: %d new rows, %d ids with several spellings (see %s)", dimension.table, *counts, dimension.arrivals)
-    return Arrivals(*counts)
+
+    noted = warehouse.read(dimension.arrivals, lots)
+    pending = noted.join(stored_ids, member, "left_anti") if has_notes else noted
+    counts = Observation()
+    counted = pending.observe(counts, F.expr("count(*) AS rows"), F.expr("count_if(is_disputed) AS disputed"))
+    warehouse.append(dimension.table, counted)
+    log.info("%s: %s, see %s", dimension.table, counts.get, dimension.arrivals)
+    return Arrivals(**counts.get)
 
 
-def load_dimensions(warehouse: Warehouse, orders: DataFrame, deliveries: Collection[str]) -> dict[str, Arrivals]:
-    loads = (partial(load_dimension, warehouse, dimension, orders, deliveries) for dimension in DIMENSIONS)
+def load_dimensions(warehouse: Warehouse, orders: DataFrame, intake: Intake) -> dict[str, Arrivals]:
+    loads = (partial(load_dimension, warehouse, dimension, orders, intake) for dimension in DIMENSIONS)
     return dict(zip((dimension.label for dimension in DIMENSIONS), concurrently(warehouse.spark, *loads), strict=True))
 
 
-def load_sales(warehouse: Warehouse, orders: DataFrame, deliveries: Collection[str]) -> Counter[str]:
+def load_sales(warehouse: Warehouse, orders: DataFrame, intake: Intake) -> Counter[str]:
     """Upsert the sales of the staged `orders` and quarantine the orders that make none.
 
     Only the days that get a sale are read and written. Returns the number of orders that were
     'loaded', and of those skipped for each reason.
     """
-    classified = classify_sales(orders, warehouse.read(CALENDAR))
-    with persisted(with_new_ids(classified, ARRIVAL, after=_last_sale_id(warehouse))) as sales:
+    with scratch_scope(warehouse.spark):
+        classified, last_id = concurrently(
+            warehouse.spark, lambda: classify_sales(orders, warehouse.read(CALENDAR)), partial(_last_sale_id, warehouse)
+        )
+        sales, last_id = with_new_ids(classified, after=last_id)
+        winners = sales.where("reason IS NULL")
         # A skipped order may be dated anywhere, but the days of the winners are in the calendar.
-        groups = sales.groupBy("delivery", "reason", F.expr("IF(reason IS NULL, date_id, NULL) AS date_id"))
-        tally = groups.agg(F.expr("count(*) AS orders"), F.expr("max(id) AS last_id")).collect()
+        groups = sales.groupBy("reason", F.expr("IF(reason IS NULL, date_id, NULL) AS date_id"))
+        tally, *_ = concurrently(
+            warehouse.spark,
+            groups.agg(F.expr("count(*) AS orders")).collect,
+            lambda: enforce(*sale_violations(winners, warehouse.read)),
+            lambda: intake.replace(warehouse, SKIPPED_SALES, with_lot(sales.where("reason IS NOT NULL"))),
+            partial(warehouse.append_records, SALE_ID_MARKS, [(last_id,)]),
+        )
         days = {row.date_id for row in tally if row.reason is None}
-        with_skips = {row.delivery for row in tally if row.reason}
-        winners = sales.where("reason IS NULL")
-
-        preparations = [partial(warehouse.empty_partitions, SKIPPED_SALES, set(deliveries) - with_skips)]
-        if with_skips:
-            preparations.append(partial(warehouse.replace_partitions, SKIPPED_SALES, sales.where("reason IS NOT NULL")))
-        if days:
-            preparations.append(lambda: enforce(*_sale_violations(warehouse, winners)))
-            preparations.append(partial(warehouse.append_records, SALE_ID_MARKS, [(max(r.last_id for r in tally),)]))
-        concurrently(warehouse.spark, *preparations)
         if days:
-            warehouse.upsert(SALES, winners, days, keep=["id"])
+            warehouse.upsert(SALES, days, winners, keep=["id"])
 
     outcomes: Counter[str] = Counter()
     for row in tally:
@@ -130,21 +128,7 @@ def load_sales(warehouse: Warehouse, orders: DataFrame, deliveries: Collection[s
 
 def check_mart(warehouse: Warehouse) -> None:
     """Raise `ConstraintViolation` if any key or reference of the whole mart is broken."""
-    sales, retention = warehouse.read(SALES), warehouse.read(RETENTION)
-    enforce(
-        *(bad_keys(warehouse.read(table), table.key, table.name) for table in (CALENDAR, CUSTOMERS, ITEMS, RETENTION)),
-        bad_keys(sales, ["id"], SALES.name),
-        *_sale_violations(warehouse, sales),
-        bad_references(retention, "item_id", warehouse.read(ITEMS), RETENTION.name),
-    )
-
-
-def _sale_violations(warehouse: Warehouse, sales: DataFrame) -> list[DataFrame]:
-    """The fact's key and references. A sale may name a city that the dimension does not know."""
-    return [
-        bad_keys(sales, SALES.key, SALES.name),
-        *(bad_references(sales, *table.key, warehouse.read(table), SALES.name) for table in (CALENDAR, CUSTOMERS, ITEMS)),
-    ]
+    enforce(*mart_violations(warehouse.read))
 
 
 def _last_sale_id(warehouse: Warehouse) -> int:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import EmptyDelivery, Stopped
 from tallyhouse.functions.money import total
 from tallyhouse.jobs.backfill import last_week, run_backfill
-from tallyhouse.jobs.loads import LoadOptions, LoadReport, load, run_full_load, run_increment, run_rebuild
-from tallyhouse.jobs.mart import extend_calendar, import_mart, load_dimension
+from tallyhouse.jobs.loads import LoadOptions, LoadReport, run_full_load, run_increment, run_rebuild
+from tallyhouse.jobs.mart import extend_calendar, load_dimension, working_copy
 from tallyhouse.jobs.retention import backfill_retention, run_retention
 from tallyhouse.jobs.staging import stage_feed
 from tallyhouse.operators.picking import flag_members
@@ -38,21 +38,15 @@ from tallyhouse.schemas import (
     RETENTION,
     SALES,
     Feed,
-    Table,
     without,
 )
 from tallyhouse.sources.csv_lines import LineTable
-from tallyhouse.sources.dataset import CSV_LINES, STORED_MART, Dataset
+from tallyhouse.sources.dataset import CSV_LINES, Dataset
 from tallyhouse.warehouse import Warehouse
 
 BUSINESS_DATE = date(2025, 12, 30)
 
 
-def working_copy(spark: SparkSession, folder: str, tables: Sequence[Table] = STORED_MART) -> Warehouse:
-    """A new warehouse that starts with the folder's copies of `tables`."""
-    return import_mart(Warehouse.scratch(spark), Dataset(spark, folder), tables)
-
-
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact after the history export is loaded into the stored mart."""
     warehouse = working_copy(spark, folder)
@@ -92,7 +86,7 @@ def backfill_resume_after_stop(
     """A restart drill: each date's outcome and sales after a backfill is stopped and resumed.
 
     The stop falls between the dimensions and the fact of `stop_during`. The second start knows
-    nothing of the first but what the warehouse folder holds.
+    nothing of the first but what the warehouse folder holds, and catches up in a single pass.
     """
 
     def stop_before_sales(step: str, report: LoadReport) -> None:
@@ -106,7 +100,7 @@ def backfill_resume_after_stop(
         run_backfill(warehouse, folder, first, last, stopping, days_per_run=days_per_run)
     except Stopped:
         warehouse = Warehouse(spark, warehouse.root)
-        run_backfill(warehouse, folder, first, last, options, days_per_run=days_per_run)
+        run_backfill(warehouse, folder, first, last, options, days_per_run=(last - first).days + 1)
 
     outcome = f"max_by(IF(error = '{EmptyDelivery.__name__}', 'empty', outcome), logged_at) AS outcome"
     outcomes = warehouse.read(LOAD_LOG).groupBy("business_date").agg(F.expr(outcome))
@@ -126,10 +120,10 @@ def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 def csv_folder_load(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact built from the raw CSV files of all run folders, as archived in `csv_lines`.
 
-    `run_rebuild` does the same for run folders on a file system.
+    Given the root of run folders on a file system instead, the same job finds and reads the files there.
     """
     warehouse = working_copy(spark, folder, [CALENDAR])
-    load(warehouse, LineTable(Dataset(spark, folder).read(CSV_LINES)).rows)
+    run_rebuild(warehouse, f"{folder}/{CSV_LINES.name}.parquet")
     return warehouse.read(SALES)
 
 

@@ -14,7 +14,7 @@ from tallyhouse.functions.times import TUESDAY
 from tallyhouse.plans.retention import daily_retention, periods
 from tallyhouse.quality.constraints import bad_keys, bad_references, enforce, findings
 from tallyhouse.schemas import CALENDAR, ITEMS, RETENTION, SALES
-from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.scratch import materialize_with, scratch_scope
 from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.warehouse import Warehouse
@@ -58,18 +58,19 @@ def backfill_retention(warehouse: Warehouse, weekday: int = TUESDAY, mart: Mart
 
 def _upsert_days(warehouse: Warehouse, is_wanted: Column, mart: Mart) -> RetentionReport:
     mart = mart or warehouse
+    warehouse.recover(SALES)
     days = mart.read(CALENDAR).where(is_wanted)
     labels = periods(days).collect()
     with scratch_scope(warehouse.spark):
-        rows = materialize(daily_retention(mart.read(SALES, [label.date_id for label in labels]), days))
-        row_count, unknown, _ = concurrently(
+        figures = daily_retention(mart.read(SALES, [label.date_id for label in labels]), days)
+        rows, size = materialize_with(figures, rows="count(*)")
+        unknown, _ = concurrently(
             warehouse.spark,
-            rows.count,
-            lambda: findings(bad_references(rows, "item_id", mart.read(ITEMS), RETENTION.name)),
+            lambda: findings(bad_references(rows, {"item_id": mart.read(ITEMS)}, RETENTION.name)),
             lambda: enforce(bad_keys(rows, RETENTION.key, RETENTION.name)),
         )
-        warehouse.upsert(RETENTION, rows, {label.period_name for label in labels})
+        warehouse.upsert(RETENTION, {label.period_name for label in labels}, rows)
     for finding in unknown:
         log.warning("%s", finding)
-    log.info("%s: %d rows", RETENTION, row_count)
-    return RetentionReport(row_count, sum(finding.values for finding in unknown))
+    log.info("%s: %d rows", RETENTION, size["rows"])
+    return RetentionReport(size["rows"], sum(finding.violations for finding in unknown))

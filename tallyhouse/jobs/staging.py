@@ -1,19 +1,21 @@
 """Writing deliveries to staging, and their rejected rows to quarantine.
 
-Both tables have a partition per delivery. Staging a delivery again replaces its partition and
-leaves the others, so an export can be reloaded without touching the increments.
+Staging a delivery again replaces its earlier rows and leaves those of all others, so an export
+can be reloaded without touching the increments.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans.staging import classify_rows
+from tallyhouse.functions.literals import is_among
+from tallyhouse.plans.staging import classify_rows, with_lot
 from tallyhouse.schemas import Feed, Table
 from tallyhouse.session import concurrently, persisted
 from tallyhouse.warehouse import Warehouse
@@ -27,33 +29,53 @@ class RowCount:
 
     feed: str
     delivery: str
+    lot: str
     source: str
     batch_date: date | None
     reason: str | None
     rows: int
 
 
+@dataclass(frozen=True)
+class Intake:
+    """The deliveries that one load takes in, and the lots that hold their rows in any table partitioned by lot."""
+
+    deliveries: frozenset[str]
+    lots: frozenset[str]
+
+    @classmethod
+    def of(cls, counts: Iterable[RowCount]) -> Intake:
+        places = {(count.delivery, count.lot) for count in counts}
+        return cls(frozenset(delivery for delivery, _ in places), frozenset(lot for _, lot in places))
+
+    def read(self, warehouse: Warehouse, table: Table) -> DataFrame:
+        return warehouse.read(table, self.lots).where(is_among("delivery", self.deliveries))
+
+    def replace(self, warehouse: Warehouse, table: Table, rows: DataFrame | None) -> None:
+        """Put `rows`, or nothing, in place of what an earlier attempt at these deliveries left in the table."""
+        if rows is None:
+            warehouse.recover(table)
+            if not warehouse.partitions(table, self.lots):
+                return
+            rows = warehouse.read(table, ())
+        warehouse.replace_partitions(table, self.lots, rows, only=is_among("delivery", self.deliveries))
+
+
 def stage_feed(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> list[RowCount]:
     """Deduplicate and check the delivered `rows` of any number of deliveries, and write them."""
     return write_classified(warehouse, feed, classify_rows(rows, feed))
 
 
 def write_classified(warehouse: Warehouse, feed: Feed, classified: DataFrame) -> list[RowCount]:
-    """Stage the rows without a `reason` and quarantine the rest."""
-    with persisted(classified):
-        tally = classified.groupBy("delivery", "source", "batch_date", "reason").count().collect()
+    """Stage the rows without a `reason`, quarantine the rest and return a count per delivery and reason."""
+    with persisted(classified) as cached:
+        rows = with_lot(cached)
+        tally = rows.groupBy("delivery", "lot", "source", "batch_date", "reason").count().collect()
         counts = sorted((RowCount(feed.name, *row) for row in tally), key=lambda c: (c.delivery, c.reason or ""))
-
-        def write(table: Table, condition: str, filled: set[str]) -> None:
-            if filled:
-                warehouse.replace_partitions(table, classified.where(condition))
-            warehouse.empty_partitions(table, {count.delivery for count in counts} - filled)
-
-        concurrently(
-            warehouse.spark,
-            partial(write, feed.staging, "reason IS NULL", {count.delivery for count in counts if not count.reason}),
-            partial(write, feed.quarantine, "reason IS NOT NULL", {count.delivery for count in counts if count.reason}),
-        )
+        staged = rows.where("reason IS NULL") if any(count.reason is None for count in counts) else None
+        rejected = rows.where("reason IS NOT NULL") if any(count.reason for count in counts) else None
+        replace = partial(Intake.of(counts).replace, warehouse)
+        concurrently(warehouse.spark, partial(replace, feed.staging, staged), partial(replace, feed.quarantine, rejected))
     for count in counts:
         log.info("%s of %s: %d rows %s", feed.name, count.delivery, count.rows, count.reason or "staged")
     return counts

@@ -11,10 +11,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import customers, demand, recommendations, refunds, segments
+from tallyhouse.plans.calendar import stored_sales
 from tallyhouse.plans.sales import purchases
 from tallyhouse.reports.customers import purchase_profiles
-from tallyhouse.reports.queries import PROFILE_DATE, stored_sales
+from tallyhouse.reports.queries import PROFILE_DATE
 from tallyhouse.scratch import materialize
+from tallyhouse.sources.dataset import Dataset
 from tallyhouse.warehouse import Warehouse
 
 CUTOFF = date(2024, 12, 1)
@@ -23,7 +25,7 @@ CUTOFF = date(2024, 12, 1)
 def churn_prediction(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each customer's chance of buying nothing in the 90 days after `cutoff`."""
     warehouse = Warehouse.scratch(spark)
-    visits = materialize(customers.customer_visits(purchases(stored_sales(spark, folder))))
+    visits = materialize(customers.customer_visits(purchases(_sales(spark, folder))))
     customers.fit_churn(warehouse, visits, cutoff)
     return customers.score_churn(warehouse, visits, cutoff)
 
@@ -31,7 +33,7 @@ def churn_prediction(spark: SparkSession, folder: str, cutoff: date = CUTOFF) ->
 def customer_value_forecast(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each customer's expected spend in the 90 days after `cutoff`."""
     warehouse = Warehouse.scratch(spark)
-    visits = materialize(customers.customer_visits(purchases(stored_sales(spark, folder))))
+    visits = materialize(customers.customer_visits(purchases(_sales(spark, folder))))
     customers.fit_value(warehouse, visits, cutoff)
     return customers.score_value(warehouse, visits, cutoff)
 
@@ -39,7 +41,7 @@ def customer_value_forecast(spark: SparkSession, folder: str, cutoff: date = CUT
 def customer_segments(spark: SparkSession, folder: str, as_of: date = PROFILE_DATE) -> DataFrame:
     """Customers in five segments of similar recency, frequency and spend, from the lowest spend (0) up."""
     warehouse = Warehouse.scratch(spark)
-    profiles = materialize(purchase_profiles(purchases(stored_sales(spark, folder)), as_of))
+    profiles = materialize(purchase_profiles(purchases(_sales(spark, folder)), as_of))
     segments.fit_segments(warehouse, profiles)
     return segments.assign_segments(warehouse, profiles)
 
@@ -47,7 +49,7 @@ def customer_segments(spark: SparkSession, folder: str, as_of: date = PROFILE_DA
 def item_recommendations(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Ten items for each customer that they had not bought by `cutoff`, best first."""
     warehouse = Warehouse.scratch(spark)
-    bought = materialize(recommendations.bought_items(purchases(stored_sales(spark, folder)), cutoff))
+    bought = materialize(recommendations.bought_items(purchases(_sales(spark, folder)), cutoff))
     recommendations.fit_tastes(warehouse, bought)
     return recommendations.recommend(warehouse, bought)
 
@@ -55,7 +57,7 @@ def item_recommendations(spark: SparkSession, folder: str, cutoff: date = CUTOFF
 def demand_forecast(spark: SparkSession, folder: str, cutoff: date = date(2025, 2, 2)) -> DataFrame:
     """Each item's expected units in each of the four weeks after the Sunday `cutoff`."""
     warehouse = Warehouse.scratch(spark)
-    weeks = demand.weekly_units(purchases(stored_sales(spark, folder)))
+    weeks = demand.weekly_units(purchases(_sales(spark, folder)))
     demand.fit_demand(warehouse, weeks, cutoff)
     return demand.forecast_demand(warehouse, weeks, cutoff)
 
@@ -64,6 +66,10 @@ def refund_risk(
     spark: SparkSession, folder: str, first: date = date(2025, 1, 1), last: date = date(2025, 1, 31)
 ) -> DataFrame:
     """The chance of a refund within 30 days for each purchase from `first` to `last`, learned from before `first`."""
-    warehouse, sales = Warehouse.scratch(spark), stored_sales(spark, folder)
+    warehouse, sales = Warehouse.scratch(spark), _sales(spark, folder)
     refunds.fit_refund_risk(warehouse, sales, first - timedelta(days=1))
     return refunds.score_refund_risk(warehouse, sales, first, last)
+
+
+def _sales(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_sales(Dataset(spark, folder).read)

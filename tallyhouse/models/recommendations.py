@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import scan, total_before
+from tallyhouse.operators.ordered import scan, scan_in_ranges, total_before
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.schemas import Table
 from tallyhouse.scratch import materialize
@@ -45,7 +45,7 @@ def fit_tastes(warehouse: Warehouse, bought: DataFrame, tastes: int = TASTES, re
         members = _by_likelihood(bought, _item_chances(bought, materialize(members), tastes), tastes)
     chances = _item_chances(bought, warehouse.publish(CUSTOMER_TASTES, members), tastes)
     scores = chances.selectExpr("item_id", "posexplode(chances) AS (taste, score)")
-    ranked = scan(scores, ["taste"], [F.desc("score"), "item_id"], better=total_before(F.lit(1)))
+    ranked = scan_in_ranges(scores, ["taste"], [F.desc("score"), "item_id"], better=total_before(F.lit(1)))
     warehouse.replace(TASTE_RANKINGS, ranked.withColumn("rank", F.col("better") + 1))
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingModel
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.schemas import Table
-from tallyhouse.session import literal_rows, persisted
+from tallyhouse.session import persisted
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -72,7 +73,8 @@ class Regression:
 
     def save(self, warehouse: Warehouse) -> None:
         records = [(self.name, self.family, self.intercept, *weight) for weight in self.weights.items()]
-        warehouse.replace_partitions(REGRESSIONS, literal_rows(warehouse.spark, REGRESSIONS.columns, records))
+        rows = literal_rows(warehouse.spark, REGRESSIONS.columns, records)
+        warehouse.replace_partitions(REGRESSIONS, [self.name], rows)
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> Regression:

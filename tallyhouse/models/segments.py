@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.schemas import Table, without
-from tallyhouse.session import literal_rows
 from tallyhouse.warehouse import Warehouse
 
 TRAITS = ("recency_days", "purchase_days", "spend")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import spread_join
-from tallyhouse.scratch import materialize
+from tallyhouse.operators.skew import over_groups, spread_join
+from tallyhouse.scratch import materialize, materialize_with
 from tallyhouse.session import persisted
 
 LINKS_PER_SHARD = 10_000
@@ -19,12 +19,8 @@ def link_by_shared_key(members: DataFrame, node: str, keys: Sequence[str]) -> Da
 
     Each node is tied to the smallest of its group, which takes n - 1 edges where pairs take n².
     """
-    shared = (
-        members.groupBy(*keys)
-        .agg(F.min(node).alias("parent"), F.max(node).alias("_last"))
-        .where(F.col("parent") != F.col("_last"))
-    )
-    return spread_join(members, shared, keys, "inner").select(F.col(node).alias("node"), "parent")
+    grouped = over_groups(members, keys, parent=F.min(node))
+    return grouped.select(F.col(node).alias("node"), "parent").where("node != parent")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,19 +36,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge down to its parent's lowest parent."""
-    grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
+    grandparents = edges.groupBy(F.expr("node AS parent")).agg(F.min("parent").alias("lowest"))
     return spread_join(edges, grandparents, ["parent"]).select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and its other parents, to its lowest parent."""
-    tied = spread_join(edges, _lowest_parents(edges), ["node"])
+    tied = over_groups(edges, ["node"], lowest=F.min("parent"))
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return tied.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()
 
@@ -102,7 +94,6 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
                 .groupBy("node")
                 .agg(F.max("shards").alias("shards"), F.sum("received").alias("received"))
             )
-            along_links = Observation()
-            state = materialize(arrived.observe(along_links, F.sum("received").alias("score")))
-            even_share = (1.0 - along_links.get["score"]) / node_count
+            state, sums = materialize_with(arrived, along_links="sum(received)")
+            even_share = (1.0 - sums["along_links"]) / node_count
     return state.select("node", (F.col("received") + even_share).alias("score"))

@@ -1,96 +1,115 @@
 """Running totals, neighbouring values and as-of joins over groups of any size.
 
 A window sends each group to one task, which fails for a guest account that holds a third of all
-orders. Here the rows are cut into ranges of similar size instead. Each range is windowed on its
-own, and a group that runs over several ranges is stitched together from one summary row per range.
+orders. Such a group is cut into ranges of similar size instead. Each range is windowed on its own,
+and the ranges are stitched together from one summary row each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import hot_keys
 from tallyhouse.scratch import materialize
 
+Order = Sequence[Column | str]
+
 
 @dataclass(frozen=True)
 class Running:
-    """A value folded over the rows on one side of each row: summed, or the nearest one taken."""
-
-    value: Column
-    summed: bool = False
-    backwards: bool = False
-
-    def over(self, value: Column, group: WindowSpec, position: str) -> Column:
-        order = F.desc(position) if self.backwards else F.asc(position)
-        passed = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return (F.sum(value) if self.summed else F.last(value, ignorenulls=True)).over(passed)
+    """A measure of `value` along an order.
 
-    def summary(self, position: str) -> Column:
-        if self.summed:
-            return F.sum(self.value)
-        return (F.min_by if self.backwards else F.max_by)(self.value, F.when(self.value.isNotNull(), F.col(position)))
+    `over` takes it within an ordered window, `summary` reduces a range to the one value that
+    matters to the others, and `combine` joins the result within a range to that from outside it.
+    """
 
-    def combine(self, nearby: Column, carried: Column) -> Column:
-        if self.summed:
-            return F.coalesce(nearby, F.lit(0)) + F.coalesce(carried, F.lit(0))
-        return F.coalesce(nearby, carried)
+    value: Column
+    over: Callable[[Column, WindowSpec], Column]
+    summary: Column
+    combine: Callable[[Column, Column], Column]
 
 
 def total_before(value: Column) -> Running:
     """The sum of `value` over the group's earlier rows, 0 for its first row."""
-    return Running(value, summed=True)
+    return Running(
+        value,
+        over=lambda term, window: F.coalesce(F.sum(term).over(_earlier(window)), F.lit(0)),
+        summary=F.sum(value),
+        combine=lambda within, outside: within + F.coalesce(outside, F.lit(0)),
+    )
 
 
 def last_before(value: Column) -> Running:
     """The nearest non-null `value` among the group's earlier rows."""
-    return Running(value)
+    return Running(
+        value,
+        over=lambda term, window: F.last(term, ignorenulls=True).over(_earlier(window)),
+        summary=F.max_by(value, F.when(value.isNotNull(), F.col("_place"))),
+        combine=F.coalesce,
+    )
 
 
-def first_after(value: Column) -> Running:
-    """The nearest non-null `value` among the group's later rows."""
-    return Running(value, backwards=True)
+def following(value: Column) -> Running:
+    """The `value`, which must not be null, of the group's next row."""
+    return Running(
+        value,
+        over=lambda term, window: F.lead(term).over(window),
+        summary=F.min_by(value, "_place"),
+        combine=F.coalesce,
+    )
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Running) -> DataFrame:
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Order, *, keys_like: DataFrame | None = None, **measures: Running
+) -> DataFrame:
     """Add a column per measure, taken along `order` within each group of `keys`.
 
-    Without keys all rows are one group. Rows that tie on `order` stay in one range, so the order
-    should end in something nearly unique.
+    Ordinary groups take one window and hot ones `scan_in_ranges`. The hot keys are looked for in
+    `keys_like`, if a frame cheaper than `rows` has the same ones.
+    """
+    window = Window.partitionBy(*keys).orderBy(*order)
+    windowed = {name: measure.over(measure.value, window) for name, measure in measures.items()}
+    if keys_like is None:
+        keys_like = rows = materialize(rows)
+    is_hot = hot_keys(keys_like, keys)
+    if is_hot is None:
+        return rows.withColumns(windowed)
+    if rows is not keys_like:
+        rows = materialize(rows)
+    return rows.where(~is_hot).withColumns(windowed).union(scan_in_ranges(rows.where(is_hot), keys, order, **measures))
+
+
+def scan_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Running) -> DataFrame:
+    """`scan` for a few large groups, or without `keys` for all rows as one group.
+
+    Rows that tie on `order` stay in one range, so the order should end in something nearly unique.
     """
     # Range bounds come from a sample. Writing the rows pins them for both of the readers below.
     placed = materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .withColumns({"_all": F.lit(0), "_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .selectExpr("*", "0 AS _all", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place")
     ).withColumn("_group", F.struct("_all", *keys))
 
-    summaries = placed.groupBy("_group", "_range").agg(
-        *(measure.summary("_place").alias(f"_carried_{name}") for name, measure in measures.items())
-    )
+    summaries = placed.groupBy("_group", "_range").agg(*(m.summary.alias(name) for name, m in measures.items()))
     group = Window.partitionBy("_group")
     carried = summaries.select(
         "_group",
         "_range",
         F.count("*").over(group).alias("_ranges"),
-        *(
-            measure.over(F.col(f"_carried_{name}"), group, "_range").alias(f"_carried_{name}")
-            for name, measure in measures.items()
-        ),
-    ).where(F.col("_ranges") > 1)
+        *(m.over(F.col(name), group.orderBy("_range")).alias(f"_outside_{name}") for name, m in measures.items()),
+    ).where("_ranges > 1")
 
     # Only the first and last group of a range can reach beyond it: two carried rows per range.
     stitched = placed.join(F.broadcast(carried), ["_group", "_range"], "left")
-    piece = Window.partitionBy("_group", "_range")
+    piece = Window.partitionBy("_range", *keys).orderBy("_place")
     return stitched.select(
         *rows.columns,
-        *(
-            measure.combine(measure.over(measure.value, piece, "_place"), F.col(f"_carried_{name}")).alias(name)
-            for name, measure in measures.items()
-        ),
+        *(m.combine(m.over(m.value, piece), F.col(f"_outside_{name}")).alias(name) for name, m in measures.items()),
     )
 
 
@@ -103,9 +122,14 @@ def as_of_join(
     `match`. A row with a null key or time, or without such an event, gets null. The two sides
     are merged into one timeline, so no pairs of rows and events are ever formed.
     """
-    timed_events = events.dropna(subset=[*keys, time]).select(*keys, time, F.struct(*events.columns).alias(match))
+    details = F.struct(*(name for name in events.columns if name not in keys))
+    timed_events = events.dropna(subset=[*keys, time]).select(*keys, time, details.alias(match))
     timeline = rows.unionByName(timed_events, allowMissingColumns=True)
     is_row = F.col(match).isNull()
     order = [time, is_row, *prefer, F.xxhash64(*rows.columns)]
     matched = scan(timeline, keys, order, _latest=last_before(F.col(match)))
     return matched.where(is_row).select(*rows.columns, F.col("_latest").alias(match))
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -27,10 +27,6 @@ def first_rows(rows: DataFrame, keys: Expressions, order: Expressions) -> DataFr
 
 
 def flag_members(rows: DataFrame, members: DataFrame, identity: Names, flag: str) -> DataFrame:
-    """Add the boolean `flag`: whether the row, known by its unique `identity`, is in `members`.
-
-    Together with `first_rows` this marks the first row of each group while keeping the others.
-    A window would put a whole group into one task; a join on a unique identity has no hot key.
-    """
+    """Add the boolean `flag`: whether the row's `identity` is in `members`, which hold each only once."""
     marked = members.select(*identity, F.lit(True).alias(flag))
     return rows.join(marked, list(identity), "left").withColumn(flag, F.col(flag).isNotNull())

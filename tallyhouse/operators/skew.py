@@ -1,16 +1,16 @@
-"""Finding the values that dominate a column, and joining on keys that have such values."""
+"""Finding the keys that dominate a table, and joining or windowing on them without overloading a task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import fits_broadcast
+from tallyhouse.session import is_small, shuffle_partitions
 
-# A key is hot when it holds one row in this many, so there are never more hot keys than this.
-MAX_HOT_KEYS = 1_000
+# A key is hot when it would fill a quarter of a shuffle partition, within these bounds.
+MAX_HOT_KEYS = 4_000
 MIN_HOT_ROWS = 1_000
 
 # The tasks' sketches are merged in this many groups first, so that no task reads them all.
@@ -36,11 +36,17 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], count: int) -> Data
     )
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hot keys: at most `MAX_HOT_KEYS`, found in one pass."""
-    frequent = frequent_values(rows.select(F.xxhash64(*keys).alias("key")), ["key"], MAX_HOT_KEYS)
-    hot = frequent.where(f"estimated_rows >= greatest(all_rows / {MAX_HOT_KEYS}, {MIN_HOT_ROWS})")
-    return [row.value for row in hot.collect()]
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that picks out the hot values of `keys`, null included, or None if there are none.
+
+    Unless `rows` are small enough for one task anyway, this reads their keys once.
+    """
+    if is_small(rows):
+        return None
+    most = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    frequent = frequent_values(rows.select(F.xxhash64(*keys).alias("key")), ["key"], most)
+    hot = frequent.where(f"estimated_rows >= greatest(all_rows / {most}, {MIN_HOT_ROWS})").collect()
+    return F.xxhash64(*keys).isin([row.value for row in hot]) if hot else None
 
 
 def spread_join(
@@ -48,18 +54,35 @@ def spread_join(
 ) -> DataFrame:
     """Join `rows` to `lookup`, which has few rows per key, without overloading a task.
 
-    A lookup within the session's broadcast limit is broadcast. Otherwise the rows of each hot key,
-    null included, are salted by a hash of their columns and its lookup rows are repeated once per
-    salt, while other keys are joined as usual. Finding the hot keys reads `rows` once more, or
-    `keys_like` if a cheaper frame has the same hot keys. Keys must have the same types on both sides.
+    A lookup within the session's broadcast limit is broadcast. Otherwise the rows of each hot key
+    are salted by a hash of their columns and its lookup rows are repeated once per salt, while
+    other keys are joined as usual. The hot keys are looked for in `keys_like`, if a frame cheaper
+    than `rows` has the same ones. Keys must have the same types on both sides.
     """
-    if fits_broadcast(lookup):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = find_hot_keys(rows if keys_like is None else keys_like, keys)
-    if not hot:
+    is_hot = hot_keys(rows if keys_like is None else keys_like, keys)
+    if is_hot is None:
         return rows.join(lookup, list(keys), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt_count = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    salt_count = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salt_count).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def over_groups(
+    rows: DataFrame, keys: Sequence[str], *, keys_like: DataFrame | None = None, **aggregates: Column
+) -> DataFrame:
+    """Add to every row the `aggregates` of its group, as a window over `keys` does.
+
+    That window is used for ordinary keys. The rows of a hot key stay where they are and get their
+    aggregates from a broadcast of at most `MAX_HOT_KEYS` rows. `keys_like` is as in `spread_join`.
+    """
+    windowed = {name: aggregate.over(Window.partitionBy(*keys)) for name, aggregate in aggregates.items()}
+    is_hot = hot_keys(rows if keys_like is None else keys_like, keys)
+    if is_hot is None:
+        return rows.withColumns(windowed)
+    crowded = rows.where(is_hot).withColumn("_group", F.struct(*keys))
+    totals = crowded.groupBy("_group").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    joined = crowded.join(F.broadcast(totals), "_group").drop("_group")
+    return rows.where(~is_hot).withColumns(windowed).unionByName(joined)

@@ -4,37 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ID_LANES = 65_536
+from tallyhouse.scratch import materialize_with
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """`stored` with the rows of `incoming` replacing those of the same key, or added.
 
     An incoming null replaces a stored value like any other. Only the columns in `keep` retain
-    their stored value. Keys must be unique and non-null on both sides.
+    their stored value. Keys must be unique on each side.
     """
-    values = f"struct({', '.join(name for name in stored.columns if name not in keys)})"
-    both = stored.selectExpr(*keys, f"{values} AS _stored").join(
-        incoming.selectExpr(*keys, f"{values} AS _incoming"), list(keys), "full"
-    )
-
-    def merged(name: str) -> str:
-        sides = "_stored, _incoming" if name in keep else "_incoming, _stored"
-        return name if name in keys else f"coalesce({sides}).{name} AS {name}"
+    both = stored.selectExpr("*", "0 AS _version").union(incoming.selectExpr(*stored.columns, "1"))
+    values = [name for name in stored.columns if name not in keys]
+    merged = (F.expr(f"{'min_by' if name in keep else 'max_by'}({name}, _version) AS {name}") for name in values)
+    return both.groupBy(*keys).agg(*merged).selectExpr(*stored.columns)
 
-    return both.selectExpr(*map(merged, stored.columns))
 
+def with_new_ids(rows: DataFrame, after: int) -> tuple[DataFrame, int]:
+    """The rows with a distinct `id` above `after`, and a number that none of the ids exceeds.
 
-def with_new_ids(rows: DataFrame, keys: Sequence[str], after: int, name: str = "id") -> DataFrame:
-    """Give each row a distinct id above `after`.
-
-    Rows are hashed into lanes that count independently and interleave their ids. The ids depend
-    on the unique `keys` alone, so a task that is run again gives out the same ones, and they stay
-    compact where `monotonically_increasing_id` would skip billions per partition.
+    Each task counts its own rows, and writing them out fixes the counts whatever is run again.
+    Interleaving the tasks' counts then gives compact ids without a shuffle.
     """
-    lane = F.pmod(F.xxhash64(*keys), F.lit(ID_LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint") - 1
-    return rows.withColumn(name, turn * ID_LANES + lane + (after + 1))
+    counted = rows.selectExpr(
+        "*", "spark_partition_id() AS _task", "monotonically_increasing_id() % shiftleft(1L, 33) AS _turn"
+    )
+    counted, extent = materialize_with(counted, tasks="max(_task) + 1", turns="max(_turn) + 1")
+    tasks, turns = extent["tasks"] or 0, extent["turns"] or 0
+    return counted.selectExpr(*rows.columns, f"_turn * {tasks} + _task + {after + 1}L AS id"), after + tasks * turns

@@ -6,12 +6,14 @@ always broadcast. A shuffle by day would send a whole increment to one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, days_from, week_start
+from tallyhouse.schemas import CALENDAR, SALES, Table
 
 
 def calendar_rows(days: DataFrame) -> DataFrame:
@@ -51,3 +53,8 @@ def with_date_id(orders: DataFrame, calendar: DataFrame) -> DataFrame:
 def dated_sales(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """The sales whose `date_id` is in the calendar, with that day as `sale_day`."""
     return sales.join(F.broadcast(calendar.selectExpr("date_id", "date_actual AS sale_day")), "date_id")
+
+
+def stored_sales(read: Callable[[Table], DataFrame]) -> DataFrame:
+    """The `dated_sales` of a whole mart, given the `read` method of its warehouse or folder."""
+    return dated_sales(read(SALES), read(CALENDAR))

@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.picking import first_rows
-from tallyhouse.schemas import ARRIVAL, CITIES, CUSTOMERS, ITEMS, Table, without
+from tallyhouse.schemas import ARRIVAL, CITIES, CUSTOMERS, ITEMS, LINEAGE, LOT, Table, without
 
 
 @dataclass(frozen=True)
@@ -25,9 +24,9 @@ class Dimension:
 
     @property
     def arrivals(self) -> Table:
-        """The added members with the row that brought each, and its delivery's number of `spellings`."""
-        origin = {"spellings": "bigint", "row_no": "bigint", "batch_date": "date", "delivery": "string"}
-        return Table("ops", f"{self.table.name}_arrivals", {**self.table.columns, **origin}, partition="delivery")
+        """The added members with the row that brought each. `is_disputed` if its load spelled it in other ways too."""
+        columns = {**self.table.columns, "is_disputed": "boolean", **LINEAGE, **LOT}
+        return Table("ops", f"{self.table.name}_arrivals", columns, partition="lot")
 
 
 CITY = Dimension("city", CITIES, "city_id", ("city_name",))
@@ -37,23 +36,23 @@ DIMENSIONS = (CITY, CUSTOMER, ITEM)
 
 
 def new_members(orders: DataFrame, dimension: Dimension, known_ids: DataFrame) -> DataFrame:
-    """The rows of `dimension.arrivals` for the ids of staged `orders` that are not in `known_ids`.
+    """The members, as in `dimension.arrivals`, for the ids of staged `orders` that are not in `known_ids`.
 
     A dimension with a key takes the first spelling of the first delivery, one without takes all
     of that delivery's spellings. A customer's city is the greatest among the rows of that spelling.
     """
     member = dimension.id_column
-    in_delivery = [member, "delivery", "load_order"]
-    others = [*without(dimension.table.columns, member, *dimension.names), "batch_date"]
-    spellings = orders.groupBy(*in_delivery, *dimension.names).agg(
+    others = without(dimension.table.columns, member, *dimension.names)
+    spellings = orders.groupBy(member, *without(LINEAGE, "row_no"), *dimension.names).agg(
         F.expr("min(row_no) AS row_no"), *(F.expr(f"max({name}) AS {name}") for name in others)
     )
-    deliveries = spellings.groupBy(*in_delivery).agg(
-        F.expr("count(*) AS spellings"),
-        F.expr("min(row_no) AS row_no"),
-        *(F.expr(f"min_by({name}, row_no) AS {name}") for name in (*dimension.names, *others)),
+    by_arrival = ", ".join([*ARRIVAL, *without(LINEAGE, *ARRIVAL), *dimension.names, *others])
+    spelling = f"struct({', '.join(dimension.names)})"
+    members = spellings.groupBy(member).agg(
+        F.expr(f"min(struct({by_arrival})) AS earliest"), F.expr(f"min({spelling}) != max({spelling}) AS is_disputed")
     )
-    members = first_rows(deliveries, [member], ARRIVAL).join(known_ids, member, "left_anti")
-    if not dimension.table.key:
-        members = members.selectExpr(*in_delivery, "spellings").join(spellings, in_delivery)
-    return members.selectExpr(*dimension.arrivals.columns)
+    unseen = members.join(known_ids, member, "left_anti")
+    if dimension.table.key:
+        return unseen.selectExpr(member, "is_disputed", "earliest.*")
+    first_deliveries = unseen.selectExpr(member, "is_disputed", "earliest.delivery", "earliest.source")
+    return first_deliveries.join(spellings, [member, "delivery", "source"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import first_after, last_before, scan, total_before
+from tallyhouse.operators.ordered import following, last_before, scan, total_before
 from tallyhouse.operators.picking import first_rows
 from tallyhouse.schemas import Table
 
@@ -43,6 +43,6 @@ def customer_versions(orders: DataFrame) -> DataFrame:
         ["customer_id"],
         ["valid_from"],
         earlier=total_before(F.lit(1)),
-        valid_to=first_after(F.col("valid_from")),
+        valid_to=following(F.col("valid_from")),
     )
     return versions.selectExpr("customer_id", "int(earlier + 1) AS version", "details.*", "valid_from", "valid_to")

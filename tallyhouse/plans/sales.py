@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_refund, revenue, signed, total, units
-from tallyhouse.functions.times import month_start
-from tallyhouse.operators.picking import first_rows, flag_members
+from tallyhouse.functions.times import day_of, month_start
+from tallyhouse.operators.picking import first_rows
+from tallyhouse.operators.skew import over_groups
 from tallyhouse.plans.calendar import with_date_id
 from tallyhouse.schemas import ARRIVAL, INCREMENT, LINEAGE, MONEY, SALE_KEY, SALE_MEASURES, TOTAL, Table
 
@@ -19,6 +20,9 @@ OTHER_DAY = "other_day"
 NO_CALENDAR_DAY = "no_calendar_day"
 SUPERSEDED = "superseded"
 
+# The sale key of an order, whether or not the calendar has its day.
+DAY_KEY = ("customer_id", "item_id", "city_id", "sale_day")
+
 NETTED_SALES = Table(
     "mart",
     "f_sales_netted",
@@ -58,14 +62,19 @@ def skip_reason() -> Column:
 
 def winning_sales(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """The sales that staged `orders` make: one row per sale key, with its measures."""
-    return _winners(_candidates(orders, calendar)).selectExpr(*SALE_KEY, *SALE_MEASURES)
+    eligible = _candidates(orders, calendar).where("reason IS NULL")
+    return first_rows(eligible, SALE_KEY, [F.desc(name) for name in ARRIVAL]).selectExpr(*SALE_KEY, *SALE_MEASURES)
 
 
 def classify_sales(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """All staged `orders` as sales with a `reason`: null for the winners, else why it is not loaded."""
-    candidates = _candidates(orders, calendar)
-    flagged = flag_members(candidates, _winners(candidates), ARRIVAL, "wins")
-    return flagged.withColumn("reason", F.expr(f"coalesce(reason, IF(wins, NULL, '{SUPERSEDED}'))")).drop("wins")
+    arrival = f"struct({', '.join(ARRIVAL)})"
+    last_arrival = F.expr(f"max(IF(reason IS NULL, {arrival}, NULL))")
+    rivals = over_groups(
+        _candidates(orders, calendar), DAY_KEY, keys_like=orders.withColumn("sale_day", day_of()), _last=last_arrival
+    )
+    reason = F.expr(f"coalesce(reason, IF({arrival} = _last, NULL, '{SUPERSEDED}'))")
+    return rivals.withColumn("reason", reason).drop("_last")
 
 
 def change_set(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -120,8 +129,4 @@ def purchases(sales: DataFrame) -> DataFrame:
 def _candidates(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     dated = with_date_id(orders, calendar)
     judged = dated.withColumns({"payment_amount": signed("payment_amount"), "reason": skip_reason()})
-    return judged.selectExpr(*LINEAGE, "uniq_id", "date_time", *SALE_KEY, *SALE_MEASURES, "reason")
-
-
-def _winners(candidates: DataFrame) -> DataFrame:
-    return first_rows(candidates.where("reason IS NULL"), SALE_KEY, [F.desc(name) for name in ARRIVAL])
+    return judged.selectExpr(*LINEAGE, "sale_day", *SALE_KEY, *SALE_MEASURES, "reason")

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.picking import first_rows, flag_members
-from tallyhouse.schemas import ARRIVAL, EXPORT, Feed
+from tallyhouse.operators.picking import first_rows
+from tallyhouse.operators.skew import over_groups
+from tallyhouse.schemas import EXPORT, INCREMENT, STREAM, Feed
 
 REPEATED = "repeated"
+EXPORT_LOTS = 8
 
 
 def null_rules(feed: Feed) -> dict[str, str]:
@@ -52,9 +54,9 @@ def classify_rows(rows: DataFrame, feed: Feed) -> DataFrame:
         rows = rows.selectExpr("*", "string(NULL) AS reason")
     if feed.id_column is None:
         return rows.withColumn("reason", F.coalesce("reason", broken_rule(feed)))
-    firsts = rows.where("reason IS NULL").groupBy(*copy_key(feed), "load_order").agg(F.expr("min(row_no) AS row_no"))
-    flagged = flag_members(rows, firsts, ARRIVAL, "is_first")
-    return flagged.withColumn("reason", F.coalesce("reason", rejection(feed))).drop("is_first")
+    first_readable = F.expr("min(IF(reason IS NULL, row_no, NULL))")
+    flagged = over_groups(rows, copy_key(feed), _first=first_readable).selectExpr("*", "row_no = _first AS is_first")
+    return flagged.withColumn("reason", F.coalesce("reason", rejection(feed))).drop("_first", "is_first")
 
 
 def rejection(feed: Feed) -> Column:
@@ -63,6 +65,21 @@ def rejection(feed: Feed) -> Column:
     return F.when(F.expr(f"NOT is_first AND {has_id}"), REPEATED).otherwise(broken_rule(feed))
 
 
+def with_lot(rows: DataFrame) -> DataFrame:
+    """Add `lot`, the partition that keeps the row's delivery.
+
+    Increments share that of their business date and exports one of a few, so that many small runs
+    make no more folders than there are days. A stream's micro-batch has its own.
+    """
+    return rows.selectExpr(
+        "*",
+        f"""CASE WHEN source = '{STREAM}' THEN delivery
+                 WHEN source = '{INCREMENT}' AND batch_date IS NOT NULL THEN string(batch_date)
+                 ELSE source || '-' || pmod(hash(delivery), {EXPORT_LOTS})
+            END AS lot""",
+    )
+
+
 def distinct_records(rows: DataFrame) -> DataFrame:
     """One unchecked row per non-null `uniq_id` over all deliveries: the one with the lowest `row_no`.
 

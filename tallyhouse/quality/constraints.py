@@ -6,7 +6,7 @@ of rules is checked in one Spark job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
+from tallyhouse.schemas import CALENDAR, CUSTOMERS, ITEMS, RETENTION, SALES, Table
+
+# A sale may name a city that the dimension does not know.
+REFERENCED_BY_SALES = (CALENDAR, CUSTOMERS, ITEMS)
+
+ReadTable = Callable[[Table], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -21,11 +27,11 @@ class Finding:
     """A broken rule, the number of values that break it and one of them."""
 
     rule: str
-    values: int
+    violations: int
     example: str
 
     def __str__(self) -> str:
-        return f"{self.rule}: {self.values}, such as {self.example}"
+        return f"{self.rule}: {self.violations}, such as {self.example}"
 
 
 def bad_keys(rows: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
@@ -38,12 +44,34 @@ def bad_keys(rows: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame
     )
 
 
-def bad_references(rows: DataFrame, column: str, dimension: DataFrame, table_name: str) -> DataFrame:
-    """The non-null values of `column` that the same column of `dimension` lacks."""
-    used = rows.select(column).where(f"{column} IS NOT NULL").distinct()
-    return used.join(dimension, column, "left_anti").selectExpr(
-        f"'unknown {column} in {table_name}' AS rule", f"string({column}) AS value"
-    )
+def bad_references(rows: DataFrame, dimensions: Mapping[str, DataFrame], table_name: str) -> DataFrame:
+    """The non-null ids in `rows` that are missing from `dimensions`, which are given by their id column.
+
+    Used and known ids meet in a single aggregation, which reduces a busy id before the shuffle.
+    """
+    used = rows.selectExpr(f"posexplode(array({', '.join(dimensions)})) AS (place, id)", "false AS is_known")
+    known = (ids.selectExpr(str(place), column, "true") for place, (column, ids) in enumerate(dimensions.items()))
+    ids = reduce(DataFrame.union, known, used).groupBy("place", "id").agg(F.expr("bool_or(is_known) AS is_known"))
+    rules = ", ".join(f"'unknown {column} in {table_name}'" for column in dimensions)
+    unknown = ids.where("id IS NOT NULL AND NOT is_known")
+    return unknown.selectExpr(f"array({rules})[place] AS rule", "string(id) AS value")
+
+
+def sale_violations(sales: DataFrame, read: ReadTable) -> list[DataFrame]:
+    """The rules that `sales` must meet to enter the fact, against the dimensions that `read` returns."""
+    dimensions = {table.key[0]: read(table) for table in REFERENCED_BY_SALES}
+    return [bad_keys(sales, SALES.key, SALES.name), bad_references(sales, dimensions, SALES.name)]
+
+
+def mart_violations(read: ReadTable) -> list[DataFrame]:
+    """Every key and reference of the mart whose tables `read` returns."""
+    sales = read(SALES)
+    return [
+        *(bad_keys(read(table), table.key, table.name) for table in (*REFERENCED_BY_SALES, RETENTION)),
+        bad_keys(sales, ["id"], SALES.name),
+        *sale_violations(sales, read),
+        bad_references(read(RETENTION), {"item_id": read(ITEMS)}, RETENTION.name),
+    ]
 
 
 def findings(*violations: DataFrame) -> list[Finding]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.calendar import dated_sales
+from tallyhouse.plans.calendar import stored_sales
 from tallyhouse.plans.dimensions import DIMENSIONS
 from tallyhouse.plans.sales import change_set, sales_on_days_of, winning_sales
 from tallyhouse.plans.staging import staged_rows
@@ -97,8 +97,7 @@ def f_sales_change_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_sales_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Days with far more or fewer sales than their weekday usually has: doubled or missed loads."""
-    data = Dataset(spark, folder)
-    return reconciliation.volume_anomalies(dated_sales(data.read(SALES), data.read(CALENDAR)))
+    return reconciliation.volume_anomalies(stored_sales(Dataset(spark, folder).read))
 
 
 def _incoming_and_stored(data: Dataset, source: str) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import revenue, total
 from tallyhouse.functions.times import month_start, week_start
-from tallyhouse.operators.ordered import scan, total_before
+from tallyhouse.operators.ordered import scan_in_ranges, total_before
 from tallyhouse.operators.series import fill_days
 from tallyhouse.schemas import TOTAL
 from tallyhouse.scratch import materialize
@@ -86,7 +86,7 @@ def rfm_scores(purchases: DataFrame, as_of: date) -> DataFrame:
     profiles = materialize(purchase_profiles(purchases, as_of))
     cells = ", ".join(f"'{score}', CAST({value} AS {TOTAL})" for score, value in SCORED_BY.items())
     values = profiles.selectExpr(f"stack({len(SCORED_BY)}, {cells}) AS (score, value)").groupBy("score", "value").count()
-    ranked = scan(values, ["score"], ["value"], worse=total_before(F.col("count")))
+    ranked = scan_in_ranges(values, ["score"], ["value"], worse=total_before(F.col("count")))
     level = F.expr(f"1 + {SCORE_LEVELS} * worse DIV {max(profiles.count(), 1)} AS level")
     floors = ranked.groupBy("score", level).agg(F.min("value").alias("lowest")).collect()
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import folded_name, typo_patterns
 from tallyhouse.operators.graph import connected_components, link_by_shared_key
-from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.skew import over_groups, spread_join
 from tallyhouse.scratch import materialize
 
 DETAILS = ["first_name", "last_name", "city_id"]
@@ -45,20 +45,29 @@ def fuzzy_clusters(sightings: DataFrame) -> DataFrame:
     """
     folded = sightings.withColumns({name: folded_name(name) for name in ("first_name", "last_name")})
     folded = materialize(folded.distinct())
-    accounts = folded.groupBy("customer_id").agg(
-        (F.count_distinct("first_name", "last_name") > MAX_NAMES_OF_A_PERSON).alias("is_shared")
-    )
+    is_shared = F.count_distinct("first_name", "last_name") > MAX_NAMES_OF_A_PERSON
+    accounts = materialize(folded.groupBy("customer_id").agg(is_shared.alias("is_shared")))
     shared = materialize(accounts.where("is_shared").select("customer_id"))
     personal = spread_join(folded.dropna(), shared, ["customer_id"], "left_anti")
-
-    def patterns(varied: str, fixed: str) -> DataFrame:
-        varying = personal.where(F.char_length(varied) >= MIN_LETTERS_FOR_TYPO)
-        scope = F.expr(f"'{fixed} ' || {fixed} AS scope")
-        return varying.select("customer_id", "city_id", scope, F.explode(typo_patterns(varied)).alias("pattern"))
-
-    whole_names = personal.selectExpr("customer_id", "city_id", "first_name AS scope", "binary(last_name) AS pattern")
-    keys = whole_names.union(patterns("first_name", "last_name")).union(patterns("last_name", "first_name"))
-    return _clusters(accounts, link_by_shared_key(keys, "customer_id", ["city_id", "scope", "pattern"]))
+    namesakes = materialize(over_groups(personal, DETAILS, keys_like=folded, parent=F.min("customer_id")))
+    same_name = namesakes.selectExpr("customer_id AS node", "parent")
+    return _clusters(accounts, same_name.union(_typo_links(namesakes.where("customer_id = parent"))))
+
+
+def _typo_links(names: DataFrame) -> DataFrame:
+    """Links among distinct folded `names` that share the city and one name, and differ by a typo in the other."""
+    halves = names.selectExpr(
+        "customer_id",
+        """stack(2, xxhash64(city_id, 'last', last_name), first_name,
+                    xxhash64(city_id, 'first', first_name), last_name) AS (block, varied)""",
+    ).where(F.char_length("varied") >= MIN_LETTERS_FOR_TYPO)
+    rivals = over_groups(halves, ["block"], names=F.count("*")).where("names > 1")
+    patterns = (
+        materialize(rivals)
+        .withColumn("place", F.expr("explode(sequence(1, char_length(varied) + 1))"))
+        .select("customer_id", "block", F.explode(typo_patterns("varied", "place")).alias("pattern"))
+    )
+    return link_by_shared_key(patterns.withColumn("pattern", F.xxhash64("pattern")), "customer_id", ["pattern", "block"])
 
 
 def _clusters(accounts: DataFrame, links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_refund, revenue, share, total
 from tallyhouse.functions.times import month_start, week_start
-from tallyhouse.operators.ordered import as_of_join, scan, total_before
+from tallyhouse.operators.ordered import last_before, scan, scan_in_ranges, total_before
 from tallyhouse.operators.picking import top_rows
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.scratch import materialize
@@ -30,7 +30,7 @@ def weekly_best_sellers(sales: DataFrame, items: DataFrame, count: int = 5) -> D
 def abc_classes(fact: DataFrame) -> DataFrame:
     """The items with positive net revenue, ranked and classed by their running share of it."""
     earners = materialize(fact.groupBy("item_id").agg(total(revenue()).alias("net_revenue")).where("net_revenue > 0"))
-    ranked = scan(
+    ranked = scan_in_ranges(
         earners,
         [],
         [F.desc("net_revenue"), "item_id"],
@@ -64,20 +64,19 @@ def refund_rates(sales: DataFrame) -> DataFrame:
     )
 
 
-def match_refunds(orders: DataFrame) -> DataFrame:
-    """Each refund with the customer's latest shipment of the item up to then, or nulls if there is none."""
+def match_refunds(orders: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
+    """Each refund with the customer's latest shipment of the item up to then, or nulls if there is none.
+
+    The orders as `delivered`, repeats included, are a cheaper place to look for hot keys.
+    """
     known = orders.dropna(subset=["date_time", "customer_id", "item_id"]).select(
         "uniq_id", "customer_id", "item_id", "date_time", "payment_amount", is_refund().alias("is_refund")
     )
-    matched = as_of_join(
-        known.where("is_refund"),
-        known.where("NOT is_refund"),
-        ["customer_id", "item_id"],
-        "date_time",
-        match="shipment",
-        prefer=[F.desc("shipment.uniq_id")],
-    )
-    return matched.selectExpr(
+    # At one moment shipments come before refunds, and the one with the smallest id last.
+    timeline = ["date_time", "is_refund", F.desc("uniq_id")]
+    shipment = last_before(F.expr("IF(is_refund, NULL, struct(uniq_id, date_time, payment_amount))"))
+    matched = scan(known, ["customer_id", "item_id"], timeline, keys_like=delivered, shipment=shipment)
+    return matched.where("is_refund").selectExpr(
         "uniq_id AS refund_id",
         "customer_id",
         "item_id",

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.calendar import dated_sales
+from tallyhouse.plans.calendar import stored_sales
 from tallyhouse.plans.retention import whole_week_retention
 from tallyhouse.plans.sales import purchases
 from tallyhouse.plans.staging import distinct_records
@@ -18,12 +18,6 @@ from tallyhouse.warehouse import Warehouse
 PROFILE_DATE = date(2025, 3, 16)
 
 
-def stored_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored fact with each sale's day."""
-    data = Dataset(spark, folder)
-    return dated_sales(data.read(SALES), data.read(CALENDAR))
-
-
 def sales_star_export(spark: SparkSession, folder: str) -> DataFrame:
     """The fact joined to all its dimensions, written by month as one wide table for reporting tools."""
     data = Dataset(spark, folder)
@@ -33,12 +27,12 @@ def sales_star_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue, sales and customers by city and month, with subtotals and a grand total."""
-    return revenue.rollup(stored_sales(spark, folder))
+    return revenue.rollup(_sales(spark, folder))
 
 
 def city_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's daily revenue without gaps, with 7-day and 28-day sums and the figure of a week before."""
-    return revenue.city_trend(stored_sales(spark, folder))
+    return revenue.city_trend(_sales(spark, folder))
 
 
 def market_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +42,7 @@ def market_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_items_by_city_week(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's five best-selling items of every week."""
-    return items.weekly_best_sellers(stored_sales(spark, folder), Dataset(spark, folder).read(ITEMS))
+    return items.weekly_best_sellers(_sales(spark, folder), Dataset(spark, folder).read(ITEMS))
 
 
 def item_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,12 +52,13 @@ def item_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_refund_rates(spark: SparkSession, folder: str) -> DataFrame:
     """What each item sold and what was refunded, by month."""
-    return items.refund_rates(stored_sales(spark, folder))
+    return items.refund_rates(_sales(spark, folder))
 
 
 def refund_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered refund with the order that it most likely returns."""
-    return items.match_refunds(_orders(spark, folder))
+    delivered = Dataset(spark, folder).rows(ORDERS)
+    return items.match_refunds(distinct_records(delivered), delivered)
 
 
 def price_list_deviation(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,27 +83,27 @@ def item_next_purchase_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_whole_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """New, returning and refunded customers per item over whole weeks, where the mart measures one day."""
-    return whole_week_retention(stored_sales(spark, folder))
+    return whole_week_retention(_sales(spark, folder))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each month's first-time customers who buy again in later months."""
-    return customers.monthly_cohorts(purchases(stored_sales(spark, folder)))
+    return customers.monthly_cohorts(purchases(_sales(spark, folder)))
 
 
 def customer_lifecycle_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """First-time, retained, returned and lapsed customers of every week."""
-    return customers.weekly_lifecycle(purchases(stored_sales(spark, folder)))
+    return customers.weekly_lifecycle(purchases(_sales(spark, folder)))
 
 
 def customer_rfm(spark: SparkSession, folder: str, as_of: date = PROFILE_DATE) -> DataFrame:
     """Every customer's recency, frequency and spend, each scored from 1 to 5."""
-    return customers.rfm_scores(purchases(stored_sales(spark, folder)), as_of)
+    return customers.rfm_scores(purchases(_sales(spark, folder)), as_of)
 
 
 def repurchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """The first, shortest, longest and median wait of each returning customer."""
-    return customers.repurchase_gaps(purchases(stored_sales(spark, folder)))
+    return customers.repurchase_gaps(purchases(_sales(spark, folder)))
 
 
 def activity_session_conversion(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,18 +118,18 @@ def order_last_action(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_item_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated customers per item and month, merged from written daily sketches that serve any period."""
-    sketches = estimates.item_day_sketches(stored_sales(spark, folder))
+    sketches = estimates.item_day_sketches(_sales(spark, folder))
     return estimates.item_customers(Warehouse.scratch(spark).publish(estimates.ITEM_DAY_SKETCHES, sketches))
 
 
 def approx_rolling_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated daily, 7-day and 28-day active buyers."""
-    return estimates.rolling_buyers(purchases(stored_sales(spark, folder)))
+    return estimates.rolling_buyers(purchases(_sales(spark, folder)))
 
 
 def approx_payment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the prices paid per city and month."""
-    return estimates.payment_quantiles(purchases(stored_sales(spark, folder)))
+    return estimates.payment_quantiles(purchases(_sales(spark, folder)))
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,6 +147,10 @@ def fuzzy_customer_matching(spark: SparkSession, folder: str) -> DataFrame:
     return identity.fuzzy_clusters(_sightings(spark, folder))
 
 
+def _sales(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_sales(Dataset(spark, folder).read)
+
+
 def _orders(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
     """One row per order id: from the export if it has one, else the first to arrive in any increment."""
     return distinct_records(Dataset(spark, folder).rows(ORDERS, source))

@@ -51,9 +51,11 @@ LINEAGE = {
     "load_order": "int",
     "row_no": "bigint",
 }
-DELIVERY = ("delivery", "source", "batch_date", "load_order")
 ARRIVAL = ("load_order", "row_no")
 
+# The partition column of the tables that keep rows per delivery. `with_lot` computes it.
+LOT = {"lot": "string"}
+
 # What is kept of a CSV line, so that a line that cannot be read can still be quarantined.
 RAW_LINE = {"file_name": "string", "line_text": "string"}
 
@@ -90,12 +92,12 @@ class Feed:
 
     @property
     def staging(self) -> Table:
-        return Table("staging", self.name, {**LINEAGE, **self.columns}, partition="delivery")
+        return Table("staging", self.name, {**LINEAGE, **self.columns, **LOT}, partition="lot")
 
     @property
     def quarantine(self) -> Table:
-        columns = {**LINEAGE, **self.columns, **RAW_LINE, "reason": "string"}
-        return Table("quarantine", self.name, columns, partition="delivery")
+        columns = {**LINEAGE, **self.columns, **RAW_LINE, "reason": "string", **LOT}
+        return Table("quarantine", self.name, columns, partition="lot")
 
 
 ORDERS = Feed(
@@ -209,17 +211,12 @@ RETENTION = Table(
     partition="period_name",
 )
 
+# The staged orders that made no sale. `delivery` and `row_no` lead back to their rows in staging.
 SKIPPED_SALES = Table(
     "quarantine",
     "f_sales",
-    {
-        **LINEAGE,
-        "uniq_id": "string",
-        "date_time": "timestamp_ntz",
-        **without(SALES.columns, "id"),
-        "reason": "string",
-    },
-    partition="delivery",
+    {**LINEAGE, "sale_day": "date", **without(SALES.columns, "id"), "reason": "string", **LOT},
+    partition="lot",
 )
 
 # The highest sale id after each load, so that finding an unused id never scans the fact.

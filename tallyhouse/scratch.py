@@ -7,8 +7,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.files import FileSystem
 
@@ -63,3 +65,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     if scope is None:
         FileSystem(spark, path).remove_on_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, along with the values of some SQL `aggregates` over all rows, taken while writing them."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
+    return written, observation.get

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
-import tempfile
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -13,31 +11,24 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tallyhouse.schemas import Columns, ddl
 
 T = TypeVar("T")
 
+SESSION_DEFAULTS = {
+    "spark.app.name": "tallyhouse",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A daily run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _settings_lock = threading.RLock()
 
 
-def local_session(
-    cores: int | str = "*", shuffle_partitions: int = 8, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """A session on this machine, for tests and small data. Clusters use `spark-submit` instead."""
-    defaults = {
-        "spark.driver.memory": "8g",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
-        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tallyhouse-"),
-        # A daily run generates more classes than the default cache of 100 holds.
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("tallyhouse")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with `settings`, on the cluster that `spark-submit` names or else on this machine."""
+    return SparkSession.builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
@@ -54,27 +45,29 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
 
 
-def literal_rows(spark: SparkSession, columns: Columns, records: Sequence[tuple]) -> DataFrame:
-    """A few `records` as a DataFrame. Unlike `createDataFrame`, reading it starts no Python workers."""
-    text = json.dumps([dict(zip(columns, record, strict=True)) for record in records], default=str)
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{ddl(columns)}>>")))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle splits its rows, before any are merged again."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for `rows`: measured for files and caches, too high after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`, and so no burden for a single task.
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    This goes by the optimizer's size, which is measured for files and caches and too high after a join.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions of a `with` block. What an executor loses is computed again."""
+    # Without this setting a cache keeps every shuffle partition, however few rows it has.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

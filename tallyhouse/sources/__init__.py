@@ -1,4 +1,4 @@
-"""Where deliveries come from: run folders of CSV files, or a folder of Parquet tables."""
+"""Where deliveries come from: run folders of CSV files, an archive of their lines, or typed Parquet tables."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.files import FileSystem
+from tallyhouse.files import FileSystem, glob_literal
 from tallyhouse.schemas import ORDERS, Feed
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.csv_lines import LineTable
+from tallyhouse.sources.dataset import CSV_LINES, Dataset
 from tallyhouse.sources.run_folders import RunFolders
 
 
@@ -25,8 +26,11 @@ class Deliveries(Protocol):
 def open_deliveries(
     spark: SparkSession, folder: str, run_id: str | None = None, business_date: date | None = None
 ) -> Deliveries:
-    """The deliveries in `folder`, or only those of its subfolder `run_id`, in either format."""
+    """The deliveries in `folder`, or only those of `run_id`, in whichever of the three forms it holds them."""
+    if folder.endswith(f"/{CSV_LINES.name}.parquet"):
+        lines = Dataset(spark, folder.rpartition("/")[0]).read(CSV_LINES)
+        return LineTable(lines if run_id is None else lines.where(lines.run_id == run_id))
     tables = folder if run_id is None else f"{folder}/{run_id}"
-    if FileSystem(spark, tables).glob(f"{tables}/{ORDERS.name}*.parquet"):
+    if FileSystem(spark, tables).glob(f"{glob_literal(tables)}/{ORDERS.name}*.parquet"):
         return Dataset(spark, tables)
     return RunFolders(spark, folder, run_id, business_date)

@@ -24,7 +24,7 @@ FILE = ["delivery", "file_name"]
 
 @dataclass(frozen=True)
 class LineTable:
-    """Deliveries archived as a table with one row per line, whose `line_id` orders them all."""
+    """Run folders archived as a table with one row per line, whose `line_id` orders them all."""
 
     table: DataFrame
 

@@ -7,7 +7,6 @@ starts with its business date, as in `2025-12-30` or `2025-12-30_a81f`, unless t
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -17,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError
-from tallyhouse.files import FileSystem
+from tallyhouse.files import FileSystem, glob_literal
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.operators.skew import spread_join
-from tallyhouse.schemas import EXPORT, INCREMENT, Feed
+from tallyhouse.schemas import EXPORT, INCREMENT, LINEAGE, Feed, without
 from tallyhouse.sources.csv_lines import FILE, parse_lines
 
 # A large file is read by many tasks, a block each. A line's number is its block's offset, spaced
@@ -51,13 +51,14 @@ class RunFolders:
 
     def files(self, names: Collection[str]) -> list[DeliveredFile]:
         """The files of these names in load order: exports, then increments by date, then by run id."""
-        pattern = f"{self.root}/{self.run_id or '*'}/{{{','.join(names)}}}"
+        folders = "*" if self.run_id is None else glob_literal(self.run_id)
+        pattern = f"{glob_literal(self.root)}/{folders}/{{{','.join(names)}}}"
         found = [self._describe(path) for path in FileSystem(self.spark, self.root).glob(pattern)]
         return sorted(found, key=lambda file: (file.batch_date or date.min, file.run_id, file.name))
 
     def lines(self, files: list[DeliveredFile]) -> DataFrame:
         """The lines of `files`, blank ones included, with their lineage."""
-        text = self.spark.read.schema("line_text string").text([file.path for file in files])
+        text = self.spark.read.schema("line_text string").text([glob_literal(file.path) for file in files])
         numbered = text.selectExpr(
             f"element_at({_PATH}, -2) AS delivery",
             f"element_at({_PATH}, -1) AS file_name",
@@ -86,10 +87,5 @@ class RunFolders:
         raise DataError(f"{path} is an increment, but its folder's name does not start with a business date")
 
     def _lineage(self, files: list[DeliveredFile]) -> DataFrame:
-        records = [
-            {"delivery": file.run_id, "file_name": file.name, "source": file.source, "batch_date": file.batch_date}
-            for file in files
-        ]
-        schema = "array<struct<delivery: string, file_name: string, source: string, batch_date: date>>"
-        listed = F.posexplode(F.from_json(F.lit(json.dumps(records, default=str)), schema))
-        return self.spark.range(0, 1, 1, 1).select(listed.alias("load_order", "file")).select("file.*", "load_order")
+        records = [(file.run_id, file.source, file.batch_date, place, file.name) for place, file in enumerate(files)]
+        return literal_rows(self.spark, {**without(LINEAGE, "row_no"), "file_name": "string"}, records)

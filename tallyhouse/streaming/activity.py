@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +13,8 @@ from tallyhouse.functions.times import day_of
 from tallyhouse.operators.sessions import merge_spans, slot_spans
 from tallyhouse.reports.activity import SESSION_GAP, attributable, lead_up_actions
 from tallyhouse.schemas import Table
-from tallyhouse.session import concurrently
-from tallyhouse.streaming.feeds import distinct_days, start_job
+from tallyhouse.scratch import materialize_with
+from tallyhouse.streaming.feeds import start_job
 from tallyhouse.warehouse import Warehouse
 
 # Both the gap between sessions and the lead-up to an order are shorter than this.
@@ -69,52 +68,60 @@ def start_lead_ups(
     """Keep `ORDER_LEAD_UPS` current: each order's actions in the hour before it, whichever arrives first."""
     columns = ["row_no", "uniq_id", "customer_id", "date_time"]
     both = orders.selectExpr("true AS is_order", *columns).union(actions.selectExpr("false AS is_order", *columns))
-    return start_job(warehouse, "lead-ups", both, _recount_lead_ups, every, ["is_order", "uniq_id"])
+    return start_job(warehouse, "lead-ups", both, _recount_lead_ups, every, within=["is_order"])
 
 
 def _merge_sessions(warehouse: Warehouse, batch: DataFrame, name: str) -> None:
-    if warehouse.has_change(SESSIONS, name):
-        return
     actions = attributable(batch.where("is_first"))
-    reopened = _partitions_in_reach(warehouse, actions)
-    spans = slot_spans(
-        actions, ["customer_id"], "date_time", SESSION_GAP, F.count("*").alias("actions"), units().alias("units")
-    ).unionByName(warehouse.read(SESSIONS, reopened).drop("end_day"))
-    sessions = merge_spans(
-        spans, ["customer_id"], SESSION_GAP, F.sum("actions").alias("actions"), F.sum("units").alias("units")
-    )
-    warehouse.rewrite(SESSIONS, sessions.withColumn("end_day", day_of("session_end")), including=reopened, change=name)
+    measures = F.count("*").alias("actions"), units().alias("units")
+    spans = slot_spans(actions, ["customer_id"], "date_time", SESSION_GAP, *measures)
+    spans, found = materialize_with(spans, days="collect_set(date(session_start))")
+
+    def merged(stored: DataFrame) -> DataFrame:
+        sums = (F.sum(measure).alias(measure) for measure in ("actions", "units"))
+        sessions = merge_spans(spans.unionByName(stored.drop("end_day")), ["customer_id"], SESSION_GAP, *sums)
+        return sessions.withColumn("end_day", day_of("session_end"))
+
+    warehouse.recover(SESSIONS)
+    warehouse.rewrite(SESSIONS, _end_days_in_reach(warehouse, set(found["days"])), merged, name)
 
 
-def _partitions_in_reach(warehouse: Warehouse, actions: DataFrame) -> list[date]:
-    """The end days of the stored sessions that `actions` could extend, however long those have run."""
-    stored = [date.fromisoformat(day) for day in warehouse.partitions(SESSIONS)]
-    action_days = distinct_days(actions, "date(date_time)") if stored else set()
+def _end_days_in_reach(warehouse: Warehouse, action_days: set[date]) -> set[date]:
+    """The days on which a session can end that has an action on one of `action_days`, however long it runs."""
     if not action_days:
-        return []
+        return set()
     first_day = min(action_days)
-    later = warehouse.read(SESSIONS, [day for day in stored if first_day - day <= ONE_DAY])
-    reaches = later.groupBy("end_day").agg(day_of(F.min("session_start") - F.lit(SESSION_GAP))).collect()
-    return [end for end, start in reaches if any(start <= day and day - end <= ONE_DAY for day in action_days)]
+    later = [day for day in map(date.fromisoformat, warehouse.partitions(SESSIONS)) if first_day - day <= ONE_DAY]
+    earliest = day_of(F.min("session_start") - F.lit(SESSION_GAP))
+    reaches = warehouse.read(SESSIONS, later).groupBy("end_day").agg(earliest).collect() if later else []
+    reopened = {end for end, start in reaches if any(start <= day and day - end <= ONE_DAY for day in action_days)}
+    return action_days | reopened
 
 
 def _recount_lead_ups(warehouse: Warehouse, batch: DataFrame, name: str) -> None:
-    rows = attributable(batch.where("is_first")).withColumn("day", day_of())
-    orders, actions = rows.where("is_order"), rows.where("NOT is_order")
-    order_days, action_days = concurrently(
-        warehouse.spark, partial(distinct_days, orders, "day"), partial(distinct_days, actions, "day")
+    rows, found = materialize_with(
+        attributable(batch.where("is_first")).withColumn("day", day_of()),
+        order_days="collect_set(IF(is_order, day, NULL))",
+        action_days="collect_set(IF(is_order, NULL, day))",
+        first_action="min(IF(is_order, NULL, row_no))",
     )
-    warehouse.upsert(ACTION_TIMES, actions, action_days)
-
-    answered = {date.fromisoformat(day) for day in warehouse.partitions(ORDER_LEAD_UPS)}
-    days = order_days | {day for day in answered if not action_days.isdisjoint(_with_eve(day))}
-    if not days:
-        return
-    columns = ["uniq_id", "customer_id", "date_time"]
-    # A replayed micro-batch finds its own orders stored already.
-    affected = warehouse.read(ORDER_LEAD_UPS, days).select(columns).union(orders.select(columns)).distinct()
-    nearby = warehouse.read(ACTION_TIMES, {near for day in days for near in _with_eve(day)})
-    warehouse.rewrite(ORDER_LEAD_UPS, lead_up_actions(affected, nearby).withColumn("day", day_of()))
+    action_days = set(found["action_days"])
+    if action_days:
+        # Only a replay finds stored rows this recent, so Parquet's statistics skip nearly every file.
+        stored = warehouse.read(ACTION_TIMES, action_days).where(F.col("row_no") >= found["first_action"])
+        warehouse.append(ACTION_TIMES, rows.where("NOT is_order").join(stored, "row_no", "left_anti"), action_days)
+
+    warehouse.recover(ORDER_LEAD_UPS)
+    answered = map(date.fromisoformat, warehouse.partitions(ORDER_LEAD_UPS))
+    days = {*found["order_days"], *(day for day in answered if not action_days.isdisjoint(_with_eve(day)))}
+
+    def recounted(stored: DataFrame) -> DataFrame:
+        columns = ["uniq_id", "customer_id", "date_time"]
+        orders = stored.select(columns).union(rows.where("is_order").select(columns))
+        nearby = warehouse.read(ACTION_TIMES, {near for day in days for near in _with_eve(day)})
+        return lead_up_actions(orders, nearby).withColumn("day", day_of())
+
+    warehouse.rewrite(ORDER_LEAD_UPS, days, recounted, name)
 
 
 def _with_eve(day: date) -> set[date]:

@@ -15,15 +15,17 @@ from tallyhouse.session import default_settings
 from tallyhouse.warehouse import Warehouse
 
 # Ids are remembered for good, so their state belongs on disk rather than on the executors' heaps.
+# Counting its rows would cost a second lookup for every id that is written.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Takes the warehouse, a micro-batch's rows and the micro-batch's name, which a replay repeats.
-BatchStep = Callable[[Warehouse, DataFrame, str], None]
+BatchStep = Callable[[Warehouse, DataFrame, str], object]
 
 
 def read_stream(spark: SparkSession, folder: str, layout: Table, max_files: int | None = None) -> DataFrame:
@@ -38,22 +40,24 @@ def start_job(
     stream: DataFrame,
     step: BatchStep,
     every: str | None = None,
-    copy_key: Sequence[str] = ("uniq_id",),
+    within: Sequence[str] = (),
 ) -> StreamingQuery:
     """Run `step` on each micro-batch, `every` so long or else until the stream is caught up.
 
-    The rows come with `is_first`: whether theirs is the lowest `row_no` of its non-null `copy_key`
-    in the whole stream. `dropDuplicates` would keep an arbitrary copy within a micro-batch and
-    lose the others, so a running minimum per key travels alongside the rows instead.
+    The rows come with `is_first`: whether theirs is the lowest `row_no` of its non-null `uniq_id`
+    in the whole stream, or among the rows that agree with it in the non-null columns `within`.
+    `dropDuplicates` would keep an arbitrary copy within a micro-batch and send all copies of an id
+    to one task, so a running minimum per id travels alongside the rows instead.
     """
-    earliest = stream.dropna(subset=list(copy_key)).groupBy(*copy_key).agg(F.min("row_no").alias("first_row_no"))
+    ids = stream.where("uniq_id IS NOT NULL").groupBy("uniq_id", *within)
+    earliest = ids.agg(F.min("row_no").alias("first_row_no")).drop("uniq_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
             both = materialize(batch)
             rows = both.where("first_row_no IS NULL").drop("first_row_no")
-            firsts = both.where("first_row_no IS NOT NULL").selectExpr(*copy_key, "first_row_no AS row_no")
-            step(warehouse, flag_members(rows, firsts, [*copy_key, "row_no"], "is_first"), f"{name}-{batch_id:08d}")
+            firsts = both.where("first_row_no IS NOT NULL").selectExpr(*within, "first_row_no AS row_no")
+            step(warehouse, flag_members(rows, firsts, ["row_no", *within], "is_first"), f"{name}-{batch_id:08d}")
 
     writer = (
         stream.unionByName(earliest, allowMissingColumns=True)
@@ -63,9 +67,3 @@ def start_job(
     )
     with default_settings(warehouse.spark, STATE_SETTINGS):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-def distinct_days(rows: DataFrame, *days: str) -> set:
-    """The non-null values of the day expressions `days`. There are no more than the calendar has days."""
-    found = rows.selectExpr(f"explode(array({', '.join(days)})) AS day").dropna().distinct()
-    return {row.day for row in found.collect()}

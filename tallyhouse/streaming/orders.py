@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import TUESDAY
 from tallyhouse.jobs.mart import load_dimension, load_sales
-from tallyhouse.jobs.staging import write_classified
+from tallyhouse.jobs.staging import Intake, write_classified
 from tallyhouse.operators.picking import first_rows
-from tallyhouse.plans.dimensions import DIMENSIONS
+from tallyhouse.plans.dimensions import DIMENSIONS, Dimension
 from tallyhouse.plans.retention import daily_retention, periods
 from tallyhouse.plans.sales import winning_sales
 from tallyhouse.plans.staging import rejection
 from tallyhouse.schemas import CALENDAR, INCREMENT, ORDERS, RETENTION, SALE_KEY, SALES, STREAM, Table, without
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize_with
 from tallyhouse.session import concurrently
 from tallyhouse.streaming.feeds import start_job
 from tallyhouse.warehouse import Warehouse
@@ -46,7 +46,7 @@ def start_retention(
 ) -> StreamingQuery:
     """Keep the retention mart current, by the daily job's rules, while the increment of `weekday` comes in."""
     of_weekday = orders.where(F.weekday("batch_date") == weekday)
-    return start_job(warehouse, "retention", of_weekday, _update_retention, every, ["batch_date", "uniq_id"])
+    return start_job(warehouse, "retention", of_weekday, _update_retention, every, within=["batch_date"])
 
 
 def added_members(warehouse: Warehouse) -> DataFrame:
@@ -69,34 +69,35 @@ def _classified(batch: DataFrame, name: str, source: str) -> DataFrame:
     return delivered.withColumn("reason", rejection(ORDERS))
 
 
-def _stage(warehouse: Warehouse, batch: DataFrame, name: str) -> None:
-    write_classified(warehouse, ORDERS, _classified(batch, name, STREAM))
+def _stage(warehouse: Warehouse, batch: DataFrame, name: str) -> Intake:
+    return Intake.of(write_classified(warehouse, ORDERS, _classified(batch, name, STREAM)))
 
 
-def _stage_with_members(warehouse: Warehouse, batch: DataFrame, name: str) -> None:
-    _stage(warehouse, batch, name)
-    staged = warehouse.read(ORDERS.staging, [name])
-    # Only a member's first order counts, or the result would depend on where the stream is cut.
-    loads = (
-        partial(load_dimension, warehouse, dimension, first_rows(staged, [dimension.id_column], ["row_no"]), [name])
-        for dimension in DIMENSIONS
-    )
-    concurrently(warehouse.spark, *loads)
+def _stage_with_members(warehouse: Warehouse, batch: DataFrame, name: str) -> Intake:
+    intake = _stage(warehouse, batch, name)
+    staged = intake.read(warehouse, ORDERS.staging)
+
+    def add_members(dimension: Dimension) -> None:
+        # Taking every spelling of a micro-batch would make a keyless dimension depend on where the stream is cut.
+        orders = staged if dimension.table.key else first_rows(staged, [dimension.id_column], ["row_no"])
+        load_dimension(warehouse, dimension, orders, intake)
+
+    concurrently(warehouse.spark, *(partial(add_members, dimension) for dimension in DIMENSIONS))
+    return intake
 
 
 def _load_sales(warehouse: Warehouse, batch: DataFrame, name: str) -> None:
-    _stage_with_members(warehouse, batch, name)
-    load_sales(warehouse, warehouse.read(ORDERS.staging, [name]), [name])
+    intake = _stage_with_members(warehouse, batch, name)
+    load_sales(warehouse, intake.read(warehouse, ORDERS.staging), intake)
 
 
 def _update_retention(warehouse: Warehouse, batch: DataFrame, name: str) -> None:
     """Measure the batch's days anew: a third sale takes a customer out of the returning ones again."""
     calendar = warehouse.read(CALENDAR)
-    sales = materialize(winning_sales(_classified(batch, name, INCREMENT).where("reason IS NULL"), calendar))
-    labels = periods(calendar).join(sales.select("date_id").distinct(), "date_id").collect()
-    if not labels:
-        return
-    date_ids = [label.date_id for label in labels]
-    warehouse.upsert(RETENTION_SALES, sales, date_ids)
-    figures = daily_retention(warehouse.read(RETENTION_SALES, date_ids), calendar)
-    warehouse.upsert(RETENTION, figures, [label.period_name for label in labels])
+    orders = _classified(batch, name, INCREMENT).where("reason IS NULL")
+    sales, found = materialize_with(winning_sales(orders, calendar), date_ids="collect_set(date_id)")
+    if date_ids := found["date_ids"]:
+        days = calendar.where(F.col("date_id").isin(date_ids))
+        warehouse.upsert(RETENTION_SALES, date_ids, sales)
+        figures = daily_retention(warehouse.read(RETENTION_SALES, date_ids), days)
+        warehouse.upsert(RETENTION, [label.period_name for label in periods(days).collect()], figures)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.queries import working_copy
+from tallyhouse.jobs.mart import working_copy
 from tallyhouse.schemas import CALENDAR, CITIES, CUSTOMERS, ITEMS, ORDERS, RETENTION, SALES
 from tallyhouse.sources.dataset import ACTIVITY_LOG, ORDER_INCREMENTS, Dataset
 from tallyhouse.streaming.activity import ORDER_LEAD_UPS, SESSIONS, start_lead_ups, start_sessions

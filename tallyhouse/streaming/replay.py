@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import Table
+from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.streaming.feeds import read_stream
 from tallyhouse.warehouse import Warehouse
@@ -22,9 +24,8 @@ def landing_folder(warehouse: Warehouse, layout: Table) -> str:
 def in_slices(rows: DataFrame, count: int) -> list[DataFrame]:
     """All of `rows`, cut by `row_no` into `count` consecutive slices of similar size."""
     (cuts,) = rows.agg(F.percentile_approx("row_no", [part / count for part in range(count)], 100)).first()
-    bounds = [-(2**63), *(cuts or [0] * count)[1:], None]
-    number = F.col("row_no")
-    return [rows.where(number >= low if high is None else (number >= low) & (number < high)) for low, high in pairwise(bounds)]
+    bounds = [-(2**63), *(cuts or [0] * count)[1:], 2**63]
+    return [rows.where(f"row_no BETWEEN {low} AND {high - 1}") for low, high in pairwise(bounds)]
 
 
 def replay(
@@ -37,8 +38,8 @@ def replay(
     """
     folders = [landing_folder(warehouse, layout) for layout in layouts]
     for arrivals in zip(*(in_slices(data.read(layout), slices) for layout in layouts), strict=True):
-        for rows, folder in zip(arrivals, folders, strict=True):
-            rows.write.parquet(folder, mode="append")
+        landings = zip(arrivals, folders, strict=True)
+        concurrently(warehouse.spark, *(partial(rows.write.parquet, folder, "append") for rows, folder in landings))
         streams = (read_stream(warehouse.spark, *feed) for feed in zip(folders, layouts, strict=True))
         start(warehouse, *streams).awaitTermination()
     return warehouse

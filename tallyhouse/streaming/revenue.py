@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.money import is_refund, revenue, signed, total
 from tallyhouse.functions.times import day_of, hour_start
 from tallyhouse.schemas import TOTAL, Table
+from tallyhouse.scratch import materialize_with
 from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import ORDER_INCREMENTS
-from tallyhouse.streaming.feeds import distinct_days, start_job
+from tallyhouse.streaming.feeds import start_job
 from tallyhouse.warehouse import Warehouse
 
 HOURLY_REVENUE = Table(
@@ -50,8 +51,6 @@ def start_hourly_revenue(
 
 
 def _add_to_totals(warehouse: Warehouse, batch: DataFrame, name: str, max_days_off: int) -> None:
-    if warehouse.has_change(HOURLY_REVENUE, name):
-        return
     judged = batch.selectExpr(
         "*",
         f"'{name}' AS delivery",
@@ -71,14 +70,15 @@ def _add_to_totals(warehouse: Warehouse, batch: DataFrame, name: str, max_days_o
         signed(revenue()).alias("net_revenue"),
         day_of().alias("sale_day"),
     )
-    days, _ = concurrently(
+    (added, found), _ = concurrently(
         warehouse.spark,
-        partial(distinct_days, counted, "sale_day"),
-        partial(warehouse.replace_partitions, SET_ASIDE, judged.where("reason IS NOT NULL")),
+        partial(materialize_with, _hourly_totals(counted), days="collect_set(sale_day)"),
+        partial(warehouse.replace_partitions, SET_ASIDE, [name], judged.where("reason IS NOT NULL")),
     )
-    totals = (
-        counted.unionByName(warehouse.read(HOURLY_REVENUE, days))
-        .groupBy("hour_start", "city_id", "sale_day")
-        .agg(F.sum("orders").alias("orders"), F.sum("refunds").alias("refunds"), total("net_revenue").alias("net_revenue"))
+    warehouse.rewrite(HOURLY_REVENUE, found["days"], lambda stored: _hourly_totals(stored.unionByName(added)), name)
+
+
+def _hourly_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour_start", "city_id", "sale_day").agg(
+        F.sum("orders").alias("orders"), F.sum("refunds").alias("refunds"), total("net_revenue").alias("net_revenue")
     )
-    warehouse.rewrite(HOURLY_REVENUE, totals, change=name)

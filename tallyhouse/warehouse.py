@@ -1,251 +1,192 @@
 """The warehouse: Parquet tables under one root folder, registered in Spark's catalog.
 
 Everything needed to go on after a stop lies in the folder, so a new session with an empty
-catalog picks the warehouse up where the last one left it. One job uses a table at a time.
+catalog picks the warehouse up where the last one left it. One job writes a table at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-import threading
 import uuid
-from collections.abc import Collection, Sequence
-from urllib.parse import unquote
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.catalog import Catalog
 from tallyhouse.files import FileSystem
+from tallyhouse.functions.literals import literal_rows, quoted
 from tallyhouse.operators.upsert import upsert
-from tallyhouse.schemas import CORE_TABLES, Columns, Table, ddl, without
+from tallyhouse.schemas import CORE_TABLES, Table, ddl, without
 from tallyhouse.scratch import scratch_folder
-from tallyhouse.session import default_settings, estimated_bytes
+from tallyhouse.session import default_settings, is_small
 
 log = logging.getLogger(__name__)
 
-SMALL_WRITE_BYTES = 64 << 20
-
-# Markers in a draft's folder: its rows are complete, and they have reached the table.
-COMPLETE = "_COMPLETE"
-PUBLISHED = "_PUBLISHED"
+# A backup holds `rows` and the list of their `partitions`. The marker `change=<name>` is added once
+# both are complete, and this one once they have been put back.
+RESTORED = "_RESTORED"
 
 
 class Warehouse:
     """Reads and writes the tables under `root`.
 
-    Each layer (staging, mart, quarantine, reports, ops) is a catalog schema whose name starts
-    with `prefix`. The default prefix is derived from the root, so that warehouses never mix; pass
-    `prefix=""` for plain names such as `mart.f_sales`.
+    Each layer (staging, quarantine, mart, reports, models, ops) is a catalog schema whose name
+    starts with `prefix`. The default prefix is derived from the root, so that warehouses never
+    mix; pass `prefix=""` for plain names such as `mart.f_sales`.
+
+    Writes match columns by name and leave null those that the rows lack.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
-        self.prefix = f"w{hashlib.sha256(self.root.encode()).hexdigest()[:12]}_" if prefix is None else prefix
-        self._tables_by_layer: dict[str, set[str]] = {}
-        self._stored_columns: dict[str, Columns] = {}
-        self._catalog_lock = threading.Lock()
-        self._recovery_lock = threading.Lock()
+        if prefix is None:
+            prefix = f"w{hashlib.sha256(self.root.encode()).hexdigest()[:12]}_"
+        self.catalog = Catalog(spark, self.root, prefix)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def name(self, table: Table) -> str:
-        return f"{self.prefix}{table}"
-
-    def location(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
-
     def set_up(self) -> Warehouse:
-        """Create the staging and mart tables that are missing and add columns that they lack."""
+        """Create the missing staging and mart tables, add columns that they lack and undo stopped rewrites."""
         for table in CORE_TABLES:
-            self._register(table)
+            self.catalog.ensure(table)
+            self.recover(table)
         return self
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table as it is now. Naming `partitions` spares listing the files of the others."""
-        self._finish_stopped_rewrites(table)
-        reader = self.spark.read.schema(ddl(table.columns))
+        location = self.catalog.location(table)
         if partitions is None:
-            folders = self._files.glob(self.location(table))
+            folders = [location] if self._files.exists(location) else []
         else:
-            stored = self._partition_folders(table)
-            folders = [stored[value] for value in {str(value) for value in partitions} & stored.keys()]
+            folders = list(self._files.labelled(location, table.partition, partitions).values())
+        reader = self.spark.read.schema(ddl(table.columns))
         if folders:
-            reader = reader.option("basePath", self.location(table))
+            reader = reader.option("basePath", location)
         # Spark would start a task for every folder that it lists; one for every core is quicker.
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             rows = reader.parquet(*folders)
-        return rows.selectExpr(*table.columns)
+        return rows if table.partition is None else rows.selectExpr(*table.columns)
 
-    def partitions(self, table: Table) -> set[str]:
-        """The values of the table's partition column, as text."""
-        self._finish_stopped_rewrites(table)
-        return set(self._partition_folders(table))
+    def partitions(self, table: Table, among: Collection | None = None) -> set[str]:
+        """The stored values of the table's partition column, as text: all, or those `among` the given ones."""
+        return set(self._files.labelled(self.catalog.location(table), table.partition, among))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add `rows`, matching columns by name. Columns that they lack are left null."""
-        self._insert(table, rows, overwrite=False)
+    def append(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
+        """Add `rows`. Saying that they fall in just one of the `partitions` spares a shuffle."""
+        self._arranged(table, rows, partitions).write.insertInto(self.catalog.name(table))
 
     def append_records(self, table: Table, records: Sequence[tuple]) -> None:
         """Add a few rows of bookkeeping, given in the order of the table's columns."""
-        literals = F.array(*(F.struct(*map(F.lit, record)).cast(f"struct<{ddl(table.columns)}>") for record in records))
-        rows = self.spark.range(1).select(F.inline(literals))
-        self._conformed(table, rows).coalesce(1).write.insertInto(self.name(table))
+        self.append(table, literal_rows(self.spark, table.columns, records))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows`, which must not be computed from the table, the whole table."""
-        if table.partition is None or not self.partitions(table):
-            self._insert(table, rows, overwrite=True)
-            return
-        writer = self._clustered(table, self._conformed(table, rows)).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.location(table), mode="overwrite", partitionBy=table.partition)
-        self.spark.sql(f"REPAIR TABLE {self.name(table)} SYNC PARTITIONS")
+        self.recover(table)
+        self._overwrite(table, rows, None)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table with `rows` and read it back."""
         self.replace(table, rows)
         return self.read(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in. Each appears whole or not at all."""
-        self._finish_stopped_rewrites(table)
-        self._insert(table, rows, overwrite=True)
-
-    def empty_partitions(self, table: Table, partitions: Collection) -> None:
-        """Leave no rows in `partitions`."""
-        if not partitions:
-            return
-        for value in sorted({str(value) for value in partitions} & self._partition_folders(table).keys()):
-            partition = f"PARTITION ({table.partition} = {_quoted(value)})"
-            nulls = ", ".join("NULL" for _ in without(self._register(table), table.partition))
-            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {partition} SELECT {nulls} WHERE false")
+    def replace_partitions(
+        self, table: Table, partitions: Collection, rows: DataFrame, only: Column | None = None
+    ) -> None:
+        """Put `rows` in place of all that `partitions` hold, or `only` of the rows that meet a condition."""
+        self.recover(table)
+        is_shared = only is not None and self.partitions(table, partitions)
+        if is_shared and not self.read(table, partitions).where(~only).isEmpty():
+            self.rewrite(table, partitions, lambda old: old.where(~only).unionByName(rows, allowMissingColumns=True))
+        else:
+            self._overwrite(table, rows, partitions)
 
-    def upsert(self, table: Table, rows: DataFrame, partitions: Collection, keep: Sequence[str] = ()) -> None:
+    def upsert(self, table: Table, partitions: Collection, rows: DataFrame, keep: Sequence[str] = ()) -> None:
         """Insert or replace `rows` by the table's key, touching only the `partitions` that they fall in.
 
         A replaced row retains its stored values in the columns `keep`.
         """
-        if self.partitions(table).isdisjoint(str(value) for value in partitions):
-            self._insert(table, rows, overwrite=True)
+        self.recover(table)
+        if self.partitions(table, partitions):
+            self.rewrite(table, partitions, lambda stored: upsert(stored, rows, table.key, keep))
         else:
-            self.rewrite(table, upsert(self.read(table, partitions), rows, table.key, keep))
+            self._overwrite(table, rows, partitions)
 
-    def rewrite(self, table: Table, rows: DataFrame, including: Collection = (), change: str | None = None) -> None:
-        """Replace the partitions that `rows` fall in, where `rows` are computed from the table itself.
+    def rewrite(
+        self, table: Table, partitions: Collection, update: Callable[[DataFrame], DataFrame], change: str | None = None
+    ) -> None:
+        """Replace the rows of `partitions` with what `update` makes of them.
 
-        A stop in the middle of a plain overwrite would leave nothing to compute them from again.
-        So they are first written to a draft beside the table, and if the overwrite is cut short,
-        the next read repeats it from there. `including` names partitions to replace even if no
-        rows are left for them, and `change` is a name that `has_change` will remember.
+        Spark swaps each partition as a whole, but a stop among the swaps could lose some stored
+        ones. So these are copied to a backup first, which `recover` puts back unless the rewrite
+        got to its end. One that is named by `change` is skipped if it has got there before.
         """
-        draft = f"{self.root}/_drafts/{table}/{uuid.uuid4().hex}"
-        self._conformed(table, rows).write.parquet(f"{draft}/rows")
-        for value in including:
-            self._files.touch(f"{draft}/partition={value}")
-        if change is not None:
-            self._files.touch(f"{draft}/change={change}")
-        with self._recovery_lock:
-            self._files.touch(f"{draft}/{COMPLETE}")
-            self._publish_draft(table, draft)
-            self._files.remove(draft)
-
-    def has_change(self, table: Table, change: str) -> bool:
-        """Whether a rewrite of this name has happened, so that a replay can skip it."""
-        self._finish_stopped_rewrites(table)
+        self.recover(table)
+        if not partitions or (change is not None and self._is_done(table, change)):
+            return
+        attempt = uuid.uuid4().hex
+        change = change or attempt
+        backup = f"{self.root}/_backups/{table}/attempt={attempt}"
+        if self.partitions(table, partitions):
+            self.read(table, partitions).write.parquet(f"{backup}/rows")
+        self._files.write_lines(f"{backup}/partitions", map(str, partitions))
+        self._files.touch(f"{backup}/change={change}")
+
+        self._overwrite(table, update(self._backed_up(table, backup)), partitions)
+        self._files.touch(f"{self.root}/_changes/{table}/{change}")
+        self._files.remove(backup)
+
+    def recover(self, table: Table) -> None:
+        """Undo a rewrite of the table that was cut short. Every overwrite starts with this."""
+        for backup in self._files.labelled(f"{self.root}/_backups/{table}", "attempt").values():
+            for change in self._files.labelled(backup, "change"):
+                if not self._files.exists(f"{backup}/{RESTORED}") and not self._is_done(table, change):
+                    log.warning("undoing a stopped write to %s; %s can be removed afterwards", table, backup)
+                    partitions = self._files.read_lines(f"{backup}/partitions")
+                    self._overwrite(table, self._backed_up(table, backup), partitions)
+                    self._files.touch(f"{backup}/{RESTORED}")
+
+    def _is_done(self, table: Table, change: str) -> bool:
         return self._files.exists(f"{self.root}/_changes/{table}/{change}")
 
-    def _publish_draft(self, table: Table, draft: str) -> None:
-        rows = self.spark.read.schema(ddl(table.columns)).parquet(f"{draft}/rows")
-        self._insert(table, rows, overwrite=True)
-        if including := self._marked(draft, "partition"):
-            filled = rows.selectExpr(f"CAST({table.partition} AS string)").distinct().collect()
-            self.empty_partitions(table, including.keys() - {value for (value,) in filled})
-        for change in self._marked(draft, "change"):
-            self._files.touch(f"{self.root}/_changes/{table}/{change}")
-        self._files.touch(f"{draft}/{PUBLISHED}")
-
-    def _finish_stopped_rewrites(self, table: Table) -> None:
-        for marker in self._files.glob(f"{self.root}/_drafts/{table}/*/{COMPLETE}"):
-            draft = marker.removesuffix(f"/{COMPLETE}")
-            with self._recovery_lock:
-                if self._files.exists(marker) and not self._files.exists(f"{draft}/{PUBLISHED}"):
-                    log.warning("finishing a stopped write to %s", table)
-                    self._publish_draft(table, draft)
-
-    def _partition_folders(self, table: Table) -> dict[str, str]:
-        return self._marked(self.location(table), table.partition)
-
-    def _marked(self, folder: str, label: str) -> dict[str, str]:
-        """The paths `folder/label=value`, by value."""
-        paths = self._files.glob(f"{folder}/{label}=*")
-        return {unquote(path.rpartition(f"/{label}=")[2]): path for path in paths}
-
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        self._clustered(table, self._conformed(table, rows)).write.insertInto(self.name(table), overwrite=overwrite)
-
-    def _conformed(self, table: Table, rows: DataFrame) -> DataFrame:
-        """`rows` with the table's stored columns, in their order and of their types."""
-        present = {name: f"`{name}`" for name in rows.columns}
-        columns = self._register(table).items()
-        return rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns))
+    def _backed_up(self, table: Table, backup: str) -> DataFrame:
+        folders = [f"{backup}/rows"] if self._files.exists(f"{backup}/rows") else []
+        return self.spark.read.schema(ddl(table.columns)).parquet(*folders)
 
-    def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
-        """`rows` arranged into well-sized files.
+    def _overwrite(self, table: Table, rows: DataFrame, partitions: Collection | None) -> None:
+        """Make `rows` the contents of `partitions`, or of the whole table."""
+        name, arranged = self.catalog.name(table), self._arranged(table, rows, partitions)
+        stored = self.partitions(table, partitions) if table.partition else set()
+        if not stored:
+            arranged.write.insertInto(name, overwrite=True)
+            return
+        # Spark leaves alone the partitions that get no rows, so those have to be emptied by name.
+        written = Observation()
+        filled = F.expr(f"collect_set(array(string({table.partition}))) AS filled")
+        arranged.observe(written, filled).write.insertInto(name, overwrite=True)
+        nulls = ", ".join("NULL" for _ in without(self.catalog.ensure(table), table.partition))
+        for value in stored - {value for (value,) in written.get["filled"]}:
+            partition = f"{table.partition} = {'NULL' if value is None else quoted(value)}"
+            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({partition}) SELECT {nulls} WHERE false")
+
+    def _arranged(self, table: Table, rows: DataFrame, partitions: Collection | None) -> DataFrame:
+        """`rows` with the table's stored columns, and grouped so that each task writes to few folders.
 
         Rebalancing splits a partition that holds a large share of the rows over many tasks. It
         would also give a small write to a single task, however many folders that has to create.
         """
-        if table.partition is None:
-            return rows.hint("rebalance")
-        if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+        present = {name: f"`{name}`" for name in rows.columns}
+        columns = self.catalog.ensure(table).items()
+        rows = rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns))
+        if table.partition is None or (partitions is not None and len(partitions) == 1):
+            return rows
+        if is_small(rows):
             return rows.repartition(self.spark.sparkContext.defaultParallelism, table.partition)
         return rows.hint("rebalance", table.partition)
-
-    def _register(self, table: Table) -> Columns:
-        """Make sure that the catalog has the table with all its columns, and return them as stored."""
-        with self._catalog_lock:
-            if str(table) not in self._stored_columns:
-                is_known = table.name in self._known_tables(table.layer)
-                self._stored_columns[str(table)] = self._migrate(table) if is_known else self._create(table)
-            return self._stored_columns[str(table)]
-
-    def _known_tables(self, layer: str) -> set[str]:
-        if layer not in self._tables_by_layer:
-            schema = f"{self.prefix}{layer}"
-            if self.spark.catalog.databaseExists(schema):
-                listing = self.spark.sql(f"SHOW TABLES IN {schema}").collect()
-            else:
-                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(f'{self.root}/{layer}')}")
-                listing = []
-            self._tables_by_layer[layer] = {row.tableName for row in listing if not row.isTemporary}
-        return self._tables_by_layer[layer]
-
-    def _create(self, table: Table) -> Columns:
-        self._files.make_folder(self.location(table))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(table.columns)}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
-            + (f"PARTITIONED BY ({table.partition}) " if table.partition else "")
-            + f"LOCATION {_quoted(self.location(table))}"
-        )
-        if table.partition is None:
-            return table.columns
-        if self._partition_folders(table):
-            self.spark.catalog.recoverPartitions(self.name(table))
-        return {**without(table.columns, table.partition), table.partition: table.columns[table.partition]}
-
-    def _migrate(self, table: Table) -> Columns:
-        if missing := without(table.columns, *self.spark.table(self.name(table)).columns):
-            log.info("adding %s to %s", ", ".join(missing), table)
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({ddl(missing)})")
-        return dict(self.spark.table(self.name(table)).dtypes)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

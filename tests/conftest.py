@@ -7,25 +7,47 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import local_session
+from tallyhouse.operators import skew
+from tallyhouse.session import start_session
 from tallyhouse.warehouse import Warehouse
-from tests.support import session_settings
+from tests.odd_tables import odd_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = local_session(settings={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            # Tests run thousands of tiny plans, on which the optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        }
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Nothing counts as small, so that joins and windows take the paths that they take on a cluster."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Nothing counts as small and a few rows make a hot key, so the code takes the paths that it takes on a cluster."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with session_settings(spark, settings):
         yield

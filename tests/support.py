@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -73,6 +74,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _in_order((rows.selectExpr(*columns) if columns else rows).collect())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: list, expected: list) -> None:
     """The same rows in any order, with floats equal to nine digits."""
     actual, expected = _in_order(actual), _in_order(expected)

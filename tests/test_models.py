@@ -11,11 +11,12 @@ import pytest
 from tallyhouse.errors import MissingModel
 from tallyhouse.models import customers, queries, recommendations, segments
 from tallyhouse.models.regression import BINOMIAL, Regression
+from tallyhouse.plans.calendar import stored_sales
 from tallyhouse.plans.sales import purchases
 from tallyhouse.plans.sql import DATED_SALES, PURCHASES
 from tallyhouse.reports.customers import purchase_profiles
-from tallyhouse.reports.queries import stored_sales
 from tallyhouse.reports.sql import CUSTOMER_RFM
+from tallyhouse.sources.dataset import Dataset
 from tallyhouse.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, connect, sale, sample_folder, tuples, write_tables
 
@@ -185,7 +186,7 @@ def test_sales_after_the_cutoff_change_no_prediction(spark, tmp_path, query, kep
 
 
 def test_recommendations_are_the_best_free_items_of_the_saved_ranking(spark, warehouse, as_if_large):
-    bought = recommendations.bought_items(purchases(stored_sales(spark, sample_folder("sf0.001"))), queries.CUTOFF)
+    bought = recommendations.bought_items(purchases(stored_sales(Dataset(spark, sample_folder("sf0.001")).read)), queries.CUTOFF)
     recommendations.fit_tastes(warehouse, bought, tastes=4)
     owned = set(tuples(bought, "customer_id", "item_id"))
     ranking = tuples(warehouse.read(recommendations.TASTE_RANKINGS), "taste", "-score", "item_id")
@@ -197,7 +198,7 @@ def test_recommendations_are_the_best_free_items_of_the_saved_ranking(spark, war
 
 
 def test_segment_sizes_are_saved_with_the_centres(spark, warehouse):
-    profiles = purchase_profiles(purchases(stored_sales(spark, sample_folder("sf0.01"))), date(2025, 3, 16))
+    profiles = purchase_profiles(purchases(stored_sales(Dataset(spark, sample_folder("sf0.01")).read)), date(2025, 3, 16))
     segments.fit_segments(warehouse, profiles)
     assigned = segments.assign_segments(Warehouse(spark, warehouse.root), profiles)
     assert tuples(warehouse.read(segments.SEGMENTS), "segment", "customers") == tuples(assigned.groupBy("segment").count())
