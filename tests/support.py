@@ -6,7 +6,7 @@ import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.schemas import CALENDAR, Table
 from tallyhouse.sources.dataset import (
     ACTIVITY_LOG,
@@ -104,6 +105,16 @@ def assert_matches_sql(rows: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows([[row[place] for place in places] for row in collected], cursor.fetchall())
 
 
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    columns = dict(column.replace("`", "").split(" ") for column in schema.split(", "))
+    return literal_rows(spark, columns, rows)
+
+
+def write_lines(path: Path, *lines: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
 def write_tables(folder: Path, **rows_by_table: list[dict]) -> str:
     """Write all input tables to `folder`: the rows given, a calendar of 2024 to 2026, and the others empty.
 
