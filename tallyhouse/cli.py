@@ -14,6 +14,7 @@ from tallyhouse.errors import DataError
 from tallyhouse.functions.times import TUESDAY
 from tallyhouse.jobs import queries as job_queries
 from tallyhouse.jobs.backfill import FAILED, last_week, run_backfill
+from tallyhouse.jobs.late_orders import reload_missed_orders
 from tallyhouse.jobs.loads import LoadOptions, run_full_load, run_increment, run_rebuild
 from tallyhouse.jobs.mart import check_mart, fill_calendar, import_mart
 from tallyhouse.jobs.retention import backfill_retention, run_retention
@@ -88,6 +89,11 @@ def _rebuild(warehouse: Warehouse, args: Namespace) -> None:
     run_rebuild(warehouse, args.input, LoadOptions(strict=args.strict))
 
 
+def _late_orders(warehouse: Warehouse, args: Namespace) -> None:
+    """Load the staged orders that came with another day's increment, where their key has no sale yet."""
+    reload_missed_orders(warehouse)
+
+
 def _retention(warehouse: Warehouse, args: Namespace) -> None:
     """Fill the retention mart for one business date, or else for every Tuesday."""
     if args.date:
@@ -145,6 +151,7 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--reload", action="store_true", help="also run the dates that are loaded already")
 
     command("rebuild", _rebuild, loads)
+    command("late-orders", _late_orders, writes)
 
     retention = command("retention", _retention, writes)
     retention.add_argument("--date", **day)

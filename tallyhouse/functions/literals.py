@@ -23,5 +23,6 @@ def is_among(column: str, texts: Collection[str]) -> Column:
 
 def literal_rows(spark: SparkSession, columns: Columns, records: Sequence[tuple]) -> DataFrame:
     """The `records` in one partition. Unlike with `createDataFrame`, reading them starts no Python workers."""
-    text = json.dumps([dict(zip(columns, record, strict=True)) for record in records], default=str)
+    named = [dict(zip(columns, record, strict=True)) for record in records]
+    text = json.dumps(named, default=lambda time: time.isoformat())
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{ddl(columns)}>>")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import EmptyDelivery, Stopped
 from tallyhouse.functions.money import total
 from tallyhouse.jobs.backfill import last_week, run_backfill
-from tallyhouse.jobs.loads import LoadOptions, LoadReport, run_full_load, run_increment, run_rebuild
+from tallyhouse.jobs.late_orders import reload_missed_orders
+from tallyhouse.jobs.loads import LoadOptions, LoadReport, load, run_full_load, run_increment, run_rebuild
 from tallyhouse.jobs.mart import extend_calendar, load_dimension, working_copy
 from tallyhouse.jobs.retention import backfill_retention, run_retention
 from tallyhouse.jobs.staging import stage_feed
@@ -175,6 +177,16 @@ def stage_activity_log(spark: SparkSession, folder: str) -> DataFrame:
     return _staged(ACTIVITY, Dataset(spark, folder).rows(ACTIVITY), "row_no", "batch_date")
 
 
+def stage_customer_research(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged market figures of the export and all increments. They have no key, so repeats stay."""
+    return _staged(RESEARCH, Dataset(spark, folder).rows(RESEARCH), "batch_date")
+
+
+def stage_price_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged price list of the export: all its rows but those with too long a name."""
+    return _staged(PRICES, Dataset(spark, folder).rows(PRICES, EXPORT))
+
+
 def load_d_city(spark: SparkSession, folder: str) -> DataFrame:
     """The city dimension after all deliveries. A new city gets a row per spelling in its first delivery."""
     return _loaded_dimension(spark, folder, CITY)
@@ -215,6 +227,14 @@ def late_order_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse.scratch(spark).publish(MISSED_ORDERS, missed).drop(MISSED_ORDERS.partition)
 
 
+def late_order_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact after all increments are loaded and the orders that they skipped have filled its gaps."""
+    warehouse = working_copy(spark, folder)
+    load(warehouse, partial(Dataset(spark, folder).rows, source=INCREMENT), LoadOptions(side_feeds=()))
+    reload_missed_orders(warehouse)
+    return warehouse.read(SALES)
+
+
 def weekly_retention(spark: SparkSession, folder: str, business_date: date = date(2024, 12, 31)) -> DataFrame:
     """The retention mart after one weekly run: that Tuesday's customers per item, labelled with its week."""
     warehouse = Warehouse.scratch(spark)

@@ -24,8 +24,10 @@ DAILY_INCREMENT_WITH_RETENTION = retention_of(f"({DAILY_INCREMENT})", "date_actu
 
 BACKFILL_LAST_WEEK = upserted_sales(f"(FROM {DELIVERED_SALES} WHERE batch_date BETWEEN '2025-12-29' AND '2026-01-04')")
 
+_AFTER_ALL_INCREMENTS = upserted_sales(f"(FROM {DELIVERED_SALES} WHERE source = 'increment')")
+
 BACKFILL_RESUME_AFTER_STOP = f"""
-    WITH sales AS ({upserted_sales(f"(FROM {DELIVERED_SALES} WHERE source = 'increment')")})
+    WITH sales AS ({_AFTER_ALL_INCREMENTS})
     SELECT business_date,
         CASE WHEN business_date IN (SELECT batch_date FROM user_order_log_inc) THEN 'loaded' ELSE 'empty' END
             AS outcome,
@@ -67,6 +69,10 @@ STAGE_ACTIVITY_LOG = """
     QUALIFY row_number() OVER (PARTITION BY batch_date, uniq_id ORDER BY row_no) = 1
         AND coalesce(length(uniq_id), 0) <= 100"""
 
+STAGE_CUSTOMER_RESEARCH = "SELECT * FROM customer_research"
+
+STAGE_PRICE_LOG = "SELECT * FROM price_log WHERE coalesce(length(name), 0) <= 100"
+
 LOAD_D_CITY = f"""
     SELECT city_id, city_name, false AS is_new FROM d_city
     UNION ALL
@@ -125,13 +131,25 @@ F_SALES_NETTED = f"""
     WHERE item_id IS NOT NULL AND customer_id IS NOT NULL AND city_id IS NOT NULL
     GROUP BY ALL"""
 
-LATE_ORDER_RECOVERY = f"""
-    SELECT uniq_id, batch_date, (batch_date - date_time::DATE)::INT AS days_late,
+_MISSED_ORDERS = f"""(
+    SELECT row_no, uniq_id, batch_date, (batch_date - date_time::DATE)::INT AS days_late,
         date_id, item_id, customer_id, city_id, quantity, {SIGNED_AMOUNT} AS payment_amount
     FROM {STAGED_ORDERS} LEFT JOIN d_calendar ON date_actual = date_time::DATE
     WHERE source = 'increment'
     QUALIFY row_number() OVER (PARTITION BY uniq_id ORDER BY row_no) = 1
-        AND NOT bool_or(date_time::DATE = batch_date) OVER (PARTITION BY uniq_id)"""
+        AND NOT bool_or(date_time::DATE = batch_date) OVER (PARTITION BY uniq_id)
+)"""
+
+LATE_ORDER_RECOVERY = f"SELECT * EXCLUDE (row_no) FROM {_MISSED_ORDERS}"
+
+LATE_ORDER_RELOAD = f"""
+    WITH sales AS ({_AFTER_ALL_INCREMENTS})
+    SELECT * FROM sales
+    UNION ALL
+    SELECT date_id, item_id, customer_id, city_id, quantity, payment_amount
+    FROM {_MISSED_ORDERS} ANTI JOIN sales USING (date_id, item_id, customer_id, city_id) WHERE date_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY date_id, item_id, customer_id, city_id ORDER BY batch_date DESC, row_no DESC) = 1"""
 
 WEEKLY_RETENTION = retention_of("f_sales", "date_actual = '2024-12-31'")
 

@@ -75,7 +75,8 @@ def write_classified(warehouse: Warehouse, feed: Feed, classified: DataFrame) ->
         staged = rows.where("reason IS NULL") if any(count.reason is None for count in counts) else None
         rejected = rows.where("reason IS NOT NULL") if any(count.reason for count in counts) else None
         replace = partial(Intake.of(counts).replace, warehouse)
-        concurrently(warehouse.spark, partial(replace, feed.staging, staged), partial(replace, feed.quarantine, rejected))
+        writes = partial(replace, feed.staging, staged), partial(replace, feed.quarantine, rejected)
+        concurrently(warehouse.spark, *writes)
     for count in counts:
         log.info("%s of %s: %d rows %s", feed.name, count.delivery, count.rows, count.reason or "staged")
     return counts

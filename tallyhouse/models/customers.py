@@ -59,7 +59,8 @@ def standing(visits: DataFrame, as_of: date) -> DataFrame:
         F.expr("count_if(age < 0) AS next_visits"),
         total(F.expr("IF(age < 0, spend, NULL)")).alias("next_spend"),
     )
-    return customers.where("visits > 0").withColumns({name: F.expr(value) for name, value in (HABITS | BASKETS).items()})
+    features = {name: F.expr(value) for name, value in (HABITS | BASKETS).items()}
+    return customers.where("visits > 0").withColumns(features)
 
 
 def fit_churn(warehouse: Warehouse, visits: DataFrame, cutoff: date) -> None:

@@ -97,5 +97,6 @@ def _by_likelihood(bought: DataFrame, chances: DataFrame, tastes: int) -> DataFr
     """
     fits = chances.selectExpr("item_id", *(f"bigint(ln(chances[{t}]) * 1e6) AS fit_{t}" for t in range(tastes)))
     sums = ", ".join(f"sum(times * fit_{taste})" for taste in range(tastes))
-    customers = spread_join(bought, fits, ["item_id"], "inner").groupBy("customer_id").agg(F.expr(f"array({sums}) AS fits"))
+    scored = spread_join(bought, fits, ["item_id"], "inner")
+    customers = scored.groupBy("customer_id").agg(F.expr(f"array({sums}) AS fits"))
     return customers.selectExpr("customer_id", "int(array_position(fits, array_max(fits)) - 1) AS taste")

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,13 +54,13 @@ class Regression:
     def fitted(self, examples: DataFrame, label: Column) -> Regression:
         """This model with its weights learned from `examples`, or unchanged if they have nothing to teach."""
         features = sorted(self.weights)
-        with persisted(examples.select(*features, label.cast("double").alias("label"))) as rows:
+        vector = array_to_vector(F.array(*features)).alias("features")
+        with persisted(examples.select(vector, label.cast("double").alias("label"))) as rows:
             count, varies = rows.selectExpr("count(*)", "min(label) < max(label)").first()
             if count < MIN_EXAMPLES or not varies:
                 log.warning("%s keeps its starting weights: %d examples are too few or all alike", self.name, count)
                 return self
-            vectors = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
-            model = GeneralizedLinearRegression(family=self.family, regParam=RIDGE).fit(vectors)
+            model = GeneralizedLinearRegression(family=self.family, regParam=RIDGE).fit(rows)
         intercept, *weights = (round(float(value), WEIGHT_DECIMALS) for value in (model.intercept, *model.coefficients))
         return replace(self, intercept=intercept, weights=dict(zip(features, weights, strict=True)))
 

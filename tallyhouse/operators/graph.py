@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import over_groups, spread_join
 from tallyhouse.scratch import materialize, materialize_with
-from tallyhouse.session import persisted
+from tallyhouse.session import is_small, persisted, shuffle_partitions
 
 LINKS_PER_SHARD = 10_000
 
@@ -63,37 +63,37 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     all nodes evenly. A hub's links are split into shards, each joined to a copy of its score.
     """
     outgoing = links.groupBy("source").agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards")
+        F.expr("sum(weight) AS out_weight"), F.expr(f"ceil(count(*) / {LINKS_PER_SHARD}) AS shards")
     )
-    nodes = materialize(nodes.join(outgoing.selectExpr("source AS node", "shards"), "node", "left"))
-    node_count = nodes.count()
-    if node_count == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    routes = spread_join(links, outgoing, ["source"]).select(
-        F.col("source").alias("node"),
-        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-        "target",
-        (F.col("weight") / F.col("out_weight")).alias("portion"),
+    nodes, size = materialize_with(
+        nodes.join(outgoing.selectExpr("source AS node", "shards"), "node", "left"), nodes="count(*)"
     )
     # Every node receives at least nothing, which keeps nodes without incoming links in the result.
-    baseline = nodes.withColumn("received", F.lit(0.0))
-    state, even_share = baseline, 1.0 / node_count
-    with persisted(routes.repartition("node", "shard").sortWithinPartitions("node", "shard")) as routes:
+    state = baseline = nodes.selectExpr("node", "shards", "0D AS received")
+    if size["nodes"] == 0:
+        return state.selectExpr("node", "received AS score")
+
+    routes = spread_join(links, outgoing, ["source"]).selectExpr(
+        "source AS node",
+        "pmod(xxhash64(target), shards) AS shard",
+        "target",
+        f"{damping}D * weight / out_weight AS portion",
+    )
+    if not is_small(nodes):
+        # Laid out once as the join wants them, the routes are never shuffled again.
+        partitions = shuffle_partitions(links.sparkSession)
+        routes = routes.repartition(partitions, "node", "shard").sortWithinPartitions("node", "shard")
+    even_share = 1.0 / size["nodes"]
+    with persisted(routes):
         for _ in range(iterations):
-            senders = state.select(
-                "node",
-                F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-                (F.col("received") + even_share).alias("score"),
-            )
-            passed = routes.join(senders, ["node", "shard"]).select(
-                F.col("target").alias("node"), (damping * F.col("score") * F.col("portion")).alias("received")
+            senders = state.selectExpr(
+                "node", "explode(sequence(0, shards - 1)) AS shard", f"received + {even_share}D AS score"
             )
-            arrived = (
-                baseline.unionByName(passed, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("shards").alias("shards"), F.sum("received").alias("received"))
+            passed = routes.join(senders, ["node", "shard"]).selectExpr("target", "NULL", "score * portion")
+            arrived = baseline.union(passed).groupBy("node")
+            state, sums = materialize_with(
+                arrived.agg(F.expr("max(shards) AS shards"), F.expr("sum(received) AS received")),
+                along_links="sum(received)",
             )
-            state, sums = materialize_with(arrived, along_links="sum(received)")
-            even_share = (1.0 - sums["along_links"]) / node_count
-    return state.select("node", (F.col("received") + even_share).alias("score"))
+            even_share = (1.0 - sums["along_links"]) / size["nodes"]
+    return state.selectExpr("node", f"received + {even_share}D AS score")

@@ -43,8 +43,8 @@ def new_members(orders: DataFrame, dimension: Dimension, known_ids: DataFrame) -
     """
     member = dimension.id_column
     others = without(dimension.table.columns, member, *dimension.names)
-    spellings = orders.groupBy(member, *without(LINEAGE, "row_no"), *dimension.names).agg(
-        F.expr("min(row_no) AS row_no"), *(F.expr(f"max({name}) AS {name}") for name in others)
+    spellings = orders.groupBy(member, "delivery", "source", "load_order", *dimension.names).agg(
+        F.expr("min(row_no) AS row_no"), *(F.expr(f"max({name}) AS {name}") for name in ("batch_date", *others))
     )
     by_arrival = ", ".join([*ARRIVAL, *without(LINEAGE, *ARRIVAL), *dimension.names, *others])
     spelling = f"struct({', '.join(dimension.names)})"

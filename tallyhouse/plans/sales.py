@@ -112,10 +112,16 @@ def netted_sales(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def never_due(orders: DataFrame) -> DataFrame:
+    """The first copy of each of the staged `orders` that no increment carried on its own day."""
+    due_first = [F.desc("is_due"), "row_no", "load_order"]
+    best_copies = first_rows(orders.withColumn("is_due", is_due()), ["uniq_id"], due_first)
+    return best_copies.where("NOT is_due").drop("is_due")
+
+
 def missed_orders(orders: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The rows of `MISSED_ORDERS`: staged `orders` that no increment carried on their own day."""
-    best_copies = first_rows(orders.withColumn("is_due", is_due()), ["uniq_id"], [F.desc("is_due"), "row_no"])
-    missed = with_date_id(best_copies.where("NOT is_due"), calendar).withColumns(
+    """The rows of `MISSED_ORDERS`: the orders that are `never_due`, as the sales that they would make."""
+    missed = with_date_id(never_due(orders), calendar).withColumns(
         {"days_late": F.datediff("batch_date", "sale_day"), "payment_amount": signed("payment_amount")}
     )
     return missed.selectExpr(*MISSED_ORDERS.columns)

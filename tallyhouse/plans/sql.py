@@ -90,7 +90,8 @@ def retention_of(sales: str, days: str) -> str:
     return f"""
         SELECT strftime(first_day_of_week, '%d.%m.%Y') || ' - ' || strftime(last_day_of_week, '%d.%m.%Y')
                 AS period_name,
-            week_of_year::BIGINT AS period_id, figures.* EXCLUDE (date_id), refunded_customer_count AS customers_refunded
+            week_of_year::BIGINT AS period_id, figures.* EXCLUDE (date_id),
+            refunded_customer_count AS customers_refunded
         FROM (
             SELECT date_id, item_id,
                 count(*)::INT AS new_customers_count,

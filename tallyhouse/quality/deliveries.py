@@ -63,7 +63,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
 def run_plan(orders: DataFrame, activity: DataFrame, research: DataFrame, weekday: int = TUESDAY) -> DataFrame:
     """For each business date in the span of the increments' `orders`: what came, and what the daily job will do."""
     feeds = {"order_rows": orders, "activity_rows": activity, "research_rows": research}
-    counts = [rows.groupBy(F.expr("batch_date AS business_date")).agg(F.count("*").alias(name)) for name, rows in feeds.items()]
+    by_date = F.expr("batch_date AS business_date")
+    counts = [rows.groupBy(by_date).agg(F.count("*").alias(name)) for name, rows in feeds.items()]
     plan = fill_days(counts[0], "business_date")
     for feed_counts in counts[1:]:
         plan = plan.join(feed_counts, "business_date", "left")
@@ -85,8 +86,8 @@ def constraint_violations(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     ]
     offenders = with_date_id(orders, calendar).where(" OR ".join(f"({condition})" for *_, condition in rules))
     verdicts = ", ".join(f"'{name}', '{rule}', {condition}" for name, rule, condition in rules)
-    stacked = offenders.selectExpr("source", "row_no", f"stack({len(rules)}, {verdicts}) AS (column_name, rule, broken)")
-    return stacked.where("broken").drop("broken")
+    stacked = f"stack({len(rules)}, {verdicts}) AS (column_name, rule, broken)"
+    return offenders.selectExpr("source", "row_no", stacked).where("broken").drop("broken")
 
 
 def repeated_ids(orders: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tallyhouse.plans.dimensions import DIMENSIONS
 from tallyhouse.plans.sales import change_set, sales_on_days_of, winning_sales
 from tallyhouse.plans.staging import staged_rows
 from tallyhouse.quality import deliveries, reconciliation
+from tallyhouse.quality.drift import feature_drift
 from tallyhouse.quality.gate import gate_verdicts
 from tallyhouse.quality.references import Referrer, name_conflicts, orphans
 from tallyhouse.schemas import ACTIVITY, CALENDAR, CUSTOMERS, EXPORT, INCREMENT, ITEMS, ORDERS, RESEARCH, SALES
@@ -48,6 +49,12 @@ def delivery_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.column_profile(Dataset(spark, folder).rows(ORDERS, INCREMENT), ORDERS)
 
 
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each increment's prices, quantities and order hours have moved from those of the history export."""
+    data = Dataset(spark, folder)
+    return feature_drift(data.rows(ORDERS, INCREMENT), data.rows(ORDERS, EXPORT))
+
+
 def strict_batch_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Which increments a strict load would accept, and the faults of the others."""
     data = Dataset(spark, folder)

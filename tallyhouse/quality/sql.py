@@ -84,6 +84,27 @@ DELIVERY_COLUMN_PROFILE = f"""
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN ({ORDER_COLUMNS}))
     GROUP BY batch_date, column_name"""
 
+DELIVERY_DRIFT = f"""
+    WITH shares AS (
+        SELECT batch_date, feature, band, count(*) AS orders,
+            count(*) / sum(count(*)) OVER (PARTITION BY batch_date, feature) AS part
+        FROM (
+            SELECT batch_date, hour(date_time)::DOUBLE AS "hour",
+                round(log2(CASE WHEN payment_amount > 0 THEN payment_amount END)) AS price_octave,
+                round(log2(CASE WHEN quantity > 0 THEN quantity END)) AS quantity_octave
+            FROM {DELIVERED_ORDERS}
+        ) UNPIVOT INCLUDE NULLS (band FOR feature IN ("hour", price_octave, quantity_octave))
+        GROUP BY batch_date, feature, band
+    )
+    SELECT *, shift > 0.1 + sqrt(bands / orders) AS drifted
+    FROM (
+        SELECT seen.batch_date, seen.feature, sum(seen.orders)::BIGINT AS orders, count(*) AS bands,
+            sum(seen.part - least(seen.part, coalesce(usual.part, 0))) AS shift
+        FROM shares AS seen LEFT JOIN shares AS usual
+            ON usual.batch_date IS NULL AND usual.feature = seen.feature AND usual.band IS NOT DISTINCT FROM seen.band
+        WHERE seen.batch_date IS NOT NULL GROUP BY ALL
+    )"""
+
 STRICT_BATCH_GATE = f"""
     WITH kept AS (
         SELECT * FROM user_order_log_inc

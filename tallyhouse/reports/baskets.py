@@ -62,6 +62,7 @@ def next_purchase_rank(orders: DataFrame, iterations: int = 20) -> DataFrame:
             F.count("*").alias("weight")
         )
     )
-    items = arrivals.groupBy(F.expr("target AS node")).agg(F.expr("sum(IF(source IS NULL, 0, weight)) AS inbound_weight"))
+    inbound_weight = F.expr("sum(IF(source IS NULL, 0, weight)) AS inbound_weight")
+    items = arrivals.groupBy(F.expr("target AS node")).agg(inbound_weight)
     scores = page_rank(items.select("node"), arrivals.dropna(subset="source"), iterations)
     return scores.join(items, "node").selectExpr("node AS item_id", "score", "inbound_weight")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import revenue, total
 from tallyhouse.functions.times import month_start, week_start
 from tallyhouse.operators.ordered import scan_in_ranges, total_before
+from tallyhouse.operators.picking import top_rows
 from tallyhouse.operators.series import fill_days
 from tallyhouse.schemas import TOTAL
 from tallyhouse.scratch import materialize
@@ -85,7 +86,8 @@ def rfm_scores(purchases: DataFrame, as_of: date) -> DataFrame:
     """
     profiles = materialize(purchase_profiles(purchases, as_of))
     cells = ", ".join(f"'{score}', CAST({value} AS {TOTAL})" for score, value in SCORED_BY.items())
-    values = profiles.selectExpr(f"stack({len(SCORED_BY)}, {cells}) AS (score, value)").groupBy("score", "value").count()
+    stacked = profiles.selectExpr(f"stack({len(SCORED_BY)}, {cells}) AS (score, value)")
+    values = stacked.groupBy("score", "value").count()
     ranked = scan_in_ranges(values, ["score"], ["value"], worse=total_before(F.col("count")))
     level = F.expr(f"1 + {SCORE_LEVELS} * worse DIV {max(profiles.count(), 1)} AS level")
     floors = ranked.groupBy("score", level).agg(F.min("value").alias("lowest")).collect()
@@ -109,3 +111,59 @@ def repurchase_gaps(purchases: DataFrame) -> DataFrame:
         F.max("gap").alias("longest_gap"),
         F.median("gap").alias("median_gap"),
     )
+
+
+def second_purchase_curves(purchases: DataFrame, as_of: date) -> DataFrame:
+    """For each month's first-time customers, the share who have bought again after so many `days`.
+
+    This is the Kaplan-Meier estimate: a customer who has not come back by `as_of` counts only for
+    the days that they have had, so a young cohort does not look worse than an old one.
+    """
+    visits = purchases.where(F.col("sale_day") <= as_of).select("customer_id", "sale_day").distinct()
+    first_two = top_rows(visits, ["customer_id"], ["sale_day"], 2, "visit")
+    second_day = F.max(F.expr("IF(visit = 2, sale_day, NULL)"))
+    waits = first_two.groupBy("customer_id").agg(
+        month_start(F.min("sale_day")).alias("cohort_month"),
+        F.datediff(F.coalesce(second_day, F.lit(as_of)), F.min("sale_day")).alias("days"),
+        second_day.isNotNull().alias("has_returned"),
+    )
+    steps = waits.groupBy("cohort_month", "days").agg(
+        F.expr("count(*) AS leaving"), F.expr("count_if(has_returned) AS returned")
+    )
+    cohort = Window.partitionBy("cohort_month")
+    still_away = F.product(F.expr("1 - returned / waiting")).over(cohort.orderBy("days"))
+    return steps.withColumn("waiting", F.sum("leaving").over(cohort.orderBy(F.desc("days")))).select(
+        "cohort_month", "days", "waiting", "returned", (1 - still_away).alias("returned_share")
+    )
+
+
+def revenue_bridge(purchases: DataFrame) -> DataFrame:
+    """How each month's purchase revenue follows from the month before, by what its customers did.
+
+    `previous_revenue` plus the gains from `new`, `returned` and `grown` customers, less the losses
+    from `shrunk` and `lapsed` ones, is `revenue`. A month is listed if it or the one before has a purchase.
+    """
+    months = purchases.groupBy("customer_id", month_start("sale_day").alias("month_start"))
+    in_order = Window.partitionBy("customer_id").orderBy("month_start")
+    standing = months.agg(total(revenue()).alias("spend")).withColumns(
+        {
+            "months_away": F.months_between("month_start", F.lag("month_start").over(in_order)),
+            "change": F.col("spend") - F.lag("spend").over(in_order),
+            "stays": F.lead("month_start").over(in_order).eqNullSafe(F.add_months("month_start", 1)),
+        }
+    )
+    # A customer's month counts twice: for itself, and as what the next month starts from.
+    flows = {
+        "previous_revenue": "IF(is_next, spend, 0)",
+        "new": "IF(NOT is_next AND months_away IS NULL, spend, 0)",
+        "returned": "IF(NOT is_next AND months_away > 1, spend, 0)",
+        "grown": "IF(NOT is_next AND months_away = 1, greatest(change, 0), 0)",
+        "shrunk": "IF(NOT is_next AND months_away = 1, greatest(-change, 0), 0)",
+        "lapsed": "IF(is_next AND NOT stays, spend, 0)",
+        "revenue": "IF(is_next, 0, spend)",
+    }
+    return (
+        standing.withColumn("is_next", F.expr("explode(array(false, true))"))
+        .groupBy(F.expr("add_months(month_start, int(is_next)) AS month_start"))
+        .agg(*(total(F.expr(amount)).alias(name) for name, amount in flows.items()))
+    )

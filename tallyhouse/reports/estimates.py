@@ -38,8 +38,8 @@ def item_day_sketches(sales: DataFrame) -> DataFrame:
     """The rows of `ITEM_DAY_SKETCHES`: each item's customers and refunded customers per day."""
     return sales.groupBy("sale_day", "item_id").agg(
         F.count("*").alias("sale_rows"),
-        F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("customers"),
-        F.hll_sketch_agg(F.expr("IF(payment_amount < 0, customer_id, NULL)"), REGISTER_BITS).alias("refunded_customers"),
+        _sketch("customer_id").alias("customers"),
+        _sketch(F.expr("IF(payment_amount < 0, customer_id, NULL)")).alias("refunded_customers"),
         month_start("sale_day").alias("month_start"),
     )
 
@@ -55,7 +55,7 @@ def item_customers(sketches: DataFrame, period: Column | str = "month_start") ->
 
 def rolling_buyers(purchases: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """For every day from the first purchase to the last, the buyers of the `spans` of days ending on it."""
-    daily = materialize(purchases.groupBy("sale_day").agg(F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("buyers")))
+    daily = materialize(purchases.groupBy("sale_day").agg(_sketch("customer_id").alias("buyers")))
     reach = daily.selectExpr("sale_day", "buyers", f"explode(sequence(0, {max(spans) - 1})) AS age")
     estimates = reach.groupBy(F.expr("sale_day + age AS sale_day")).agg(
         *(_distinct(F.expr(f"IF(age < {span}, buyers, NULL)")).alias(f"buyers_{span}d") for span in spans)
@@ -82,5 +82,9 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     return heavy.selectExpr("column_name", "value AS key_value", "estimated_rows")
 
 
+def _sketch(ids: Column | str) -> Column:
+    return F.hll_sketch_agg(ids, REGISTER_BITS)
+
+
 def _distinct(sketches: Column | str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))

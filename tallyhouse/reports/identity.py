@@ -16,6 +16,7 @@ from tallyhouse.functions.names import folded_name, typo_patterns
 from tallyhouse.operators.graph import connected_components, link_by_shared_key
 from tallyhouse.operators.skew import over_groups, spread_join
 from tallyhouse.scratch import materialize
+from tallyhouse.session import shuffle_partitions
 
 DETAILS = ["first_name", "last_name", "city_id"]
 
@@ -54,6 +55,13 @@ def fuzzy_clusters(sightings: DataFrame) -> DataFrame:
     return _clusters(accounts, same_name.union(_typo_links(namesakes.where("customer_id = parent"))))
 
 
+def by_person(rows: DataFrame, clusters: DataFrame) -> DataFrame:
+    """`rows` with each `customer_id` replaced by that of its cluster, so that any report counts people."""
+    aliases = materialize(clusters.where("customer_id != cluster_id").select("customer_id", "cluster_id"))
+    known = spread_join(rows, aliases, ["customer_id"])
+    return known.withColumn("customer_id", F.coalesce("cluster_id", "customer_id")).drop("cluster_id")
+
+
 def _typo_links(names: DataFrame) -> DataFrame:
     """Links among distinct folded `names` that share the city and one name, and differ by a typo in the other."""
     halves = names.selectExpr(
@@ -62,17 +70,20 @@ def _typo_links(names: DataFrame) -> DataFrame:
                     xxhash64(city_id, 'first', first_name), last_name) AS (block, varied)""",
     ).where(F.char_length("varied") >= MIN_LETTERS_FOR_TYPO)
     rivals = over_groups(halves, ["block"], names=F.count("*")).where("names > 1")
+    # Each name makes dozens of patterns, so the names are spread over more tasks than their size asks for.
     patterns = (
-        materialize(rivals)
+        materialize(rivals.repartition(shuffle_partitions(names.sparkSession), "customer_id"))
         .withColumn("place", F.expr("explode(sequence(1, char_length(varied) + 1))"))
         .select("customer_id", "block", F.explode(typo_patterns("varied", "place")).alias("pattern"))
     )
-    return link_by_shared_key(patterns.withColumn("pattern", F.xxhash64("pattern")), "customer_id", ["pattern", "block"])
+    hashed = patterns.withColumn("pattern", F.xxhash64("block", "pattern"))
+    return link_by_shared_key(hashed, "customer_id", ["pattern", "block"])
 
 
 def _clusters(accounts: DataFrame, links: DataFrame) -> DataFrame:
     roots = connected_components(links).selectExpr("node AS customer_id", "parent AS cluster_id")
-    members = accounts.join(roots, "customer_id", "left").withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
+    own_or_root = F.coalesce("cluster_id", "customer_id")
+    members = accounts.join(roots, "customer_id", "left").withColumn("cluster_id", own_or_root)
     sizes = roots.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size"))
     sized = spread_join(members, sizes, ["cluster_id"], keys_like=roots).fillna({"cluster_size": 1})
     return sized.select("customer_id", "cluster_id", "cluster_size", *accounts.columns[1:])

@@ -106,6 +106,16 @@ def repurchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return customers.repurchase_gaps(purchases(_sales(spark, folder)))
 
 
+def second_purchase_curves(spark: SparkSession, folder: str, as_of: date = PROFILE_DATE) -> DataFrame:
+    """How quickly each month's first-time customers buy a second time, fairly also for recent months."""
+    return customers.second_purchase_curves(purchases(_sales(spark, folder)), as_of)
+
+
+def customer_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue, split among new, returned, grown, shrunk and lapsed customers."""
+    return customers.revenue_bridge(purchases(_sales(spark, folder)))
+
+
 def activity_session_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Customers' visits to the site, and how many orders each led to."""
     return activity.session_conversion(_actions(spark, folder), _orders(spark, folder))
@@ -147,6 +157,12 @@ def fuzzy_customer_matching(spark: SparkSession, folder: str) -> DataFrame:
     return identity.fuzzy_clusters(_sightings(spark, folder))
 
 
+def cohort_retention_by_person(spark: SparkSession, folder: str) -> DataFrame:
+    """`cohort_retention` of people rather than accounts: buying under a second account is coming back."""
+    people = identity.fuzzy_clusters(_sightings(spark, folder))
+    return customers.monthly_cohorts(identity.by_person(purchases(_sales(spark, folder)), people))
+
+
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
     return stored_sales(Dataset(spark, folder).read)
 

@@ -35,7 +35,9 @@ SALES_STAR = Table(
 )
 
 
-def sales_star(fact: DataFrame, calendar: DataFrame, cities: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+def sales_star(
+    fact: DataFrame, calendar: DataFrame, cities: DataFrame, customers: DataFrame, items: DataFrame
+) -> DataFrame:
     """The rows of `SALES_STAR`: each sale once, with the details of its dimensions or nulls.
 
     A city stored under several spellings is shown under the smallest.

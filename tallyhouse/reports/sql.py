@@ -206,6 +206,36 @@ REPURCHASE_INTERVALS = f"""
     )
     GROUP BY customer_id HAVING count(*) > 1"""
 
+SECOND_PURCHASE_CURVES = f"""
+    WITH waits AS (
+        SELECT min(month_start) AS cohort_month, count(DISTINCT sale_day) > 1 AS came_back,
+            (coalesce(list_sort(list(DISTINCT sale_day))[2], DATE '2025-03-16') - min(sale_day))::INT AS waited
+        FROM {PURCHASES} WHERE sale_day <= '2025-03-16' GROUP BY customer_id
+    )
+    SELECT *, 1 - product(1 - returned / waiting) OVER (PARTITION BY cohort_month ORDER BY "days") AS returned_share
+    FROM (
+        SELECT cohort_month, "days", count(*) AS waiting, count(*) FILTER (came_back AND waited = "days") AS returned
+        FROM (SELECT DISTINCT cohort_month, waited AS "days" FROM waits) JOIN waits USING (cohort_month)
+        WHERE waited >= "days" GROUP BY ALL
+    )"""
+
+CUSTOMER_REVENUE_BRIDGE = f"""
+    WITH spent AS (
+        SELECT customer_id, month_start, sum(revenue) AS spend,
+            month_start = min(month_start) OVER (PARTITION BY customer_id) AS is_first
+        FROM {PURCHASES} GROUP BY customer_id, month_start
+    )
+    SELECT month_start, coalesce(sum(earlier), 0) AS previous_revenue,
+        coalesce(sum(spend) FILTER (is_first), 0) AS "new",
+        coalesce(sum(spend) FILTER (NOT is_first AND earlier IS NULL), 0) AS returned,
+        coalesce(sum(spend - earlier) FILTER (spend > earlier), 0) AS grown,
+        coalesce(sum(earlier - spend) FILTER (spend < earlier), 0) AS shrunk,
+        coalesce(sum(earlier) FILTER (spend IS NULL), 0) AS lapsed, coalesce(sum(spend), 0) AS revenue
+    FROM spent FULL JOIN (
+        SELECT customer_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, spend AS earlier FROM spent
+    ) USING (customer_id, month_start)
+    GROUP BY ALL"""
+
 ACTIVITY_SESSION_CONVERSION = f"""
     SELECT visits.customer_id, session_start, session_end, actions, count(uniq_id) AS orders
     FROM {SESSIONS} AS visits

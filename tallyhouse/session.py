@@ -23,6 +23,12 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A cache that is read a few times is not worth compressing, nor keeping in partitions that are nearly empty.
+CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 _settings_lock = threading.RLock()
 
 
@@ -51,20 +57,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`, and so no burden for a single task.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for `rows`: measured for files and caches, and too high after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    This goes by the optimizer's size, which is measured for files and caches and too high after a join.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`, and so no burden for a single task."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions of a `with` block. What an executor loses is computed again."""
-    # Without this setting a cache keeps every shuffle partition, however few rows it has.
-    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    with default_settings(rows.sparkSession, CACHE_SETTINGS):
         rows.persist()
     try:
         yield rows

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError
 from tallyhouse.files import FileSystem, glob_literal

@@ -78,9 +78,8 @@ def _stage_with_members(warehouse: Warehouse, batch: DataFrame, name: str) -> In
     staged = intake.read(warehouse, ORDERS.staging)
 
     def add_members(dimension: Dimension) -> None:
-        # Taking every spelling of a micro-batch would make a keyless dimension depend on where the stream is cut.
-        orders = staged if dimension.table.key else first_rows(staged, [dimension.id_column], ["row_no"])
-        load_dimension(warehouse, dimension, orders, intake)
+        # Only a member's first order counts, or the dimension would depend on where the stream is cut.
+        load_dimension(warehouse, dimension, first_rows(staged, [dimension.id_column], ["row_no"]), intake)
 
     concurrently(warehouse.spark, *(partial(add_members, dimension) for dimension in DIMENSIONS))
     return intake

@@ -39,7 +39,8 @@ STREAM_RETENTION = retention_of(f"(FROM {DELIVERED_SALES} WHERE source = 'increm
 
 STREAM_HOURLY_REVENUE = f"""
     SELECT date_trunc('hour', date_time) AS hour_start, city_id,
-        count(*) FILTER (status IS DISTINCT FROM 'refunded') AS orders, count(*) FILTER (status = 'refunded') AS refunds,
+        count(*) FILTER (status IS DISTINCT FROM 'refunded') AS orders,
+        count(*) FILTER (status = 'refunded') AS refunds,
         coalesce(sum(CASE WHEN status = 'refunded' THEN -{REVENUE} ELSE {REVENUE} END), 0) AS net_revenue
     FROM {_FIRST_COPIES} WHERE city_id IS NOT NULL AND abs(date_time::DATE - batch_date) <= 3 GROUP BY ALL"""
 

@@ -20,10 +20,12 @@ from tallyhouse.functions.literals import literal_rows, quoted
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.schemas import CORE_TABLES, Table, ddl, without
 from tallyhouse.scratch import scratch_folder
-from tallyhouse.session import default_settings, is_small
+from tallyhouse.session import default_settings, estimated_bytes
 
 log = logging.getLogger(__name__)
 
+SMALL_WRITE_BYTES = 16 << 20
+
 # A backup holds `rows` and the list of their `partitions`. The marker `change=<name>` is added once
 # both are complete, and this one once they have been put back.
 RESTORED = "_RESTORED"
@@ -187,6 +189,6 @@ class Warehouse:
         rows = rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns))
         if table.partition is None or (partitions is not None and len(partitions) == 1):
             return rows
-        if is_small(rows):
+        if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, table.partition)
         return rows.hint("rebalance", table.partition)

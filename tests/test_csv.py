@@ -34,7 +34,8 @@ def test_written_records_are_read_back_exactly(spark, quoting):
     records.append(['x",' * 100_000, "", "y" * 500_000])
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
-    assert evaluate(spark, F.transform(split_record(F.col("text")), unquote), text.getvalue().split("\r\n")[:-1]) == records
+    lines = text.getvalue().split("\r\n")[:-1]
+    assert evaluate(spark, F.transform(split_record(F.col("text")), unquote), lines) == records
 
 
 def test_broken_quoting_is_not_forgiven(spark):
@@ -71,7 +72,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         "99,,x,6,5,4,2025-12-30,b",
     )
     rows = RunFolders(spark, str(tmp_path)).rows(ORDERS)
-    assert tuples(rows, "load_order", "delivery", "batch_date", "uniq_id", "city_id", "item_id", "quantity", "status") == [
+    columns = "load_order", "delivery", "batch_date", "uniq_id", "city_id", "item_id", "quantity", "status"
+    assert tuples(rows, *columns) == [
         (0, "export [1]+%", None, "a", 1, 3, None, "shipped"),
         (1, "2025-12-30_x", date(2025, 12, 30), "b", 4, 6, None, None),
     ]

@@ -11,7 +11,7 @@ import pytest
 from tallyhouse.plans.sql import EXPORT_ORDERS
 from tallyhouse.reports import identity, queries
 from tests.brute_force import components, page_rank
-from tests.support import assert_same_rows, frame, query_sql, sample_folder, tuples, write_tables
+from tests.support import assert_same_rows, frame, order, query_sql, sale, sample_folder, tuples, write_tables
 
 SIGHTING = "customer_id bigint, first_name string, last_name string, city_id bigint"
 
@@ -39,7 +39,7 @@ def is_one_typo(left: str, right: str) -> bool:
 
 
 def test_exact_clusters(spark, folder):
-    tables = " UNION ALL BY NAME ".join(f"FROM {name}" for name in ("user_order_log", "user_order_log_inc", "d_customer"))
+    tables = "FROM user_order_log UNION ALL BY NAME FROM user_order_log_inc UNION ALL BY NAME FROM d_customer"
     seen = query_sql(folder, f"SELECT customer_id, first_name, last_name, city_id FROM ({tables})")
     holders = {}
     edges = [
@@ -54,7 +54,8 @@ def test_next_purchase_rank(spark, folder):
     lines = query_sql(
         folder,
         f"""SELECT customer_id, item_id FROM {EXPORT_ORDERS}
-        WHERE customer_id NOT NULL AND item_id NOT NULL AND date_time NOT NULL ORDER BY customer_id, date_time, row_no""",
+        WHERE customer_id NOT NULL AND item_id NOT NULL AND date_time NOT NULL
+        ORDER BY customer_id, date_time, row_no""",
     )
     links = Counter((left[1], right[1]) for left, right in pairwise(lines) if left[0] == right[0] and left != right)
     inbound = Counter(target for _, target in links.elements())
@@ -75,7 +76,7 @@ def test_spellings_of_one_person_are_joined_and_other_people_are_not(spark):
         ("Marenka", "Tollvane"),
         ("Marenka", "Telvana"),
     ]
-    others = [("Marenka", "Tulvine"), ("Marinka", "Tolvank"), ("Ana", "Orb"), ("Ina", "Orb"), (None, "Orb"), ("-", "Orb")]
+    others = [("Marenka", "Tulvine"), ("Marinka", "Tolvank"), *((first, "Orb") for first in ("Ana", "Ina", None, "-"))]
     sightings = [(account, *name, 1) for account, name in enumerate(one_person + others)]
     sightings.append((50, "Marénka", "Tolvane", 2))
     guest = [(-1, *name, 1) for name in [*one_person, *others, *((f"Guest{n}", "Orb") for n in range(30))]]
@@ -88,7 +89,9 @@ def test_spellings_of_one_person_are_joined_and_other_people_are_not(spark):
 def test_fuzzy_clusters_equal_comparing_all_pairs(spark, as_if_large):
     draw = Random(4)
     names = ["".join(draw.choices("abc", k=draw.choice([4, 5, 5, 6]))) for _ in range(150)]
-    sightings = [(draw.randrange(400), *draw.sample([draw.choice(names), "abcab"], 2), draw.randrange(3)) for _ in names * 2]
+    sightings = [
+        (draw.randrange(400), *draw.sample([draw.choice(names), "abcab"], 2), draw.randrange(3)) for _ in range(300)
+    ]
     edges = [(account, account) for account, *_ in sightings] + [
         (a[0], b[0])
         for a, b in combinations(sightings, 2)
@@ -97,6 +100,14 @@ def test_fuzzy_clusters_equal_comparing_all_pairs(spark, as_if_large):
     assert tuples(identity.fuzzy_clusters(frame(spark, SIGHTING, sightings)).drop("is_shared")) == clusters(edges)
 
 
+def test_buying_under_a_second_account_is_coming_back(spark, tmp_path):
+    orders = [order("a", customer_id=1, last_name="Tolvane"), order("b", customer_id=2, last_name="tolvan")]
+    sales = [sale(20250105, customer_id=2), sale(20250205, customer_id=1), sale(20250205, customer_id=3)]
+    cohorts = queries.cohort_retention_by_person(spark, write_tables(tmp_path, user_order_log=orders, f_sales=sales))
+    figures = tuples(cohorts, "month(cohort_month)", "months_since", "cohort_size", "active_customers")
+    assert figures == [(1, 0, 1, 1), (1, 1, 1, 1), (2, 0, 1, 1)]
+
+
 def test_no_orders_give_no_rows(spark, tmp_path):
     for query in (queries.customer_identity_clusters, queries.fuzzy_customer_matching, queries.item_next_purchase_rank):
         assert query(spark, write_tables(tmp_path)).collect() == []

@@ -85,7 +85,8 @@ def test_an_increment_from_its_rows_to_the_retention_mart(spark, tmp_path):
     assert tuples(warehouse.read(ACTIVITY.staging), "uniq_id") == [("a",)]
     assert warehouse.read(PRICES.staging).isEmpty()
     assert tuples(warehouse.read(CITIES)) == [(1, "Old Northam"), (5, "Northam"), (7, "East"), (7, "east")]
-    assert tuples(warehouse.read(CUSTOMERS)) == [(1, "Old", "Name", 1), (2, "Alder", "Brook", 7), (3, "Alder", "Brook", 1)]
+    customers = [(1, "Old", "Name", 1), (2, "Alder", "Brook", 7), (3, "Alder", "Brook", 1)]
+    assert tuples(warehouse.read(CUSTOMERS)) == customers
     assert tuples(warehouse.read(ITEMS)) == [(1, None), (2, "kettle")]
     assert tuples(warehouse.read(SALES, [20251230]), "least(id, 71)", "item_id", "quantity", "int(payment_amount)") == [
         (40, 1, None, 3),
@@ -115,7 +116,8 @@ def test_the_export_is_all_shipped_and_goes_to_its_own_days(spark, tmp_path):
     warehouse = working_copy(spark, folder)
     report = run_full_load(warehouse, folder)
     assert tuples(warehouse.read(ORDERS.staging), "status") == [("shipped",)] * 3
-    assert tuples(warehouse.read(SALES), "date_id", "payment_amount") == [(20250304, Decimal(10)), (20250305, Decimal(10))]
+    sales = tuples(warehouse.read(SALES), "date_id", "payment_amount")
+    assert sales == [(20250304, Decimal(10)), (20250305, Decimal(10))]
     assert tuples(warehouse.read(RESEARCH.staging), "geo_id") == [(1,), (1,)]
     assert tuples(warehouse.read(PRICES.quarantine), "reason") == [("too_long_name",)]
     assert report.sales["no_calendar_day"] == 1 and warehouse.read(RETENTION).isEmpty()
@@ -246,6 +248,7 @@ def test_a_resumed_backfill_skips_finished_dates_and_ends_the_same(spark, odd_fo
     with pytest.raises(Stopped):
         run_backfill(warehouse, odd_folder, *SPAN, replace(ORDERS_ONLY, before_step=stop))
     restarted = Warehouse(spark, warehouse.root, prefix=f"after_{stop_before}_")
-    assert [outcome.business_date.day for outcome in run_backfill(restarted, odd_folder, *SPAN, ORDERS_ONLY)] == [28, 30]
+    outcomes = run_backfill(restarted, odd_folder, *SPAN, ORDERS_ONLY)
+    assert [outcome.business_date.day for outcome in outcomes] == [28, 30]
     assert contents(restarted, MART, drop="id") == uninterrupted
     assert tuples(restarted.read(SALES), "count(*) - count(DISTINCT id)") == [(0,)]

@@ -88,6 +88,10 @@ def history() -> str:
     return sample_folder("sf0.1")
 
 
+def sample_purchases(spark, scale: str):
+    return purchases(stored_sales(Dataset(spark, sample_folder(scale)).read))
+
+
 def checked(spark, query, folder: str) -> pd.DataFrame:
     """The query's result, once its facts match their SQL and its predictions are finite and not negative."""
     rows = query(spark, folder)
@@ -118,8 +122,9 @@ def test_value_forecast_ranks_better_than_past_spend_and_adds_up(spark, history)
     assert ordinary.predicted_spend.sum() == pytest.approx(ordinary.actual_spend.sum(), rel=0.25)
 
 
-def test_segments_are_tight_and_numbered_by_spend(spark, history):
-    result = checked(spark, queries.customer_segments, history)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_segments_are_tight_and_numbered_by_spend(spark, scale):
+    result = checked(spark, queries.customer_segments, sample_folder(scale))
     logged = np.log1p(result[list(segments.TRAITS)].astype(float).clip(lower=0))
     points = (logged - logged.mean()) / logged.std(ddof=0)
     means = points.groupby(result.segment).mean()
@@ -135,7 +140,8 @@ def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(spark, hi
     sold = connect(history).execute(f"SELECT customer_id, item_id, days FROM {SINCE_CUTOFF}").df()
     before = sold[sold.days <= 0].drop_duplicates(["customer_id", "item_id"])
     owned, later, recommended = (
-        set(zip(rows.customer_id, rows.item_id, strict=True)) for rows in (before, sold[sold.days.between(1, 90)], result)
+        set(zip(rows.customer_id, rows.item_id, strict=True))
+        for rows in (before, sold[sold.days.between(1, 90)], result)
     )
     assert len(recommended) == len(result) and recommended.isdisjoint(owned)
     assert set(result.item_id) <= set(before.item_id)
@@ -148,9 +154,12 @@ def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(spark, hi
     assert len(recommended & later) > 1.5 * len(baseline & later)
 
 
-def test_demand_forecast_beats_repeating_the_last_week(spark, history):
-    last_week = f"SELECT item_id, sum(quantity) AS repeated FROM {PURCHASES} WHERE week_start = '2025-01-27' GROUP BY ALL"
-    result = checked(spark, queries.demand_forecast, history).merge(connect(history).execute(last_week).df(), how="left")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_demand_forecast_beats_repeating_the_last_week(spark, scale):
+    history = sample_folder(scale)
+    last_week = f"SELECT item_id, sum(quantity) AS repeated FROM {PURCHASES} WHERE week_start = '2025-01-27' GROUP BY 1"
+    result = checked(spark, queries.demand_forecast, history)
+    result = result.merge(connect(history).execute(last_week).df(), how="left")
     errors = result[["forecast_units", "repeated"]].fillna(0).sub(result.actual_units, axis=0).abs().sum()
     assert errors.forecast_units < errors.repeated
     assert result.forecast_units.sum() == pytest.approx(result.actual_units.sum(), rel=0.15)
@@ -186,7 +195,7 @@ def test_sales_after_the_cutoff_change_no_prediction(spark, tmp_path, query, kep
 
 
 def test_recommendations_are_the_best_free_items_of_the_saved_ranking(spark, warehouse, as_if_large):
-    bought = recommendations.bought_items(purchases(stored_sales(Dataset(spark, sample_folder("sf0.001")).read)), queries.CUTOFF)
+    bought = recommendations.bought_items(sample_purchases(spark, "sf0.001"), queries.CUTOFF)
     recommendations.fit_tastes(warehouse, bought, tastes=4)
     owned = set(tuples(bought, "customer_id", "item_id"))
     ranking = tuples(warehouse.read(recommendations.TASTE_RANKINGS), "taste", "-score", "item_id")
@@ -198,10 +207,11 @@ def test_recommendations_are_the_best_free_items_of_the_saved_ranking(spark, war
 
 
 def test_segment_sizes_are_saved_with_the_centres(spark, warehouse):
-    profiles = purchase_profiles(purchases(stored_sales(Dataset(spark, sample_folder("sf0.01")).read)), date(2025, 3, 16))
+    profiles = purchase_profiles(sample_purchases(spark, "sf0.01"), date(2025, 3, 16))
     segments.fit_segments(warehouse, profiles)
     assigned = segments.assign_segments(Warehouse(spark, warehouse.root), profiles)
-    assert tuples(warehouse.read(segments.SEGMENTS), "segment", "customers") == tuples(assigned.groupBy("segment").count())
+    sizes = tuples(warehouse.read(segments.SEGMENTS), "segment", "customers")
+    assert sizes == tuples(assigned.groupBy("segment").count())
 
 
 def test_a_saved_regression_comes_back_exactly(spark, warehouse):

@@ -52,7 +52,7 @@ def test_hot_keys_include_null_and_no_ordinary_key(spark, as_if_large):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, either_size, how):
     rows = frame(spark, KEYED, keyed_rows())
-    lookup = frame(spark, "key int, label string", [(0, "a"), (0, "b"), (None, "c"), *((key, "d") for key in range(90))])
+    lookup = frame(spark, "key int, label string", [(0, "a"), (0, "b"), (None, "c"), *enumerate("d" * 90)])
     assert tuples(spread_join(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
 
 
@@ -168,7 +168,7 @@ def test_page_rank_with_a_sharded_hub_and_dead_ends(spark, as_if_large, monkeypa
     links = {(draw.choice([0, draw.randrange(20)]), draw.randrange(2, 28)): draw.randrange(1, 5) for _ in range(70)}
     scores = graph.page_rank(
         spark.range(30).toDF("node"),
-        frame(spark, "source bigint, target bigint, weight bigint", [(*ends, weight) for ends, weight in links.items()]),
+        frame(spark, "source bigint, target bigint, weight bigint", [(*ends, links[ends]) for ends in links]),
         iterations=7,
     )
     assert_same_rows(scores.collect(), list(page_rank(range(30), links, iterations=7).items()))

@@ -33,7 +33,8 @@ class Inbox:
 
 def test_a_copy_never_replaces_a_rejected_first_one(spark, tmp_path, warehouse):
     inbox = Inbox(spark, tmp_path, ORDER_INCREMENTS)
-    for rows in ([order("a", item_id=None), order("b", "2035-01-01")], [order("a"), order("b"), order("c", "1999-01-01")]):
+    first_copies = [order("a", item_id=None), order("b", "2035-01-01")]
+    for rows in (first_copies, [order("a"), order("b"), order("c", "1999-01-01")]):
         inbox.land(*rows)
         orders.start_staging(warehouse, inbox.stream).awaitTermination()
     assert tuples(warehouse.read(ORDERS.staging), "row_no", "uniq_id") == [(1, "b"), (4, "c")]
@@ -59,7 +60,8 @@ def test_an_order_dated_far_ahead_makes_no_other_one_late(spark, tmp_path, wareh
     for rows in ([sent("a", "2035-01-01")], [sent("b", "2025-12-27 00:59:59"), sent("c", "2025-12-26 23:59:59")]):
         inbox.land(*rows)
         revenue.start_hourly_revenue(warehouse, inbox.stream).awaitTermination()
-    assert tuples(warehouse.read(revenue.HOURLY_REVENUE), "string(hour_start)", "orders") == [("2025-12-27 00:00:00", 1)]
+    hours = tuples(warehouse.read(revenue.HOURLY_REVENUE), "string(hour_start)", "orders")
+    assert hours == [("2025-12-27 00:00:00", 1)]
     assert tuples(warehouse.read(revenue.SET_ASIDE), "uniq_id", "reason") == [("a", "dated_ahead"), ("c", "too_late")]
 
 

@@ -41,7 +41,8 @@ def test_set_up_adds_the_status_column_without_rewriting_rows(spark, warehouse):
     files = set(warehouse.read(old_layout).inputFiles())
 
     migrated = Warehouse(spark, warehouse.root).set_up()
-    migrated.append(ORDERS.staging, frame(spark, "status string, uniq_id string, lot string", [("refunded", "new", "x")]))
+    reordered = frame(spark, "status string, uniq_id string, lot string", [("refunded", "new", "x")])
+    migrated.append(ORDERS.staging, reordered)
     stored = spark.table(migrated.catalog.name(ORDERS.staging))
     assert tuples(stored, "uniq_id", "status") == [("new", "refunded"), ("old", None)]
     assert files < set(migrated.read(ORDERS.staging).inputFiles())
@@ -93,7 +94,8 @@ def test_a_named_change_is_applied_once(spark, filled):
 
 
 def test_a_write_that_fails_in_a_task_shows_nothing(spark, filled):
-    failing = spark.range(0, 100, 1, 4).selectExpr("id AS key", "'a' AS part", "IF(id = 99, raise_error('lost'), 1) AS value")
+    value = "IF(id = 99, raise_error('lost'), 1) AS value"
+    failing = spark.range(0, 100, 1, 4).selectExpr("id AS key", "'a' AS part", value)
     with pytest.raises(Exception, match="lost"):
         filled.replace_partitions(NOTES, ["a"], failing)
     assert tuples(filled.read(NOTES)) == STORED
