@@ -6,7 +6,8 @@ shift with the cluster's settings or with daylight saving.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +57,18 @@ def week_label(first_day: Column | str, last_day: Column | str) -> Column:
     return F.concat_ws(" - ", F.date_format(first_day, "dd.MM.yyyy"), F.date_format(last_day, "dd.MM.yyyy"))
 
 
+def day_set(day: str) -> str:
+    """A SQL aggregate for the distinct values of `day`, for `parsed_days` to read.
+
+    They travel as text, because PySpark's conversion of dates shifts some very old ones.
+    """
+    return f"collect_set(string({day}))"
+
+
+def parsed_days(texts: Iterable[str]) -> set[date]:
+    return set(map(date.fromisoformat, texts))
+
+
 def _midnight(time: Column | str) -> Column:
     return day_of(time).cast("timestamp_ntz")
 

@@ -12,6 +12,7 @@ from itertools import batched
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError, EmptyDelivery
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.jobs.loads import DEFAULT_OPTIONS, LoadOptions, load
 from tallyhouse.schemas import LOAD_LOG
 from tallyhouse.sources import Deliveries, open_deliveries
@@ -63,7 +64,8 @@ def run_backfill(
     outcomes = []
     for run in batched((day for day in days if day not in finished), days_per_run):
         run_outcomes = _load_dates(warehouse, deliveries, run, options)
-        warehouse.append_records(LOAD_LOG, [(*astuple(outcome), datetime.now(UTC)) for outcome in run_outcomes])
+        records = [(*astuple(outcome), datetime.now(UTC)) for outcome in run_outcomes]
+        warehouse.append(LOAD_LOG, literal_rows(warehouse.spark, LOAD_LOG.columns, records))
         for outcome in run_outcomes:
             log.info("%s: %s %s", outcome.business_date, outcome.outcome, outcome.detail or "")
         outcomes += run_outcomes

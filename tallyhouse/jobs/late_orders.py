@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.jobs.mart import load_sales
 from tallyhouse.jobs.staging import Intake
 from tallyhouse.plans.calendar import with_date_id
@@ -32,4 +33,5 @@ def reload_missed_orders(warehouse: Warehouse) -> Counter[str]:
         )
         gaps = missed.join(warehouse.read(SALES, found["days"]), list(SALE_KEY), "left_anti").drop("date_id")
         orders = materialize(gaps.withColumns({"source": F.lit(RELOAD), "delivery": F.lit(RELOAD)}))
-        return load_sales(warehouse, orders, Intake(deliveries=frozenset({RELOAD}), lots=frozenset({RELOAD})))
+        deliveries = literal_rows(warehouse.spark, {"delivery": "string"}, [(RELOAD,)])
+        return load_sales(warehouse, orders, Intake(deliveries, frozenset({RELOAD})))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -21,9 +21,9 @@ from tallyhouse.errors import DataError, EmptyDelivery, Stopped
 from tallyhouse.functions.times import TUESDAY
 from tallyhouse.jobs.mart import Arrivals, check_mart, load_dimensions, load_sales
 from tallyhouse.jobs.retention import RetentionReport, refresh_retention
-from tallyhouse.jobs.staging import Intake, RowCount, stage_feed
+from tallyhouse.jobs.staging import Intake, StagingReport, stage_feed
 from tallyhouse.quality.gate import require_clean
-from tallyhouse.schemas import CALENDAR, CUSTOMERS, EXPORT, FEEDS, INCREMENT, ITEMS, ORDERS, Feed
+from tallyhouse.schemas import CALENDAR, CUSTOMERS, EXPORT, FEEDS, ITEMS, ORDERS, Feed
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import concurrently
 from tallyhouse.sources import open_deliveries
@@ -38,19 +38,14 @@ T = TypeVar("T")
 class LoadReport:
     """What a load has done so far."""
 
-    staging: list[RowCount] = field(default_factory=list)
+    staging: dict[str, StagingReport] = field(default_factory=dict)
     dimensions: dict[str, Arrivals] = field(default_factory=dict)
     sales: Counter[str] = field(default_factory=Counter)
     retention: RetentionReport = field(default_factory=RetentionReport)
 
-    def intake(self, without: Collection[str] = ()) -> Intake:
-        """The deliveries that brought orders, leaving out those named in `without`."""
-        return Intake.of(count for count in self.staging if count.feed == ORDERS.name and count.delivery not in without)
-
     def business_dates(self) -> set[date]:
-        """The dates of the increments that brought orders."""
-        orders = (count for count in self.staging if count.feed == ORDERS.name)
-        return {count.batch_date for count in orders if count.source == INCREMENT and count.batch_date}
+        """The dates of the increments whose orders have been staged."""
+        return self.staging[ORDERS.name].business_dates if ORDERS.name in self.staging else set()
 
 
 @dataclass(frozen=True)
@@ -111,30 +106,22 @@ def load(warehouse: Warehouse, read: Callable[[Feed], DataFrame], options: LoadO
     report = LoadReport()
     step = partial(_run_step, options, report)
 
-    def load_orders(orders: DataFrame) -> None:
-        report.staging.extend(step("staging", partial(stage_feed, warehouse, ORDERS, orders)))
-        intake = report.intake()
+    def load_mart(intake: Intake) -> None:
         staged = intake.read(warehouse, ORDERS.staging)
         report.dimensions = step("dimensions", partial(load_dimensions, warehouse, staged, intake))
         report.sales = step("sales", partial(load_sales, warehouse, staged, intake))
         retention_days = [day for day in report.business_dates() if day.weekday() == options.retention_weekday]
         report.retention = step("retention", partial(refresh_retention, warehouse, retention_days))
 
-    def stage_aside(feed: Feed) -> list[RowCount]:
-        return step(f"staging {feed.name}", lambda: stage_feed(warehouse, feed, read(feed)))
+    def stage_aside(feed: Feed, intake: Intake) -> None:
+        _, report.staging[feed.name] = step(feed.name, lambda: stage_feed(warehouse, feed, read(feed), intake))
 
     warehouse.set_up()
     with scratch_scope(warehouse.spark):
         orders = step("reading", partial(_accepted_orders, warehouse, read, options.strict))
-        _, *side_counts = concurrently(
-            warehouse.spark, partial(load_orders, orders), *(partial(stage_aside, feed) for feed in options.side_feeds)
-        )
-    for feed, counts in zip(options.side_feeds, side_counts, strict=True):
-        report.staging.extend(counts)
-        # A delivery that now lacks this feed must not keep the rows of an earlier attempt.
-        lacking = report.intake(without={count.delivery for count in counts})
-        for table in (feed.staging, feed.quarantine):
-            lacking.replace(warehouse, table, None)
+        intake, report.staging[ORDERS.name] = step("staging", partial(stage_feed, warehouse, ORDERS, orders))
+        asides = (partial(stage_aside, feed, intake) for feed in options.side_feeds)
+        concurrently(warehouse.spark, partial(load_mart, intake), *asides)
     return report
 
 

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.jobs.staging import Intake
 from tallyhouse.operators.upsert import with_new_ids
 from tallyhouse.plans.calendar import calendar_between, missing_weeks, not_in_calendar
@@ -19,7 +20,7 @@ from tallyhouse.plans.dimensions import DIMENSIONS, Dimension, new_members
 from tallyhouse.plans.sales import classify_sales
 from tallyhouse.plans.staging import with_lot
 from tallyhouse.quality.constraints import enforce, mart_violations, sale_violations
-from tallyhouse.schemas import CALENDAR, SALE_ID_MARKS, SALES, SKIPPED_SALES, Table
+from tallyhouse.schemas import CALENDAR, SALE_ID_MARK, SALES, SKIPPED_SALES, Table
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import STORED_MART, Dataset
@@ -42,7 +43,7 @@ def import_mart(warehouse: Warehouse, data: Dataset, tables: Sequence[Table] = S
     """Take over an existing mart, replacing the warehouse's `tables` with their copies in `data`."""
     writes = [partial(warehouse.replace, table, data.read(table)) for table in tables]
     if SALES in tables:
-        writes.append(partial(warehouse.append, SALE_ID_MARKS, data.read(SALES).selectExpr("max(id) AS last_id")))
+        writes.append(partial(warehouse.replace, SALE_ID_MARK, data.read(SALES).selectExpr("max(id) AS last_id")))
     concurrently(warehouse.spark, *writes)
     return warehouse
 
@@ -113,7 +114,7 @@ def load_sales(warehouse: Warehouse, orders: DataFrame, intake: Intake) -> Count
             groups.agg(F.expr("count(*) AS orders")).collect,
             lambda: enforce(*sale_violations(winners, warehouse.read)),
             lambda: intake.replace(warehouse, SKIPPED_SALES, with_lot(sales.where("reason IS NOT NULL"))),
-            partial(warehouse.append_records, SALE_ID_MARKS, [(last_id,)]),
+            partial(warehouse.replace, SALE_ID_MARK, literal_rows(warehouse.spark, SALE_ID_MARK.columns, [(last_id,)])),
         )
         days = {row.date_id for row in tally if row.reason is None}
         if days:
@@ -132,8 +133,8 @@ def check_mart(warehouse: Warehouse) -> None:
 
 
 def _last_sale_id(warehouse: Warehouse) -> int:
-    """An id that no stored sale exceeds. The fact is scanned only if no load has left a mark yet."""
-    for table, column in ((SALE_ID_MARKS, "last_id"), (SALES, "id")):
+    """An id that no stored sale exceeds. The fact is scanned only if there is no mark."""
+    for table, column in ((SALE_ID_MARK, "last_id"), (SALES, "id")):
         (last_id,) = warehouse.read(table).selectExpr(f"max({column})").first()
         if last_id is not None:
             return last_id

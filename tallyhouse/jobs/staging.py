@@ -1,4 +1,4 @@
-"""Writing deliveries to staging, and their rejected rows to quarantine.
+"""Writing deliveries to staging, their rejected rows to quarantine and the counts of both to the `ops` layer.
 
 Staging a delivery again replaces its earlier rows and leaves those of all others, so an export
 can be reloaded without touching the increments.
@@ -7,76 +7,86 @@ can be reloaded without touching the increments.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import is_among
+from tallyhouse.functions.times import day_set, parsed_days
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.staging import classify_rows, with_lot
-from tallyhouse.schemas import Feed, Table
+from tallyhouse.schemas import INCREMENT, Feed, Table, without
+from tallyhouse.scratch import materialize_with
 from tallyhouse.session import concurrently, persisted
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RowCount:
-    """How many rows of a feed and delivery were quarantined for `reason`, or staged if that is None."""
-
-    feed: str
-    delivery: str
-    lot: str
-    source: str
-    batch_date: date | None
-    reason: str | None
-    rows: int
-
-
 @dataclass(frozen=True)
 class Intake:
-    """The deliveries that one load takes in, and the lots that hold their rows in any table partitioned by lot."""
+    """The deliveries that one load takes in, and the lots that hold their rows in any table partitioned by lot.
 
-    deliveries: frozenset[str]
+    There can be any number of deliveries, so their names stay in a DataFrame. Lots are no more than days.
+    """
+
+    deliveries: DataFrame
     lots: frozenset[str]
 
-    @classmethod
-    def of(cls, counts: Iterable[RowCount]) -> Intake:
-        places = {(count.delivery, count.lot) for count in counts}
-        return cls(frozenset(delivery for delivery, _ in places), frozenset(lot for _, lot in places))
+    def __or__(self, other: Intake) -> Intake:
+        return Intake(self.deliveries.union(other.deliveries), self.lots | other.lots)
 
     def read(self, warehouse: Warehouse, table: Table) -> DataFrame:
-        return warehouse.read(table, self.lots).where(is_among("delivery", self.deliveries))
+        return spread_join(warehouse.read(table, self.lots), self.deliveries, ["delivery"], "left_semi")
 
     def replace(self, warehouse: Warehouse, table: Table, rows: DataFrame | None) -> None:
         """Put `rows`, or nothing, in place of what an earlier attempt at these deliveries left in the table."""
-        if rows is None:
-            warehouse.recover(table)
-            if not warehouse.partitions(table, self.lots):
-                return
-            rows = warehouse.read(table, ())
-        warehouse.replace_partitions(table, self.lots, rows, only=is_among("delivery", self.deliveries))
-
-
-def stage_feed(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> list[RowCount]:
-    """Deduplicate and check the delivered `rows` of any number of deliveries, and write them."""
-    return write_classified(warehouse, feed, classify_rows(rows, feed))
-
-
-def write_classified(warehouse: Warehouse, feed: Feed, classified: DataFrame) -> list[RowCount]:
-    """Stage the rows without a `reason`, quarantine the rest and return a count per delivery and reason."""
-    with persisted(classified) as cached:
-        rows = with_lot(cached)
-        tally = rows.groupBy("delivery", "lot", "source", "batch_date", "reason").count().collect()
-        counts = sorted((RowCount(feed.name, *row) for row in tally), key=lambda c: (c.delivery, c.reason or ""))
-        staged = rows.where("reason IS NULL") if any(count.reason is None for count in counts) else None
-        rejected = rows.where("reason IS NOT NULL") if any(count.reason for count in counts) else None
-        replace = partial(Intake.of(counts).replace, warehouse)
-        writes = partial(replace, feed.staging, staged), partial(replace, feed.quarantine, rejected)
-        concurrently(warehouse.spark, *writes)
-    for count in counts:
-        log.info("%s of %s: %d rows %s", feed.name, count.delivery, count.rows, count.reason or "staged")
-    return counts
+        of_others = partial(spread_join, lookup=self.deliveries, keys=["delivery"], how="left_anti")
+        warehouse.replace_partitions(table, self.lots, rows, keeping=of_others)
+
+
+@dataclass(frozen=True)
+class StagingReport:
+    """A feed's totals in one load, and the dates of its increments. `Feed.row_counts` has the details."""
+
+    staged: int
+    quarantined: int
+    business_dates: set[date]
+
+
+def stage_feed(
+    warehouse: Warehouse, feed: Feed, rows: DataFrame, expected: Intake | None = None
+) -> tuple[Intake, StagingReport]:
+    """Deduplicate and check the delivered `rows` of any number of deliveries, and write them.
+
+    An `expected` delivery that has no rows now loses those of any earlier attempt.
+    """
+    with persisted(classify_rows(rows, feed)) as classified:
+        return write_classified(warehouse, feed, classified, expected)
+
+
+def write_classified(
+    warehouse: Warehouse, feed: Feed, classified: DataFrame, expected: Intake | None = None
+) -> tuple[Intake, StagingReport]:
+    """Stage the rows without a `reason`, quarantine the rest and count both. This reads the rows three times."""
+    rows = with_lot(classified)
+    counts, found = materialize_with(
+        rows.groupBy(*without(feed.row_counts.columns, "rows")).agg(F.expr("count(*) AS rows")),
+        staged="coalesce(sum(IF(reason IS NULL, rows, 0)), 0)",
+        quarantined="coalesce(sum(IF(reason IS NULL, 0, rows)), 0)",
+        business_dates=day_set(f"IF(source = '{INCREMENT}', batch_date, NULL)"),
+        lots="collect_set(lot)",
+    )
+    report = StagingReport(found["staged"], found["quarantined"], parsed_days(found["business_dates"]))
+    intake = Intake(counts.select("delivery"), frozenset(found["lots"]))
+    replace = partial((intake | expected if expected else intake).replace, warehouse)
+    concurrently(
+        warehouse.spark,
+        partial(replace, feed.staging, rows.where("reason IS NULL") if report.staged else None),
+        partial(replace, feed.quarantine, rows.where("reason IS NOT NULL") if report.quarantined else None),
+        partial(replace, feed.row_counts, counts if intake.lots else None),
+    )
+    log.info("%s: %d rows staged, %d quarantined", feed.name, report.staged, report.quarantined)
+    return intake, report

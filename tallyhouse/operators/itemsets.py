@@ -10,19 +10,21 @@ only probed for the sets that did show up, which makes the counts exact.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.picking import flag_members, top_rows
 from tallyhouse.operators.skew import spread_join
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_with
 
 NARROW_BASKET = 32
 MAX_HELD_BACK = 16
 
 # A set is a `prefix`, the array of all its items but the greatest, and that greatest `item`.
 # Two sets with one prefix make a set one larger, whose greatest item is called `partner`.
-_GROUP = ["prefix", "basket"]
+_GROUP = ["basket", "prefix"]
 _PAIR = ["prefix", "item", "partner"]
 
 
@@ -34,32 +36,32 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int | None =
     """
     no_items = F.array().cast(f"array<{contents.schema['item'].dataType.simpleString()}>")
     found = contents.select(no_items.alias("prefix"), "basket", "item")
-    levels = []
-    while True:
-        frequent = materialize(
-            found.groupBy("prefix", "item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-        )
+    levels, has_wide = [], True
+    for size in count(1):
+        counts = found.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
+        frequent, tally = materialize_with(counts.where(F.col("baskets") >= min_baskets), sets="count(*)")
         levels.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
-        if len(levels) > 1 and (len(levels) == max_size or not _can_grow(frequent)):
-            return levels
-        members = materialize(spread_join(found, frequent.drop("baskets"), ["prefix", "item"], "left_semi"))
-        found = _pairs(members, min_baskets).select(
-            F.array_append("prefix", F.col("item")).alias("prefix"), "basket", F.col("partner").alias("item")
-        )
-        if len(levels) + 1 != max_size:
+        # A set of one more item has that many subsets of this size, and all must be frequent.
+        if size > 1 and (size == max_size or tally["sets"] <= size):
+            break
+        members = spread_join(found, frequent.drop("baskets"), ["prefix", "item"], "left_semi")
+        if has_wide:
+            widths = members.groupBy(*_GROUP).agg(F.count("*").alias("width"))
+            wide, tally = materialize_with(widths.where(F.col("width") > NARROW_BASKET), baskets="count(*)")
+            has_wide = tally["baskets"] > 0
+        pairs = _pair_holding_back(members, wide, min_baskets) if has_wide else _pair_directly(members)
+        found = pairs.selectExpr("array_append(prefix, item) AS prefix", "basket", "partner AS item")
+        if size + 1 != max_size:
             found = materialize(found)
+    return levels
 
 
-def _can_grow(frequent: DataFrame) -> bool:
-    return not frequent.groupBy("prefix").count().where(F.col("count") > 1).isEmpty()
+def _pair_directly(members: DataFrame) -> DataFrame:
+    return members.join(_as_partners(members), _GROUP).where("item < partner")
 
 
-def _pairs(members: DataFrame, min_baskets: int) -> DataFrame:
+def _pair_holding_back(members: DataFrame, wide: DataFrame, min_baskets: int) -> DataFrame:
     """Every basket of every pair that can be frequent, along with some of pairs that cannot."""
-    wide = materialize(members.groupBy(*_GROUP).agg(F.count("*").alias("width")).where(F.col("width") > NARROW_BASKET))
-    if wide.isEmpty():
-        return members.join(_as_partners(members), _GROUP).where(F.col("item") < F.col("partner"))
-
     held_back = min(min_baskets - 1, MAX_HELD_BACK)
     sized = materialize(spread_join(members, wide, _GROUP))
     widest = top_rows(sized.dropna(subset="width"), ["prefix", "item"], [F.desc("width"), "basket"], held_back, "_rank")

@@ -1,4 +1,4 @@
-"""Picking the leading rows of each group."""
+"""Picking the leading rows of each group, and the rows that another table mentions."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import is_small
+
 Names = Sequence[str]
 Expressions = Sequence[Column | str]
 
@@ -30,3 +32,12 @@ def flag_members(rows: DataFrame, members: DataFrame, identity: Names, flag: str
     """Add the boolean `flag`: whether the row's `identity` is in `members`, which hold each only once."""
     marked = members.select(*identity, F.lit(True).alias(flag))
     return rows.join(marked, list(identity), "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def narrowed(ids: DataFrame, column: str, rows: DataFrame) -> DataFrame:
+    """The `column` of `ids`, or if `rows` are small only its values that they mention.
+
+    Looking up a small batch in a large dimension then scans the dimension without shuffling it.
+    """
+    ids, mentioned = ids.select(column), rows.select(column)
+    return ids.join(F.broadcast(mentioned), column, "left_semi") if not is_small(ids) and is_small(mentioned) else ids

@@ -22,14 +22,15 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], count: int) -> Data
 
     The result has `column_name`, `value`, `estimated_rows` and the column's exact number of
     non-null `all_rows`. Only fixed-size sketches are shuffled, and an estimate is off by less
-    than 1/(10 * count) of the rows.
+    than 1/(3 * count) of the rows.
     """
+    tracked = 10 * count
     values = rows.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL")
     sketches = values.groupBy("column_name", (F.spark_partition_id() % MERGE_GROUPS).alias("_group")).agg(
-        F.count("*").alias("all_rows"), F.expr(f"approx_top_k_accumulate(value, {30 * count}) AS sketch")
+        F.count("*").alias("all_rows"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch")
     )
     merged = sketches.groupBy("column_name").agg(
-        F.sum("all_rows").alias("all_rows"), F.expr(f"approx_top_k_combine(sketch, {30 * count}) AS sketch")
+        F.sum("all_rows").alias("all_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     return merged.selectExpr(
         "column_name", f"inline(approx_top_k_estimate(sketch, {count})) AS (value, estimated_rows)", "all_rows"

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.picking import narrowed
 from tallyhouse.schemas import ARRIVAL, CITIES, CUSTOMERS, ITEMS, LINEAGE, LOT, Table, without
 
 
@@ -51,7 +52,7 @@ def new_members(orders: DataFrame, dimension: Dimension, known_ids: DataFrame) -
     members = spellings.groupBy(member).agg(
         F.expr(f"min(struct({by_arrival})) AS earliest"), F.expr(f"min({spelling}) != max({spelling}) AS is_disputed")
     )
-    unseen = members.join(known_ids, member, "left_anti")
+    unseen = members.join(narrowed(known_ids, member, orders), member, "left_anti")
     if dimension.table.key:
         return unseen.selectExpr(member, "is_disputed", "earliest.*")
     first_deliveries = unseen.selectExpr(member, "is_disputed", "earliest.delivery", "earliest.source")

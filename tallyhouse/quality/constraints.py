@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
+from tallyhouse.operators.picking import narrowed
 from tallyhouse.schemas import CALENDAR, CUSTOMERS, ITEMS, RETENTION, SALES, Table
 
 # A sale may name a city that the dimension does not know.
@@ -50,7 +51,10 @@ def bad_references(rows: DataFrame, dimensions: Mapping[str, DataFrame], table_n
     Used and known ids meet in a single aggregation, which reduces a busy id before the shuffle.
     """
     used = rows.selectExpr(f"posexplode(array({', '.join(dimensions)})) AS (place, id)", "false AS is_known")
-    known = (ids.selectExpr(str(place), column, "true") for place, (column, ids) in enumerate(dimensions.items()))
+    known = (
+        narrowed(dimension, column, rows).selectExpr(str(place), column, "true")
+        for place, (column, dimension) in enumerate(dimensions.items())
+    )
     ids = reduce(DataFrame.union, known, used).groupBy("place", "id").agg(F.expr("bool_or(is_known) AS is_known"))
     rules = ", ".join(f"'unknown {column} in {table_name}'" for column in dimensions)
     unknown = ids.where("id IS NOT NULL AND NOT is_known")

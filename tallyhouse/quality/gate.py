@@ -50,13 +50,9 @@ def require_clean(orders: DataFrame, calendar: DataFrame, customers: DataFrame,
     """Raise `BatchRefused` if any delivery among `orders` has a fault or an unreadable line."""
     if "reason" in orders.columns and (unreadable := orders.where("reason IS NOT NULL").first()):
         raise BatchRefused(f"{unreadable.delivery}: {unreadable.reason} in {unreadable.file_name}")
-    refused = gate_verdicts(orders, calendar, customers, items).where("NOT accepted").orderBy("delivery").collect()
-    if refused:
-        described = (
-            f"{row.delivery}: " + ", ".join(f"{row[fault]} {fault}" for fault in FAULTS if row[fault])
-            for row in refused
-        )
-        raise BatchRefused("; ".join(described))
+    if refused := gate_verdicts(orders, calendar, customers, items).where("NOT accepted").orderBy("delivery").first():
+        faults = ", ".join(f"{refused[fault]} {fault}" for fault in FAULTS if refused[fault])
+        raise BatchRefused(f"{refused.delivery}: {faults}")
 
 
 def _name_conflicts(kept: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:

@@ -99,6 +99,12 @@ class Feed:
         columns = {**LINEAGE, **self.columns, **RAW_LINE, "reason": "string", **LOT}
         return Table("quarantine", self.name, columns, partition="lot")
 
+    @property
+    def row_counts(self) -> Table:
+        """How many rows of each delivery were quarantined for each `reason`, or staged where that is null."""
+        columns = {**without(LINEAGE, *ARRIVAL), "reason": "string", "rows": "bigint", **LOT}
+        return Table("ops", f"{self.name}_row_counts", columns, partition="lot")
+
 
 ORDERS = Feed(
     "user_order_log",
@@ -219,8 +225,8 @@ SKIPPED_SALES = Table(
     partition="lot",
 )
 
-# The highest sale id after each load, so that finding an unused id never scans the fact.
-SALE_ID_MARKS = Table("ops", "sale_id_marks", {"last_id": "bigint"})
+# The highest sale id given out, so that finding an unused one does not scan the fact.
+SALE_ID_MARK = Table("ops", "sale_id_mark", {"last_id": "bigint"})
 LOAD_LOG = Table(
     "ops",
     "load_log",

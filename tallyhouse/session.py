@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,7 +30,8 @@ CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-_settings_lock = threading.RLock()
+_settings_lock = threading.Lock()
+_settings_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,16 +41,21 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a short `with` block, those of `settings` that the session leaves unset."""
+    """Apply those of `settings` that the session leaves unset, until the last `with` block that uses them ends."""
     with _settings_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, settings[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+        names = [name for name in settings if _settings_users[spark, name] or spark.conf.get(name, None) is None]
+        for name in names:
+            spark.conf.set(name, settings[name])
+            _settings_users[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in names:
+                _settings_users[spark, name] -= 1
+                if not _settings_users[spark, name]:
+                    del _settings_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import units
-from tallyhouse.functions.times import day_of
+from tallyhouse.functions.times import day_of, day_set, parsed_days
 from tallyhouse.operators.sessions import merge_spans, slot_spans
 from tallyhouse.reports.activity import SESSION_GAP, attributable, lead_up_actions
 from tallyhouse.schemas import Table
@@ -59,7 +59,7 @@ ORDER_LEAD_UPS = Table(
 
 def start_sessions(warehouse: Warehouse, actions: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `SESSIONS` current, open ones included. A late action can extend a session or join two."""
-    return start_job(warehouse, "sessions", actions, _merge_sessions, every)
+    return start_job(warehouse, "sessions", actions.drop("batch_date", "action_id"), _merge_sessions, every)
 
 
 def start_lead_ups(
@@ -75,7 +75,7 @@ def _merge_sessions(warehouse: Warehouse, batch: DataFrame, name: str) -> None:
     actions = attributable(batch.where("is_first"))
     measures = F.count("*").alias("actions"), units().alias("units")
     spans = slot_spans(actions, ["customer_id"], "date_time", SESSION_GAP, *measures)
-    spans, found = materialize_with(spans, days="collect_set(date(session_start))")
+    spans, found = materialize_with(spans, days=day_set("date(session_start)"))
 
     def merged(stored: DataFrame) -> DataFrame:
         sums = (F.sum(measure).alias(measure) for measure in ("actions", "units"))
@@ -83,7 +83,7 @@ def _merge_sessions(warehouse: Warehouse, batch: DataFrame, name: str) -> None:
         return sessions.withColumn("end_day", day_of("session_end"))
 
     warehouse.recover(SESSIONS)
-    warehouse.rewrite(SESSIONS, _end_days_in_reach(warehouse, set(found["days"])), merged, name)
+    warehouse.rewrite(SESSIONS, _end_days_in_reach(warehouse, parsed_days(found["days"])), merged, name)
 
 
 def _end_days_in_reach(warehouse: Warehouse, action_days: set[date]) -> set[date]:
@@ -91,29 +91,31 @@ def _end_days_in_reach(warehouse: Warehouse, action_days: set[date]) -> set[date
     if not action_days:
         return set()
     first_day = min(action_days)
-    later = [day for day in map(date.fromisoformat, warehouse.partitions(SESSIONS)) if first_day - day <= ONE_DAY]
-    earliest = day_of(F.min("session_start") - F.lit(SESSION_GAP))
-    reaches = warehouse.read(SESSIONS, later).groupBy("end_day").agg(earliest).collect() if later else []
-    reopened = {end for end, start in reaches if any(start <= day and day - end <= ONE_DAY for day in action_days)}
+    later = [day for day in parsed_days(warehouse.partitions(SESSIONS)) if first_day - day <= ONE_DAY]
+    if not later:
+        return action_days
+    by_end = warehouse.read(SESSIONS, later).groupBy(F.expr("string(end_day)"))
+    spans = (map(date.fromisoformat, row) for row in by_end.agg(F.expr("string(date(min(session_start)))")).collect())
+    reopened = {end for end, start in spans if any(max(start - day, day - end) <= ONE_DAY for day in action_days)}
     return action_days | reopened
 
 
 def _recount_lead_ups(warehouse: Warehouse, batch: DataFrame, name: str) -> None:
     rows, found = materialize_with(
         attributable(batch.where("is_first")).withColumn("day", day_of()),
-        order_days="collect_set(IF(is_order, day, NULL))",
-        action_days="collect_set(IF(is_order, NULL, day))",
+        order_days=day_set("IF(is_order, day, NULL)"),
+        action_days=day_set("IF(is_order, NULL, day)"),
         first_action="min(IF(is_order, NULL, row_no))",
     )
-    action_days = set(found["action_days"])
+    action_days = parsed_days(found["action_days"])
     if action_days:
         # Only a replay finds stored rows this recent, so Parquet's statistics skip nearly every file.
         stored = warehouse.read(ACTION_TIMES, action_days).where(F.col("row_no") >= found["first_action"])
         warehouse.append(ACTION_TIMES, rows.where("NOT is_order").join(stored, "row_no", "left_anti"), action_days)
 
     warehouse.recover(ORDER_LEAD_UPS)
-    answered = map(date.fromisoformat, warehouse.partitions(ORDER_LEAD_UPS))
-    days = {*found["order_days"], *(day for day in answered if not action_days.isdisjoint(_with_eve(day)))}
+    answered = parsed_days(warehouse.partitions(ORDER_LEAD_UPS))
+    days = parsed_days(found["order_days"]) | {day for day in answered if action_days & _with_eve(day)}
 
     def recounted(stored: DataFrame) -> DataFrame:
         columns = ["uniq_id", "customer_id", "date_time"]

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.picking import flag_members
 from tallyhouse.schemas import Table, ddl
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import default_settings
@@ -47,20 +46,19 @@ def start_job(
     The rows come with `is_first`: whether theirs is the lowest `row_no` of its non-null `uniq_id`
     in the whole stream, or among the rows that agree with it in the non-null columns `within`.
     `dropDuplicates` would keep an arbitrary copy within a micro-batch and send all copies of an id
-    to one task, so a running minimum per id travels alongside the rows instead.
+    to one task, so a running minimum per id travels alongside the rows and marks the first.
     """
     ids = stream.where("uniq_id IS NOT NULL").groupBy("uniq_id", *within)
-    earliest = ids.agg(F.min("row_no").alias("first_row_no")).drop("uniq_id")
+    markers = ids.agg(F.min("row_no").alias("row_no")).selectExpr("row_no", *within, "true AS is_marker")
+    is_first = F.count("is_marker").over(Window.partitionBy("row_no", *within)) > 0
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
-            both = materialize(batch)
-            rows = both.where("first_row_no IS NULL").drop("first_row_no")
-            firsts = both.where("first_row_no IS NOT NULL").selectExpr(*within, "first_row_no AS row_no")
-            step(warehouse, flag_members(rows, firsts, ["row_no", *within], "is_first"), f"{name}-{batch_id:08d}")
+            rows = materialize(batch.withColumn("is_first", is_first).where("is_marker IS NULL").drop("is_marker"))
+            step(warehouse, rows, f"{name}-{batch_id:08d}")
 
     writer = (
-        stream.unionByName(earliest, allowMissingColumns=True)
+        stream.unionByName(markers, allowMissingColumns=True)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .foreachBatch(apply)

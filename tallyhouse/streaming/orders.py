@@ -1,4 +1,7 @@
-"""The order stream into staging, the dimensions, the sales fact and the retention mart."""
+"""The order stream into staging, the dimensions, the sales fact and the retention mart.
+
+`start_sales` includes `start_dimensions`, which includes `start_staging`: a warehouse runs one of the three.
+"""
 
 from __future__ import annotations
 
@@ -70,12 +73,13 @@ def _classified(batch: DataFrame, name: str, source: str) -> DataFrame:
 
 
 def _stage(warehouse: Warehouse, batch: DataFrame, name: str) -> Intake:
-    return Intake.of(write_classified(warehouse, ORDERS, _classified(batch, name, STREAM)))
+    intake, _ = write_classified(warehouse, ORDERS, _classified(batch, name, STREAM))
+    return intake
 
 
 def _stage_with_members(warehouse: Warehouse, batch: DataFrame, name: str) -> Intake:
     intake = _stage(warehouse, batch, name)
-    staged = intake.read(warehouse, ORDERS.staging)
+    staged = warehouse.read(ORDERS.staging, [name])
 
     def add_members(dimension: Dimension) -> None:
         # Only a member's first order counts, or the dimension would depend on where the stream is cut.
@@ -87,7 +91,7 @@ def _stage_with_members(warehouse: Warehouse, batch: DataFrame, name: str) -> In
 
 def _load_sales(warehouse: Warehouse, batch: DataFrame, name: str) -> None:
     intake = _stage_with_members(warehouse, batch, name)
-    load_sales(warehouse, intake.read(warehouse, ORDERS.staging), intake)
+    load_sales(warehouse, warehouse.read(ORDERS.staging, [name]), intake)
 
 
 def _update_retention(warehouse: Warehouse, batch: DataFrame, name: str) -> None:

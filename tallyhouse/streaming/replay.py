@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import Table
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, default_settings, estimated_bytes
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.streaming.feeds import read_stream
 from tallyhouse.warehouse import Warehouse
 
+BYTES_PER_STATE_PARTITION = 256 << 20
+
 
 def landing_folder(warehouse: Warehouse, layout: Table) -> str:
     return f"{warehouse.root}/_landing/{layout.name}"
@@ -36,10 +38,15 @@ def replay(
     `start` takes the warehouse and one stream per table. Every slice but the first is thus read
     by a job that has restarted from its checkpoint.
     """
+    # A job keeps the number of state partitions that it first starts with, and pays for each in every micro-batch.
+    size = sum(estimated_bytes(data.read(layout)) for layout in layouts)
+    state_partitions = max(warehouse.spark.sparkContext.defaultParallelism, size // BYTES_PER_STATE_PARTITION)
     folders = [landing_folder(warehouse, layout) for layout in layouts]
     for arrivals in zip(*(in_slices(data.read(layout), slices) for layout in layouts), strict=True):
         landings = zip(arrivals, folders, strict=True)
         concurrently(warehouse.spark, *(partial(rows.write.parquet, folder, "append") for rows, folder in landings))
         streams = (read_stream(warehouse.spark, *feed) for feed in zip(folders, layouts, strict=True))
-        start(warehouse, *streams).awaitTermination()
+        with default_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+            job = start(warehouse, *streams)
+        job.awaitTermination()
     return warehouse

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import is_refund, revenue, signed, total
-from tallyhouse.functions.times import day_of, hour_start
+from tallyhouse.functions.times import day_of, day_set, hour_start
 from tallyhouse.schemas import TOTAL, Table
 from tallyhouse.scratch import materialize_with
 from tallyhouse.session import concurrently
@@ -72,7 +72,7 @@ def _add_to_totals(warehouse: Warehouse, batch: DataFrame, name: str, max_days_o
     )
     (added, found), _ = concurrently(
         warehouse.spark,
-        partial(materialize_with, _hourly_totals(counted), days="collect_set(sale_day)"),
+        partial(materialize_with, _hourly_totals(counted), days=day_set("sale_day")),
         partial(warehouse.replace_partitions, SET_ASIDE, [name], judged.where("reason IS NOT NULL")),
     )
     warehouse.rewrite(HOURLY_REVENUE, found["days"], lambda stored: _hourly_totals(stored.unionByName(added)), name)

@@ -11,12 +11,12 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import Catalog
 from tallyhouse.files import FileSystem
-from tallyhouse.functions.literals import literal_rows, quoted
+from tallyhouse.functions.literals import is_among, quoted
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.schemas import CORE_TABLES, Table, ddl, without
 from tallyhouse.scratch import scratch_folder
@@ -30,6 +30,8 @@ SMALL_WRITE_BYTES = 16 << 20
 # both are complete, and this one once they have been put back.
 RESTORED = "_RESTORED"
 
+Update = Callable[[DataFrame], DataFrame]
+
 
 class Warehouse:
     """Reads and writes the tables under `root`.
@@ -85,10 +87,6 @@ class Warehouse:
         """Add `rows`. Saying that they fall in just one of the `partitions` spares a shuffle."""
         self._arranged(table, rows, partitions).write.insertInto(self.catalog.name(table))
 
-    def append_records(self, table: Table, records: Sequence[tuple]) -> None:
-        """Add a few rows of bookkeeping, given in the order of the table's columns."""
-        self.append(table, literal_rows(self.spark, table.columns, records))
-
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows`, which must not be computed from the table, the whole table."""
         self.recover(table)
@@ -100,13 +98,16 @@ class Warehouse:
         return self.read(table)
 
     def replace_partitions(
-        self, table: Table, partitions: Collection, rows: DataFrame, only: Column | None = None
+        self, table: Table, partitions: Collection, rows: DataFrame | None, keeping: Update | None = None
     ) -> None:
-        """Put `rows` in place of all that `partitions` hold, or `only` of the rows that meet a condition."""
+        """Put `rows`, or nothing, in place of the stored rows of `partitions`, except those that `keeping` picks."""
         self.recover(table)
-        is_shared = only is not None and self.partitions(table, partitions)
-        if is_shared and not self.read(table, partitions).where(~only).isEmpty():
-            self.rewrite(table, partitions, lambda old: old.where(~only).unionByName(rows, allowMissingColumns=True))
+        is_stored = bool(self.partitions(table, partitions))
+        if rows is None and not is_stored:
+            return
+        rows = self.read(table, ()) if rows is None else rows
+        if is_stored and keeping and not keeping(self.read(table, partitions)).isEmpty():
+            self.rewrite(table, partitions, lambda stored: keeping(stored).unionByName(rows, allowMissingColumns=True))
         else:
             self._overwrite(table, rows, partitions)
 
@@ -121,9 +122,7 @@ class Warehouse:
         else:
             self._overwrite(table, rows, partitions)
 
-    def rewrite(
-        self, table: Table, partitions: Collection, update: Callable[[DataFrame], DataFrame], change: str | None = None
-    ) -> None:
+    def rewrite(self, table: Table, partitions: Collection, update: Update, change: str | None = None) -> None:
         """Replace the rows of `partitions` with what `update` makes of them.
 
         Spark swaps each partition as a whole, but a stop among the swaps could lose some stored
@@ -164,6 +163,8 @@ class Warehouse:
 
     def _overwrite(self, table: Table, rows: DataFrame, partitions: Collection | None) -> None:
         """Make `rows` the contents of `partitions`, or of the whole table."""
+        if partitions is not None:
+            rows = _confined(table, rows, partitions)
         name, arranged = self.catalog.name(table), self._arranged(table, rows, partitions)
         stored = self.partitions(table, partitions) if table.partition else set()
         if not stored:
@@ -192,3 +193,10 @@ class Warehouse:
         if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, table.partition)
         return rows.hint("rebalance", table.partition)
+
+
+def _confined(table: Table, rows: DataFrame, partitions: Collection) -> DataFrame:
+    """`rows`, failing at one outside `partitions`: it would wipe out the stored rows of its own."""
+    is_expected = is_among(f"string({table.partition})", [str(value) for value in partitions])
+    refusal = F.expr(f"raise_error(concat_ws(' ', 'unexpected partition of {table}:', string({table.partition})))")
+    return rows.withColumn(table.partition, F.when(is_expected, F.col(table.partition)).otherwise(refusal))

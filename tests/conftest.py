@@ -7,11 +7,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import skew
 from tallyhouse.session import start_session
 from tallyhouse.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import large_data_paths, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,12 +41,6 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Nothing counts as small and a few rows make a hot key, so the code takes the paths that it takes on a cluster."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_data_paths(spark):
         yield

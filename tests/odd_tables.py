@@ -18,7 +18,7 @@ from tests.support import calendar_days
 BATCH_DATES = [date(2025, 12, day) for day in (22, 23, 29, 30, 30, 31)] + [date(2026, 1, day) for day in (2, 6, 13)]
 MISSING_DAYS = {date(2024, 12, 24), date(2025, 12, 31), date(2026, 1, 13)}
 EXPORT_DAYS = [date(2024, 12, 31), date(2025, 3, 30), date(2025, 12, 22), date(2025, 12, 30), *sorted(MISSING_DAYS)]
-FAR_DAYS = [date(1969, 12, 31), date(2027, 1, 1), date(2035, 12, 30)]
+FAR_DAYS = [date(1582, 10, 10), date(1969, 12, 31), date(2027, 1, 1), date(2035, 12, 30)]
 SALE_DAYS = [date(2024, 11, 4) + timedelta(days=days) for days in (0, 1, 8, 9, 27, 50, 56, 57, 57, 58, 85, 132, 133)]
 MINUTES = [0, 30, 60, 90.5, 120, 150, 151, 1410, 1439.99]
 

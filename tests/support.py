@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.literals import literal_rows
+from tallyhouse.operators import skew
 from tallyhouse.schemas import CALENDAR, Table
 from tallyhouse.sources.dataset import (
     ACTIVITY_LOG,
@@ -58,6 +59,17 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(name, value)
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Nothing counts as small and a few rows make a hot key, so the code takes the paths that it takes on a cluster."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with patch.object(skew, "MIN_HOT_ROWS", 2), session_settings(spark, settings):
+        yield
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
@@ -76,9 +88,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual: list, expected: list) -> None:

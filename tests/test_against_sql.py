@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from tallyhouse.cli import named_queries
-from tests.support import assert_matches_sql, physical_plan, sample_folder, session_settings, write_tables
+from tests.support import (
+    assert_matches_sql,
+    large_data_paths,
+    physical_plan,
+    sample_folder,
+    session_settings,
+    write_tables,
+)
 
 QUERIES = named_queries()
 
@@ -23,19 +33,47 @@ WITH_SQL = [name for name in QUERIES if sql_of(name)]
 READ_ONLY = [name for name in WITH_SQL if QUERIES[name].__module__.split(".")[1] in ("quality", "reports")]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, name):
-    folder = sample_folder("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(name))
+def compare(spark, name: str, folder: str) -> None:
+    rows = QUERIES[name](spark, folder)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(rows))
+    assert_matches_sql(rows, folder, sql_of(name))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_tables_on_the_paths_for_large_data(spark, odd_folder, as_if_large, name):
+@contextmanager
+def comparing(request: pytest.FixtureRequest, spark, folder: str) -> Iterator[dict[str, Future]]:
+    """The comparisons for a class's selected tests, a few at a time: on small tables each keeps one core busy."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(compare, spark, name, folder) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_samples(request: pytest.FixtureRequest, spark) -> Iterator[dict[str, Future]]:
+    with comparing(request, spark, sample_folder("sf0.01")) as comparisons:
+        yield comparisons
+
+
+@pytest.fixture(scope="class")
+def on_odd_tables(request: pytest.FixtureRequest, spark, odd_folder: str) -> Iterator[dict[str, Future]]:
     # Some of the odd times fall into the hour that this zone skips in spring.
-    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
-        rows = QUERIES[name](spark, odd_folder)
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(rows))
-        assert_matches_sql(rows, odd_folder, sql_of(name))
+    zone = session_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"})
+    with zone, large_data_paths(spark), comparing(request, spark, odd_folder) as comparisons:
+        yield comparisons
+
+
+class TestSampleTables:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query_matches_its_sql(self, on_samples, name):
+        on_samples[name].result()
+
+
+class TestOddTablesOnThePathsForLargeData:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query_matches_its_sql(self, on_odd_tables, name):
+        on_odd_tables[name].result()
 
 
 @pytest.mark.parametrize("name", READ_ONLY)

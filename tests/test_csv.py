@@ -116,8 +116,10 @@ def test_restaging_one_of_many_runs_keeps_the_others(spark, tmp_path, warehouse)
         write_lines(tmp_path / "in" / f"run{run}" / PRICES.export_file, f"kettle,{run}")
     stage_feed(warehouse, PRICES, RunFolders(spark, str(tmp_path / "in")).rows(PRICES))
     write_lines(tmp_path / "in" / "run0" / PRICES.export_file, "kettle,20", "kettle,20")
-    (count,) = stage_feed(warehouse, PRICES, RunFolders(spark, str(tmp_path / "in"), "run0").rows(PRICES))
-    assert (count.delivery, count.rows) == ("run0", 2)
+    intake, _ = stage_feed(warehouse, PRICES, RunFolders(spark, str(tmp_path / "in"), "run0").rows(PRICES))
+    assert tuples(intake.read(warehouse, PRICES.staging), "delivery") == [("run0",)] * 2
+    counts = tuples(warehouse.read(PRICES.row_counts), "delivery", "rows")
+    assert dict(counts) == {"run0": 2, **{f"run{run}": 1 for run in range(1, 20)}} and len(counts) == 20
     assert tuples(warehouse.read(PRICES.staging), "price") == [(price,) for price in [*range(1, 21), 20]]
 
 

@@ -13,7 +13,7 @@ from tallyhouse.errors import BatchRefused, ConstraintViolation, EmptyDelivery,
 from tallyhouse.jobs.backfill import last_week, run_backfill
 from tallyhouse.jobs.loads import LoadOptions, run_full_load, run_increment
 from tallyhouse.jobs.mart import Arrivals, check_mart, extend_calendar, load_dimension, load_sales, working_copy
-from tallyhouse.jobs.staging import Intake, stage_feed
+from tallyhouse.jobs.staging import StagingReport, stage_feed
 from tallyhouse.plans.dimensions import CUSTOMER
 from tallyhouse.schemas import (
     ACTIVITY,
@@ -95,6 +95,7 @@ def test_an_increment_from_its_rows_to_the_retention_mart(spark, tmp_path):
         (71, 2, 1, 10),
     ]
     assert warehouse.read(SALES, [20251228]).inputFiles() == other_day
+    assert report.staging[ORDERS.name] == StagingReport(staged=6, quarantined=5, business_dates={TUESDAY})
     assert report.sales == {"loaded": 4, "superseded": 1, "other_day": 1}
     assert report.dimensions["customer"] == Arrivals(rows=2, disputed=1)
     assert tuples(warehouse.read(CUSTOMER.arrivals).where("is_disputed"), "customer_id") == [(2,)]
@@ -158,7 +159,7 @@ def test_empty_and_refused_increments_change_nothing(spark, tmp_path):
 def test_sales_are_refused_before_their_members_are_loaded(spark, tmp_path):
     folder = write_tables(tmp_path, **STORED_MART, user_order_log_inc=[order("a", customer_id=5)])
     warehouse = working_copy(spark, folder)
-    intake = Intake.of(stage_feed(warehouse, ORDERS, Dataset(spark, folder).rows(ORDERS)))
+    intake, _ = stage_feed(warehouse, ORDERS, Dataset(spark, folder).rows(ORDERS))
     with pytest.raises(ConstraintViolation, match="unknown customer_id in f_sales: 1, such as 5"):
         load_sales(warehouse, intake.read(warehouse, ORDERS.staging), intake)
     assert tuples(warehouse.read(SALES), "id") == [(40,), (70,)]

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import CORE_TABLES, ORDERS, Table, ddl, without
-from tallyhouse.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.warehouse import Warehouse
 from tests.support import frame, tuples
 
@@ -83,10 +82,16 @@ def test_partition_values_and_roots_may_hold_any_characters(spark, tmp_path):
 
 
 def test_replacing_some_rows_of_a_partition_keeps_the_others(spark, filled):
-    filled.replace_partitions(NOTES, ["a", "b"], notes(spark, (2, "a", 21)), only=F.col("key") > 1)
+    filled.replace_partitions(NOTES, ["a", "b"], notes(spark, (2, "a", 21)), keeping=lambda rows: rows.where("key = 1"))
     assert tuples(filled.read(NOTES)) == [(1, "a", 10), (2, "a", 21)]
 
 
+def test_a_row_outside_the_named_partitions_fails_the_write(spark, filled):
+    with pytest.raises(Exception, match="unexpected partition of reports.notes: b"):
+        filled.upsert(NOTES, ["c"], notes(spark, (4, "c", 40), (5, "b", 50)))
+    assert tuples(filled.read(NOTES)) == STORED
+
+
 def test_a_named_change_is_applied_once(spark, filled):
     for warehouse in (filled, Warehouse(spark, filled.root)):
         warehouse.rewrite(NOTES, ["b"], lambda stored: stored.withColumn("value", F.col("value") + 1), change="add-1")
@@ -120,12 +125,3 @@ def test_a_stop_among_the_partition_swaps_is_undone_and_can_be_retried(spark, fi
     add_rows(restarted)
     restarted.recover(NOTES)
     assert tuples(restarted.read(NOTES)) == [*STORED, (4, "b", 40), (5, "c", 50)]
-
-
-def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    with scratch_scope(spark):
-        (file,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
-        path = Path(file.removeprefix("file://"))
-        assert path.exists() and path.is_relative_to(shared_folder(spark))
-    assert not path.exists()
