@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -67,7 +68,11 @@ class Catalog:
         return {**without(table.columns, table.partition), table.partition: table.columns[table.partition]}
 
     def _migrate(self, table: Table) -> Columns:
-        """Stored files are not rewritten, so their rows read null in an added column."""
+        """Adopt a table that the catalog has. Its files are not rewritten, so they read null in an added column."""
+        details = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+        location = next(unquote(value) for name, value, _ in details if name == "Location")
+        if self._files.qualified(location) != self.location(table):
+            raise ValueError(f"{self.name(table)} is stored at {location}; choose another prefix for this warehouse")
         stored = self._spark.table(self.name(table))
         if missing := without(table.columns, *stored.columns):
             log.info("adding %s to %s", ", ".join(missing), table)

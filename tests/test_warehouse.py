@@ -32,6 +32,8 @@ def test_set_up_creates_the_tables_under_plain_names_and_can_be_repeated(spark,
     for table in CORE_TABLES:
         assert dict(spark.table(str(table)).dtypes) == table.columns
     assert spark.sql("SELECT * FROM mart.f_sales").isEmpty()
+    with pytest.raises(ValueError, match="choose another prefix"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), prefix="").set_up()
 
 
 def test_set_up_adds_the_status_column_without_rewriting_rows(spark, warehouse):
@@ -77,6 +79,7 @@ def test_partition_values_and_roots_may_hold_any_characters(spark, tmp_path):
     values = ["a", "a/b", "a,b", "a*", "{a}", "50%", "it's", "30.12.2024 - 05.01.2025", "ё"]
     warehouse.append(NOTES, notes(spark, *((key, value, 0) for key, value in enumerate(values))))
     assert warehouse.partitions(NOTES) == set(values)
+    assert Warehouse(spark, warehouse.root).catalog.ensure(NOTES) == NOTES.columns
     for key, value in enumerate(values):
         assert tuples(warehouse.read(NOTES, [value])) == [(key, value, 0)]
 
