@@ -30,9 +30,6 @@ class Catalog:
     def name(self, table: Table) -> str:
         return f"{self._prefix}{table}"
 
-    def location(self, table: Table) -> str:
-        return f"{self._root}/{table.layer}/{table.name}"
-
     def ensure(self, table: Table) -> Columns:
         """Make sure that the table exists with all its columns, and return them in their stored order."""
         with self._lock:
@@ -53,13 +50,14 @@ class Catalog:
         return self._tables_by_layer[layer]
 
     def _create(self, table: Table) -> Columns:
-        has_files = self._files.exists(self.location(table))
-        self._files.make_folder(self.location(table))
+        location = table.location(self._root)
+        has_files = self._files.exists(location)
+        self._files.make_folder(location)
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(table.columns)}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') "
             + (f"PARTITIONED BY ({table.partition}) " if table.partition else "")
-            + f"LOCATION {quoted(self.location(table))}"
+            + f"LOCATION {quoted(location)}"
         )
         if table.partition is None:
             return table.columns
@@ -71,7 +69,7 @@ class Catalog:
         """Adopt a table that the catalog has. Its files are not rewritten, so they read null in an added column."""
         details = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
         location = next(unquote(value) for name, value, _ in details if name == "Location")
-        if self._files.qualified(location) != self.location(table):
+        if self._files.qualified(location) != table.location(self._root):
             raise ValueError(f"{self.name(table)} is stored at {location}; choose another prefix for this warehouse")
         stored = self._spark.table(self.name(table))
         if missing := without(table.columns, *stored.columns):

@@ -22,8 +22,12 @@ from tallyhouse.models import queries as model_queries
 from tallyhouse.quality import queries as quality_queries
 from tallyhouse.reports import queries as report_queries
 from tallyhouse.session import start_session
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.dataset import ACTIVITY_LOG, ORDER_INCREMENTS, Dataset
 from tallyhouse.streaming import queries as stream_queries
+from tallyhouse.streaming.activity import start_lead_ups, start_sessions
+from tallyhouse.streaming.feeds import read_stream
+from tallyhouse.streaming.orders import start_dimensions, start_retention, start_sales, start_staging
+from tallyhouse.streaming.revenue import start_hourly_revenue
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,6 +35,17 @@ log = logging.getLogger(__name__)
 # The exit code for input that cannot be loaded. A scheduler should not retry on it.
 BAD_DATA = 65
 
+# Each streaming job with the feeds that it reads.
+STREAMS = {
+    "staging": (start_staging, [ORDER_INCREMENTS]),
+    "dimensions": (start_dimensions, [ORDER_INCREMENTS]),
+    "sales": (start_sales, [ORDER_INCREMENTS]),
+    "retention": (start_retention, [ORDER_INCREMENTS]),
+    "hourly-revenue": (start_hourly_revenue, [ORDER_INCREMENTS]),
+    "sessions": (start_sessions, [ACTIVITY_LOG]),
+    "lead-ups": (start_lead_ups, [ORDER_INCREMENTS, ACTIVITY_LOG]),
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of all `queries` modules. Each takes a session and a folder of Parquet tables."""
@@ -102,6 +117,13 @@ def _retention(warehouse: Warehouse, args: Namespace) -> None:
         backfill_retention(warehouse)
 
 
+def _stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep a table current from the Parquet files that land in each feed's subfolder of the input."""
+    start, layouts = STREAMS[args.job]
+    feeds = (read_stream(warehouse.spark, f"{args.input}/{layout.name}", layout, args.max_files) for layout in layouts)
+    start(warehouse, *feeds, every=args.every).awaitTermination()
+
+
 def _check(warehouse: Warehouse, args: Namespace) -> None:
     """Check every key and reference of the mart."""
     check_mart(warehouse)
@@ -157,10 +179,16 @@ def _parser() -> ArgumentParser:
     retention.add_argument("--date", **day)
     retention.add_argument("--any-weekday", action="store_true", help="also if the date is no Tuesday")
 
+    stream = command("stream", _stream, writes)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--input", required=True, help=f"holds {ORDER_INCREMENTS.name}/ and {ACTIVITY_LOG.name}/")
+    stream.add_argument("--every", help="a pace such as '1 minute'; without it the job catches up and ends")
+    stream.add_argument("--max-files", type=int, help="the most files of a feed in one micro-batch")
+
     command("check", _check, writes)
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--input", required=True, help="the folder that holds the tables")
+    query.add_argument("--input", required=True, help="a folder of tables, or for the mart's a warehouse")
     query.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     return parser

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import folded_name, typo_patterns
@@ -76,8 +76,10 @@ def _typo_links(names: DataFrame) -> DataFrame:
         .withColumn("place", F.expr("explode(sequence(1, char_length(varied) + 1))"))
         .select("customer_id", "block", F.explode(typo_patterns("varied", "place")).alias("pattern"))
     )
+    # The names are distinct, so no more of them can share a pattern than the alphabet has letters.
+    parent = F.min("customer_id").over(Window.partitionBy("pattern", "block")).alias("parent")
     hashed = patterns.withColumn("pattern", F.xxhash64("block", "pattern"))
-    return link_by_shared_key(hashed, "customer_id", ["pattern", "block"])
+    return hashed.select(F.expr("customer_id AS node"), parent).where("node != parent")
 
 
 def _clusters(accounts: DataFrame, links: DataFrame) -> DataFrame:

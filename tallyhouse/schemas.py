@@ -40,6 +40,9 @@ class Table:
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    def location(self, root: str) -> str:
+        return f"{root}/{self.layer}/{self.name}"
+
 
 # Where a staged row came from. `delivery` names the export, increment or micro-batch that carried
 # it and `source` says which of these it is. Among the deliveries of one load, (`load_order`,

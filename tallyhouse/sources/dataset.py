@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.files import FileSystem
 from tallyhouse.schemas import (
     ACTIVITY,
     CALENDAR,
@@ -49,14 +50,20 @@ _BEFORE_ANY_DAY = -(2**31) + 1
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables `<folder>/<name>.parquet`, read with declared schemas."""
+    """The tables `<folder>/<name>.parquet`, read with declared schemas.
+
+    For the mart's tables, `folder` may also be the root of a warehouse.
+    """
 
     spark: SparkSession
     folder: str
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table, or the rows that a warehouse would keep in `partitions`."""
-        rows = self.spark.read.schema(ddl(table.columns)).parquet(f"{self.folder}/{table.name}.parquet")
+        path = f"{self.folder}/{table.name}.parquet"
+        if table in STORED_MART and FileSystem(self.spark, self.folder).exists(table.location(self.folder)):
+            path = table.location(self.folder)
+        rows = self.spark.read.schema(ddl(table.columns)).parquet(path)
         return rows if partitions is None else rows.where(F.col(table.partition).isin(list(partitions)))
 
     def rows(self, feed: Feed, source: str | None = None, days: Collection[date] | None = None) -> DataFrame:

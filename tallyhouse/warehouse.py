@@ -65,7 +65,7 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table as it is now. Naming `partitions` spares listing the files of the others."""
-        location = self.catalog.location(table)
+        location = table.location(self.root)
         if partitions is None:
             folders = [location] if self._files.exists(location) else []
         else:
@@ -81,7 +81,7 @@ class Warehouse:
 
     def partitions(self, table: Table, among: Collection | None = None) -> set[str]:
         """The stored values of the table's partition column, as text: all, or those `among` the given ones."""
-        return set(self._files.labelled(self.catalog.location(table), table.partition, among))
+        return set(self._files.labelled(table.location(self.root), table.partition, among))
 
     def append(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Add `rows`. Saying that they fall in just one of the `partitions` spares a shuffle."""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+
 from tallyhouse.cli import BAD_DATA, main, named_queries
+from tallyhouse.reports.queries import revenue_rollup
 from tallyhouse.schemas import ACTIVITY, CALENDAR, ORDERS, PRICES, RESEARCH, RETENTION, SALES
-from tallyhouse.sources.dataset import Dataset
-from tests.support import sample_folder, tuples, write_lines
+from tallyhouse.sources.dataset import ORDER_INCREMENTS, Dataset
+from tests.support import arrow_table, order, sample_folder, tuples, write_lines
 
 HEADER = "id,uniq_id,date_time,city_id,customer_id,item_id,quantity,payment_amount"
 
@@ -16,7 +19,8 @@ def test_a_new_warehouse_from_set_up_to_retention(spark, tmp_path, warehouse):
     write_lines(inbox / "history" / ACTIVITY.export_file, ",uniq_id,action_id", "0,x,3.0")
     write_lines(inbox / "history" / RESEARCH.export_file, "geo_id,sales_amt", "1,2.345")
     write_lines(inbox / "history" / PRICES.export_file, '"kettle, 2"" wide",5')
-    write_lines(inbox / "2025-12-29" / ORDERS.increment_file, HEADER, "0,c,2025-12-29,1,2,1,1,6")
+    on_time, late = "0,c,2025-12-29,1,2,1,1,6", "1,e,2025-12-27,1,2,1,1,100"
+    write_lines(inbox / "2025-12-29" / ORDERS.increment_file, HEADER, on_time, late)
     write_lines(inbox / "2025-12-30" / ORDERS.increment_file, f"{HEADER},status", "0,d,2025-12-30,1,1,1,1,7,refunded")
 
     def run(*arguments: str) -> int:
@@ -41,6 +45,17 @@ def test_a_new_warehouse_from_set_up_to_retention(spark, tmp_path, warehouse):
     assert run("rebuild", "--input", str(inbox)) == 0
     assert tuples(warehouse.read(SALES)) == loaded_apart
 
+    assert run("late-orders") == 0
+    assert tuples(revenue_rollup(spark, warehouse.root).where("level = 'total'"), "net_revenue") == [(109,)]
+
+
+def test_a_stream_catches_up_and_ends(spark, tmp_path, warehouse):
+    (tmp_path / ORDER_INCREMENTS.name).mkdir()
+    landed = arrow_table(ORDER_INCREMENTS, [order("a"), order("a"), order("b")])
+    pq.write_table(landed, tmp_path / ORDER_INCREMENTS.name / "first.parquet")
+    assert main(["stream", "staging", "--input", str(tmp_path), "--warehouse", warehouse.root], spark) == 0
+    assert tuples(warehouse.read(ORDERS.staging), "row_no") == [(1,), (3,)]
+
 
 def test_a_query_writes_its_result(spark, tmp_path):
     output = str(tmp_path / "plan")
