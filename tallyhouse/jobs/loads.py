@@ -53,6 +53,7 @@ class LoadOptions:
     """How a load behaves.
 
     strict: refuse a delivery with any fault before writing, instead of quarantining its bad rows.
+    allow_empty: go on without any orders. Otherwise that is taken for a missing delivery or a wrong folder.
     side_feeds: the feeds that are staged besides the orders. The mart does not read them.
     retention_weekday: the weekday, from Monday = 0, whose increments also fill the retention mart.
     retries, retry_delay: how often a failed step is tried again, and after how many seconds.
@@ -60,6 +61,7 @@ class LoadOptions:
     """
 
     strict: bool = False
+    allow_empty: bool = False
     side_feeds: Sequence[Feed] = tuple(feed for feed in FEEDS if feed is not ORDERS)
     retention_weekday: int = TUESDAY
     retries: int = 2
@@ -118,18 +120,18 @@ def load(warehouse: Warehouse, read: Callable[[Feed], DataFrame], options: LoadO
 
     warehouse.set_up()
     with scratch_scope(warehouse.spark):
-        orders = step("reading", partial(_accepted_orders, warehouse, read, options.strict))
+        orders = step("reading", partial(_accepted_orders, warehouse, read, options))
         intake, report.staging[ORDERS.name] = step("staging", partial(stage_feed, warehouse, ORDERS, orders))
         asides = (partial(stage_aside, feed, intake) for feed in options.side_feeds)
         concurrently(warehouse.spark, partial(load_mart, intake), *asides)
     return report
 
 
-def _accepted_orders(warehouse: Warehouse, read: Callable[[Feed], DataFrame], strict: bool) -> DataFrame:
+def _accepted_orders(warehouse: Warehouse, read: Callable[[Feed], DataFrame], options: LoadOptions) -> DataFrame:
     orders = read(ORDERS)
-    if orders.isEmpty():
+    if not options.allow_empty and orders.isEmpty():
         raise EmptyDelivery()
-    if strict:
+    if options.strict:
         require_clean(orders, *(warehouse.read(table) for table in (CALENDAR, CUSTOMERS, ITEMS)))
     return orders
 

@@ -52,7 +52,7 @@ BUSINESS_DATE = date(2025, 12, 30)
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact after the history export is loaded into the stored mart."""
     warehouse = working_copy(spark, folder)
-    run_full_load(warehouse, folder)
+    run_full_load(warehouse, folder, options=LoadOptions(allow_empty=True))
     return warehouse.read(SALES)
 
 
@@ -115,7 +115,7 @@ def backfill_resume_after_stop(
 def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact built from nothing but the calendar, the history export and all increments."""
     warehouse = working_copy(spark, folder, [CALENDAR])
-    run_rebuild(warehouse, folder)
+    run_rebuild(warehouse, folder, LoadOptions(allow_empty=True))
     return warehouse.read(SALES)
 
 
@@ -125,7 +125,7 @@ def csv_folder_load(spark: SparkSession, folder: str) -> DataFrame:
     Given the root of run folders on a file system instead, the same job finds and reads the files there.
     """
     warehouse = working_copy(spark, folder, [CALENDAR])
-    run_rebuild(warehouse, f"{folder}/{CSV_LINES.name}.parquet")
+    run_rebuild(warehouse, f"{folder}/{CSV_LINES.name}.parquet", LoadOptions(allow_empty=True))
     return warehouse.read(SALES)
 
 
@@ -230,7 +230,8 @@ def late_order_recovery(spark: SparkSession, folder: str) -> DataFrame:
 def late_order_reload(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact after all increments are loaded and the orders that they skipped have filled its gaps."""
     warehouse = working_copy(spark, folder)
-    load(warehouse, partial(Dataset(spark, folder).rows, source=INCREMENT), LoadOptions(side_feeds=()))
+    increments = partial(Dataset(spark, folder).rows, source=INCREMENT)
+    load(warehouse, increments, LoadOptions(allow_empty=True, side_feeds=()))
     reload_missed_orders(warehouse)
     return warehouse.read(SALES)
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from tallyhouse.cli import named_queries
+from tallyhouse.errors import EmptyDelivery
 from tests.support import (
     assert_matches_sql,
     large_data_paths,
@@ -30,7 +31,6 @@ def sql_of(name: str) -> str | None:
 
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
-READ_ONLY = [name for name in WITH_SQL if QUERIES[name].__module__.split(".")[1] in ("quality", "reports")]
 
 
 def compare(spark, name: str, folder: str) -> None:
@@ -64,6 +64,12 @@ def on_odd_tables(request: pytest.FixtureRequest, spark, odd_folder: str) -> Ite
         yield comparisons
 
 
+@pytest.fixture(scope="class")
+def on_empty_tables(request: pytest.FixtureRequest, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    with comparing(request, spark, write_tables(tmp_path_factory.mktemp("empty"))) as comparisons:
+        yield comparisons
+
+
 class TestSampleTables:
     @pytest.mark.parametrize("name", WITH_SQL)
     def test_query_matches_its_sql(self, on_samples, name):
@@ -76,6 +82,8 @@ class TestOddTablesOnThePathsForLargeData:
         on_odd_tables[name].result()
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_empty_tables(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query_matches_its_sql_or_refuses_an_empty_increment(self, on_empty_tables, name):
+        with pytest.raises(EmptyDelivery) if name.startswith("daily_increment") else nullcontext():
+            on_empty_tables[name].result()
