@@ -22,6 +22,8 @@ from tallyhouse.warehouse import Warehouse
 TASTES = 24
 # A taste starts out as this many purchases spread like the whole shop's, so a small one stays close to popularity.
 PRIOR_PURCHASES = 200
+# A large one may be a mix of niches that do not buy each other's items, so it gets this many more per purchase.
+PRIOR_PER_PURCHASE = 1.0
 
 CUSTOMER_TASTES = Table("models", "customer_tastes", {"customer_id": "bigint", "taste": "int"}, key=("customer_id",))
 TASTE_RANKINGS = Table(
@@ -83,9 +85,10 @@ def _item_chances(bought: DataFrame, members: DataFrame, tastes: int) -> DataFra
     with_taste = spread_join(bought, members, ["customer_id"], "inner")
     items = materialize(with_taste.groupBy("item_id").agg(F.count("*").alias("buyers"), *counts))
     everyone, *sizes = items.selectExpr(*(f"coalesce(sum({name}), 1)" for name in items.columns[1:])).first()
+    priors = [PRIOR_PURCHASES + PRIOR_PER_PURCHASE * size for size in sizes]
     chances = (
-        f"(buyers_{taste} + {PRIOR_PURCHASES} * buyers / {everyone}) / {size + PRIOR_PURCHASES}"
-        for taste, size in enumerate(sizes)
+        f"(buyers_{taste} + {prior}D * buyers / {everyone}) / {size + prior}D"
+        for taste, (size, prior) in enumerate(zip(sizes, priors, strict=True))
     )
     return items.selectExpr("item_id", f"array({', '.join(chances)}) AS chances")
 

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import is_small, shuffle_partitions
+from tallyhouse.session import estimated_bytes, is_small, shuffle_partitions
 
 # A key is hot when it would fill a quarter of a shuffle partition, within these bounds.
 MAX_HOT_KEYS = 4_000
 MIN_HOT_ROWS = 1_000
+# Repetitive rows compress well, so only very small inputs go without a search.
+HARMLESS_BYTES = 4 << 20
 
 # The tasks' sketches are merged in this many groups first, so that no task reads them all.
 MERGE_GROUPS = 256
@@ -42,7 +44,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     Unless `rows` are small enough for one task anyway, this reads their keys once.
     """
-    if is_small(rows):
+    if is_small(rows) and estimated_bytes(rows) <= HARMLESS_BYTES:
         return None
     most = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
     frequent = frequent_values(rows.select(F.xxhash64(*keys).alias("key")), ["key"], most)

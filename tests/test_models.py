@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -134,7 +135,8 @@ def test_segments_are_tight_and_numbered_by_spend(spark, scale):
     assert distances[result.index, result.segment].sum() < 0.3 * (points**2).to_numpy().sum()
 
 
-def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(spark, history):
+def hits_over_best_sellers(spark, history: str) -> float:
+    """How many times more often customers buy their recommendations than the ten best sellers that they lack."""
     result = checked(spark, queries.item_recommendations, history).sort_values(["customer_id", "position"])
     assert (result.groupby("customer_id").score.diff().dropna() <= 0).all()
     sold = connect(history).execute(f"SELECT customer_id, item_id, days FROM {SINCE_CUTOFF}").df()
@@ -151,7 +153,21 @@ def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(spark, hi
     for customer in set(before.customer_id):
         eligible = ((customer, item) for item in best_sellers if (customer, item) not in owned)
         baseline.update(pair for _, pair in zip(range(10), eligible, strict=False))
-    assert len(recommended & later) > 1.5 * len(baseline & later)
+    return len(recommended & later) / len(baseline & later)
+
+
+def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(spark, history):
+    assert hits_over_best_sellers(spark, history) > 1.5
+
+
+def test_recommendations_hold_up_with_far_more_niches_than_tastes(spark, tmp_path):
+    draw = Random(6)
+    sales = [
+        sale(day, draw.choice([-draw.randrange(1, 7), customer % 300 * 8 + draw.randrange(8)]), customer)
+        for customer in range(3_000)
+        for day in (*range(20241101, 20241107), 20250101, 20250102)
+    ]
+    assert hits_over_best_sellers(spark, write_tables(tmp_path, f_sales=sales)) >= 1
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -214,6 +230,13 @@ def test_segment_sizes_are_saved_with_the_centres(spark, warehouse):
     assert sizes == tuples(assigned.groupBy("segment").count())
 
 
+def test_a_regression_survives_constant_repeated_and_separating_features(spark):
+    examples = spark.range(400).selectExpr("1D AS constant", "id / 100 AS size", "id / 100 AS same", "id >= 200 AS big")
+    start = Regression("trial", BINOMIAL, 0.0, dict.fromkeys(["constant", "size", "same"], 0.0))
+    probability = start.fitted(examples, examples.big).prediction()
+    assert examples.where((probability > 0.5) == examples.big).count() == 400
+
+
 def test_a_saved_regression_comes_back_exactly(spark, warehouse):
     model = Regression("trial", BINOMIAL, -1 / 3, {"height": 1e-9, "width": -2.5})
     Regression("trial", BINOMIAL, 0.0, {"depth": 1.0}).save(warehouse)
