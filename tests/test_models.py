@@ -163,7 +163,7 @@ def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(spark, hi
 def test_recommendations_hold_up_with_far_more_niches_than_tastes(spark, tmp_path):
     draw = Random(6)
     sales = [
-        sale(day, draw.choice([-draw.randrange(1, 7), customer % 300 * 8 + draw.randrange(8)]), customer)
+        sale(day, draw.choice([draw.randrange(6), 6 + customer % 300 * 8 + draw.randrange(8)]), customer)
         for customer in range(3_000)
         for day in (*range(20241101, 20241107), 20250101, 20250102)
     ]
