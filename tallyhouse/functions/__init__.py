@@ -1 +1 @@
-"""Column expressions: money, days and times, CSV text and names."""
+"""Column expressions: money, days and times, CSV text, names and literals."""

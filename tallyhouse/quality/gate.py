@@ -11,7 +11,7 @@ from tallyhouse.errors import BatchRefused
 from tallyhouse.operators.picking import first_rows
 from tallyhouse.plans.calendar import with_date_id
 from tallyhouse.plans.dimensions import CUSTOMER, ITEM, Dimension
-from tallyhouse.plans.sales import is_due
+from tallyhouse.plans.sales import DAY_KEY, is_due
 from tallyhouse.plans.staging import copy_key, length_rules, null_rules
 from tallyhouse.schemas import ORDERS
 from tallyhouse.scratch import materialize
@@ -26,14 +26,19 @@ def gate_verdicts(orders: DataFrame, calendar: DataFrame, customers: DataFrame,
     Each delivery is judged alone against the stored dimensions. Repeated ids are no fault: only
     the first copy of each is looked at.
     """
-    kept = materialize(with_date_id(first_rows(orders, copy_key(ORDERS), ["row_no"]), calendar))
+    judged = with_date_id(orders, calendar).withColumns(
+        {
+            "is_due": is_due(),
+            "null_rows": F.expr(" OR ".join(null_rules(ORDERS).values())),
+            "overlong_rows": F.expr(" OR ".join(length_rules(ORDERS).values())),
+            "no_calendar_rows": is_due() & F.expr("sale_day IS NOT NULL AND date_id IS NULL"),
+        }
+    )
+    row_faults = [*BATCH, "null_rows", "overlong_rows", "no_calendar_rows"]
+    firsts = first_rows(judged, copy_key(ORDERS), ["row_no"])
+    kept = materialize(firsts.select(*row_faults, "is_due", *DAY_KEY, *CUSTOMER.names, *ITEM.names))
     faults = [
-        kept.select(
-            *BATCH,
-            F.expr(" OR ".join(null_rules(ORDERS).values())).alias("null_rows"),
-            F.expr(" OR ".join(length_rules(ORDERS).values())).alias("overlong_rows"),
-            (is_due() & F.expr("sale_day IS NOT NULL AND date_id IS NULL")).alias("no_calendar_rows"),
-        ),
+        kept.select(row_faults),
         _name_conflicts(kept, CUSTOMER, customers),
         _name_conflicts(kept, ITEM, items),
         _key_conflicts(kept),
@@ -65,6 +70,5 @@ def _name_conflicts(kept: DataFrame, dimension: Dimension, stored: DataFrame) ->
 
 def _key_conflicts(kept: DataFrame) -> DataFrame:
     """One row per sale key that several of a delivery's orders share."""
-    key = ["sale_day", "item_id", "customer_id", "city_id"]
-    shared = kept.where(is_due()).dropna(subset=key).groupBy(*BATCH, *key).count().where("count > 1")
+    shared = kept.where("is_due").dropna(subset=DAY_KEY).groupBy(*BATCH, *DAY_KEY).count().where("count > 1")
     return shared.selectExpr(*BATCH, "true AS key_conflicts")
