@@ -25,7 +25,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(some, F.lit(0), lambda left, right: combine(left, right))
 
     def in_blocks(items: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(items), F.lit(_BLOCK)), lambda at: F.slice(items, at + 1, _BLOCK))
+        starts = F.sequence(F.lit(0), F.size(items), F.lit(_BLOCK))
+        return F.transform(starts, lambda start: F.slice(items, start + 1, _BLOCK))
 
     def continued(block: Column, before: Column) -> Column:
         return let(before, lambda carry: F.transform(block, lambda _, at: combine(carry, total(F.slice(block, 1, at)))))

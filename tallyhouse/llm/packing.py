@@ -98,8 +98,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, length: int, end_id: int =
 
     returns = f"array<struct<{PIECE}{', ids array<int>' if with_ids else ''}>>"
     pieces = per_text(documents.sparkSession, cut, returns, TOKEN_SLICE_BYTES)("text")
-    # A plain inline would add a filter for empty lists, which tokenizes every text a second time.
-    return documents.select("doc_id", F.inline_outer(pieces))
+    return documents.select("doc_id", F.inline(pieces))
 
 
 def pack(

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import literal_rows
 from tallyhouse.llm import bpe, packing, pii, url_filter
+from tallyhouse.llm.embedding_dedup import near_duplicate_vectors
+from tallyhouse.llm.language_id import fit_classifier, identify_languages
+from tallyhouse.llm.line_dedup import drop_repeated_lines
+from tallyhouse.llm.maxent import score_texts, train_model
+from tallyhouse.llm.near_dedup import near_duplicate_classes
+from tallyhouse.llm.quality import assess_quality
 from tallyhouse.llm.tokens import tokenizer_path
 from tallyhouse.session import estimated_bytes
 
@@ -56,6 +62,42 @@ def packing_plan(documents: DataFrame, tokenizers: str | None = None) -> DataFra
     return packing.pack(packing.cut_pieces(documents, tokenizer, capacity.longest_piece, with_ids=False), capacity)
 
 
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, how many others have a cosine of 0.9 or more with it, and the smallest id that such links reach."""
+    return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus, and how many it lost."""
+    return drop_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
+
+
+def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of near copies by five-word shingles and a similarity of 0.8."""
+    return near_duplicate_classes(read_documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability by a model of six sevenths of the corpus, beside the unigram model's."""
+    documents, held_out = read_documents(spark, folder), _is_held_out(7)
+    model = train_model(documents.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    scores = score_texts(documents, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its text statistics and whether they are usual for its language and source."""
+    return assess_quality(read_documents(spark, folder))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the language of its text, learned from examples out of three quarters of the corpus."""
+    documents, held_out = read_documents(spark, folder), _is_held_out(4)
+    identified = identify_languages(documents, fit_classifier(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, its host and path, the longest of `URL_RULES` that fits, and the verdict. No rule means allow."""
     rules = literal_rows(spark, {"host": "string", "path": "string", "verdict": "string"}, URL_RULES)
@@ -78,3 +120,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def _is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of `folds` that is never learned from. One without an id is not."""
+    return F.expr(f"crc32(string(doc_id)) % {folds} <=> 2")

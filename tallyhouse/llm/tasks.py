@@ -10,12 +10,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 1 << 10
+SUM_BLOCK = 1 << 16
 
 
 def expose_package(spark: SparkSession) -> None:
@@ -49,6 +50,35 @@ def per_text(
     return F.arrow_udf(on_texts, returns)
 
 
+def sum_over_partitions(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray], like: np.ndarray
+) -> np.ndarray:
+    """The sum of what `function` makes of each partition: arrays of the fixed shape and type of `like`.
+
+    They are added up block by block on the executors, so only the total is collected.
+    """
+    expose_package(rows.sparkSession)
+    schema, dtype = "start bigint, block binary", like.dtype
+
+    def as_row(start: int, block: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"start": [start], "block": [block.astype(dtype).tobytes()]})
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = function(batches).ravel()
+        for start in range(0, len(values), SUM_BLOCK):
+            if (block := values[start : start + SUM_BLOCK]).any():
+                yield as_row(start, block)
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (np.frombuffer(block.as_buffer(), dtype) for batch in batches for block in batch["block"])
+        yield as_row(key[0].as_py(), sum(blocks, np.float64(0)))
+
+    total = np.zeros(like.size, dtype)
+    for start, block in rows.mapInArrow(split, schema).groupBy("start").applyInArrow(add, schema).collect():
+        total[start : start + SUM_BLOCK] = np.frombuffer(block, dtype)
+    return total.reshape(like.shape)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of large strings or binaries end to end, and the n + 1 offsets that part them."""
     _, offsets, data = texts.buffers()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,7 @@ class Words:
         eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         return eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A hash of each whole word."""
         lengths = self.ends - self.starts
@@ -83,7 +85,7 @@ class Words:
         """
         padded_first = offsets_of(np.maximum(self.counts, width))
         padded = np.zeros(padded_first[-1] + width, np.uint64)
-        padded[ranges(padded_first[:-1], self.counts)] = self.hashes()
+        padded[ranges(padded_first[:-1], self.counts)] = self.hashes
         rolled = np.zeros(padded_first[-1], np.uint64)
         for shift in range(width):
             rolled *= GOLDEN

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Hashable, Iterable, Sequence
+from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -88,3 +89,8 @@ def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dic
             merged = groups[left] | groups[right]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def similar_pairs(sets: dict[Hashable, set]) -> list[tuple]:
+    """The keys of all pairs of `sets` with a Jaccard similarity of 0.8 or more."""
+    return [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8]

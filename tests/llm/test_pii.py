@@ -42,7 +42,7 @@ def expected(text: str | None) -> tuple:
 
 def test_base_spans_are_those_of_the_plain_expressions(spark, tmp_path):
     generator = random.Random(3)
-    parts = [*"@.. -+(_%a1🙂\n", "a@b.c", "1.2.3.4", "255", "256", "007", "4111111111111111", "+49 30 1234567", "order "]
+    parts = [*"@.. -+(_%a1🙂\n", "a@b.c", "1.2.3.4", "255", "256", "007", "4111111111111111", "+49 30 123456", "isbn "]
     texts = ["".join(generator.choices(parts, k=generator.randint(1, 40))) for _ in range(1500)]
     texts += [*AWKWARD_TEXTS, "x@y.zz " * 700, *(row["text"] for row in sample_rows("documents"))]
     result = queries.personal_data(spark, write_documents(tmp_path, texts))
