@@ -1,4 +1,4 @@
-"""Connected components and PageRank as iterated joins, written out after every iteration."""
+"""Connected components and PageRank as iterated joins. Each iteration is written out and replaces the last."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import over_groups, spread_join
-from tallyhouse.scratch import materialize, materialize_with
+from tallyhouse.scratch import discard, materialize, materialize_with
 from tallyhouse.session import is_small, persisted, shuffle_partitions
 
 LINKS_PER_SHARD = 10_000
@@ -32,7 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
     edges = materialize(downward.where(F.col("node") != F.col("parent")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        lowered = materialize(_large_star(edges))
+        discard(edges)
+        edges = materialize(_small_star(lowered))
+        discard(lowered)
     return edges
 
 
@@ -44,7 +47,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and its other parents, to its lowest parent."""
-    tied = over_groups(edges, ["node"], lowest=F.min("parent"))
+    tied = spread_join(edges, edges.groupBy("node").agg(F.min("parent").alias("lowest")), ["node"], "inner")
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return tied.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()
 
@@ -90,10 +93,12 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
                 "node", "explode(sequence(0, shards - 1)) AS shard", f"received + {even_share}D AS score"
             )
             passed = routes.join(senders, ["node", "shard"]).selectExpr("target", "NULL", "score * portion")
-            arrived = baseline.union(passed).groupBy("node")
+            earlier, arrived = state, baseline.union(passed).groupBy("node")
             state, sums = materialize_with(
                 arrived.agg(F.expr("max(shards) AS shards"), F.expr("sum(received) AS received")),
                 along_links="sum(received)",
             )
             even_share = (1.0 - sums["along_links"]) / size["nodes"]
+            if earlier is not baseline:
+                discard(earlier)
     return state.selectExpr("node", f"received + {even_share}D AS score")

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.files import FileSystem
+from tallyhouse.session import default_settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Without this, a finished step's shuffle files stay until a garbage collection happens to find them unused.
+SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope", default=None)
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,7 +69,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     if scope is None:
         FileSystem(spark, path).remove_on_exit(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    _written[written] = path
+    return written
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the rows that `compute` returns, and remove all that it wrote or shuffled on the way."""
+    outside = copy_context()
+    with scratch_scope(spark), default_settings(spark, SHUFFLE_CLEANUP):
+        return outside.run(materialize, compute())
+
+
+def discard(*results: DataFrame) -> None:
+    """Remove the files of `results`, which `materialize` returned and nothing will read again."""
+    for rows in results:
+        path = _written.pop(rows)
+        FileSystem(rows.sparkSession, path).remove(path)
 
 
 def materialize_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -8,7 +8,8 @@ from threading import Thread
 
 import pytest
 
-from tallyhouse.scratch import materialize, scratch_scope, shared_folder
+from tallyhouse.operators.graph import connected_components
+from tallyhouse.scratch import materialize, materialize_result, scratch_scope, shared_folder
 from tallyhouse.session import concurrently, default_settings
 
 
@@ -42,3 +43,12 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
         path = Path(file.removeprefix("file://"))
         assert path.exists() and path.is_relative_to(shared_folder(spark))
     assert not path.exists()
+
+
+def test_only_the_result_of_an_iteration_is_left_on_disk(spark):
+    def stored() -> set[Path]:
+        return {*Path(shared_folder(spark)).glob("rows-*"), *Path(shared_folder(spark)).glob("step-*")}
+
+    before, chain = stored(), spark.range(1, 20).selectExpr("id AS node", "id - 1 AS parent")
+    assert connected_components(chain).count() == 19 and len(stored() - before) == 1
+    assert materialize_result(spark, lambda: materialize(chain).limit(5)).count() == 5 and len(stored() - before) == 2
