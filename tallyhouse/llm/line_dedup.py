@@ -11,19 +11,24 @@ only its own bands, which divides the work for a signature by the number of part
 from __future__ import annotations
 
 import random
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import code_points, let
-from tallyhouse.llm.linking import similar_components, with_components
+from tallyhouse.llm.linking import compare_sets, similar_components, with_components
 from tallyhouse.operators.skew import over_groups
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_result
 from tallyhouse.session import default_settings
 
 # Room for all lines of a task in the quicker of Spark's two aggregation maps.
-SIGNATURE_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+_ROOMY_AGGREGATION = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+# A product of 31 and 32 bits cannot overflow, and checking that it does not slows a signature down.
+_UNCHECKED_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -35,42 +40,51 @@ class Banding:
     bands_per_part: int = 3
     hashes_per_band: int = 4
 
+    def starts(self, points: Column) -> Column:
+        """The byte of `code_points`, from 1, at which each shingle starts. A line shorter than a shingle is one."""
+        return F.sequence(F.lit(1), F.greatest(F.length(points) - 4 * self.shingle + 1, F.lit(1)), F.lit(4))
+
+    def shingle_of(self, points: Column) -> Callable[[Column], Column]:
+        return lambda start: F.xxhash64(F.substring(points, start, 4 * self.shingle))
+
 
 def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, banding: Banding = Banding()) -> DataFrame:
     """`documents` with repeated lines taken out of `text`, and the counts `n_lines` and `n_removed`.
 
     Columns of those two names are replaced and all others kept. Lines end at line feeds and are
-    compared without surrounding spaces; blank ones are neither counted nor removed, so null
+    compared without surrounding white space; blank ones are neither counted nor removed, so null
     and empty texts stay as they are. Lines are ordered by `doc_id`, nulls last, and then by their
     place. Rows with the same id and text are one document, and each of them gets its result.
     """
-    lines = documents.select(_document().alias("document"), F.posexplode(_lines()).alias("place", "line"))
-    lines = lines.where(_has_content(F.col("line"))).withColumn("line", F.trim("line"))
-    lines = lines.withColumn("node", F.xxhash64("line"))
-    distinct = lines.select("node", "line").dropDuplicates(["node"])
+    lines = documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = lines.select(F.struct("document", "place").alias("position"), _content(F.col("line")).alias("content"))
+    lines = lines.where("content != ''").withColumn("node", F.xxhash64("content"))
+
+    def shingles(line: Column) -> Column:
+        return let(code_points(line), lambda points: F.transform(banding.starts(points), banding.shingle_of(points)))
 
-    def shingle_sets(nodes: DataFrame) -> DataFrame:
-        def shingles(points: Column) -> Column:
-            return F.transform(_starts(points, banding), lambda start: _shingle(points, start, banding))
+    def components() -> DataFrame:
+        distinct = lines.select("node", "content").dropDuplicates(["node"])
+        compare = partial(compare_sets, elements=shingles, threshold=threshold)
+        return similar_components(_buckets(distinct, banding), distinct, compare, threshold)
 
-        elements = F.array_distinct(let(code_points(F.col("line")), shingles))
-        return distinct.join(nodes, "node").select("node", elements.alias("elements"))
+    def verdicts() -> DataFrame:
+        linked = materialize_result(documents.sparkSession, components)
+        placed = materialize(with_components(materialize(lines.drop("content")), linked).drop("node"))
+        firsts = over_groups(placed, ["component"], first=F.min("position"))
+        removed = F.expr("collect_set(IF(position = first, NULL, position.place)) AS removed")
+        return firsts.groupBy("position.document").agg(F.expr("size(collect_set(position.place)) AS n_lines"), removed)
 
-    components = similar_components(_buckets(distinct, banding), shingle_sets, threshold)
-    occurrences = materialize(lines.select("node", F.struct("document", "place").alias("position")))
-    placed = materialize(with_components(occurrences, components).drop("node"))
-    repeats = over_groups(placed, ["component"], first=F.min("position")).where("position != first")
-    removed = repeats.select("position.*").groupBy("document").agg(F.collect_set("place").alias("removed"))
-    return _without_lines(documents, materialize(removed))
+    return _without_lines(documents, materialize_result(documents.sparkSession, verdicts))
 
 
 def _buckets(lines: DataFrame, banding: Banding) -> DataFrame:
     """One row (`node`, `bucket`) for each band of each line's signature."""
     points = F.col("points")
-    starts = lines.select("node", code_points(F.col("line")).alias("points")).select(
-        "*", F.explode(_starts(points, banding)).alias("start")
+    starts = lines.select("node", code_points(F.col("content")).alias("points")).select(
+        "*", F.explode(banding.starts(points)).alias("start")
     )
-    shingles = starts.select("node", _shingle(points, F.col("start"), banding).alias("shingle")).selectExpr(
+    shingles = starts.select("node", banding.shingle_of(points)(F.col("start")).alias("shingle")).selectExpr(
         "node", f"int((shingle & 65535) % {banding.parts}) AS part", "shiftrightunsigned(shingle, 33) AS value"
     )
     # Multiplying by an odd number permutes the 32-bit numbers.
@@ -81,43 +95,33 @@ def _buckets(lines: DataFrame, banding: Banding) -> DataFrame:
         return f"xxhash64(part, {number}, {', '.join(f'min((value * {factor}L) & {2**32 - 1})' for factor in odd)})"
 
     bands = F.expr(f"array({', '.join(map(band, range(banding.bands_per_part)))}) AS buckets")
-    with default_settings(lines.sparkSession, SIGNATURE_SETTINGS):
-        signatures = materialize(shingles.groupBy("node", "part").agg(bands).drop("part"))
+    with default_settings(lines.sparkSession, _UNCHECKED_ARITHMETIC):
+        signatures = shingles.groupBy("node", "part").agg(bands).drop("part")
+    with default_settings(lines.sparkSession, _ROOMY_AGGREGATION):
+        signatures = materialize(signatures)
     return signatures.select("node", F.explode("buckets").alias("bucket"))
 
 
-def _without_lines(documents: DataFrame, removed: DataFrame) -> DataFrame:
+def _without_lines(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     def remaining(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(places, lambda place: lines[place]), "\n")
 
-    boxed = documents.select(_document().alias("document"), F.struct("*").alias("row"))
+    boxed, text = documents.select(_document().alias("document"), F.struct("*").alias("row")), F.col("row.text")
+    n_removed = F.coalesce(F.array_size("removed"), F.lit(0))
     changes = {
-        "text": F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(let(_lines("row.text"), remaining)),
-        "n_lines": F.coalesce(F.array_size(F.filter(_lines("row.text"), _has_content)), F.lit(0)),
-        "n_removed": F.coalesce(F.array_size("removed"), F.lit(0)),
+        "text": F.when(n_removed == 0, text).otherwise(let(F.split(text, "\n"), remaining)),
+        "n_lines": F.coalesce("n_lines", F.lit(0)),
+        "n_removed": n_removed,
     }
     columns = {name: F.col("row")[name] for name in documents.columns} | changes
-    return boxed.join(removed, "document", "left").select(*(value.alias(name) for name, value in columns.items()))
+    return boxed.join(verdicts, "document", "left").select(*(value.alias(name) for name, value in columns.items()))
 
 
 def _document() -> Column:
     """What tells documents apart and orders them."""
-    return F.expr("struct(doc_id IS NULL AS unnamed, doc_id, hash(text) AS digest)")
-
-
-def _lines(text: str = "text") -> Column:
-    return F.split(text, "\n")
-
-
-def _has_content(line: Column) -> Column:
-    return line.rlike(r"\S")
-
-
-def _starts(points: Column, banding: Banding) -> Column:
-    """The byte, from 1, at which each shingle starts. A line that is shorter than a shingle is one."""
-    return F.sequence(F.lit(1), F.greatest(F.length(points) - 4 * banding.shingle + 1, F.lit(1)), F.lit(4))
+    return F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest)")
 
 
-def _shingle(points: Column, start: Column, banding: Banding) -> Column:
-    return F.xxhash64(F.substring(points, start, 4 * banding.shingle))
+def _content(line: Column) -> Column:
+    return F.btrim(line, F.lit(string.whitespace))

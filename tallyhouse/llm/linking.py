@@ -23,34 +23,56 @@ from tallyhouse.operators.skew import over_groups, spread_join
 from tallyhouse.scratch import materialize
 
 TILE_SIDE = 256
+# Crowded buckets are looked for in this share of the rows, which only decides how they are shuffled.
+_SKETCHED_SHARE = 0.05
 
-Confirm = Callable[[Column, Column], Column]
+# Gives the rows that have a `content` and an `other_content` the columns `size` (of the first's set), `added` and
+# `removed` (the elements that only the first and only the other has), and whether the two are `linked`.
+Compare = Callable[[DataFrame], DataFrame]
 
 
 def similar_components(
-    buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float, confirm: Confirm | None = None
+    buckets: DataFrame, contents: DataFrame, compare: Compare, threshold: float, confirm: bool = False
 ) -> DataFrame:
     """Link the nodes that share a bucket and whose sets have a Jaccard similarity of at least `threshold`.
 
-    `buckets` has distinct rows (`node`, `bucket`). `sets_of` gives some distinct `node`s their
-    `elements`, an array without repeats. A link also has to pass `confirm`, if given, which gets
-    the two arrays or nulls. Returns `node` and `parent` as `connected_components` does.
+    `buckets` has distinct rows (`node`, `bucket`), and `contents` one row (`node`, `content`) per
+    node. With `confirm`, `compare` may ask more of a link than that similarity, and sees every one.
+    Returns `node` and `parent` as `connected_components` does.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     groups = materialize(_groups(buckets))
-    sets = materialize(sets_of(groups.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()))
-    members = materialize(_compared_with_pivots(groups, sets, threshold, confirm))
+    grouped = groups.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    contents = materialize(contents.join(grouped, "node"))
+
+    def compared(pairs: DataFrame, other: str) -> DataFrame:
+        both = spread_join(pairs, contents, ["node"], "inner")
+        others = contents.selectExpr(f"node AS {other}", "content AS other_content")
+        return compare(spread_join(both, others, [other], "inner", keys_like=pairs))
+
+    members = materialize(compared(groups, "pivot").select("pivot", "node", "size", "added", "removed", "linked"))
     stars = connected_components(members.where("linked").selectExpr("node", "pivot AS parent"))
 
     links = _links_across_components(materialize(_open_members(members, stars, threshold)), threshold)
-    if confirm is not None:
-        links = materialize(links)
-        both = _with_elements(_with_elements(links, sets, "node", links), sets, "other_node", links)
-        links = both.where(confirm(F.col("node_elements"), F.col("other_node_elements")))
+    if confirm:
+        confirmed = compared(materialize(links), "other_node").select("component", "other_component", "linked")
+        links = materialize(confirmed).where("linked")
     merged = connected_components(links.selectExpr("component AS node", "other_component AS parent"))
     moved = spread_join(stars, merged.selectExpr("node AS parent", "parent AS root"), ["parent"])
-    return materialize(moved.selectExpr("node", "coalesce(root, parent) AS parent").union(merged))
+    return moved.selectExpr("node", "coalesce(root, parent) AS parent").union(merged)
+
+
+def compare_sets(pairs: DataFrame, elements: Callable[[Column], Column], threshold: float) -> DataFrame:
+    """A `Compare` by exact Jaccard similarity, for contents whose `elements` are an array that may have repeats."""
+    sets = pairs.withColumns({"own": elements(F.col("content")), "others": elements(F.col("other_content"))})
+    differences = sets.selectExpr(
+        "*",
+        "size(array_distinct(own)) AS size",
+        "array_except(own, others) AS added",
+        "array_except(others, own) AS removed",
+    )
+    return differences.withColumn("linked", F.expr("(size - size(added)) / (size + size(removed))") >= threshold)
 
 
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -60,28 +82,14 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _groups(buckets: DataFrame) -> DataFrame:
     """Distinct rows (`pivot`, `node`) that put all members of each bucket under one of them."""
-    shared = over_groups(buckets, ["bucket"], crowd=F.count("*")).where("crowd > 1")
+    some = buckets.sample(_SKETCHED_SHARE, seed=0)
+    shared = over_groups(buckets, ["bucket"], keys_like=some, crowd=F.count("*")).where("crowd > 1")
     centrality = F.sum(F.col("crowd") - 1).over(Window.partitionBy("node"))
     ranked = materialize(shared.select("bucket", "node", centrality.alias("centrality")))
     led = over_groups(ranked, ["bucket"], pivot=F.max_by("node", F.struct("centrality", "node")))
     return led.where("node != pivot").select("pivot", "node").distinct()
 
 
-def _compared_with_pivots(groups: DataFrame, sets: DataFrame, threshold: float, confirm: Confirm | None) -> DataFrame:
-    """Each member's `size`, the elements that it has `added` to and `removed` from its pivot's, and if `linked`."""
-    both = _with_elements(groups.join(sets, "node"), sets, "pivot", groups)
-    compared = both.selectExpr(
-        "*",
-        "size(elements) AS size",
-        "array_except(elements, pivot_elements) AS added",
-        "array_except(pivot_elements, elements) AS removed",
-    )
-    linked = F.expr("(size - size(added)) / (size + size(removed))") >= threshold
-    if confirm is not None:
-        linked = confirm(F.when(linked, F.col("elements")), F.when(linked, F.col("pivot_elements")))
-    return compared.select("pivot", "node", "size", "added", "removed", linked.alias("linked"))
-
-
 def _open_members(members: DataFrame, stars: DataFrame, threshold: float) -> DataFrame:
     """The members that could still match another of their group, with their `component` and `changes` so far."""
     added = members.select("pivot", "node", F.explode("added").alias("element"))
@@ -128,8 +136,3 @@ def _links_across_components(members: DataFrame, threshold: float) -> DataFrame:
     matches = may_match & is_similar("size(array_intersect(changes, other_changes))")
     links = outsiders.join(others.hint("merge"), ["pivot", "row", "column"]).where(matches)
     return links.select("node", "component", "other_node", "other_component")
-
-
-def _with_elements(rows: DataFrame, sets: DataFrame, key: str, keys_like: DataFrame) -> DataFrame:
-    named = sets.selectExpr(f"node AS {key}", f"elements AS {key}_elements")
-    return spread_join(rows, named, [key], "inner", keys_like=keys_like)

@@ -12,6 +12,7 @@ unless passages were moved, and is never above it. Texts and k-mers are known by
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.linking import similar_components, with_components
-from tallyhouse.llm.tasks import lists, matrix_rows, per_text
+from tallyhouse.llm.tasks import aligned_slices, matrix_rows, per_text, structs
 from tallyhouse.llm.words import Words, mix, repeats
 from tallyhouse.operators.picking import first_rows
 from tallyhouse.operators.skew import over_groups
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_result
 
 # A labelled k-mer has its label in the low bits, and a ranked one its place.
 _LABEL = np.uint64((1 << 24) - 1)
@@ -33,6 +34,9 @@ _PLACE = np.uint64((1 << 30) - 1)
 _ALIGNED_ROWS = 128
 _NARROW_BAND = 32
 
+# The labelled k-mers of some texts in order, and the offsets that part them by text.
+Kmers = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -42,8 +46,7 @@ class OrderMinHash:
     minima: int = 4
     sketches: int = 20
 
-    def kmers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The labelled k-mers of all `texts` in order, and the offsets that part them."""
+    def kmers(self, texts: pa.Array) -> Kmers:
         kmers, offsets = Words.of(pc.utf8_lower(texts)).windows(self.words)
         kmers &= ~_LABEL
         places, earlier = repeats(kmers, offsets)
@@ -123,29 +126,37 @@ def is_aligned(left: np.ndarray, right: np.ndarray, threshold: float) -> bool:
 
 def _placed(documents: DataFrame, threshold: float, hashing: OrderMinHash) -> DataFrame:
     """Each row's `doc_id`, the `node` of its text and the `component` of that."""
-    spark, texts = documents.sparkSession, documents.select("doc_id", _node(), "text")
-    sketch = per_text(spark, hashing.sketch, "array<bigint>")
-    sketched = materialize(texts.select("doc_id", "node", sketch("text").alias("buckets")))
-    buckets = materialize(sketched.dropDuplicates(["node"]).select("node", F.explode("buckets").alias("bucket")))
-
-    def kmer_lists(some: pa.Array) -> pa.Array:
-        kmers, offsets = hashing.kmers(some)
-        return lists(kmers.view(np.int64), offsets)
-
-    def kmers_of(nodes: DataFrame) -> DataFrame:
-        wanted = texts.select("node", "text").dropDuplicates(["node"]).join(nodes, "node")
-        return wanted.select("node", per_text(spark, kmer_lists, "array<bigint>")("text").alias("elements"))
-
-    @F.arrow_udf("boolean")
-    def confirm(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        def unlabelled(kmers: pa.ListScalar) -> np.ndarray:
-            return kmers.values.to_numpy().view(np.uint64) & ~_LABEL
-
-        pairs = zip(lefts, rights)
-        return pa.array([a.is_valid and is_aligned(unlabelled(a), unlabelled(b), threshold) for a, b in pairs], "bool")
-
-    components = similar_components(buckets, kmers_of, threshold, confirm)
-    return materialize(with_components(sketched.select("doc_id", "node"), components))
+    spark, texts = documents.sparkSession, documents.select("doc_id", _node(), F.col("text").alias("content"))
+
+    @F.arrow_udf("size bigint, added array<bigint>, removed array<bigint>, linked boolean")
+    def differences(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for both in batches:
+            for some, others in aligned_slices(both):
+                yield _differences(hashing.kmers(some), hashing.kmers(others), threshold)
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("found", differences("content", "other_content")).select(*pairs.columns, "found.*")
+
+    def placed() -> DataFrame:
+        sketches = per_text(spark, hashing.sketch, "array<bigint>")("content")
+        sketched = materialize(texts.select("doc_id", "node", sketches.alias("buckets")))
+        buckets = materialize(sketched.dropDuplicates(["node"]).select("node", F.explode("buckets").alias("bucket")))
+        contents = texts.drop("doc_id").dropDuplicates(["node"])
+        components = materialize(similar_components(buckets, contents, compare, threshold, confirm=True))
+        return with_components(sketched.drop("buckets"), components)
+
+    return materialize_result(spark, placed)
+
+
+def _differences(some: Kmers, others: Kmers, threshold: float) -> pa.Array:
+    """What `similar_components` asks of pairs of texts. Only those with enough k-mers in common are aligned."""
+    added, removed, linked = [], [], []
+    for own, other in zip(*(np.split(kmers, offsets[1:-1]) for kmers, offsets in (some, others))):
+        added.append(np.setdiff1d(own, other, assume_unique=True).view(np.int64))
+        removed.append(np.setdiff1d(other, own, assume_unique=True).view(np.int64))
+        jaccard = (len(own) - len(added[-1])) / (len(own) + len(removed[-1]))
+        linked.append(jaccard >= threshold and is_aligned(own & ~_LABEL, other & ~_LABEL, threshold))
+    return structs(size=np.diff(some[1]), added=pa.array(added), removed=pa.array(removed), linked=pa.array(linked))
 
 
 def _node() -> Column:

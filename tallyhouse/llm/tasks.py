@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -31,10 +31,15 @@ def expose_package(spark: SparkSession) -> None:
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """`texts` in runs of about `size` bytes, with null as the empty text. No text is ever cut."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    run = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES) // size
-    for start, stop in pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(texts)]):
-        yield texts[start:stop]
+    return (some for (some,) in aligned_slices([texts], size))
+
+
+def aligned_slices(columns: Sequence[pa.Array], size: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
+    """`slices` of several `columns` of texts, all cut at the same rows."""
+    columns = [pc.fill_null(texts.cast(pa.large_string()), "") for texts in columns]
+    run = np.cumsum(sum(pc.binary_length(texts).to_numpy() for texts in columns) + ROW_BYTES) // size
+    for start, stop in pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(run)]):
+        yield [texts[start:stop] for texts in columns]
 
 
 def per_text(

@@ -10,10 +10,10 @@ from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, prose, similar_pa
 
 def by_brute_force(texts: list[str | None]) -> list[str | None]:
     shingles = {
-        (doc_id, place): {line.strip(" ")[at : at + 8] for at in range(max(len(line.strip(" ")) - 7, 1))}
+        (doc_id, place): {content[at : at + 8] for at in range(max(len(content) - 7, 1))}
         for doc_id, text in enumerate(texts)
         for place, line in enumerate((text or "").split("\n"))
-        if line.strip(" \t\r\v\f")
+        if (content := line.strip(" \t\r\v\f"))
     }
     firsts = smallest_reachable(shingles, similar_pairs(shingles))
     removed = {line for line, first in firsts.items() if line != first}
@@ -38,6 +38,13 @@ def test_the_first_line_of_each_component_stays(spark):
     assert [(row.n_lines, row.n_removed) for row in rows[-2:]] == [(1, 0), (1, 1)]
 
 
+def test_nearly_all_pairs_just_above_the_threshold_are_found(spark):
+    pairs = [(prose(seed, 40), edited(prose(seed, 40), seed, 2)) for seed in range(3_000)]
+    similar = [pair for pair in pairs if by_brute_force(list(pair))[1] == ""]
+    removed = drop_repeated_lines(documents(spark, map("\n".join, similar))).where("n_removed = 1").count()
+    assert len(similar) > 1_000 and removed >= 0.995 * len(similar)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark, as_if_large):
     rows = [(None, "a\nb\nc"), (7, "b\nb\n\nd"), (7, "b\nb\n\nd"), (3, "a"), (4, None)]
     clashing = ["node", "line", "document", "row", "removed", "place", "n_lines"]

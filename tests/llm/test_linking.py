@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 from tallyhouse.llm import linking
 from tests.llm.corpus import similar_pairs, smallest_reachable
@@ -15,10 +16,11 @@ def test_no_link_within_a_crowded_bucket_is_lost(spark, as_if_large, monkeypatch
     while len(sets) < 150:
         kept = generator.sample(sorted(generator.choice(sets)), generator.randint(33, 38))
         sets.append({*kept, *generator.sample(range(100, 10**6), 40 - len(kept))})
-    table = spark.createDataFrame(list(enumerate(map(list, sets))), "node long, elements array<long>")
+    table = spark.createDataFrame(list(enumerate(map(list, sets))), "node long, content array<long>")
     buckets = table.selectExpr("node", "0L AS bucket")
 
-    found = linking.similar_components(buckets, lambda nodes: table.join(nodes, "node"), 0.8)
+    compare = partial(linking.compare_sets, elements=lambda content: content, threshold=0.8)
+    found = linking.similar_components(buckets, table, compare, 0.8)
 
     expected = smallest_reachable(range(len(sets)), similar_pairs(dict(enumerate(sets))))
     assert 20 < len(set(expected.values())) < 130
