@@ -77,7 +77,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, length: int, end_id: int =
     Returns `doc_id`, `piece` (from 0), `start`, `length`, `ids_crc32` (of the ids as little-endian
     32-bit integers) and if asked the `ids`. A null or empty text is one piece, of `end_id` alone.
     Every row counts, whether or not its id is null or repeated, and other columns are ignored.
-    `tokenizer` is the path of a `tokenizers` file whose tokens never reach across the start of a word.
+    `tokenizer` is the path of a `tokenizers` file whose tokens end where words do, as in GPT-2 or CLIP.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
 

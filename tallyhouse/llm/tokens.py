@@ -1,4 +1,4 @@
-"""Tokenizing whole texts by way of their distinct words, for any tokenizer that starts a new token at a space."""
+"""Tokenizing whole texts by way of their distinct words, for tokenizers whose tokens end where words do."""
 
 from __future__ import annotations
 
@@ -13,11 +13,13 @@ from tallyhouse.llm.tasks import binaries, lists, offsets_of, raw_bytes
 
 # The larger a slice, the more of its words are repeats.
 TOKEN_SLICE_BYTES = 4 << 20
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_LENGTH = 40
 
 # The bytes with which a white space character beyond ASCII can begin in UTF-8.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_SPACE, _LINE_FEED = b" \n"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -29,32 +31,39 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class WordwiseEncoder:
-    """Cuts texts before each space that leads a word, and gives `encode_words` only the cuts it has not seen.
+    """Cuts texts into words, and has `encode_words` turn those it has not seen into the bytes of 32-bit ids.
 
-    `encode_words` returns the ids of each as the bytes of 32-bit integers.
+    A word takes along the space before it, but neither a line feed before it nor a full stop or comma after it.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], special_tokens: Sequence[str]):
-        if any(" " in token for token in special_tokens):
-            raise ValueError("special tokens with spaces are not supported")
+        if any({*token} & {*" \n.,"} for token in special_tokens):
+            raise ValueError("special tokens with white space, full stops or commas are not supported")
         self._encode_words = encode_words
         self._cache: dict[str, bytes] = {}
-        # A space before more white space, or before a special token, belongs with what precedes it.
+        # White space before more of it, or before a special token, belongs with what precedes it.
         self._begins_word = np.arange(256) > 0x20
         self._begins_word[_WHITE_SPACE_LEADS + [token.encode()[0] for token in special_tokens]] = False
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = raw_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._begins_word[data[spaces + 1]]
-        is_cut[bounds - 1] = False
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, bounds)
         words = binaries(data, cuts).view(pa.large_string()).dictionary_encode()
         ids = self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
         return lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        gaps = np.flatnonzero((data[:-1] == _SPACE) | (data[:-1] == _LINE_FEED))
+        is_cut[gaps] = self._begins_word[data[gaps + 1]]
+        is_cut[bounds - 1] = False
+        line_feeds = np.flatnonzero(data == _LINE_FEED)
+        is_cut[line_feeds + 1] |= is_cut[line_feeds]
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        is_cut[stops] |= _IS_LETTER[data[stops - 1]]
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
+
     def _ids(self, words: list[str]) -> pa.ListArray:
         found = list(map(self._cache.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]

@@ -18,7 +18,7 @@ from tallyhouse.llm import bpe, queries, tokens
 from tests.llm.corpus import AWKWARD_TEXTS, documents, sample_rows
 from tests.support import sample_folder
 
-FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\u2003", "'s", "'", "the", "aa", "é", "00", "!", "<", "<|endoftext|>"]
+FRAGMENTS = [*" \n\u00a0\u2003'é!.,<", "  ", "\n\n", "'s", "the", "aa", "00", "<|endoftext|>"]
 
 
 @cache
