@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import as_matrix, expose_package
-from tallyhouse.operators.picking import top_rows
 from tallyhouse.operators.skew import spread_join
-from tallyhouse.scratch import materialize, materialize_with
+from tallyhouse.scratch import materialize, materialize_result, materialize_with
 
 _RINGS_PER_E_FOLD = 32
 _REWEIGHTING_LEVEL = 0.975
@@ -40,8 +39,9 @@ class Concentration:
     """How the estimates are made.
 
     They rest on the `support` share of each group. The unit matrix has the weight `regularization`,
-    and further that of `prior_rows` rows. The starting point is the best of `trials` on `trial_rows`
-    rows. Steps end when no group's log determinant moves by more than `tolerance`, or after `max_steps`.
+    and further that of `prior_rows` rows. The starting point is the best of `trials` on about
+    `trial_rows` rows. Steps end when no group's log determinant moves by more than `tolerance`, or
+    after `max_steps`.
     """
 
     support: float = 0.6
@@ -74,35 +74,49 @@ def chi_squared_quantile(share: float, degrees: int) -> float:
     return bisect_left(range(1_000_000), share, key=lambda value: chi_squared_share(value / 1000, degrees)) / 1000
 
 
-def robust_distances(rows: DataFrame, floors: Sequence[float], fit: Concentration = Concentration()) -> DataFrame:
-    """Add the `distance` of each row's `features` from the bulk of its `group`. It is null where they are.
-
-    Features are first scaled by their medians and quartiles in the row's `family`, a set of whole
-    groups, but by no less than their `floors`. Neither key may be null.
-    """
-    expose_package(rows.sparkSession)
-    size, known = len(floors), rows.select("family", "group", "features").where("features IS NOT NULL")
-    quartiles = (f"percentile_approx(features[{at}], array(0.25, 0.5, 0.75), 1000)" for at in range(size))
-    scales = materialize(known.groupBy("family").agg(F.expr(f"array({', '.join(quartiles)}) AS quartiles")))
-
-    def scaled(some: DataFrame) -> DataFrame:
-        values = (
-            f"(features[{at}] - quartiles[{at}][1]) / "
-            f"hypot((quartiles[{at}][2] - quartiles[{at}][0]) / {_NORMAL_QUARTILE_RANGE}, {floor})"
-            for at, floor in enumerate(floors)
-        )
-        return spread_join(some, scales, ["family"]).selectExpr(*some.columns, f"array({', '.join(values)}) AS z")
-
-    points = materialize(scaled(known).select("group", "z"))
-    estimates = materialize(_best_starts(points, fit))
-    for _ in range(fit.max_steps):
-        refitted = _refit(_measured(points, estimates, size, points), size, fit, fit.support, _innermost(fit.support))
-        estimates, found = materialize_with(refitted, moved="coalesce(max(moved), 0)")
-        if found["moved"] <= fit.tolerance:
-            break
-    inliers = _within(chi_squared_quantile(_REWEIGHTING_LEVEL, size))
-    estimates = materialize(_refit(_measured(points, estimates, size, points), size, fit, _REWEIGHTING_LEVEL, inliers))
-    return _measured(scaled(rows), estimates, size, rows).selectExpr(*rows.columns, "sqrt(squared) AS distance")
+@dataclass(frozen=True)
+class RobustEstimates:
+    """The `quartiles` of each family's features and the estimate of each of the `groups`, both as tables."""
+
+    floors: Sequence[float]
+    quartiles: DataFrame
+    groups: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, floors: Sequence[float], fit: Concentration = Concentration()) -> RobustEstimates:
+        """Estimate each `group` from all its `rows` whose `features` are not null.
+
+        Features are first scaled by their medians and quartiles in the row's `family`, a set of whole
+        groups, but by no less than their `floors`. Neither key may be null.
+        """
+        expose_package(rows.sparkSession)
+        size, known = len(floors), rows.select("family", "group", "features").where("features IS NOT NULL")
+        cuts = ", ".join(f"percentile_approx(features[{at}], array(0.25, 0.5, 0.75), 1000)" for at in range(size))
+        quartiles = materialize(known.groupBy("family").agg(F.expr(f"array({cuts}) AS quartiles")))
+
+        def reweighted() -> DataFrame:
+            points = materialize(_scaled(known, quartiles, floors, known).select("group", "z"))
+            estimates = materialize(_best_starts(points, fit))
+            for _ in range(fit.max_steps):
+                measured = _measured(points, estimates, size, points)
+                step = _refit(measured, size, fit, fit.support, _innermost(fit.support))
+                estimates, found = materialize_with(step, moved="coalesce(max(moved), 0)")
+                if found["moved"] <= fit.tolerance:
+                    break
+            inliers = _within(chi_squared_quantile(_REWEIGHTING_LEVEL, size))
+            return _refit(_measured(points, estimates, size, points), size, fit, _REWEIGHTING_LEVEL, inliers)
+
+        return cls(floors, quartiles, materialize_result(rows.sparkSession, reweighted))
+
+    def distances(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+        """Add each row's `distance` from the bulk of its group, which is null without features or an estimate.
+
+        `keys_like` is as in `spread_join`.
+        """
+        keys_like = rows if keys_like is None else keys_like
+        scaled = _scaled(rows, self.quartiles, self.floors, keys_like)
+        measured = _measured(scaled, self.groups, len(self.floors), keys_like)
+        return measured.selectExpr(*rows.columns, "sqrt(squared) AS distance")
 
 
 @cache
@@ -119,6 +133,16 @@ def _within(squared: float) -> _Selection:
     return lambda rings, rows: (rings < _RINGS_PER_E_FOLD * math.log1p(squared)).astype(float)
 
 
+def _scaled(rows: DataFrame, quartiles: DataFrame, floors: Sequence[float], keys_like: DataFrame) -> DataFrame:
+    values = ", ".join(
+        f"(features[{at}] - quartiles[{at}][1]) / "
+        f"hypot((quartiles[{at}][2] - quartiles[{at}][0]) / {_NORMAL_QUARTILE_RANGE}, {floor})"
+        for at, floor in enumerate(floors)
+    )
+    joined = spread_join(rows, quartiles, ["family"], keys_like=keys_like)
+    return joined.selectExpr(*rows.columns, f"array({values}) AS z")
+
+
 def _measured(points: DataFrame, estimates: DataFrame, size: int, keys_like: DataFrame) -> DataFrame:
     """`points` with their group's estimate and their `squared` distance from it."""
     whitened = (
@@ -140,7 +164,9 @@ def _best_starts(points: DataFrame, fit: Concentration) -> DataFrame:
             subsets = np.argsort(np.vecdot(whitened, whitened), axis=1)[:, :support]
         return {name: values[trials["log_det"].argmin()] for name, values in trials.items()} | {"moved": np.float64(0)}
 
-    return _per_group(top_rows(points, ["group"], [F.xxhash64("z")], fit.trial_rows, "draw"), best)
+    sized = spread_join(points, materialize(points.groupBy("group").count()), ["group"])
+    drawn = sized.withColumn("draw", F.xxhash64("z")).where(F.pmod("draw", "count") < fit.trial_rows)
+    return _per_group(drawn.distinct(), best)
 
 
 def _refit(measured: DataFrame, size: int, fit: Concentration, share: float, select: _Selection) -> DataFrame:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.outliers import Concentration, chi_squared_quantile, robust_distances
+from tallyhouse.llm.outliers import Concentration, RobustEstimates, chi_squared_quantile
 from tallyhouse.llm.tasks import matrix_rows, per_text, structs
 from tallyhouse.llm.words import Words, repeats
 from tallyhouse.scratch import materialize
 
+LEVEL = 0.9999
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
@@ -42,43 +42,31 @@ _SHORT_WORD_BYTES = 3
 _ECHO_REACH = 3
 
 
-def assess_quality(
-    documents: DataFrame,
-    carry: Sequence[str] = ("doc_id",),
-    level: float = 0.9999,
-    fit: Concentration = Concentration(),
-) -> DataFrame:
-    """Per row, the columns `carry`, the `COUNTS` of its whole text, `base_failed`, `kept` and `distance`.
+def assess_quality(documents: DataFrame, level: float = LEVEL, fit: Concentration = Concentration()) -> DataFrame:
+    """Per row: `doc_id`, the `COUNTS` of its whole text, `base_failed`, `kept` and `distance`.
 
     A text fails the base rules with fewer than `MIN_WORDS` words, as a null or empty one does, or
     with more than `MAX_REPEAT_PERCENT` of its words in windows that it repeats. Such a text has no
     distance and no part in the estimates. Any other is kept unless its robust Mahalanobis distance
     within its `lang` and `source` is beyond that of the share `level` of a normal sample.
 
-    Null is a language or source like any other. Every row counts and is judged, whatever its id.
-    Results replace carried columns of the same name.
+    Null is a language or source like any other. Every row counts and is judged, whatever its id,
+    and other columns are ignored.
     """
-    returns = ", ".join(f"{name} bigint" for name in COUNTS) + ", features array<double>"
-    measured = documents.select(
-        F.struct(*(F.col(f"`{name}`") for name in carry)).alias("row"),
-        F.struct("lang").alias("family"),
-        F.struct("lang", "source").alias("group"),
-        per_text(documents.sparkSession, text_statistics, returns)("text").alias("statistics"),
-    ).select("row", "family", "group", "statistics.*")
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    measured = measured.withColumns({"base_failed": failed, "features": F.when(~failed, F.col("features"))})
-    judged = robust_distances(materialize(measured), list(FEATURE_FLOORS.values()), fit)
+    measured = materialize(_measured(documents, F.col("doc_id")))
+    judged = RobustEstimates.of(measured, list(FEATURE_FLOORS.values()), fit).distances(measured)
+    return judged.select("doc_id", *COUNTS, "base_failed", _is_kept(level).alias("kept"), "distance")
 
-    is_near = F.col("distance") <= math.sqrt(chi_squared_quantile(level, len(FEATURE_FLOORS)))
-    columns = {name: F.col("row")[name] for name in carry} | {name: F.col(name) for name in (*COUNTS, "base_failed")}
-    columns |= {"kept": ~F.col("base_failed") & is_near, "distance": F.col("distance")}
-    return judged.select(*(value.alias(name) for name, value in columns.items()))
 
+def drop_low_quality(documents: DataFrame, level: float = LEVEL, fit: Concentration = Concentration()) -> DataFrame:
+    """The `documents` that `assess_quality` keeps, with all their own columns and no others.
 
-def drop_low_quality(documents: DataFrame) -> DataFrame:
-    """The `documents` that `assess_quality` keeps, with all their own columns and no others."""
-    boxed = documents.select("text", "lang", "source", F.struct("*").alias("document"))
-    return assess_quality(boxed, carry=["document"]).where("kept").select("document.*")
+    Texts are measured once for the estimates and again as they pass, so they are never stored or joined by id.
+    """
+    measured = materialize(_measured(documents).drop(*COUNTS))
+    estimates = RobustEstimates.of(measured, list(FEATURE_FLOORS.values()), fit)
+    judged = estimates.distances(_measured(documents, F.struct("*").alias("document")), keys_like=measured)
+    return judged.where(_is_kept(level)).select("document.*")
 
 
 def text_statistics(texts: pa.Array) -> pa.Array:
@@ -117,6 +105,24 @@ def text_statistics(texts: pa.Array) -> pa.Array:
     return structs(**counts, features=matrix_rows(np.column_stack([features[name] for name in FEATURE_FLOORS])))
 
 
+def _measured(documents: DataFrame, *carried: Column) -> DataFrame:
+    returns = ", ".join(f"{name} bigint" for name in COUNTS) + ", features array<double>"
+    measured = documents.select(
+        *carried,
+        F.struct("lang").alias("family"),
+        F.struct("lang", "source").alias("group"),
+        per_text(documents.sparkSession, text_statistics, returns)("text").alias("statistics"),
+    )
+    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    verdict = {"base_failed": failed, "features": F.when(~failed, F.col("features"))}
+    return measured.select("*", "statistics.*").drop("statistics").withColumns(verdict)
+
+
+def _is_kept(level: float) -> Column:
+    limit = math.sqrt(chi_squared_quantile(level, len(FEATURE_FLOORS)))
+    return F.coalesce("distance", F.lit(math.inf)) <= limit
+
+
 def _line_counts(text: bytes) -> tuple[int, int]:
     """How many lines have a word, and how many of those equal an earlier one."""
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]

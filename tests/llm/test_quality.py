@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.outliers import Concentration, chi_squared_quantile, robust_distances
+from tallyhouse.llm.outliers import Concentration, RobustEstimates, chi_squared_quantile
 from tallyhouse.llm.quality import assess_quality, drop_low_quality
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, sample_rows, words_of
-from tests.support import sample_folder, tuples
+from tests.support import physical_plan, sample_folder, tuples
 
 
 def base_rules(text: str | None) -> tuple:
@@ -46,7 +46,9 @@ def test_each_source_is_judged_by_its_own_habits(spark):
     rows += [(None, prose(seed, 100).upper(), "north", "telegrams") for seed in range(150)]
     rows += [(1000, prose(0, 100).upper(), "north", None), (1001, prose(0, 100), "north", "telegrams")]
     given = documents(spark, [*rows, *[(1002, prose(0, 100), None, None)] * 2], clashing=["kept", "document"])
-    assert tuples(given.exceptAll(drop_low_quality(given)), "doc_id") == [(1000,), (1001,)]
+    kept = drop_low_quality(given)
+    assert tuples(given.exceptAll(kept), "doc_id") == [(1000,), (1001,)]
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
 
 
 def test_a_quarter_of_outliers_cannot_hide_a_correlation(spark, as_if_large):
@@ -55,7 +57,8 @@ def test_a_quarter_of_outliers_cannot_hide_a_correlation(spark, as_if_large):
     across = [0.7, -0.7] + 0.3 * generator.standard_normal((500, 2))
     rows = spark.createDataFrame(list(enumerate(np.vstack([along, across]).tolist())), "id int, features array<double>")
     fit = Concentration(regularization=0.001, prior_rows=1)
-    measured = robust_distances(rows.selectExpr("*", "0 AS family", "0 AS group"), [0.01, 0.01], fit)
+    rows = rows.selectExpr("*", "0 AS family", "0 AS group")
+    measured = RobustEstimates.of(rows, [0.01, 0.01], fit).distances(rows)
     is_far = np.array(tuples(measured, "id", "distance"))[:, 1] ** 2 > chi_squared_quantile(0.999, 2)
     assert is_far[:1500].mean() < 0.01 and is_far[1500:].mean() > 0.97
 
