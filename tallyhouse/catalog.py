@@ -1,22 +1,28 @@
-"""Creating the warehouse's schemas and tables in Spark's catalog, and adding columns that they lack."""
+"""Creating the warehouse's schemas and tables in Spark's catalog, and adopting those that another tool wrote."""
 
 from __future__ import annotations
 
 import logging
 import threading
+from dataclasses import replace
+from itertools import takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.files import FileSystem
+from tallyhouse.errors import UnusableTable
+from tallyhouse.files import FileSystem, glob_literal
 from tallyhouse.functions.literals import quoted
-from tallyhouse.schemas import Columns, Table, ddl, without
+from tallyhouse.schemas import Table, ddl, without
 
 log = logging.getLogger(__name__)
 
 
 class Catalog:
-    """The tables under `root`, with one schema per layer whose name starts with `prefix`."""
+    """The tables under `root`, with one schema per layer whose name starts with `prefix`.
+
+    An existing table keeps its layout: its own partition column or none, and any further columns.
+    """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str):
         self._spark = spark
@@ -24,19 +30,28 @@ class Catalog:
         self._prefix = prefix
         self._files = FileSystem(spark, root)
         self._tables_by_layer: dict[str, set[str]] = {}
-        self._stored_columns: dict[str, Columns] = {}
+        self._layouts: dict[str, Table] = {}
         self._lock = threading.Lock()
 
     def name(self, table: Table) -> str:
         return f"{self._prefix}{table}"
 
-    def ensure(self, table: Table) -> Columns:
-        """Make sure that the table exists with all its columns, and return them in their stored order."""
+    def ensure(self, table: Table) -> Table:
+        """Make sure that the table exists with all its columns, and return it as it is stored."""
         with self._lock:
-            if str(table) not in self._stored_columns:
+            if str(table) not in self._layouts:
                 is_known = table.name in self._known_tables(table.layer)
-                self._stored_columns[str(table)] = self._migrate(table) if is_known else self._create(table)
-            return self._stored_columns[str(table)]
+                layout = self._layouts[str(table)] = self._migrate(table) if is_known else self._create(table)
+                if layout.partition != table.partition:
+                    log.warning("%s is not split by %s, so each change to it rewrites more", table, table.partition)
+            return self._layouts[str(table)]
+
+    def stored_partition(self, table: Table) -> str | None:
+        """The column by which the table's files are split, found without creating or changing anything."""
+        if str(table) in self._layouts:
+            return self._layouts[str(table)].partition
+        entry = self._files.any_entry(table.location(self._root))
+        return table.partition if entry is None else _partition_column(entry)
 
     def _known_tables(self, layer: str) -> set[str]:
         if layer not in self._tables_by_layer:
@@ -49,31 +64,46 @@ class Catalog:
             self._tables_by_layer[layer] = {row.tableName for row in listing if not row.isTemporary}
         return self._tables_by_layer[layer]
 
-    def _create(self, table: Table) -> Columns:
-        location = table.location(self._root)
-        has_files = self._files.exists(location)
+    def _create(self, table: Table) -> Table:
+        """Register a new table, or the files that already lie at its location."""
+        location, partition = table.location(self._root), self.stored_partition(table)
+        entry = self._files.any_entry(location)
+        file = self._files.any_entry(entry) if entry and partition else entry
+        if file and _partition_column(file):
+            raise UnusableTable(f"{table} is split by more than one column")
+        found = dict(self._spark.read.parquet(glob_literal(file)).dtypes) if file else {}
+        columns = {**table.columns, **found}
+        if partition:
+            columns = {**without(columns, partition), partition: columns.get(partition, "string")}
         self._files.make_folder(location)
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(table.columns)}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
-            + (f"PARTITIONED BY ({table.partition}) " if table.partition else "")
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(columns)}) USING parquet "
+            + (f"PARTITIONED BY (`{partition}`) " if partition else "")
             + f"LOCATION {quoted(location)}"
         )
-        if table.partition is None:
-            return table.columns
-        if has_files:
+        if entry and partition:
             self._spark.catalog.recoverPartitions(self.name(table))
-        return {**without(table.columns, table.partition), table.partition: table.columns[table.partition]}
+        return replace(table, columns=columns, partition=partition)
 
-    def _migrate(self, table: Table) -> Columns:
+    def _migrate(self, table: Table) -> Table:
         """Adopt a table that the catalog has. Its files are not rewritten, so they read null in an added column."""
-        details = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
-        location = next(unquote(value) for name, value, _ in details if name == "Location")
+        name = self.name(table)
+        described = self._spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        labels, details = [row[0] for row in described], {label: value for label, value, _ in described}
+        location = unquote(details.get("Location", "no folder"))
         if self._files.qualified(location) != table.location(self._root):
-            raise ValueError(f"{self.name(table)} is stored at {location}; choose another prefix for this warehouse")
-        stored = self._spark.table(self.name(table))
+            raise UnusableTable(f"{name} is stored at {location}; choose another prefix for this warehouse")
+        partitions = [*takewhile(bool, labels[labels.index("# col_name") + 1 :])] if "# col_name" in labels else [None]
+        if details.get("Provider", "").lower() != "parquet" or "Num Buckets" in details or len(partitions) > 1:
+            raise UnusableTable(f"{name} must be plain Parquet, without buckets and split by one column at most")
+        stored = self._spark.table(name)
         if missing := without(table.columns, *stored.columns):
             log.info("adding %s to %s", ", ".join(missing), table)
-            self._spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({ddl(missing)})")
-            stored = self._spark.table(self.name(table))
-        return dict(stored.dtypes)
+            self._spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(missing)})")
+            stored = self._spark.table(name)
+        return replace(table, columns=dict(stored.dtypes), partition=partitions[0])
+
+
+def _partition_column(path: str) -> str | None:
+    column, is_partition, _ = path.rpartition("/")[2].partition("=")
+    return column if is_partition else None

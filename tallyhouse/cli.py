@@ -105,7 +105,7 @@ def _rebuild(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _late_orders(warehouse: Warehouse, args: Namespace) -> None:
-    """Load the staged orders that came with another day's increment, where their key has no sale yet."""
+    """Load the orders that came with another day's increment, where their key has no sale yet."""
     reload_missed_orders(warehouse)
 
 
@@ -131,13 +131,33 @@ def _check(warehouse: Warehouse, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a job, audit, report or model on a folder of Parquet tables."""
-    rows = named_queries()[args.name](spark, args.input)
+    _put_out(spark, args, **({"root": args.root} if args.root else {}))
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score with a model that `query --warehouse` has fitted and saved."""
+    _put_out(spark, args, root=args.root, fit=False)
+
+
+def _put_out(spark: SparkSession, args: Namespace, **options: object) -> None:
+    query = named_queries()[args.name]
+    parameters = inspect.signature(query).parameters
+    dates = [name for name, parameter in parameters.items() if parameter.annotation.startswith("date")]
+    if len(args.dates) > len(dates):
+        raise SystemExit(f"{args.name} takes {len(dates)} dates: {', '.join(dates) or 'none'}")
+    if not options.keys() <= parameters.keys():
+        raise SystemExit(f"only these queries keep anything in a warehouse: {', '.join(_queries_with('root'))}")
+    rows = query(spark, args.input, **dict(zip(dates, args.dates)), **options)
     if args.output:
         rows.write.parquet(args.output)
     else:
         rows.show(truncate=False)
 
 
+def _queries_with(parameter: str) -> list[str]:
+    return sorted(name for name, query in named_queries().items() if parameter in inspect.signature(query).parameters)
+
+
 def _parser() -> ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     writes = ArgumentParser(add_help=False)
@@ -187,8 +207,16 @@ def _parser() -> ArgumentParser:
 
     command("check", _check, writes)
 
-    query = command("query", _query)
+    results = ArgumentParser(add_help=False)
+    results.add_argument("--input", required=True, help="a folder of tables, or for the mart's a warehouse")
+    results.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
+    results.add_argument("--dates", nargs="+", default=[], help="the query's dates, such as a model's cutoff", **day)
+
+    query = command("query", _query, results)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--input", required=True, help="a folder of tables, or for the mart's a warehouse")
-    query.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
+    query.add_argument("--warehouse", dest="root", help="where an export or a fitted model is kept")
+
+    score = command("score", _score, results)
+    score.add_argument("name", choices=_queries_with("fit"), metavar="NAME", help="one of %(choices)s")
+    score.add_argument("--warehouse", dest="root", required=True, help="where the model is kept")
     return parser

@@ -12,6 +12,10 @@ class EmptyDelivery(DataError):
         super().__init__(message)
 
 
+class IncompleteDelivery(DataError):
+    """A delivery lacks one of its files. Those that came have been loaded."""
+
+
 class ConstraintViolation(DataError):
     """Rows break a key, a not-null rule or a reference."""
 
@@ -24,5 +28,9 @@ class Stopped(Exception):
     """A job was asked to stop between two steps. Running it again resumes it."""
 
 
+class UnusableTable(ValueError):
+    """An existing table is stored in a way that could not be written without harm."""
+
+
 class MissingModel(LookupError):
     """Scoring asked for a model that was never fitted in this warehouse."""

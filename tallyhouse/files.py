@@ -36,6 +36,16 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern)) or ()
         return sorted(matches[place].getPath().toString() for place in range(len(matches)))
 
+    def any_entry(self, folder: str) -> str | None:
+        """Some file or folder in `folder` that Spark's readers would not skip. The others are not listed."""
+        if self.exists(folder):
+            entries = self._fs.listStatusIterator(self._path(folder))
+            while entries.hasNext():
+                path = entries.next().getPath()
+                if not path.getName().startswith(("_", ".")):
+                    return path.toString()
+        return None
+
     def labelled(self, folder: str, label: str, among: Collection | None = None) -> dict[str | None, str]:
         """The paths `folder/label=value` by value, as text: all, or those `among` the given values."""
         wanted = None if among is None else {None if value is None else str(value) for value in among}
@@ -63,6 +73,10 @@ class FileSystem:
         with closing(self._fs.open(self._path(path))) as stream:
             return stream.readAllBytes().decode().split("\n")
 
+    def move(self, path: str, destination: str) -> None:
+        if not self._fs.rename(self._path(path), self._path(destination)):
+            raise OSError(f"{path} could not be moved to {destination}")
+
     def remove(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 

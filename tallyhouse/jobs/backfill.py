@@ -6,7 +6,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime, timedelta
-from functools import partial
 from itertools import batched
 
 from pyspark.sql import functions as F
@@ -83,7 +82,7 @@ def _load_dates(
     warehouse: Warehouse, deliveries: Deliveries, days: Sequence[date], options: LoadOptions
 ) -> list[DateOutcome]:
     try:
-        loaded = load(warehouse, partial(deliveries.rows, days=days), options).business_dates()
+        loaded = load(warehouse, deliveries, options, days=days).business_dates()
     except DataError as error:
         if len(days) == 1 or isinstance(error, EmptyDelivery):
             return [_failure(day, error) for day in days]

@@ -9,29 +9,41 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.literals import literal_rows
 from tallyhouse.jobs.mart import load_sales
 from tallyhouse.jobs.staging import Intake
+from tallyhouse.operators.picking import flag_members
 from tallyhouse.plans.calendar import with_date_id
-from tallyhouse.plans.sales import never_due
-from tallyhouse.schemas import CALENDAR, INCREMENT, ORDERS, SALE_KEY, SALES
+from tallyhouse.plans.sales import KEY_TAKEN, never_due
+from tallyhouse.schemas import CALENDAR, INCREMENT_ORDERS, SALE_KEY, SALES, Table
 from tallyhouse.scratch import materialize, materialize_with, scratch_scope
 from tallyhouse.warehouse import Warehouse
 
-# The source, delivery and lot under which these orders are loaded, and quarantined if they still make no sale.
+# The source and lot under which these orders are loaded, and quarantined if they still make no sale.
 RELOAD = "reload"
 
+# The missed orders that a finished reload has loaded or quarantined for good.
+SETTLED_ORDERS = Table("ops", "settled_late_orders", {"uniq_id": "string", "delivery": "string"}, partition="delivery")
+
 
 def reload_missed_orders(warehouse: Warehouse) -> Counter[str]:
-    """Put the missed orders of all staged increments on their own days, and count the outcomes.
+    """Put the missed orders of all increments so far on their own days, and count the outcomes.
 
-    They only fill gaps: a stored sale is never replaced, so running this again changes nothing.
-    The retention mart is left for `backfill_retention` to bring up to date.
+    They only fill gaps: one whose key has a sale is quarantined as `key_taken`. Each order is settled
+    once and keeps its outcome, except that one on a day which the calendar lacks is tried again next
+    time. The retention mart is left for `backfill_retention` to bring up to date.
     """
     warehouse.set_up()
-    increments = warehouse.read(ORDERS.staging).where(F.col("source") == INCREMENT)
+    run = f"{RELOAD}-{len(warehouse.partitions(SETTLED_ORDERS)) + 1}"
+    unsettled = never_due(warehouse.read(INCREMENT_ORDERS)).join(warehouse.read(SETTLED_ORDERS), "uniq_id", "left_anti")
     with scratch_scope(warehouse.spark):
-        missed, found = materialize_with(
-            with_date_id(never_due(increments), warehouse.read(CALENDAR)), days="collect_set(date_id)"
+        missed, found = materialize_with(with_date_id(unsettled, warehouse.read(CALENDAR)), days="collect_set(date_id)")
+        judged = flag_members(missed, warehouse.read(SALES, found["days"]), SALE_KEY, "is_taken").withColumns(
+            {
+                "source": F.lit(RELOAD),
+                "delivery": F.when(F.isnull("date_id"), RELOAD).otherwise(run),
+                "reason": F.when(F.col("is_taken"), KEY_TAKEN),
+            }
         )
-        gaps = missed.join(warehouse.read(SALES, found["days"]), list(SALE_KEY), "left_anti").drop("date_id")
-        orders = materialize(gaps.withColumns({"source": F.lit(RELOAD), "delivery": F.lit(RELOAD)}))
-        deliveries = literal_rows(warehouse.spark, {"delivery": "string"}, [(RELOAD,)])
-        return load_sales(warehouse, orders, Intake(deliveries, frozenset({RELOAD})))
+        orders = materialize(judged.drop("date_id"))
+        deliveries = literal_rows(warehouse.spark, {"delivery": "string"}, [(RELOAD,), (run,)])
+        outcomes = load_sales(warehouse, orders, Intake(deliveries, frozenset({RELOAD})))
+        warehouse.replace_partitions(SETTLED_ORDERS, [run], orders.where(F.col("delivery") == run))
+    return outcomes

@@ -9,24 +9,37 @@ from __future__ import annotations
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.errors import DataError, EmptyDelivery, Stopped
+from tallyhouse.errors import BatchRefused, DataError, EmptyDelivery, IncompleteDelivery, Stopped
 from tallyhouse.functions.times import TUESDAY
-from tallyhouse.jobs.mart import Arrivals, check_mart, load_dimensions, load_sales
+from tallyhouse.jobs.mart import Arrivals, adopt_sales, check_mart, load_dimensions, load_sales
 from tallyhouse.jobs.retention import RetentionReport, refresh_retention
 from tallyhouse.jobs.staging import Intake, StagingReport, stage_feed
-from tallyhouse.quality.gate import require_clean
-from tallyhouse.schemas import CALENDAR, CUSTOMERS, EXPORT, FEEDS, ITEMS, ORDERS, Feed
-from tallyhouse.scratch import scratch_scope
+from tallyhouse.plans.staging import with_lot
+from tallyhouse.quality.gate import require_clean, require_stageable
+from tallyhouse.schemas import (
+    CALENDAR,
+    CUSTOMERS,
+    DELIVERY_FILES,
+    EXPORT,
+    FEEDS,
+    INCREMENT,
+    INCREMENT_ORDERS,
+    ITEMS,
+    ORDERS,
+    Feed,
+)
+from tallyhouse.scratch import materialize_with, scratch_scope
 from tallyhouse.session import concurrently
-from tallyhouse.sources import open_deliveries
+from tallyhouse.sources import Deliveries, open_deliveries
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,6 +55,7 @@ class LoadReport:
     dimensions: dict[str, Arrivals] = field(default_factory=dict)
     sales: Counter[str] = field(default_factory=Counter)
     retention: RetentionReport = field(default_factory=RetentionReport)
+    missing_files: int = 0
 
     def business_dates(self) -> set[date]:
         """The dates of the increments whose orders have been staged."""
@@ -54,6 +68,8 @@ class LoadOptions:
 
     strict: refuse a delivery with any fault before writing, instead of quarantining its bad rows.
     allow_empty: go on without any orders. Otherwise that is taken for a missing delivery or a wrong folder.
+    allow_incomplete: only note a missing file. Otherwise it fails the load, once the others are loaded.
+    keep_staging: leave other deliveries in staging. Otherwise it holds only those of this load.
     side_feeds: the feeds that are staged besides the orders. The mart does not read them.
     retention_weekday: the weekday, from Monday = 0, whose increments also fill the retention mart.
     retries, retry_delay: how often a failed step is tried again, and after how many seconds.
@@ -62,6 +78,8 @@ class LoadOptions:
 
     strict: bool = False
     allow_empty: bool = False
+    allow_incomplete: bool = False
+    keep_staging: bool = False
     side_feeds: Sequence[Feed] = tuple(feed for feed in FEEDS if feed is not ORDERS)
     retention_weekday: int = TUESDAY
     retries: int = 2
@@ -77,7 +95,7 @@ def run_full_load(
 ) -> LoadReport:
     """Load the history export: every order goes to its own day, replacing a stored sale of its key."""
     deliveries = open_deliveries(warehouse.spark, input_folder, run_id)
-    return load(warehouse, partial(deliveries.rows, source=EXPORT), options)
+    return load(warehouse, deliveries, options, source=EXPORT)
 
 
 def run_increment(
@@ -89,51 +107,95 @@ def run_increment(
 ) -> LoadReport:
     """Load one business date: all its orders feed the dimensions, those placed on that date the fact."""
     deliveries = open_deliveries(warehouse.spark, input_folder, run_id, business_date)
-    return load(warehouse, partial(deliveries.rows, days=[business_date]), options)
+    return load(warehouse, deliveries, options, days=[business_date])
 
 
 def run_rebuild(warehouse: Warehouse, input_folder: str, options: LoadOptions = DEFAULT_OPTIONS) -> LoadReport:
-    """Load every export and increment of `input_folder` in one pass, then check the whole mart."""
-    report = load(warehouse, open_deliveries(warehouse.spark, input_folder).rows, options)
+    """Load every export and increment of `input_folder` in one pass, each staged apart, then check the whole mart."""
+    report = load(warehouse, open_deliveries(warehouse.spark, input_folder), replace(options, keep_staging=True))
     check_mart(warehouse)
     return report
 
 
-def load(warehouse: Warehouse, read: Callable[[Feed], DataFrame], options: LoadOptions = DEFAULT_OPTIONS) -> LoadReport:
-    """Load the deliveries whose rows `read` returns for each feed.
+def load(
+    warehouse: Warehouse,
+    deliveries: Deliveries,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    source: str | None = None,
+    days: Collection[date] | None = None,
+) -> LoadReport:
+    """Load all `deliveries`, those of one `source`, or the increments of `days`.
 
-    Raises `EmptyDelivery` if there are no orders and, in a strict load, `BatchRefused`; neither
-    changes a table.
+    Without orders, staging is left empty and `EmptyDelivery` raised. A strict load may raise
+    `BatchRefused`. Neither touches the mart. A missing file raises `IncompleteDelivery`, but only
+    once the files that came are loaded; `DELIVERY_FILES` says which ones they are.
     """
-    report = LoadReport()
-    step = partial(_run_step, options, report)
+    report, feeds = LoadReport(), [ORDERS, *options.side_feeds]
+    step, read = partial(_run_step, options, report), partial(deliveries.rows, source=source, days=days)
 
-    def load_mart(intake: Intake) -> None:
+    def stage(feed: Feed, intake: Intake, rows: DataFrame | None = None) -> None:
+        rows = read(feed) if rows is None else rows
+        _, report.staging[feed.name] = stage_feed(warehouse, feed, rows, intake, alone=not options.keep_staging)
+
+    def load_mart(orders: DataFrame, intake: Intake) -> None:
+        step("staging", partial(stage, ORDERS, intake, orders))
         staged = intake.read(warehouse, ORDERS.staging)
-        report.dimensions = step("dimensions", partial(load_dimensions, warehouse, staged, intake))
+        of_increments = None if source == EXPORT else staged.where(F.col("source") == INCREMENT)
+        report.dimensions, _ = concurrently(
+            warehouse.spark,
+            partial(step, "dimensions", partial(load_dimensions, warehouse, staged, intake)),
+            partial(step, "order notes", partial(intake.replace, warehouse, INCREMENT_ORDERS, of_increments)),
+        )
         report.sales = step("sales", partial(load_sales, warehouse, staged, intake))
         retention_days = [day for day in report.business_dates() if day.weekday() == options.retention_weekday]
         report.retention = step("retention", partial(refresh_retention, warehouse, retention_days))
 
-    def stage_aside(feed: Feed, intake: Intake) -> None:
-        _, report.staging[feed.name] = step(feed.name, lambda: stage_feed(warehouse, feed, read(feed), intake))
-
+    adopt_sales(warehouse)
     warehouse.set_up()
     with scratch_scope(warehouse.spark):
-        orders = step("reading", partial(_accepted_orders, warehouse, read, options))
-        intake, report.staging[ORDERS.name] = step("staging", partial(stage_feed, warehouse, ORDERS, orders))
-        asides = (partial(stage_aside, feed, intake) for feed in options.side_feeds)
-        concurrently(warehouse.spark, partial(load_mart, intake), *asides)
+        (orders, is_empty), (files, found) = concurrently(
+            warehouse.spark,
+            partial(step, "reading", lambda: (rows := read(ORDERS), not options.allow_empty and rows.isEmpty())),
+            partial(step, "listing", lambda: _listed(deliveries.required_files(source, days), feeds)),
+        )
+        report.missing_files = found["missing"]
+        lack = f"{found['missing']} missing files, such as {found['example']}; {DELIVERY_FILES} lists them"
+        if options.strict and not is_empty:
+            if report.missing_files:
+                raise BatchRefused(f"{found['example']} is missing")
+            step("checking", partial(_require_faultless, warehouse, orders, read, options.side_feeds))
+        intake = Intake.of(files, found)
+        unread = [] if options.keep_staging else [feed for feed in FEEDS if is_empty or feed not in feeds]
+        actions = [partial(step, feed.name, partial(warehouse.replace, feed.staging, None)) for feed in unread]
+        if not is_empty:
+            actions += [partial(step, feed.name, partial(stage, feed, intake)) for feed in options.side_feeds]
+            actions.append(partial(load_mart, orders, intake))
+        note_files = partial(step, "file notes", partial(intake.replace, warehouse, DELIVERY_FILES, files))
+        concurrently(warehouse.spark, note_files, *actions)
+    if is_empty:
+        raise EmptyDelivery()
+    if report.missing_files:
+        if not options.allow_incomplete:
+            raise IncompleteDelivery(lack)
+        log.warning("%s", lack)
     return report
 
 
-def _accepted_orders(warehouse: Warehouse, read: Callable[[Feed], DataFrame], options: LoadOptions) -> DataFrame:
-    orders = read(ORDERS)
-    if not options.allow_empty and orders.isEmpty():
-        raise EmptyDelivery()
-    if options.strict:
-        require_clean(orders, *(warehouse.read(table) for table in (CALENDAR, CUSTOMERS, ITEMS)))
-    return orders
+def _listed(files: DataFrame, feeds: Sequence[Feed]) -> tuple[DataFrame, dict[str, Any]]:
+    return materialize_with(
+        with_lot(files.where(F.col("feed").isin([feed.name for feed in feeds]))),
+        missing="count_if(is_missing)",
+        example="min(IF(is_missing, delivery || '/' || file_name, NULL))",
+        **Intake.AGGREGATES,
+    )
+
+
+def _require_faultless(
+    warehouse: Warehouse, orders: DataFrame, read: Callable[[Feed], DataFrame], side_feeds: Sequence[Feed]
+) -> None:
+    require_clean(orders, *(warehouse.read(table) for table in (CALENDAR, CUSTOMERS, ITEMS)))
+    for feed in side_feeds:
+        require_stageable(read(feed), feed)
 
 
 def _run_step(options: LoadOptions, report: LoadReport, name: str, action: Callable[[], T]) -> T:

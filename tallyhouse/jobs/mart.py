@@ -12,14 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.literals import literal_rows
 from tallyhouse.jobs.staging import Intake
 from tallyhouse.operators.upsert import with_new_ids
 from tallyhouse.plans.calendar import calendar_between, missing_weeks, not_in_calendar
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension, new_members
-from tallyhouse.plans.sales import classify_sales
+from tallyhouse.plans.sales import SKIP_REASONS, SUPERSEDED, classify_sales
 from tallyhouse.plans.staging import with_lot
-from tallyhouse.quality.constraints import enforce, mart_violations, sale_violations
+from tallyhouse.quality.constraints import bad_keys, bad_sale_references, enforce, mart_violations
 from tallyhouse.schemas import CALENDAR, SALE_ID_MARK, SALES, SKIPPED_SALES, Table
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import concurrently
@@ -30,6 +31,15 @@ log = logging.getLogger(__name__)
 
 LOADED = "loaded"
 
+# Taken while the classified orders are written. Keys have one winner each if those account for all their rivals.
+_TALLY = [
+    f"count_if(reason IS NULL) AS {LOADED}",
+    *(f"count_if(reason = '{reason}') AS {reason}" for reason in SKIP_REASONS),
+    "collect_set(IF(reason IS NULL, date_id, NULL)) AS days",
+    f"""sum(IF(reason IS NULL, rivals - 1, 0)) != count_if(reason = '{SUPERSEDED}')
+        OR some(reason IS NULL AND ({" OR ".join(f"{key} IS NULL" for key in SALES.key)})) AS broken_keys""",
+]
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -105,24 +115,19 @@ def load_sales(warehouse: Warehouse, orders: DataFrame, intake: Intake) -> Count
         classified, last_id = concurrently(
             warehouse.spark, lambda: classify_sales(orders, warehouse.read(CALENDAR)), partial(_last_sale_id, warehouse)
         )
-        sales, last_id = with_new_ids(classified, after=last_id)
-        winners = sales.where("reason IS NULL")
-        # A skipped order may be dated anywhere, but the days of the winners are in the calendar.
-        groups = sales.groupBy("reason", F.expr("IF(reason IS NULL, date_id, NULL) AS date_id"))
-        tally, *_ = concurrently(
+        tally = Observation()
+        sales, last_id = with_new_ids(classified.observe(tally, *map(F.expr, _TALLY)).drop("rivals"), after=last_id)
+        if tally.get["broken_keys"]:
+            raise ConstraintViolation(f"null or repeated key ({', '.join(SALES.key)}) among the new sales")
+        winners, days = sales.where("reason IS NULL"), tally.get["days"]
+        outcomes = +Counter({outcome: tally.get[outcome] for outcome in (LOADED, *SKIP_REASONS)})
+        skipped = with_lot(sales.where("reason IS NOT NULL")) if outcomes.keys() - {LOADED} else None
+        enforce(bad_sale_references(winners, warehouse.read))
+        concurrently(
             warehouse.spark,
-            groups.agg(F.expr("count(*) AS orders")).collect,
-            lambda: enforce(*sale_violations(winners, warehouse.read)),
-            lambda: intake.replace(warehouse, SKIPPED_SALES, with_lot(sales.where("reason IS NOT NULL"))),
-            partial(warehouse.replace, SALE_ID_MARK, literal_rows(warehouse.spark, SALE_ID_MARK.columns, [(last_id,)])),
+            partial(intake.replace, warehouse, SKIPPED_SALES, skipped),
+            partial(_upsert_sales, warehouse, days, winners, last_id),
         )
-        days = {row.date_id for row in tally if row.reason is None}
-        if days:
-            warehouse.upsert(SALES, days, winners, keep=["id"])
-
-    outcomes: Counter[str] = Counter()
-    for row in tally:
-        outcomes[row.reason or LOADED] += row.orders
     log.info("%s: %s on %d days", SALES, dict(outcomes), len(days))
     return outcomes
 
@@ -132,6 +137,19 @@ def check_mart(warehouse: Warehouse) -> None:
     enforce(*mart_violations(warehouse.read))
 
 
+def adopt_sales(warehouse: Warehouse) -> None:
+    """Check the key of a fact that no load has written yet. An upsert would merge the sales that share one."""
+    if not warehouse.has_files(SALE_ID_MARK) and warehouse.has_files(SALES):
+        enforce(bad_keys(warehouse.read(SALES), SALES.key, SALES.name))
+
+
+def _upsert_sales(warehouse: Warehouse, days: Sequence[int], sales: DataFrame, last_id: int) -> None:
+    """The mark goes first, so that no stored id ever exceeds it."""
+    warehouse.replace(SALE_ID_MARK, literal_rows(warehouse.spark, SALE_ID_MARK.columns, [(last_id,)]))
+    if days:
+        warehouse.upsert(SALES, days, sales, keep=["id"])
+
+
 def _last_sale_id(warehouse: Warehouse) -> int:
     """An id that no stored sale exceeds. The fact is scanned only if there is no mark."""
     for table, column in ((SALE_ID_MARK, "last_id"), (SALES, "id")):

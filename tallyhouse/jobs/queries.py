@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from tallyhouse.plans.dimensions import CITY, CUSTOMER, ITEM, Dimension
 from tallyhouse.plans.history import CUSTOMER_VERSIONS, customer_versions
 from tallyhouse.plans.sales import MISSED_ORDERS, NETTED_SALES, missed_orders, netted_sales
 from tallyhouse.plans.staging import distinct_records, staged_rows
+from tallyhouse.quality.totals import control_totals
 from tallyhouse.schemas import (
     ACTIVITY,
     CALENDAR,
@@ -40,8 +41,8 @@ from tallyhouse.schemas import (
     RETENTION,
     SALES,
     Feed,
-    without,
 )
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_lines import LineTable
 from tallyhouse.sources.dataset import CSV_LINES, Dataset
 from tallyhouse.warehouse import Warehouse
@@ -83,12 +84,12 @@ def backfill_resume_after_stop(
     first: date = date(2025, 12, 22),
     last: date = date(2026, 1, 18),
     stop_during: date = BUSINESS_DATE,
-    days_per_run: int = 8,
+    days_per_run: int = 1,
 ) -> DataFrame:
     """A restart drill: each date's outcome and sales after a backfill is stopped and resumed.
 
     The stop falls between the dimensions and the fact of `stop_during`. The second start knows
-    nothing of the first but what the warehouse folder holds, and catches up in a single pass.
+    nothing of the first but what the warehouse folder holds, and skips the dates logged as loaded.
     """
 
     def stop_before_sales(step: str, report: LoadReport) -> None:
@@ -102,7 +103,7 @@ def backfill_resume_after_stop(
         run_backfill(warehouse, folder, first, last, stopping, days_per_run=days_per_run)
     except Stopped:
         warehouse = Warehouse(spark, warehouse.root)
-        run_backfill(warehouse, folder, first, last, options, days_per_run=(last - first).days + 1)
+        run_backfill(warehouse, folder, first, last, options, days_per_run=days_per_run)
 
     outcome = f"max_by(IF(error = '{EmptyDelivery.__name__}', 'empty', outcome), logged_at) AS outcome"
     outcomes = warehouse.read(LOAD_LOG).groupBy("business_date").agg(F.expr(outcome))
@@ -125,21 +126,24 @@ def csv_folder_load(spark: SparkSession, folder: str) -> DataFrame:
     Given the root of run folders on a file system instead, the same job finds and reads the files there.
     """
     warehouse = working_copy(spark, folder, [CALENDAR])
-    run_rebuild(warehouse, f"{folder}/{CSV_LINES.name}.parquet", LoadOptions(allow_empty=True))
+    run_rebuild(warehouse, f"{folder}/{CSV_LINES.name}.parquet", LoadOptions(allow_empty=True, allow_incomplete=True))
     return warehouse.read(SALES)
 
 
-def warehouse_setup_and_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """An order table from before the status column, after set-up has added it and increments are appended.
+def history_reload_cycle(
+    spark: SparkSession, folder: str, days: Sequence[date] = (date(2025, 12, 22), date(2025, 12, 23))
+) -> DataFrame:
+    """The tables' rows and control totals after a full load, after each increment of `days`, and after a reload.
 
-    The old rows are not rewritten, so their status reads as null.
+    Staging holds only the latest delivery each time, and the reloaded export wins its sale keys back.
     """
-    data, old = Dataset(spark, folder), Warehouse.scratch(spark)
-    old.append(replace(ORDERS.staging, columns=without(ORDERS.staging.columns, "status")), data.rows(ORDERS, EXPORT))
-    Warehouse(spark, old.root).set_up()
-    warehouse = Warehouse(spark, old.root).set_up()
-    warehouse.append(ORDERS.staging, data.rows(ORDERS, INCREMENT).drop("batch_date"))
-    return warehouse.read(ORDERS.staging).select("row_no", *ORDERS.columns)
+    warehouse, options, totals = working_copy(spark, folder), LoadOptions(allow_empty=True), []
+    history = partial(run_full_load, warehouse, folder)
+    runs = [history, *(partial(run_increment, warehouse, folder, day) for day in days), history]
+    for number, run in enumerate(runs, start=1):
+        run(options=options)
+        totals.append(materialize(control_totals(warehouse.read).select(F.lit(number).alias("run_no"), "*")))
+    return reduce(DataFrame.union, totals)
 
 
 def land_order_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,8 +234,7 @@ def late_order_recovery(spark: SparkSession, folder: str) -> DataFrame:
 def late_order_reload(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact after all increments are loaded and the orders that they skipped have filled its gaps."""
     warehouse = working_copy(spark, folder)
-    increments = partial(Dataset(spark, folder).rows, source=INCREMENT)
-    load(warehouse, increments, LoadOptions(allow_empty=True, side_feeds=()))
+    load(warehouse, Dataset(spark, folder), LoadOptions(allow_empty=True), source=INCREMENT)
     reload_missed_orders(warehouse)
     return warehouse.read(SALES)
 

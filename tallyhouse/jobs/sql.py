@@ -47,11 +47,6 @@ CSV_FOLDER_LOAD = f"""
     WHERE file_name = 'user_order_log.csv' OR date_actual = batch_date
     QUALIFY row_number() OVER (PARTITION BY date_id, item_id, customer_id, city_id ORDER BY line_id DESC) = 1"""
 
-WAREHOUSE_SETUP_AND_MIGRATION = """
-    SELECT *, NULL::VARCHAR AS status FROM user_order_log
-    UNION ALL BY NAME
-    SELECT * EXCLUDE (batch_date) FROM user_order_log_inc"""
-
 LAND_ORDER_CSV = f"SELECT * EXCLUDE (file_name, batch_date) FROM {ORDER_LINES}"
 
 LAND_ACTIVITY_CSV = f"SELECT * EXCLUDE (file_name, batch_date) FROM {ACTIVITY_LINES}"
@@ -160,3 +155,33 @@ RETENTION_UPSERT = f"""
     SELECT * FROM monday ANTI JOIN tuesday USING (period_name, period_id, item_id)"""
 
 RETENTION_BACKFILL = retention_of("f_sales", "isodow(date_actual) = 2")
+
+HISTORY_RELOAD_CYCLE = f"""
+    WITH runs(run_no, run_date) AS (VALUES (1, NULL), (2, DATE '2025-12-22'), (3, DATE '2025-12-23'), (4, NULL)),
+    written AS (
+        SELECT 0 AS written_by, * FROM f_sales
+        UNION ALL BY NAME
+        SELECT run_no AS written_by, sold.*
+        FROM {DELIVERED_SALES} AS sold JOIN runs ON run_date IS NOT DISTINCT FROM batch_date
+    ), facts AS (
+        SELECT * FROM runs JOIN written ON written_by <= run_no
+        QUALIFY written_by = max(written_by) OVER (PARTITION BY run_no, date_id, item_id, customer_id, city_id)
+    ), staged AS (
+        SELECT batch_date, 'user_order_log' AS table_name, payment_amount::DECIMAL(38,2) AS amount FROM {STAGED_ORDERS}
+        UNION ALL SELECT batch_date, 'user_activity_log', quantity FROM ({STAGE_ACTIVITY_LOG})
+        UNION ALL SELECT batch_date, 'customer_research', sales_amt FROM customer_research
+        UNION ALL SELECT NULL, 'price_log', price FROM ({STAGE_PRICE_LOG})
+    ), stored AS (
+        SELECT run_no, table_name, amount FROM staged JOIN runs ON run_date IS NOT DISTINCT FROM batch_date
+        UNION ALL SELECT run_no, 'f_sales', payment_amount FROM facts
+        UNION ALL SELECT unnest([3, 4]), 'f_customer_retention', new_customers_revenue
+        FROM ({retention_of("(FROM facts WHERE run_no = 3)", "date_actual = '2025-12-23'")})
+        WHERE DATE '2025-12-23' IN (SELECT batch_date FROM user_order_log_inc)
+    )
+    SELECT run_no, table_name, count(stored.run_no) AS row_count, coalesce(sum(amount), 0) AS control_total
+    FROM (
+        SELECT run_no, unnest([
+            'user_order_log', 'user_activity_log', 'customer_research', 'price_log', 'f_sales', 'f_customer_retention'
+        ]) AS table_name FROM runs
+    ) LEFT JOIN stored USING (run_no, table_name)
+    GROUP BY ALL"""

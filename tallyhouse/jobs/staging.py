@@ -1,15 +1,17 @@
 """Writing deliveries to staging, their rejected rows to quarantine and the counts of both to the `ops` layer.
 
-Staging a delivery again replaces its earlier rows and leaves those of all others, so an export
-can be reloaded without touching the increments.
+A daily or full load replaces all of staging. Otherwise, and always in quarantine and the counts,
+a delivery that is staged again replaces its earlier rows and leaves those of all others.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from tallyhouse.functions.times import day_set, parsed_days
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.staging import classify_rows, with_lot
 from tallyhouse.schemas import INCREMENT, Feed, Table, without
-from tallyhouse.scratch import materialize_with
-from tallyhouse.session import concurrently, persisted
+from tallyhouse.scratch import discard, materialize, materialize_with
+from tallyhouse.session import concurrently
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,22 +31,39 @@ log = logging.getLogger(__name__)
 class Intake:
     """The deliveries that one load takes in, and the lots that hold their rows in any table partitioned by lot.
 
-    There can be any number of deliveries, so their names stay in a DataFrame. Lots are no more than days.
+    `deliveries` is the name of a single one, or else a DataFrame of any number. Lots are no more than days.
     """
 
-    deliveries: DataFrame
+    deliveries: str | DataFrame
     lots: frozenset[str]
 
-    def __or__(self, other: Intake) -> Intake:
-        return Intake(self.deliveries.union(other.deliveries), self.lots | other.lots)
+    # The aggregates over some rows with a `lot` from which `of` makes their intake.
+    AGGREGATES = {"lots": "collect_set(lot)", "only": "IF(min(delivery) = max(delivery), min(delivery), NULL)"}
+
+    @classmethod
+    def of(cls, rows: DataFrame, found: Mapping[str, Any]) -> Intake:
+        return cls(found["only"] or materialize(rows.select("delivery").distinct()), frozenset(found["lots"]))
 
     def read(self, warehouse: Warehouse, table: Table) -> DataFrame:
-        return spread_join(warehouse.read(table, self.lots), self.deliveries, ["delivery"], "left_semi")
+        return self._pick(warehouse.read(table, self.lots), own=True)
 
     def replace(self, warehouse: Warehouse, table: Table, rows: DataFrame | None) -> None:
         """Put `rows`, or nothing, in place of what an earlier attempt at these deliveries left in the table."""
-        of_others = partial(spread_join, lookup=self.deliveries, keys=["delivery"], how="left_anti")
-        warehouse.replace_partitions(table, self.lots, rows, keeping=of_others)
+
+        def beside_others(stored: DataFrame) -> DataFrame:
+            others = self._pick(stored, own=False)
+            return others if rows is None else others.unionByName(rows, allowMissingColumns=True)
+
+        warehouse.recover(table)
+        if warehouse.partitions(table, self.lots) and not self.read(warehouse, table).isEmpty():
+            warehouse.rewrite(table, self.lots, beside_others)
+        elif rows is not None:
+            warehouse.append(table, rows, self.lots)
+
+    def _pick(self, rows: DataFrame, own: bool) -> DataFrame:
+        if isinstance(self.deliveries, str):
+            return rows.where(F.col("delivery").eqNullSafe(self.deliveries) == own)
+        return spread_join(rows, self.deliveries, ["delivery"], "left_semi" if own else "left_anti")
 
 
 @dataclass(frozen=True)
@@ -57,36 +76,38 @@ class StagingReport:
 
 
 def stage_feed(
-    warehouse: Warehouse, feed: Feed, rows: DataFrame, expected: Intake | None = None
+    warehouse: Warehouse, feed: Feed, rows: DataFrame, intake: Intake | None = None, alone: bool = False
 ) -> tuple[Intake, StagingReport]:
     """Deduplicate and check the delivered `rows` of any number of deliveries, and write them.
 
-    An `expected` delivery that has no rows now loses those of any earlier attempt.
+    A given `intake` must cover them, and any of its deliveries that has no rows now loses those of
+    an earlier attempt. Staged `alone`, they also take the place of all other deliveries in staging.
     """
-    with persisted(classify_rows(rows, feed)) as classified:
-        return write_classified(warehouse, feed, classified, expected)
+    return write_classified(warehouse, feed, classify_rows(rows, feed), intake, alone)
 
 
 def write_classified(
-    warehouse: Warehouse, feed: Feed, classified: DataFrame, expected: Intake | None = None
+    warehouse: Warehouse, feed: Feed, classified: DataFrame, intake: Intake | None = None, alone: bool = False
 ) -> tuple[Intake, StagingReport]:
-    """Stage the rows without a `reason`, quarantine the rest and count both. This reads the rows three times."""
-    rows = with_lot(classified)
-    counts, found = materialize_with(
-        rows.groupBy(*without(feed.row_counts.columns, "rows")).agg(F.expr("count(*) AS rows")),
-        staged="coalesce(sum(IF(reason IS NULL, rows, 0)), 0)",
-        quarantined="coalesce(sum(IF(reason IS NULL, 0, rows)), 0)",
+    """Stage the rows without a `reason`, quarantine the rest and count both, computing them only once."""
+    rows, found = materialize_with(
+        with_lot(classified),
+        staged="count_if(reason IS NULL)",
+        quarantined="count(reason)",
         business_dates=day_set(f"IF(source = '{INCREMENT}', batch_date, NULL)"),
-        lots="collect_set(lot)",
+        **Intake.AGGREGATES,
     )
     report = StagingReport(found["staged"], found["quarantined"], parsed_days(found["business_dates"]))
-    intake = Intake(counts.select("delivery"), frozenset(found["lots"]))
-    replace = partial((intake | expected if expected else intake).replace, warehouse)
+    intake = intake or Intake.of(rows, found)
+    counts = rows.groupBy(*without(feed.row_counts.columns, "rows")).agg(F.expr("count(*) AS rows"))
+    replace = partial(intake.replace, warehouse)
+    stage = partial(warehouse.replace, partitions=intake.lots) if alone else replace
     concurrently(
         warehouse.spark,
-        partial(replace, feed.staging, rows.where("reason IS NULL") if report.staged else None),
+        partial(stage, feed.staging, rows.where("reason IS NULL") if report.staged else None),
         partial(replace, feed.quarantine, rows.where("reason IS NOT NULL") if report.quarantined else None),
-        partial(replace, feed.row_counts, counts if intake.lots else None),
+        partial(replace, feed.row_counts, counts if found["lots"] else None),
     )
+    discard(rows)
     log.info("%s: %d rows staged, %d quarantined", feed.name, report.staged, report.quarantined)
     return intake, report

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
-from math import log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +32,10 @@ HABITS = {
 # The last two let the model trust a customer's own average less when it rests on few visits.
 BASKETS = {"log_basket": "log_basket", "doubt": "1 / visits", "doubted_log_basket": "log_basket / visits"}
 
-# Rules of thumb, which stand where the history is too short to learn from.
-CHURN = Regression("churn", BINOMIAL, -log(HORIZON_DAYS), {**dict.fromkeys(HABITS, 0.0), "log_recency": 1.0})
-VISITS = Regression("visits", POISSON, 0.0, {**dict.fromkeys(HABITS, 0.0), "log_past_visits": 1.0})
-LOG_BASKET = Regression("log_basket", GAUSSIAN, 0.0, {**dict.fromkeys(BASKETS, 0.0), "log_basket": 1.0})
+# The names under which the models are saved.
+CHURN = "churn"
+VISITS = "visits"
+LOG_BASKET = "log_basket"
 
 
 def customer_visits(purchases: DataFrame) -> DataFrame:
@@ -65,14 +64,14 @@ def standing(visits: DataFrame, as_of: date) -> DataFrame:
 
 def fit_churn(warehouse: Warehouse, visits: DataFrame, cutoff: date) -> None:
     """Save a logistic model of buying nothing within the horizon."""
-    CHURN.fitted(_examples(visits, cutoff), F.col("next_visits") == 0).save(warehouse)
+    Regression.fit(CHURN, BINOMIAL, HABITS, _examples(visits, cutoff), F.col("next_visits") == 0).save(warehouse)
 
 
 def score_churn(warehouse: Warehouse, visits: DataFrame, as_of: date) -> DataFrame:
     """Each customer's `churn_probability`, and whether they `churned` as far as later `visits` tell."""
     return standing(visits, as_of).select(
         "customer_id",
-        Regression.load(warehouse, CHURN.name).prediction().alias("churn_probability"),
+        Regression.load(warehouse, CHURN).prediction().alias("churn_probability"),
         F.expr("next_visits = 0 AS churned"),
     )
 
@@ -82,15 +81,15 @@ def fit_value(warehouse: Warehouse, visits: DataFrame, cutoff: date) -> None:
     with persisted(_examples(visits, cutoff)) as examples:
         concurrently(
             warehouse.spark,
-            lambda: VISITS.fitted(examples, F.col("next_visits")).save(warehouse),
+            lambda: Regression.fit(VISITS, POISSON, HABITS, examples, F.col("next_visits")).save(warehouse),
             lambda: _fitted_basket(examples.where("next_spend > 0")).save(warehouse),
         )
 
 
 def score_value(warehouse: Warehouse, visits: DataFrame, as_of: date) -> DataFrame:
     """Each customer's `predicted_spend` for the horizon, between that of the horizon before and the actual one."""
-    expected_visits = F.least(Regression.load(warehouse, VISITS.name).prediction(), F.lit(HORIZON_DAYS))
-    basket = F.exp(Regression.load(warehouse, LOG_BASKET.name).prediction())
+    expected_visits = F.least(Regression.load(warehouse, VISITS).prediction(), F.lit(HORIZON_DAYS))
+    basket = F.exp(Regression.load(warehouse, LOG_BASKET).prediction())
     return standing(visits, as_of).select(
         "customer_id",
         "past_spend",
@@ -106,6 +105,6 @@ def _examples(visits: DataFrame, cutoff: date) -> DataFrame:
 def _fitted_basket(buyers: DataFrame) -> Regression:
     """Fitting logarithms tames freak amounts but aims at the median. Half the variance lifts it to the mean."""
     label = F.expr("ln(double(next_spend) / next_visits)")
-    model = LOG_BASKET.fitted(buyers, label)
+    model = Regression.fit(LOG_BASKET, GAUSSIAN, BASKETS, buyers, label)
     (variance,) = buyers.agg(F.var_pop(label - model.prediction())).first()
     return replace(model, intercept=round(model.intercept + (variance or 0.0) / 2, WEIGHT_DECIMALS))

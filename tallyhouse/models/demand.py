@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import units
 from tallyhouse.functions.times import days_from, week_start
+from tallyhouse.models.store import saved
 from tallyhouse.schemas import Table
 from tallyhouse.session import persisted
 from tallyhouse.warehouse import Warehouse
@@ -60,7 +61,7 @@ def forecast_demand(warehouse: Warehouse, weeks: DataFrame, cutoff: date, horizo
     """Each saved item's `forecast_units` for the `horizon` weeks after `cutoff`, beside their units in `weeks`."""
     first = _monday_after(cutoff)
     last = first + timedelta(weeks=horizon - 1)
-    forecasts = warehouse.read(ITEM_DEMAND).select(
+    forecasts = saved(warehouse, ITEM_DEMAND).select(
         "item_id", days_from(F.lit(first), F.lit(last), 7).alias("week_start"), F.expr("weekly_units AS forecast_units")
     )
     actual = weeks.where(F.col("week_start").between(first, last)).withColumnRenamed("units", "actual_units")

@@ -1,7 +1,8 @@
 """The models, ready to fit and score on a folder of Parquet tables.
 
-Each function saves its model in a new warehouse and scores from there. Where the stored sales
-reach past the cutoff, the true outcome stands beside the prediction, so the result is a backtest.
+Each function saves its model in the warehouse under `root`, or in a temporary one, and scores from
+there. With `fit` off it scores with the model saved earlier. Where the stored sales reach past the
+cutoff, the true outcome stands beside the prediction, so the result is a backtest.
 """
 
 from __future__ import annotations
@@ -22,52 +23,73 @@ from tallyhouse.warehouse import Warehouse
 CUTOFF = date(2024, 12, 1)
 
 
-def churn_prediction(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, folder: str, cutoff: date = CUTOFF, root: str | None = None, fit: bool = True
+) -> DataFrame:
     """Each customer's chance of buying nothing in the 90 days after `cutoff`."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, root)
     visits = materialize(customers.customer_visits(purchases(_sales(spark, folder))))
-    customers.fit_churn(warehouse, visits, cutoff)
+    if fit:
+        customers.fit_churn(warehouse, visits, cutoff)
     return customers.score_churn(warehouse, visits, cutoff)
 
 
-def customer_value_forecast(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+def customer_value_forecast(
+    spark: SparkSession, folder: str, cutoff: date = CUTOFF, root: str | None = None, fit: bool = True
+) -> DataFrame:
     """Each customer's expected spend in the 90 days after `cutoff`."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, root)
     visits = materialize(customers.customer_visits(purchases(_sales(spark, folder))))
-    customers.fit_value(warehouse, visits, cutoff)
+    if fit:
+        customers.fit_value(warehouse, visits, cutoff)
     return customers.score_value(warehouse, visits, cutoff)
 
 
-def customer_segments(spark: SparkSession, folder: str, as_of: date = PROFILE_DATE) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, folder: str, as_of: date = PROFILE_DATE, root: str | None = None, fit: bool = True
+) -> DataFrame:
     """Customers in five segments of similar recency, frequency and spend, from the lowest spend (0) up."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, root)
     profiles = materialize(purchase_profiles(purchases(_sales(spark, folder)), as_of))
-    segments.fit_segments(warehouse, profiles)
+    if fit:
+        segments.fit_segments(warehouse, profiles)
     return segments.assign_segments(warehouse, profiles)
 
 
-def item_recommendations(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+def item_recommendations(
+    spark: SparkSession, folder: str, cutoff: date = CUTOFF, root: str | None = None, fit: bool = True
+) -> DataFrame:
     """Ten items for each customer that they had not bought by `cutoff`, best first."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, root)
     bought = materialize(recommendations.bought_items(purchases(_sales(spark, folder)), cutoff))
-    recommendations.fit_tastes(warehouse, bought)
+    if fit:
+        recommendations.fit_tastes(warehouse, bought)
     return recommendations.recommend(warehouse, bought)
 
 
-def demand_forecast(spark: SparkSession, folder: str, cutoff: date = date(2025, 2, 2)) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, folder: str, cutoff: date = date(2025, 2, 2), root: str | None = None, fit: bool = True
+) -> DataFrame:
     """Each item's expected units in each of the four weeks after the Sunday `cutoff`."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, root)
     weeks = demand.weekly_units(purchases(_sales(spark, folder)))
-    demand.fit_demand(warehouse, weeks, cutoff)
+    if fit:
+        demand.fit_demand(warehouse, weeks, cutoff)
     return demand.forecast_demand(warehouse, weeks, cutoff)
 
 
 def refund_risk(
-    spark: SparkSession, folder: str, first: date = date(2025, 1, 1), last: date = date(2025, 1, 31)
+    spark: SparkSession,
+    folder: str,
+    first: date = date(2025, 1, 1),
+    last: date = date(2025, 1, 31),
+    root: str | None = None,
+    fit: bool = True,
 ) -> DataFrame:
     """The chance of a refund within 30 days for each purchase from `first` to `last`, learned from before `first`."""
-    warehouse, sales = Warehouse.scratch(spark), _sales(spark, folder)
-    refunds.fit_refund_risk(warehouse, sales, first - timedelta(days=1))
+    warehouse, sales = Warehouse.at(spark, root), _sales(spark, folder)
+    if fit:
+        refunds.fit_refund_risk(warehouse, sales, first - timedelta(days=1))
     return refunds.score_refund_risk(warehouse, sales, first, last)
 
 

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.models.store import saved
 from tallyhouse.operators.ordered import scan, scan_in_ranges, total_before
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.schemas import Table
@@ -53,7 +54,7 @@ def fit_tastes(warehouse: Warehouse, bought: DataFrame, tastes: int = TASTES, re
 
 def recommend(warehouse: Warehouse, bought: DataFrame, count: int = 10) -> DataFrame:
     """For each customer with a saved taste, its `count` best items that they have not `bought`."""
-    members, rankings = warehouse.read(CUSTOMER_TASTES), warehouse.read(TASTE_RANKINGS)
+    members, rankings = saved(warehouse, CUSTOMER_TASTES), saved(warehouse, TASTE_RANKINGS)
     with_taste = spread_join(bought.drop("times"), members, ["customer_id"], "inner")
     owned = spread_join(with_taste, rankings.drop("score"), ["item_id", "taste"], "inner").select("customer_id", "rank")
     counted = scan(owned, ["customer_id"], ["rank"], owned_above=total_before(F.lit(1)))

@@ -60,9 +60,9 @@ def fit_refund_risk(warehouse: Warehouse, sales: DataFrame, cutoff: date) -> Non
     (rate,) = known.selectExpr("(count_if(refunded) + 1) / (count(*) + 2)").first()
     warehouse.replace(TRACK_RECORDS, _track_records(known, rate))
 
-    weights = {**{f"{subject}_risk": 1.0 for subject in SUBJECTS}, **dict.fromkeys(OWN_FEATURES, 0.0)}
+    features = [*(f"{subject}_risk" for subject in SUBJECTS), *OWN_FEATURES]
     examples = _with_features(warehouse, known.where("NOT is_earlier"), "earlier_risk")
-    Regression(MODEL_NAME, BINOMIAL, _log_odds(rate), weights).fitted(examples, F.col("refunded")).save(warehouse)
+    Regression.fit(MODEL_NAME, BINOMIAL, features, examples, F.col("refunded")).save(warehouse)
 
 
 def score_refund_risk(warehouse: Warehouse, sales: DataFrame, first: date, last: date) -> DataFrame:

@@ -6,9 +6,9 @@ plain weights is an ordinary column expression.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -21,15 +21,14 @@ from tallyhouse.schemas import Table
 from tallyhouse.session import persisted
 from tallyhouse.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 BINOMIAL = "binomial"
 POISSON = "poisson"
 GAUSSIAN = "gaussian"
 
-MIN_EXAMPLES = 100
 # Just enough shrinkage to keep the weights finite where features repeat each other or separate the outcomes.
 RIDGE = 1e-3
+# A further pull towards zero that weighs as much as this many examples, and so fades as they grow in number.
+PRIOR_EXAMPLES = 1
 # Sums of doubles depend on how the rows are partitioned. Weights cut to this many decimals do not.
 WEIGHT_DECIMALS = 6
 
@@ -51,18 +50,20 @@ class Regression:
     intercept: float
     weights: Mapping[str, float]
 
-    def fitted(self, examples: DataFrame, label: Column) -> Regression:
-        """This model with its weights learned from `examples`, or unchanged if they have nothing to teach."""
-        features = sorted(self.weights)
+    @classmethod
+    def fit(cls, name: str, family: str, features: Collection[str], examples: DataFrame, label: Column) -> Regression:
+        """Learn from any number of `examples`. Labels that are all alike give no feature any weight."""
+        features = sorted(features)
         vector = array_to_vector(F.array(*features)).alias("features")
         with persisted(examples.select(vector, label.cast("double").alias("label"))) as rows:
-            count, varies = rows.selectExpr("count(*)", "min(label) < max(label)").first()
-            if count < MIN_EXAMPLES or not varies:
-                log.warning("%s keeps its starting weights: %d examples are too few or all alike", self.name, count)
-                return self
-            model = GeneralizedLinearRegression(family=self.family, regParam=RIDGE).fit(rows)
-        intercept, *weights = (round(float(value), WEIGHT_DECIMALS) for value in (model.intercept, *model.coefficients))
-        return replace(self, intercept=intercept, weights=dict(zip(features, weights, strict=True)))
+            count, total, varies = rows.selectExpr("count(*)", "sum(label)", "min(label) < max(label)").first()
+            if varies:
+                model = GeneralizedLinearRegression(family=family, regParam=RIDGE + PRIOR_EXAMPLES / count).fit(rows)
+                learned = [model.intercept, *model.coefficients]
+            else:
+                learned = [_lone_intercept(family, count, total or 0.0), *[0.0] * len(features)]
+        intercept, *weights = (round(float(value), WEIGHT_DECIMALS) for value in learned)
+        return cls(name, family, intercept, dict(zip(features, weights, strict=True)))
 
     def prediction(self) -> Column:
         """The expected label of a row that has the feature columns."""
@@ -82,3 +83,10 @@ class Regression:
         if not rows:
             raise MissingModel(name)
         return cls(name, rows[0].family, rows[0].intercept, {row.feature: row.weight for row in rows})
+
+
+def _lone_intercept(family: str, count: int, total: float) -> float:
+    """The intercept for the mean label. Half an event each way keeps it finite where the solver's would run away."""
+    if family == BINOMIAL:
+        return math.log((total + 0.5) / (count - total + 0.5))
+    return math.log((total + 0.5) / (count + 1)) if family == POISSON else total / max(count, 1)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import literal_rows
+from tallyhouse.models.store import saved
 from tallyhouse.schemas import Table, without
 from tallyhouse.warehouse import Warehouse
 
@@ -42,8 +43,8 @@ def fit_segments(warehouse: Warehouse, profiles: DataFrame, count: int = 5) -> N
 
 
 def assign_segments(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
-    """The purchase `profiles` with the saved `segment` whose centre is nearest, or null if none is saved."""
-    return profiles.withColumn("segment", _nearest(warehouse.read(SEGMENTS).drop("customers").collect()))
+    """The purchase `profiles` with the saved `segment` whose centre is nearest, or null if none was found."""
+    return profiles.withColumn("segment", _nearest(saved(warehouse, SEGMENTS).drop("customers").collect()))
 
 
 def _centres(profiles: DataFrame, spreads: Sequence[float], count: int) -> list[list[float]]:

@@ -45,14 +45,15 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int | None =
         if size > 1 and (size == max_size or tally["sets"] <= size):
             break
         members = spread_join(found, frequent.drop("baskets"), ["prefix", "item"], "left_semi")
+        if size > 1:
+            # Candidates are paired once to count them and once more here, so that only frequent sets are written.
+            members = materialize(members)
         if has_wide:
             widths = members.groupBy(*_GROUP).agg(F.count("*").alias("width"))
             wide, tally = materialize_with(widths.where(F.col("width") > NARROW_BASKET), baskets="count(*)")
             has_wide = tally["baskets"] > 0
         pairs = _pair_holding_back(members, wide, min_baskets) if has_wide else _pair_directly(members)
         found = pairs.selectExpr("array_append(prefix, item) AS prefix", "basket", "partner AS item")
-        if size + 1 != max_size:
-            found = materialize(found)
     return levels
 
 

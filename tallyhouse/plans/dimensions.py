@@ -47,12 +47,12 @@ def new_members(orders: DataFrame, dimension: Dimension, known_ids: DataFrame) -
     spellings = orders.groupBy(member, "delivery", "source", "load_order", *dimension.names).agg(
         F.expr("min(row_no) AS row_no"), *(F.expr(f"max({name}) AS {name}") for name in ("batch_date", *others))
     )
+    spellings = spellings.join(narrowed(known_ids, member, orders), member, "left_anti")
     by_arrival = ", ".join([*ARRIVAL, *without(LINEAGE, *ARRIVAL), *dimension.names, *others])
     spelling = f"struct({', '.join(dimension.names)})"
-    members = spellings.groupBy(member).agg(
+    unseen = spellings.groupBy(member).agg(
         F.expr(f"min(struct({by_arrival})) AS earliest"), F.expr(f"min({spelling}) != max({spelling}) AS is_disputed")
     )
-    unseen = members.join(narrowed(known_ids, member, orders), member, "left_anti")
     if dimension.table.key:
         return unseen.selectExpr(member, "is_disputed", "earliest.*")
     first_deliveries = unseen.selectExpr(member, "is_disputed", "earliest.delivery", "earliest.source")

@@ -19,6 +19,8 @@ from tallyhouse.schemas import ARRIVAL, INCREMENT, LINEAGE, MONEY, SALE_KEY, SAL
 OTHER_DAY = "other_day"
 NO_CALENDAR_DAY = "no_calendar_day"
 SUPERSEDED = "superseded"
+KEY_TAKEN = "key_taken"
+SKIP_REASONS = (OTHER_DAY, NO_CALENDAR_DAY, SUPERSEDED, KEY_TAKEN)
 
 # The sale key of an order, whether or not the calendar has its day.
 DAY_KEY = ("customer_id", "item_id", "city_id", "sale_day")
@@ -67,11 +69,18 @@ def winning_sales(orders: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def classify_sales(orders: DataFrame, calendar: DataFrame) -> DataFrame:
-    """All staged `orders` as sales with a `reason`: null for the winners, else why it is not loaded."""
+    """All staged `orders` as sales with a `reason`: null for the winners, else why it is not loaded.
+
+    An order that has a reason keeps it. `rivals` counts the orders that competed for its key.
+    """
     arrival = f"struct({', '.join(ARRIVAL)})"
     last_arrival = F.expr(f"max(IF(reason IS NULL, {arrival}, NULL))")
     rivals = over_groups(
-        _candidates(orders, calendar), DAY_KEY, keys_like=orders.withColumn("sale_day", day_of()), _last=last_arrival
+        _candidates(orders, calendar),
+        DAY_KEY,
+        keys_like=orders.withColumn("sale_day", day_of()),
+        _last=last_arrival,
+        rivals=F.expr("count_if(reason IS NULL)"),
     )
     reason = F.expr(f"coalesce(reason, IF({arrival} = _last, NULL, '{SUPERSEDED}'))")
     return rivals.withColumn("reason", reason).drop("_last")
@@ -134,5 +143,6 @@ def purchases(sales: DataFrame) -> DataFrame:
 
 def _candidates(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     dated = with_date_id(orders, calendar)
-    judged = dated.withColumns({"payment_amount": signed("payment_amount"), "reason": skip_reason()})
+    reason = F.coalesce("reason", skip_reason()) if "reason" in orders.columns else skip_reason()
+    judged = dated.withColumns({"payment_amount": signed("payment_amount"), "reason": reason})
     return judged.selectExpr(*LINEAGE, "sale_day", *SALE_KEY, *SALE_MEASURES, "reason")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.picking import first_rows
 from tallyhouse.operators.skew import over_groups
-from tallyhouse.schemas import EXPORT, INCREMENT, Feed
+from tallyhouse.schemas import EXPORT, INCREMENT, STREAM, Feed
 
 REPEATED = "repeated"
 EXPORT_LOTS = 8
@@ -68,12 +68,13 @@ def rejection(feed: Feed) -> Column:
 def with_lot(rows: DataFrame) -> DataFrame:
     """Add `lot`, the partition that keeps the row's delivery.
 
-    Increments share that of their business date and exports one of a few, so that many small runs
-    make no more folders than there are days. Any other delivery, such as a micro-batch, has its own.
+    Increments share that of their business date, as do micro-batches, and exports one of a few, so
+    that folders grow with the days however many runs there are. Any other source has one in all.
     """
     return rows.selectExpr(
         "*",
-        f"""CASE WHEN source NOT IN ('{EXPORT}', '{INCREMENT}') THEN delivery
+        f"""CASE WHEN source = '{STREAM}' THEN concat_ws('-', source, batch_date)
+                 WHEN source NOT IN ('{EXPORT}', '{INCREMENT}') THEN source
                  WHEN source = '{INCREMENT}' AND batch_date IS NOT NULL THEN string(batch_date)
                  ELSE source || '-' || pmod(hash(delivery), {EXPORT_LOTS})
             END AS lot""",

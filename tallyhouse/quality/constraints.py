@@ -61,10 +61,9 @@ def bad_references(rows: DataFrame, dimensions: Mapping[str, DataFrame], table_n
     return unknown.selectExpr(f"array({rules})[place] AS rule", "string(id) AS value")
 
 
-def sale_violations(sales: DataFrame, read: ReadTable) -> list[DataFrame]:
-    """The rules that `sales` must meet to enter the fact, against the dimensions that `read` returns."""
-    dimensions = {table.key[0]: read(table) for table in REFERENCED_BY_SALES}
-    return [bad_keys(sales, SALES.key, SALES.name), bad_references(sales, dimensions, SALES.name)]
+def bad_sale_references(sales: DataFrame, read: ReadTable) -> DataFrame:
+    """`bad_references` of `sales`, against the dimensions that `read` returns."""
+    return bad_references(sales, {table.key[0]: read(table) for table in REFERENCED_BY_SALES}, SALES.name)
 
 
 def mart_violations(read: ReadTable) -> list[DataFrame]:
@@ -73,7 +72,8 @@ def mart_violations(read: ReadTable) -> list[DataFrame]:
     return [
         *(bad_keys(read(table), table.key, table.name) for table in (*REFERENCED_BY_SALES, RETENTION)),
         bad_keys(sales, ["id"], SALES.name),
-        *sale_violations(sales, read),
+        bad_keys(sales, SALES.key, SALES.name),
+        bad_sale_references(sales, read),
         bad_references(read(RETENTION), {"item_id": read(ITEMS)}, RETENTION.name),
     ]
 

@@ -1,44 +1,65 @@
-"""Whether an increment's orders still look like the history, as after a change of currency or time zone they do not."""
+"""Whether an increment's orders still look like the history, as after a change of currency or time zone they do not.
+
+Another currency or unit moves the mean logarithm of prices or quantities. Another time zone turns
+the mean direction of the checkouts on the clock's face. Both are held against what chance moves.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Every feature falls into a few dozen bands at most, however many orders there are. Null is a band too.
-BANDS = {
-    "price_octave": "floor(log2(payment_amount) + 0.5)",
-    "quantity_octave": "floor(log2(quantity) + 0.5)",
-    "hour": "hour(date_time)",
-}
-# The share of an increment's orders that may move to other bands, on top of what chance moves.
-TOLERATED_SHIFT = 0.1
+from tallyhouse.operators.picking import narrowed
+from tallyhouse.operators.skew import spread_join
+
+# The shifts that are no cause for alarm however sure they are: about 3% in amounts, and a quarter of an hour.
+TOLERATED_SHIFTS = {"price": 0.03, "quantity": 0.03, "time_of_day": 0.25}
+STANDARD_ERRORS = 3
 
+_HOURS_PER_RADIAN = "12 / pi()"
 
-def feature_drift(increments: DataFrame, history: DataFrame, tolerated: float = TOLERATED_SHIFT) -> DataFrame:
-    """Per `batch_date` and feature, the `shift` from `history` and whether that counts as `drifted`.
 
-    The shift is the total variation distance: the share of orders that would have to change their
-    band for the two distributions to agree. By chance alone it stays under √(bands / orders).
+def feature_drift(
+    increments: DataFrame, history: DataFrame, tolerated: Mapping[str, float] = TOLERATED_SHIFTS
+) -> DataFrame:
+    """Per `batch_date` and feature: its `observations`, the `shift` from `history` and its `standard_error`.
+
+    The shift of `price` and `quantity` is the logarithm of the factor by which positive values have
+    changed, and that of `time_of_day` is in hours from -12 to 12. A feature has `drifted` if it is
+    beyond the `tolerated` shift by `STANDARD_ERRORS`. One that either side never has is left out,
+    and so are the orders of the history that an increment sends again.
     """
-    usual = _band_shares(history).selectExpr("feature", "band AS usual_band", "share AS usual_share")
-    seen = _band_shares(increments, "batch_date")
-    same_band = (F.col("seen.feature") == F.col("usual.feature")) & F.expr("band <=> usual_band")
-    return (
-        seen.alias("seen")
-        .join(F.broadcast(usual.alias("usual")), same_band, "left")
-        .groupBy("batch_date", "seen.feature")
-        .agg(
-            F.expr("sum(orders) AS orders"),
-            F.expr("count(*) AS bands"),
-            F.expr("sum(greatest(share - coalesce(usual_share, 0), 0)) AS shift"),
-        )
-        .withColumn("drifted", F.expr(f"shift > {tolerated} + sqrt(bands / orders)"))
+    fresh = spread_join(increments, narrowed(history, "uniq_id", increments).distinct(), ["uniq_id"], "left_anti")
+    usual = _means(history)
+    usual = usual.toDF("feature", *(f"usual_{name}" for name in usual.columns[1:]))
+    turn = "atan2(y * usual_x - x * usual_y, x * usual_x + y * usual_y)"
+    # If nothing has changed, single observations scatter as those of the history do.
+    turn_spread = f"try_divide(sqrt(0.5), hypot(usual_x, usual_y)) * {_HOURS_PER_RADIAN}"
+    spread = f"IF(y IS NULL, sqrt(usual_variance), {turn_spread})"
+    both = _means(fresh, "batch_date").join(F.broadcast(usual), "feature")
+    shifts = both.selectExpr(
+        "batch_date",
+        "feature",
+        "observations",
+        f"IF(y IS NULL, x - usual_x, {turn} * {_HOURS_PER_RADIAN}) AS shift",
+        f"{spread} * sqrt(1 / observations + 1 / usual_observations) AS standard_error",
     )
+    limits = F.create_map(*(F.lit(part) for entry in tolerated.items() for part in entry))
+    is_beyond = F.abs("shift") > limits[F.col("feature")] + STANDARD_ERRORS * F.col("standard_error")
+    figures = {name: F.round(name, 6) for name in ("shift", "standard_error")}
+    return shifts.withColumns({**figures, "drifted": is_beyond.eqNullSafe(True)})
 
 
-def _band_shares(orders: DataFrame, *by: str) -> DataFrame:
-    cells = ", ".join(f"'{feature}', bigint({band})" for feature, band in BANDS.items())
-    banded = orders.selectExpr(*by, f"stack({len(BANDS)}, {cells}) AS (feature, band)")
-    counts = banded.groupBy(*banded.columns).agg(F.count("*").alias("orders"))
-    return counts.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy(*by, "feature")))
+def _means(orders: DataFrame, *by: str) -> DataFrame:
+    """Per feature, the mean logarithm as `x`, or the mean point (`x`, `y`) on the clock's face."""
+    logarithms = orders.selectExpr(
+        *by, "stack(2, 'price', ln(payment_amount), 'quantity', ln(quantity)) AS (feature, x)", "double(NULL) AS y"
+    )
+    # The lines of a checkout share their time, so they are one observation of it.
+    checkouts = orders.select(*by, "customer_id", "date_time").distinct()
+    angle = f"(hour(date_time) + minute(date_time) / 60) / ({_HOURS_PER_RADIAN})"
+    points = logarithms.union(checkouts.selectExpr(*by, "'time_of_day'", f"cos({angle})", f"sin({angle})"))
+    measures = ["count(*) AS observations", "avg(x) AS x", "avg(y) AS y", "var_pop(x) AS variance"]
+    return points.where("x IS NOT NULL").groupBy(*by, "feature").agg(*map(F.expr, measures))

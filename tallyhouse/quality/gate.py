@@ -12,8 +12,8 @@ from tallyhouse.operators.picking import first_rows
 from tallyhouse.plans.calendar import with_date_id
 from tallyhouse.plans.dimensions import CUSTOMER, ITEM, Dimension
 from tallyhouse.plans.sales import DAY_KEY, is_due
-from tallyhouse.plans.staging import copy_key, length_rules, null_rules
-from tallyhouse.schemas import ORDERS
+from tallyhouse.plans.staging import REPEATED, classify_rows, copy_key, length_rules, null_rules
+from tallyhouse.schemas import ORDERS, Feed
 from tallyhouse.scratch import materialize
 
 BATCH = ["delivery", "batch_date"]
@@ -60,6 +60,12 @@ def require_clean(orders: DataFrame, calendar: DataFrame, customers: DataFrame,
         raise BatchRefused(f"{refused.delivery}: {faults}")
 
 
+def require_stageable(rows: DataFrame, feed: Feed) -> None:
+    """Raise `BatchRefused` if staging would reject any of the feed's `rows` for more than being a copy."""
+    if rejected := classify_rows(rows, feed).where(F.col("reason") != REPEATED).first():
+        raise BatchRefused(f"{rejected.delivery}: {rejected.reason} in {feed.name}")
+
+
 def _name_conflicts(kept: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:
     """One row per new member that a delivery spells in several ways."""
     member = dimension.id_column

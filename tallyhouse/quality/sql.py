@@ -85,25 +85,34 @@ DELIVERY_COLUMN_PROFILE = f"""
     GROUP BY batch_date, column_name"""
 
 DELIVERY_DRIFT = f"""
-    WITH shares AS (
-        SELECT batch_date, feature, band, count(*) AS orders,
-            count(*) / sum(count(*)) OVER (PARTITION BY batch_date, feature) AS part
+    WITH fresh AS (
+        SELECT * FROM {DELIVERED_ORDERS} AS sent
+        WHERE batch_date IS NULL OR NOT EXISTS (FROM user_order_log AS known WHERE known.uniq_id = sent.uniq_id)
+    ), amounts AS (
+        SELECT batch_date, feature, count(*) AS n, avg(ln(amount)) AS mean, var_pop(ln(amount)) AS variance
+        FROM (SELECT batch_date, payment_amount::DOUBLE AS price, quantity::DOUBLE AS quantity FROM fresh)
+            UNPIVOT (amount FOR feature IN (price, quantity))
+        WHERE amount > 0 GROUP BY ALL
+    ), clocks AS (
+        SELECT batch_date, count(*) AS n, atan2(avg(sin(angle)), avg(cos(angle))) * 12 / pi() AS peak,
+            0.5 / (avg(sin(angle)) ** 2 + avg(cos(angle)) ** 2) AS variance
         FROM (
-            SELECT batch_date, hour(date_time)::DOUBLE AS "hour",
-                round(log2(CASE WHEN payment_amount > 0 THEN payment_amount END)) AS price_octave,
-                round(log2(CASE WHEN quantity > 0 THEN quantity END)) AS quantity_octave
-            FROM {DELIVERED_ORDERS}
-        ) UNPIVOT INCLUDE NULLS (band FOR feature IN ("hour", price_octave, quantity_octave))
-        GROUP BY batch_date, feature, band
+            SELECT DISTINCT batch_date, customer_id, date_time,
+                (60 * hour(date_time) + minute(date_time)) * pi() / 720 AS angle
+            FROM fresh WHERE date_time IS NOT NULL
+        ) GROUP BY ALL
+    ), shifts AS (
+        SELECT seen.batch_date, feature, seen.n, seen.mean - usual.mean AS moved, 0.03 AS tolerated,
+            sqrt(usual.variance / seen.n + usual.variance / usual.n) AS noise
+        FROM amounts AS seen JOIN (FROM amounts WHERE batch_date IS NULL) AS usual USING (feature)
+        UNION ALL
+        SELECT seen.batch_date, 'time_of_day', seen.n, (seen.peak - usual.peak + 36) % 24 - 12, 0.25,
+            sqrt(usual.variance / seen.n + usual.variance / usual.n) * 12 / pi()
+        FROM clocks AS seen JOIN clocks AS usual ON usual.batch_date IS NULL
     )
-    SELECT *, shift > 0.1 + sqrt(bands / orders) AS drifted
-    FROM (
-        SELECT seen.batch_date, seen.feature, sum(seen.orders)::BIGINT AS orders, count(*) AS bands,
-            sum(seen.part - least(seen.part, coalesce(usual.part, 0))) AS shift
-        FROM shares AS seen LEFT JOIN shares AS usual
-            ON usual.batch_date IS NULL AND usual.feature = seen.feature AND usual.band IS NOT DISTINCT FROM seen.band
-        WHERE seen.batch_date IS NOT NULL GROUP BY ALL
-    )"""
+    SELECT batch_date, feature, n AS observations, round(moved, 6) AS shift, round(noise, 6) AS standard_error,
+        abs(moved) > tolerated + 3 * noise AS drifted
+    FROM shifts WHERE batch_date IS NOT NULL"""
 
 STRICT_BATCH_GATE = f"""
     WITH kept AS (

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import revenue, total
@@ -113,18 +113,20 @@ def repurchase_gaps(purchases: DataFrame) -> DataFrame:
     )
 
 
-def second_purchase_curves(purchases: DataFrame, as_of: date) -> DataFrame:
+def second_purchase_curves(purchases: DataFrame, as_of: date | None = None) -> DataFrame:
     """For each month's first-time customers, the share who have bought again after so many `days`.
 
     This is the Kaplan-Meier estimate: a customer who has not come back by `as_of` counts only for
-    the days that they have had, so a young cohort does not look worse than an old one.
+    the days that they have had, so a young cohort does not look worse than an old one. By default
+    that is the day of the latest purchase, so that all of them count.
     """
-    visits = purchases.where(F.col("sale_day") <= as_of).select("customer_id", "sale_day").distinct()
+    last_day = F.lit(as_of) if as_of else _last_day(purchases)
+    visits = purchases.where(F.col("sale_day") <= last_day).select("customer_id", "sale_day").distinct()
     first_two = top_rows(visits, ["customer_id"], ["sale_day"], 2, "visit")
     second_day = F.max(F.expr("IF(visit = 2, sale_day, NULL)"))
     waits = first_two.groupBy("customer_id").agg(
         month_start(F.min("sale_day")).alias("cohort_month"),
-        F.datediff(F.coalesce(second_day, F.lit(as_of)), F.min("sale_day")).alias("days"),
+        F.datediff(F.coalesce(second_day, last_day), F.min("sale_day")).alias("days"),
         second_day.isNotNull().alias("has_returned"),
     )
     steps = waits.groupBy("cohort_month", "days").agg(
@@ -141,7 +143,8 @@ def revenue_bridge(purchases: DataFrame) -> DataFrame:
     """How each month's purchase revenue follows from the month before, by what its customers did.
 
     `previous_revenue` plus the gains from `new`, `returned` and `grown` customers, less the losses
-    from `shrunk` and `lapsed` ones, is `revenue`. A month is listed if it or the one before has a purchase.
+    from `shrunk` and `lapsed` ones, is `revenue`. A month is listed if it or the one before has a
+    purchase, up to the last that has one: nobody has lapsed in a month that the data does not reach.
     """
     months = purchases.groupBy("customer_id", month_start("sale_day").alias("month_start"))
     in_order = Window.partitionBy("customer_id").orderBy("month_start")
@@ -166,4 +169,10 @@ def revenue_bridge(purchases: DataFrame) -> DataFrame:
         standing.withColumn("is_next", F.expr("explode(array(false, true))"))
         .groupBy(F.expr("add_months(month_start, int(is_next)) AS month_start"))
         .agg(*(total(F.expr(amount)).alias(name) for name, amount in flows.items()))
+        .where(F.col("month_start") <= _last_day(purchases))
     )
+
+
+def _last_day(purchases: DataFrame) -> Column:
+    (day,) = purchases.selectExpr("string(max(sale_day))").first()
+    return F.lit(day).cast("date")

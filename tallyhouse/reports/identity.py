@@ -7,6 +7,7 @@ links chain. A group of n namesakes makes n - 1 links, never pairs.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -20,10 +21,8 @@ from tallyhouse.session import shuffle_partitions
 
 DETAILS = ["first_name", "last_name", "city_id"]
 
-# In a shorter name, one other letter is more likely another name than a typo.
-MIN_LETTERS_FOR_TYPO = 5
-# An account used under more names than this, such as the guest checkout, is not one person's.
-MAX_NAMES_OF_A_PERSON = 20
+# One typo leaves this share of a whole name intact if it has seven letters or more.
+MIN_SIMILARITY = 0.85
 
 
 def distinct_sightings(*tables: DataFrame) -> DataFrame:
@@ -38,21 +37,25 @@ def exact_clusters(sightings: DataFrame) -> DataFrame:
     return _clusters(sightings.select("customer_id").distinct(), links)
 
 
-def fuzzy_clusters(sightings: DataFrame) -> DataFrame:
+def fuzzy_clusters(
+    sightings: DataFrame, shared_accounts: Collection[int] = (), min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
     """Like `exact_clusters`, but names match across case, spacing, accents and one typo in either name.
 
-    An account that many people share is marked `is_shared` and stays alone, as it would otherwise
-    chain them all into one person.
+    Two spellings a typo apart have a similarity of 1 - 1/n, for the n letters of the shorter's first
+    and last name together, and match if that reaches `min_similarity`. The `shared_accounts`, such as
+    a guest checkout, are marked `is_shared` and stay alone, as they would chain their users into one.
     """
     folded = sightings.withColumns({name: folded_name(name) for name in ("first_name", "last_name")})
     folded = materialize(folded.distinct())
-    is_shared = F.count_distinct("first_name", "last_name") > MAX_NAMES_OF_A_PERSON
-    accounts = materialize(folded.groupBy("customer_id").agg(is_shared.alias("is_shared")))
-    shared = materialize(accounts.where("is_shared").select("customer_id"))
-    personal = spread_join(folded.dropna(), shared, ["customer_id"], "left_anti")
+    is_shared = F.col("customer_id").isin(list(shared_accounts))
+    accounts = folded.select("customer_id", is_shared.alias("is_shared")).distinct()
+    personal = folded.dropna().where(~is_shared)
     namesakes = materialize(over_groups(personal, DETAILS, keys_like=folded, parent=F.min("customer_id")))
     same_name = namesakes.selectExpr("customer_id AS node", "parent")
-    return _clusters(accounts, same_name.union(_typo_links(namesakes.where("customer_id = parent"))))
+    survives_typo = 1 - 1 / F.char_length(F.concat("first_name", "last_name")) >= min_similarity
+    typo_links = _typo_links(namesakes.where("customer_id = parent").where(survives_typo))
+    return _clusters(accounts, same_name.union(typo_links))
 
 
 def by_person(rows: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def _typo_links(names: DataFrame) -> DataFrame:
         "customer_id",
         """stack(2, xxhash64(city_id, 'last', last_name), first_name,
                     xxhash64(city_id, 'first', first_name), last_name) AS (block, varied)""",
-    ).where(F.char_length("varied") >= MIN_LETTERS_FOR_TYPO)
+    )
     rivals = over_groups(halves, ["block"], names=F.count("*")).where("names > 1")
     # Each name makes dozens of patterns, so the names are spread over more tasks than their size asks for.
     patterns = (

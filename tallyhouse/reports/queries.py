@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,14 @@ from tallyhouse.warehouse import Warehouse
 PROFILE_DATE = date(2025, 3, 16)
 
 
-def sales_star_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact joined to all its dimensions, written by month as one wide table for reporting tools."""
+def sales_star_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The fact joined to all its dimensions, written by month as one wide table for reporting tools.
+
+    It replaces any earlier export in the warehouse under `root`.
+    """
     data = Dataset(spark, folder)
     wide = revenue.sales_star(*(data.read(table) for table in (SALES, CALENDAR, CITIES, CUSTOMERS, ITEMS)))
-    return Warehouse.scratch(spark).publish(revenue.SALES_STAR, wide).drop(revenue.SALES_STAR.partition)
+    return Warehouse.at(spark, root).publish(revenue.SALES_STAR, wide).drop(revenue.SALES_STAR.partition)
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +110,7 @@ def repurchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return customers.repurchase_gaps(purchases(_sales(spark, folder)))
 
 
-def second_purchase_curves(spark: SparkSession, folder: str, as_of: date = PROFILE_DATE) -> DataFrame:
+def second_purchase_curves(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """How quickly each month's first-time customers buy a second time, fairly also for recent months."""
     return customers.second_purchase_curves(purchases(_sales(spark, folder)), as_of)
 
@@ -152,14 +156,14 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.exact_clusters(_sightings(spark, folder))
 
 
-def fuzzy_customer_matching(spark: SparkSession, folder: str) -> DataFrame:
+def fuzzy_customer_matching(spark: SparkSession, folder: str, shared_accounts: Collection[int] = ()) -> DataFrame:
     """Accounts grouped into people although their names differ by case, spacing, Unicode form or a typo."""
-    return identity.fuzzy_clusters(_sightings(spark, folder))
+    return identity.fuzzy_clusters(_sightings(spark, folder), shared_accounts)
 
 
-def cohort_retention_by_person(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention_by_person(spark: SparkSession, folder: str, shared_accounts: Collection[int] = ()) -> DataFrame:
     """`cohort_retention` of people rather than accounts: buying under a second account is coming back."""
-    people = identity.fuzzy_clusters(_sightings(spark, folder))
+    people = identity.fuzzy_clusters(_sightings(spark, folder), shared_accounts)
     return customers.monthly_cohorts(identity.by_person(purchases(_sales(spark, folder)), people))
 
 

@@ -209,8 +209,8 @@ REPURCHASE_INTERVALS = f"""
 SECOND_PURCHASE_CURVES = f"""
     WITH waits AS (
         SELECT min(month_start) AS cohort_month, count(DISTINCT sale_day) > 1 AS came_back,
-            (coalesce(list_sort(list(DISTINCT sale_day))[2], DATE '2025-03-16') - min(sale_day))::INT AS waited
-        FROM {PURCHASES} WHERE sale_day <= '2025-03-16' GROUP BY customer_id
+            (coalesce(list_sort(list(DISTINCT sale_day))[2], max(last_day)) - min(sale_day))::INT AS waited
+        FROM (SELECT *, max(sale_day) OVER () AS last_day FROM {PURCHASES}) GROUP BY customer_id
     )
     SELECT *, 1 - product(1 - returned / waiting) OVER (PARTITION BY cohort_month ORDER BY "days") AS returned_share
     FROM (
@@ -234,6 +234,7 @@ CUSTOMER_REVENUE_BRIDGE = f"""
     FROM spent FULL JOIN (
         SELECT customer_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, spend AS earlier FROM spent
     ) USING (customer_id, month_start)
+    WHERE month_start <= (SELECT max(month_start) FROM spent)
     GROUP BY ALL"""
 
 ACTIVITY_SESSION_CONVERSION = f"""

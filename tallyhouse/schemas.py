@@ -220,7 +220,7 @@ RETENTION = Table(
     partition="period_name",
 )
 
-# The staged orders that made no sale. `delivery` and `row_no` lead back to their rows in staging.
+# The staged orders that made no sale. `delivery` and `row_no` lead back to their delivered rows.
 SKIPPED_SALES = Table(
     "quarantine",
     "f_sales",
@@ -228,6 +228,21 @@ SKIPPED_SALES = Table(
     partition="lot",
 )
 
+# What is kept of the increments' orders once staging has moved on, to find those that came on another day.
+INCREMENT_ORDERS = Table(
+    "ops",
+    "increment_orders",
+    {**LINEAGE, **without(ORDERS.columns, "city_name", "first_name", "last_name", "item_name"), **LOT},
+    partition="lot",
+)
+# The files that each delivery had to bring.
+DELIVERY_FILES = Table(
+    "ops",
+    "delivery_files",
+    {**without(LINEAGE, *ARRIVAL), "feed": "string", "file_name": "string", "is_missing": "boolean", **LOT},
+    partition="lot",
+)
+
 # The highest sale id given out, so that finding an unused one does not scan the fact.
 SALE_ID_MARK = Table("ops", "sale_id_mark", {"last_id": "bigint"})
 LOAD_LOG = Table(

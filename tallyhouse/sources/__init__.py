@@ -22,6 +22,9 @@ class Deliveries(Protocol):
         A source that can fail to read a row adds the column `reason`, which is null for the others.
         """
 
+    def required_files(self, source: str | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """For the same deliveries, the files that each has to bring, with the columns of `DELIVERY_FILES` but `lot`."""
+
 
 def open_deliveries(
     spark: SparkSession, folder: str, run_id: str | None = None, business_date: date | None = None
@@ -32,5 +35,5 @@ def open_deliveries(
         return LineTable(lines if run_id is None else lines.where(lines.run_id == run_id))
     tables = folder if run_id is None else f"{folder}/{run_id}"
     if FileSystem(spark, tables).glob(f"{glob_literal(tables)}/{ORDERS.name}*.parquet"):
-        return Dataset(spark, tables)
+        return Dataset(spark, tables, may_lack_feeds=True)
     return RunFolders(spark, folder, run_id, business_date)

@@ -20,13 +20,19 @@ from tallyhouse.schemas import EXPORT, FEEDS, INCREMENT, LINEAGE, Feed
 from tallyhouse.scratch import materialize
 
 FILE = ["delivery", "file_name"]
+RUN = ["delivery", "source", "batch_date"]
+KNOWN_FILES = [name for feed in FEEDS for name in feed.files]
 
 
 @dataclass(frozen=True)
 class LineTable:
-    """Run folders archived as a table with one row per line, whose `line_id` orders them all."""
+    """Run folders archived as a table with one row per line, whose `line_id` orders them all.
+
+    An archive cannot show a folder without lines, so the runs that were sent may be `announced` by their `RUN` columns.
+    """
 
     table: DataFrame
+    announced: DataFrame | None = None
 
     def lines(self) -> DataFrame:
         return self.table.selectExpr(
@@ -41,10 +47,30 @@ class LineTable:
 
     def rows(self, feed: Feed, source: str | None = None, days: Collection[date] | None = None) -> DataFrame:
         """The feed's rows with their lineage: all, those of one `source`, or the increments of `days`."""
-        lines = self.lines().where(F.col("file_name").isin(feed.files))
-        if days is not None:
-            source, lines = INCREMENT, lines.where(F.col("batch_date").isin(list(days)))
-        return parse_lines(lines if source is None else lines.where(F.col("source") == source), feed)
+        return parse_lines(self._lines_of(feed.files, source, days), feed)
+
+    def required_files(self, source: str | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """The files that the same deliveries have to bring. A folder without any of them is no delivery."""
+        present = self._lines_of(KNOWN_FILES, source, days).select(*RUN, "file_name")
+        if self.announced is not None:
+            present = present.unionByName(_chosen(self.announced, source, days), allowMissingColumns=True)
+        return required_files(present)
+
+    def _lines_of(self, files: list[str], source: str | None, days: Collection[date] | None) -> DataFrame:
+        return _chosen(self.lines().where(F.col("file_name").isin(files)), source, days)
+
+
+def required_files(present: DataFrame) -> DataFrame:
+    """For each run among the `present` files, those that it has to bring: `feed`, `file_name` and `is_missing`."""
+
+    def listed(files: list[tuple[str, str]]) -> Column:
+        return F.array(*(F.struct(F.lit(feed).alias("feed"), F.lit(file).alias("file_name")) for feed, file in files))
+
+    of_export = listed([(feed.name, feed.export_file) for feed in FEEDS])
+    of_increment = listed([(feed.name, feed.increment_file) for feed in FEEDS if feed.in_increments])
+    runs = present.distinct().groupBy(*RUN).agg(F.collect_set("file_name").alias("present"))
+    files = runs.select("*", F.inline(F.when(F.col("source") == EXPORT, of_export).otherwise(of_increment)))
+    return files.selectExpr(*RUN, "feed", "file_name", "NOT array_contains(present, file_name) AS is_missing")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -53,13 +79,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     Names and width are null if the header's own quoting is broken.
     """
     indexed_files = [name for feed in FEEDS if feed.has_index for name in feed.files]
-    first_lines = lines.groupBy(*FILE).agg(
-        F.min("row_no").alias("header_row"), split_record(F.min_by("line_text", "row_no")).alias("fields")
-    )
+    starts = materialize(lines.groupBy(*FILE).agg(F.min("row_no").alias("row_no")))
+    first_lines = lines.join(starts, [*FILE, "row_no"]).withColumn("fields", split_record(F.col("line_text")))
     first_name = F.when(F.col("file_name").isin(indexed_files), 2).otherwise(1)
     return first_lines.select(
         *FILE,
-        "header_row",
+        F.col("row_no").alias("header_row"),
         F.transform(F.slice("fields", first_name, F.array_size("fields")), unquote).alias("names"),
         F.array_size("fields").alias("width"),
     )
@@ -92,6 +117,12 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return materialize(judged.selectExpr(*LINEAGE, *feed.columns, "file_name", kept_text, "reason"))
 
 
+def _chosen(rows: DataFrame, source: str | None, days: Collection[date] | None) -> DataFrame:
+    if days is not None:
+        source, rows = INCREMENT, rows.where(F.col("batch_date").isin(list(days)))
+    return rows if source is None else rows.where(F.col("source") == source)
+
+
 def _with_header_layout(lines: DataFrame, feed: Feed) -> DataFrame:
     """Data lines with their file's `width` and each column's place in it, null if it has none."""
     places = (

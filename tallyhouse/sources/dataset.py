@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.files import FileSystem
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.schemas import (
     ACTIVITY,
     CALENDAR,
@@ -42,7 +44,7 @@ CSV_LINES = Table(
 STORED_MART = (CALENDAR, CITIES, CUSTOMERS, ITEMS, SALES)
 
 _EXPORTS = {ORDERS.name: ORDER_EXPORT, ACTIVITY.name: ACTIVITY_LOG, RESEARCH.name: RESEARCH_LOG, PRICES.name: PRICE_LOG}
-_INCREMENTS = {**_EXPORTS, ORDERS.name: ORDER_INCREMENTS}
+_INCREMENTS = {ORDERS.name: ORDER_INCREMENTS, ACTIVITY.name: ACTIVITY_LOG, RESEARCH.name: RESEARCH_LOG}
 
 # An increment's place in the load order is its day number. The export comes before any day.
 _BEFORE_ANY_DAY = -(2**31) + 1
@@ -52,11 +54,13 @@ _BEFORE_ANY_DAY = -(2**31) + 1
 class Dataset:
     """The tables `<folder>/<name>.parquet`, read with declared schemas.
 
-    For the mart's tables, `folder` may also be the root of a warehouse.
+    For the mart's tables, `folder` may also be the root of a warehouse. With `may_lack_feeds`, a feed
+    whose table is missing has no rows, and it is for `required_files` to report it.
     """
 
     spark: SparkSession
     folder: str
+    may_lack_feeds: bool = False
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table, or the rows that a warehouse would keep in `partitions`."""
@@ -74,19 +78,50 @@ class Dataset:
             return self._export(feed).unionByName(self._increments(feed))
         return self._export(feed) if source == EXPORT else self._increments(feed)
 
+    def required_files(self, source: str | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """The tables that the same deliveries are read from, and whether the folder lacks them."""
+
+        def files(runs: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
+            cells = (f"'{feed}', '{table.name}.parquet', {not self._has(table)}" for feed, table in tables.items())
+            listed = f"stack({len(tables)}, {', '.join(cells)}) AS (feed, file_name, is_missing)"
+            return runs.selectExpr("delivery", "source", "batch_date", listed)
+
+        def dated(*dates: date | None) -> DataFrame:
+            return literal_rows(self.spark, {"batch_date": "date"}, [(day,) for day in dates])
+
+        if days is not None:
+            return files(_as_increments(dated(*days)), _INCREMENTS)
+        export = files(_as_export(dated(None)), _EXPORTS)
+        if source == EXPORT:
+            return export
+        dates = reduce(DataFrame.union, (self._delivered(table).select("batch_date") for table in _INCREMENTS.values()))
+        increments = files(_as_increments(dates.distinct()), _INCREMENTS)
+        return increments if source == INCREMENT else export.union(increments)
+
     def _export(self, feed: Feed) -> DataFrame:
-        rows = self._with_all_columns(feed, _EXPORTS[feed.name]).where("batch_date IS NULL")
-        return rows.selectExpr(
-            f"'{EXPORT}' AS delivery", f"'{EXPORT}' AS source", f"{_BEFORE_ANY_DAY} AS load_order", "*"
-        )
+        return _as_export(self._with_all_columns(feed, _EXPORTS[feed.name]))
 
     def _increments(self, feed: Feed) -> DataFrame:
-        rows = self._with_all_columns(feed, _INCREMENTS[feed.name]).where("batch_date IS NOT NULL")
-        return rows.selectExpr(
-            "string(batch_date) AS delivery", f"'{INCREMENT}' AS source", "unix_date(batch_date) AS load_order", "*"
-        )
+        return _as_increments(self._with_all_columns(feed, (_EXPORTS | _INCREMENTS)[feed.name]))
 
     def _with_all_columns(self, feed: Feed, table: Table) -> DataFrame:
         absent = without({"batch_date": "date", "row_no": "bigint", **feed.columns}, *table.columns)
         filled = (F.lit(feed.defaults.get(name)).cast(kind).alias(name) for name, kind in absent.items())
-        return self.read(table).select("*", *filled)
+        return self._delivered(table).select("*", *filled)
+
+    def _delivered(self, table: Table) -> DataFrame:
+        is_missing = self.may_lack_feeds and not self._has(table)
+        return literal_rows(self.spark, table.columns, []) if is_missing else self.read(table)
+
+    def _has(self, table: Table) -> bool:
+        return FileSystem(self.spark, self.folder).exists(f"{self.folder}/{table.name}.parquet")
+
+
+def _as_export(rows: DataFrame) -> DataFrame:
+    lineage = f"'{EXPORT}' AS delivery", f"'{EXPORT}' AS source", f"{_BEFORE_ANY_DAY} AS load_order"
+    return rows.where("batch_date IS NULL").selectExpr(*lineage, "*")
+
+
+def _as_increments(rows: DataFrame) -> DataFrame:
+    lineage = "string(batch_date) AS delivery", f"'{INCREMENT}' AS source", "unix_date(batch_date) AS load_order"
+    return rows.where("batch_date IS NOT NULL").selectExpr(*lineage, "*")

@@ -7,8 +7,10 @@ starts with its business date, as in `2025-12-30` or `2025-12-30_a81f`, unless t
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,7 +21,9 @@ from tallyhouse.files import FileSystem, glob_literal
 from tallyhouse.functions.literals import literal_rows
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.schemas import EXPORT, INCREMENT, LINEAGE, Feed, without
-from tallyhouse.sources.csv_lines import FILE, parse_lines
+from tallyhouse.sources.csv_lines import FILE, KNOWN_FILES, parse_lines, required_files
+
+log = logging.getLogger(__name__)
 
 # A large file is read by many tasks, a block each. A line's number is its block's offset, spaced
 # out, plus its task's row count: a task reads about one block's worth of bytes, so never that many lines.
@@ -48,11 +52,22 @@ class RunFolders:
     run_id: str | None = None
     business_date: date | None = None
 
-    def files(self, names: Collection[str]) -> list[DeliveredFile]:
-        """The files of these names in load order: exports, then increments by date, then by run id."""
-        folders = "*" if self.run_id is None else glob_literal(self.run_id)
+    def files(
+        self, names: Collection[str], source: str | None = None, days: Collection[date] | None = None
+    ) -> list[DeliveredFile]:
+        """The files of these names in load order: exports, then increments by date, then by run id.
+
+        For the increments of `days`, no other folder is looked into.
+        """
+        if self.run_id is not None:
+            folders = glob_literal(self.run_id)
+        else:
+            folders = "*" if days is None else f"{{{','.join(map(str, days))}}}*"
+        source = source if days is None else INCREMENT
+        names = [name for name in names if source in (None, _source_of(name))]
         pattern = f"{glob_literal(self.root)}/{folders}/{{{','.join(names)}}}"
-        found = [self._describe(path) for path in FileSystem(self.spark, self.root).glob(pattern)]
+        described = map(self._describe, FileSystem(self.spark, self.root).glob(pattern) if names else ())
+        found = [file for file in described if file and (days is None or file.batch_date in days)]
         return sorted(found, key=lambda file: (file.batch_date or date.min, file.run_id, file.name))
 
     def lines(self, files: list[DeliveredFile]) -> DataFrame:
@@ -68,23 +83,31 @@ class RunFolders:
 
     def rows(self, feed: Feed, source: str | None = None, days: Collection[date] | None = None) -> DataFrame:
         """The feed's rows with their lineage: all, those of one `source`, or the increments of `days`."""
-        files = [
-            file
-            for file in self.files(feed.files)
-            if source in (None, file.source) and (days is None or file.batch_date in days)
-        ]
-        return parse_lines(self.lines(files), feed)
-
-    def _describe(self, path: str) -> DeliveredFile:
+        return parse_lines(self.lines(self.files(feed.files, source, days)), feed)
+
+    def required_files(self, source: str | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """The files that the same deliveries have to bring. A folder without any of them is no delivery."""
+        return required_files(self._lineage(self.files(KNOWN_FILES, source, days)))
+
+    def _describe(self, path: str) -> DeliveredFile | None:
         run_id, name = path.split("/")[-2:]
-        if not name.endswith("_inc.csv"):
+        if _source_of(name) == EXPORT:
             return DeliveredFile(path, run_id, name, None)
         if self.run_id is not None and self.business_date is not None:
             return DeliveredFile(path, run_id, name, self.business_date)
-        if dated := re.match(r"\d{4}-\d{2}-\d{2}", run_id):
-            return DeliveredFile(path, run_id, name, date.fromisoformat(dated[0]))
-        raise DataError(f"{path} is an increment, but its folder's name does not start with a business date")
+        with suppress(ValueError):
+            if dated := re.match(r"\d{4}-\d{2}-\d{2}", run_id):
+                return DeliveredFile(path, run_id, name, date.fromisoformat(dated[0]))
+        problem = f"{path} is an increment, but its folder's name does not start with a business date"
+        if self.run_id is not None:
+            raise DataError(problem)
+        log.warning("%s, so it is left out", problem)
+        return None
 
     def _lineage(self, files: list[DeliveredFile]) -> DataFrame:
         records = [(file.run_id, file.source, file.batch_date, place, file.name) for place, file in enumerate(files)]
         return literal_rows(self.spark, {**without(LINEAGE, "row_no"), "file_name": "string"}, records)
+
+
+def _source_of(file_name: str) -> str:
+    return INCREMENT if file_name.endswith("_inc.csv") else EXPORT

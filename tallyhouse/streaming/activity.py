@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.money import units
 from tallyhouse.functions.times import day_of, day_set, parsed_days
 from tallyhouse.operators.sessions import merge_spans, slot_spans
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.reports.activity import SESSION_GAP, attributable, lead_up_actions
 from tallyhouse.schemas import Table
-from tallyhouse.scratch import materialize_with
+from tallyhouse.scratch import materialize, materialize_with
 from tallyhouse.streaming.feeds import start_job
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import Update, Warehouse
 
 # Both the gap between sessions and the lead-up to an order are shorter than this.
 ONE_DAY = timedelta(days=1)
@@ -83,18 +84,31 @@ def _merge_sessions(warehouse: Warehouse, batch: DataFrame, name: str) -> None:
         return sessions.withColumn("end_day", day_of("session_end"))
 
     warehouse.recover(SESSIONS)
-    warehouse.rewrite(SESSIONS, _end_days_in_reach(warehouse, parsed_days(found["days"])), merged, name)
+    customers = materialize(spans.select("customer_id").distinct())
+    days = _end_days_in_reach(warehouse, customers, parsed_days(found["days"]))
+    warehouse.rewrite(SESSIONS, days, _only_for(customers, merged), name)
 
 
-def _end_days_in_reach(warehouse: Warehouse, action_days: set[date]) -> set[date]:
-    """The days on which a session can end that has an action on one of `action_days`, however long it runs."""
+def _only_for(customers: DataFrame, update: Update) -> Update:
+    """`update` for the stored rows of `customers`. Those of all others are passed on as they are."""
+
+    def limited(stored: DataFrame) -> DataFrame:
+        theirs, others = (spread_join(stored, customers, ["customer_id"], how) for how in ("left_semi", "left_anti"))
+        return update(theirs).unionByName(others)
+
+    return limited
+
+
+def _end_days_in_reach(warehouse: Warehouse, customers: DataFrame, action_days: set[date]) -> set[date]:
+    """The days on which a session of `customers` can end that has an action on one of `action_days`."""
     if not action_days:
         return set()
     first_day = min(action_days)
     later = [day for day in parsed_days(warehouse.partitions(SESSIONS)) if first_day - day <= ONE_DAY]
     if not later:
         return action_days
-    by_end = warehouse.read(SESSIONS, later).groupBy(F.expr("string(end_day)"))
+    theirs = spread_join(warehouse.read(SESSIONS, later), customers, ["customer_id"], "left_semi")
+    by_end = theirs.groupBy(F.expr("string(end_day)"))
     spans = (map(date.fromisoformat, row) for row in by_end.agg(F.expr("string(date(min(session_start)))")).collect())
     reopened = {end for end, start in spans if any(max(start - day, day - end) <= ONE_DAY for day in action_days)}
     return action_days | reopened
@@ -116,14 +130,16 @@ def _recount_lead_ups(warehouse: Warehouse, batch: DataFrame, name: str) -> None
     warehouse.recover(ORDER_LEAD_UPS)
     answered = parsed_days(warehouse.partitions(ORDER_LEAD_UPS))
     days = parsed_days(found["order_days"]) | {day for day in answered if action_days & _with_eve(day)}
+    customers = materialize(rows.select("customer_id").distinct())
 
     def recounted(stored: DataFrame) -> DataFrame:
         columns = ["uniq_id", "customer_id", "date_time"]
         orders = stored.select(columns).union(rows.where("is_order").select(columns))
         nearby = warehouse.read(ACTION_TIMES, {near for day in days for near in _with_eve(day)})
-        return lead_up_actions(orders, nearby).withColumn("day", day_of())
+        theirs = spread_join(nearby, customers, ["customer_id"], "left_semi")
+        return lead_up_actions(orders, theirs).withColumn("day", day_of())
 
-    warehouse.rewrite(ORDER_LEAD_UPS, days, recounted, name)
+    warehouse.rewrite(ORDER_LEAD_UPS, days, _only_for(customers, recounted), name)
 
 
 def _with_eve(day: date) -> set[date]:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.picking import flag_members
 from tallyhouse.schemas import Table, ddl
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import default_settings
@@ -50,12 +51,12 @@ def start_job(
     """
     ids = stream.where("uniq_id IS NOT NULL").groupBy("uniq_id", *within)
     markers = ids.agg(F.min("row_no").alias("row_no")).selectExpr("row_no", *within, "true AS is_marker")
-    is_first = F.count("is_marker").over(Window.partitionBy("row_no", *within)) > 0
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
-            rows = materialize(batch.withColumn("is_first", is_first).where("is_marker IS NULL").drop("is_marker"))
-            step(warehouse, rows, f"{name}-{batch_id:08d}")
+            batch = materialize(batch)
+            rows, firsts = batch.where("is_marker IS NULL").drop("is_marker"), batch.where("is_marker")
+            step(warehouse, flag_members(rows, firsts, ["row_no", *within], "is_first"), f"{name}-{batch_id:08d}")
 
     writer = (
         stream.unionByName(markers, allowMissingColumns=True)

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import is_refund, revenue, signed, total
 from tallyhouse.functions.times import day_of, day_set, hour_start
-from tallyhouse.schemas import TOTAL, Table
+from tallyhouse.jobs.staging import Intake
+from tallyhouse.plans.staging import with_lot
+from tallyhouse.schemas import LOT, STREAM, TOTAL, Table
 from tallyhouse.scratch import materialize_with
 from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import ORDER_INCREMENTS
@@ -34,8 +36,8 @@ HOURLY_REVENUE = Table(
 SET_ASIDE = Table(
     "quarantine",
     "hourly_revenue",
-    {**ORDER_INCREMENTS.columns, "reason": "string", "delivery": "string"},
-    partition="delivery",
+    {**ORDER_INCREMENTS.columns, "reason": "string", "delivery": "string", **LOT},
+    partition="lot",
 )
 
 
@@ -54,6 +56,7 @@ def _add_to_totals(warehouse: Warehouse, batch: DataFrame, name: str, max_days_o
     judged = batch.selectExpr(
         "*",
         f"'{name}' AS delivery",
+        f"'{STREAM}' AS source",
         f"""CASE WHEN uniq_id IS NULL THEN 'null_uniq_id'
                  WHEN NOT is_first THEN 'repeated'
                  WHEN date_time IS NULL THEN 'null_date_time'
@@ -73,11 +76,16 @@ def _add_to_totals(warehouse: Warehouse, batch: DataFrame, name: str, max_days_o
     (added, found), _ = concurrently(
         warehouse.spark,
         partial(materialize_with, _hourly_totals(counted), days=day_set("sale_day")),
-        partial(warehouse.replace_partitions, SET_ASIDE, [name], judged.where("reason IS NOT NULL")),
+        partial(_set_aside, warehouse, judged.where("reason IS NOT NULL")),
     )
     warehouse.rewrite(HOURLY_REVENUE, found["days"], lambda stored: _hourly_totals(stored.unionByName(added)), name)
 
 
+def _set_aside(warehouse: Warehouse, orders: DataFrame) -> None:
+    rows, found = materialize_with(with_lot(orders), **Intake.AGGREGATES)
+    Intake.of(rows, found).replace(warehouse, SET_ASIDE, rows)
+
+
 def _hourly_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hour_start", "city_id", "sale_day").agg(
         F.sum("orders").alias("orders"), F.sum("refunds").alias("refunds"), total("net_revenue").alias("net_revenue")

@@ -10,25 +10,26 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import Catalog
-from tallyhouse.files import FileSystem
+from tallyhouse.files import FileSystem, glob_literal
 from tallyhouse.functions.literals import is_among, quoted
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.schemas import CORE_TABLES, Table, ddl, without
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.session import default_settings, estimated_bytes
 
 log = logging.getLogger(__name__)
 
 SMALL_WRITE_BYTES = 16 << 20
 
-# A backup holds `rows` and the list of their `partitions`. The marker `change=<name>` is added once
-# both are complete, and this one once they have been put back.
-RESTORED = "_RESTORED"
+# A backup holds `rows` and, unless they are the whole table, the list of their `partitions`. The marker
+# `change=<name>` is added once both are complete, and this one once nothing is left to put back.
+SETTLED = "_SETTLED"
 
 Update = Callable[[DataFrame], DataFrame]
 
@@ -53,8 +54,17 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """An empty warehouse in the cluster's shared folder, which lasts until the application ends."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"))
+        log.info("writing to the new warehouse %s", warehouse.root)
+        warehouse._files.make_folder(warehouse.root)
+        warehouse._files.remove_on_exit(warehouse.root)
+        return warehouse
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
+        """The warehouse under `root`, or without one a `scratch` warehouse."""
+        return cls.scratch(spark) if root is None else cls(spark, root)
 
     def set_up(self) -> Warehouse:
         """Create the missing staging and mart tables, add columns that they lack and undo stopped rewrites."""
@@ -65,6 +75,8 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table as it is now. Naming `partitions` spares listing the files of the others."""
+        if partitions is not None and self.catalog.stored_partition(table) != table.partition:
+            return self.read(table).where(_is_in(table, partitions))
         location = table.location(self.root)
         if partitions is None:
             folders = [location] if self._files.exists(location) else []
@@ -76,108 +88,164 @@ class Warehouse:
         # Spark would start a task for every folder that it lists; one for every core is quicker.
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            rows = reader.parquet(*folders)
-        return rows if table.partition is None else rows.selectExpr(*table.columns)
+            return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in table.columns))
 
     def partitions(self, table: Table, among: Collection | None = None) -> set[str]:
         """The stored values of the table's partition column, as text: all, or those `among` the given ones."""
+        if self.catalog.stored_partition(table) != table.partition:
+            return _values(self.read(table, among), table.partition)
         return set(self._files.labelled(table.location(self.root), table.partition, among))
 
+    def exists(self, table: Table) -> bool:
+        return self._files.exists(table.location(self.root))
+
+    def has_files(self, table: Table) -> bool:
+        return self._files.any_entry(table.location(self.root)) is not None
+
     def append(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Add `rows`. Saying that they fall in just one of the `partitions` spares a shuffle."""
         self._arranged(table, rows, partitions).write.insertInto(self.catalog.name(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows`, which must not be computed from the table, the whole table."""
+    def replace(self, table: Table, rows: DataFrame | None, partitions: Collection | None = None) -> None:
+        """Make `rows`, which must not be computed from the table, the whole table, or else empty it.
+
+        As in `append`, naming their `partitions` can spare a shuffle.
+        """
         self.recover(table)
-        self._overwrite(table, rows, None)
+        layout = self.catalog.ensure(table)
+        self._overwrite(layout, rows, partitions if layout.partition == table.partition else None, clear_others=True)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table with `rows` and read it back."""
         self.replace(table, rows)
         return self.read(table)
 
-    def replace_partitions(
-        self, table: Table, partitions: Collection, rows: DataFrame | None, keeping: Update | None = None
-    ) -> None:
-        """Put `rows`, or nothing, in place of the stored rows of `partitions`, except those that `keeping` picks."""
-        self.recover(table)
-        is_stored = bool(self.partitions(table, partitions))
-        if rows is None and not is_stored:
-            return
-        rows = self.read(table, ()) if rows is None else rows
-        if is_stored and keeping and not keeping(self.read(table, partitions)).isEmpty():
-            self.rewrite(table, partitions, lambda stored: keeping(stored).unionByName(rows, allowMissingColumns=True))
+    def replace_partitions(self, table: Table, partitions: Collection, rows: DataFrame | None) -> None:
+        """Put `rows`, or nothing, in place of the stored rows of `partitions`."""
+        if self.catalog.ensure(table).partition != table.partition:
+            self.rewrite(table, partitions, lambda stored: stored.limit(0) if rows is None else rows)
         else:
-            self._overwrite(table, rows, partitions)
+            self.recover(table)
+            self._overwrite(self.catalog.ensure(table), rows, partitions)
 
     def upsert(self, table: Table, partitions: Collection, rows: DataFrame, keep: Sequence[str] = ()) -> None:
         """Insert or replace `rows` by the table's key, touching only the `partitions` that they fall in.
 
-        A replaced row retains its stored values in the columns `keep`.
+        A replaced row retains its stored values in the columns `keep`, and in any that another tool added.
         """
+        layout = self.catalog.ensure(table)
+        rows, keep = _conformed(layout, rows), [*keep, *without(layout.columns, *table.columns)]
         self.recover(table)
-        if self.partitions(table, partitions):
-            self.rewrite(table, partitions, lambda stored: upsert(stored, rows, table.key, keep))
+        if layout.partition == table.partition and not self.partitions(table, partitions):
+            self._overwrite(layout, rows, partitions)
         else:
-            self._overwrite(table, rows, partitions)
+            self.rewrite(table, partitions, lambda stored: upsert(stored, rows, table.key, keep))
 
     def rewrite(self, table: Table, partitions: Collection, update: Update, change: str | None = None) -> None:
         """Replace the rows of `partitions` with what `update` makes of them.
 
-        Spark swaps each partition as a whole, but a stop among the swaps could lose some stored
-        ones. So these are copied to a backup first, which `recover` puts back unless the rewrite
-        got to its end. One that is named by `change` is skipped if it has got there before.
+        Spark writes the new rows aside and then swaps in each partition as a whole, so after a stop
+        every one is old or new, and an update that can be repeated is simply run again. Any other
+        needs the name `change`. Its partitions are backed up, to be put back after a stop, and it is
+        skipped if it was the last named change of the table to get to its end.
         """
         self.recover(table)
-        if not partitions or (change is not None and self._is_done(table, change)):
+        if not partitions or (change is not None and change == self._last_change(table)):
             return
-        attempt = uuid.uuid4().hex
-        change = change or attempt
-        backup = f"{self.root}/_backups/{table}/attempt={attempt}"
-        if self.partitions(table, partitions):
-            self.read(table, partitions).write.parquet(f"{backup}/rows")
-        self._files.write_lines(f"{backup}/partitions", map(str, partitions))
-        self._files.touch(f"{backup}/change={change}")
-
-        self._overwrite(table, update(self._backed_up(table, backup)), partitions)
-        self._files.touch(f"{self.root}/_changes/{table}/{change}")
-        self._files.remove(backup)
+        layout = self.catalog.ensure(table)
+        layout = replace(layout, columns={**table.columns, **layout.columns})
+        if layout.partition == table.partition:
+            self._rewrite_stored(layout, partitions, update, change)
+            return
+        # Another tool's layout has other rows in the same folders, which are written back as they are.
+        with scratch_scope(self.spark):
+            is_named = _is_in(table, partitions)
+            before = self.read(layout).where(is_named)
+            after = materialize(_conformed(layout, _confined(table, update(before), partitions)))
+            folders = _values(before.union(after), layout.partition) if layout.partition else {None}
+            touched = None if None in folders else folders
+            self._rewrite_stored(layout, touched, lambda stored: stored.where(~is_named).union(after), change)
 
     def recover(self, table: Table) -> None:
-        """Undo a rewrite of the table that was cut short. Every overwrite starts with this."""
+        """Make the table whole after a write that was cut short. Every overwrite starts with this."""
+        location = table.location(self.root)
+        # A swap removes the old folder before it moves the new one in. The marker says that all new ones are complete.
+        for marker in self._files.glob(f"{glob_literal(location)}/.spark-staging-*/_SUCCESS"):
+            for folder in self._files.glob(f"{glob_literal(marker.rpartition('/')[0])}/*=*"):
+                if not self._files.exists(destination := f"{location}/{folder.rpartition('/')[2]}"):
+                    log.warning("finishing the stopped swap of %s", destination)
+                    self._files.move(folder, destination)
         for backup in self._files.labelled(f"{self.root}/_backups/{table}", "attempt").values():
-            for change in self._files.labelled(backup, "change"):
-                if not self._files.exists(f"{backup}/{RESTORED}") and not self._is_done(table, change):
-                    log.warning("undoing a stopped write to %s; %s can be removed afterwards", table, backup)
-                    partitions = self._files.read_lines(f"{backup}/partitions")
-                    self._overwrite(table, self._backed_up(table, backup), partitions)
-                    self._files.touch(f"{backup}/{RESTORED}")
+            changes = self._files.labelled(backup, "change")
+            if not changes or self._files.exists(f"{backup}/{SETTLED}"):
+                continue
+            if self._last_change(table) not in changes:
+                log.warning("undoing a stopped write to %s; %s can be removed afterwards", table, backup)
+                layout, listing = self.catalog.ensure(table), f"{backup}/partitions"
+                partitions = self._files.read_lines(listing) if self._files.exists(listing) else None
+                self._overwrite(layout, self._backed_up(layout, backup), partitions)
+            self._files.touch(f"{backup}/{SETTLED}")
+
+    def _rewrite_stored(self, layout: Table, partitions: Collection | None, update: Update, change: str | None) -> None:
+        """`rewrite` for the table as it is stored. A whole table is always backed up, as Spark empties it first."""
+        if partitions is not None and change is None:
+            self._overwrite(layout, update(self.read(layout, partitions)), partitions)
+            return
+        attempt = uuid.uuid4().hex
+        backup = f"{self.root}/_backups/{layout}/attempt={attempt}"
+        if partitions is None or self.partitions(layout, partitions):
+            self.read(layout, partitions).write.parquet(f"{backup}/rows")
+        if partitions is not None:
+            self._files.write_lines(f"{backup}/partitions", map(str, partitions))
+        self._files.touch(f"{backup}/change={change or attempt}")
 
-    def _is_done(self, table: Table, change: str) -> bool:
-        return self._files.exists(f"{self.root}/_changes/{table}/{change}")
+        self._overwrite(layout, update(self._backed_up(layout, backup)), partitions)
+        if change is not None:
+            self._files.write_lines(f"{self.root}/_changes/{layout}.last", [change])
+        self._files.remove(f"{backup}/change={change or attempt}")
+        self._files.remove(backup)
 
-    def _backed_up(self, table: Table, backup: str) -> DataFrame:
+    def _last_change(self, table: Table) -> str | None:
+        note = f"{self.root}/_changes/{table}.last"
+        return self._files.read_lines(note)[0] if self._files.exists(note) else None
+
+    def _backed_up(self, layout: Table, backup: str) -> DataFrame:
         folders = [f"{backup}/rows"] if self._files.exists(f"{backup}/rows") else []
-        return self.spark.read.schema(ddl(table.columns)).parquet(*folders)
+        return self.spark.read.schema(ddl(layout.columns)).parquet(*folders)
 
-    def _overwrite(self, table: Table, rows: DataFrame, partitions: Collection | None) -> None:
-        """Make `rows` the contents of `partitions`, or of the whole table."""
-        if partitions is not None:
-            rows = _confined(table, rows, partitions)
-        name, arranged = self.catalog.name(table), self._arranged(table, rows, partitions)
-        stored = self.partitions(table, partitions) if table.partition else set()
-        if not stored:
-            arranged.write.insertInto(name, overwrite=True)
+    def _overwrite(
+        self, layout: Table, rows: DataFrame | None, partitions: Collection | None, clear_others: bool = False
+    ) -> None:
+        """Make `rows`, or nothing, the contents of `partitions` or of the whole table as it is stored."""
+        name = self.catalog.name(layout)
+        if layout.partition is None:
+            rows = self.spark.range(0).select() if rows is None else rows
+            self._arranged(layout, rows, None).write.insertInto(name, overwrite=True)
             return
+
+        def clause(value: str | None) -> str:
+            return f"PARTITION (`{layout.partition}` = {'NULL' if value is None else quoted(value)})"
+
+        stored = self.partitions(layout, None if clear_others else partitions)
+        filled = set() if rows is None else self._swap_in(layout, rows, partitions)
+        if filled:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(clause, filled))}")
         # Spark leaves alone the partitions that get no rows, so those have to be emptied by name.
-        written = Observation()
-        filled = F.expr(f"collect_set(array(string({table.partition}))) AS filled")
-        arranged.observe(written, filled).write.insertInto(name, overwrite=True)
-        nulls = ", ".join("NULL" for _ in without(self.catalog.ensure(table), table.partition))
-        for value in stored - {value for (value,) in written.get["filled"]}:
-            partition = f"{table.partition} = {'NULL' if value is None else quoted(value)}"
-            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({partition}) SELECT {nulls} WHERE false")
+        nulls = ", ".join("NULL" for _ in without(layout.columns, layout.partition))
+        for value in stored - filled:
+            self.spark.sql(f"INSERT OVERWRITE {name} {clause(value)} SELECT {nulls} WHERE false")
+
+    def _swap_in(self, layout: Table, rows: DataFrame, partitions: Collection | None) -> set[str | None]:
+        """Replace the partitions that `rows` fall in, and return their values.
+
+        The write names the folder and its own mode, so no option of the table or session can make it empty others.
+        """
+        rows = rows if partitions is None else _confined(layout, rows, partitions)
+        arranged, written = self._arranged(layout, rows, partitions), Observation()
+        writer = arranged.observe(written, F.expr(f"collect_set(array(string(`{layout.partition}`))) AS filled")).write
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(layout.partition)
+        writer.parquet(layout.location(self.root), mode="overwrite")
+        return {value for (value,) in written.get["filled"]}
 
     def _arranged(self, table: Table, rows: DataFrame, partitions: Collection | None) -> DataFrame:
         """`rows` with the table's stored columns, and grouped so that each task writes to few folders.
@@ -185,18 +253,31 @@ class Warehouse:
         Rebalancing splits a partition that holds a large share of the rows over many tasks. It
         would also give a small write to a single task, however many folders that has to create.
         """
-        present = {name: f"`{name}`" for name in rows.columns}
-        columns = self.catalog.ensure(table).items()
-        rows = rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns))
-        if table.partition is None or (partitions is not None and len(partitions) == 1):
+        layout = self.catalog.ensure(table)
+        rows = _conformed(layout, rows)
+        if layout.partition is None or (partitions is not None and len(partitions) == 1):
             return rows
         if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, table.partition)
-        return rows.hint("rebalance", table.partition)
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, layout.partition)
+        return rows.hint("rebalance", layout.partition)
+
+
+def _conformed(table: Table, rows: DataFrame) -> DataFrame:
+    present = {name: f"`{name}`" for name in rows.columns}
+    columns = table.columns.items()
+    return rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns))
+
+
+def _values(rows: DataFrame, partition: str) -> set[str | None]:
+    """The values of a `partition` column as text, which are no more than a table has folders."""
+    return {value for (value,) in rows.selectExpr(f"string(`{partition}`)").distinct().collect()}
+
+
+def _is_in(table: Table, partitions: Collection) -> Column:
+    return is_among(f"string({table.partition})", [str(value) for value in partitions]).eqNullSafe(True)
 
 
 def _confined(table: Table, rows: DataFrame, partitions: Collection) -> DataFrame:
     """`rows`, failing at one outside `partitions`: it would wipe out the stored rows of its own."""
-    is_expected = is_among(f"string({table.partition})", [str(value) for value in partitions])
     refusal = F.expr(f"raise_error(concat_ws(' ', 'unexpected partition of {table}:', string({table.partition})))")
-    return rows.withColumn(table.partition, F.when(is_expected, F.col(table.partition)).otherwise(refusal))
+    return rows.withColumn(table.partition, F.when(_is_in(table, partitions), rows[table.partition]).otherwise(refusal))

@@ -8,8 +8,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from importlib import import_module
 from importlib.util import find_spec
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tallyhouse.cli import named_queries
 from tallyhouse.errors import EmptyDelivery
@@ -33,9 +35,22 @@ def sql_of(name: str) -> str | None:
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(rows))
+
+
+@contextmanager
+def guarded_writes(spark) -> Iterator[None]:
+    """`assert_scalable` for all rows that are written, since the result of a job only scans its table."""
+    frames = type(spark.range(0))
+    writer_of = frames.write.fget
+    with patch.object(frames, "write", property(lambda rows: assert_scalable(rows) or writer_of(rows))):
+        yield
+
+
 def compare(spark, name: str, folder: str) -> None:
     rows = QUERIES[name](spark, folder)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(rows))
+    assert_scalable(rows)
     assert_matches_sql(rows, folder, sql_of(name))
 
 
@@ -52,7 +67,7 @@ def comparing(request: pytest.FixtureRequest, spark, folder: str) -> Iterator[di
 
 @pytest.fixture(scope="class")
 def on_samples(request: pytest.FixtureRequest, spark) -> Iterator[dict[str, Future]]:
-    with comparing(request, spark, sample_folder("sf0.01")) as comparisons:
+    with guarded_writes(spark), comparing(request, spark, sample_folder("sf0.01")) as comparisons:
         yield comparisons
 
 
@@ -70,6 +85,11 @@ def on_empty_tables(request: pytest.FixtureRequest, spark, tmp_path_factory) ->
         yield comparisons
 
 
+def test_the_plan_guard_sees_a_cross_join_that_is_only_written(spark, tmp_path):
+    with guarded_writes(spark), pytest.raises(AssertionError):
+        spark.range(2).crossJoin(spark.range(2).toDF("other")).write.parquet(str(tmp_path / "pairs"))
+
+
 class TestSampleTables:
     @pytest.mark.parametrize("name", WITH_SQL)
     def test_query_matches_its_sql(self, on_samples, name):

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pyarrow.parquet as pq
+import pytest
 
 from tallyhouse.cli import BAD_DATA, main, named_queries
+from tallyhouse.errors import MissingModel
 from tallyhouse.reports.queries import revenue_rollup
+from tallyhouse.reports.revenue import SALES_STAR
 from tallyhouse.schemas import ACTIVITY, CALENDAR, ORDERS, PRICES, RESEARCH, RETENTION, SALES
 from tallyhouse.sources.dataset import ORDER_INCREMENTS, Dataset
-from tests.support import arrow_table, order, sample_folder, tuples, write_lines
+from tests.support import arrow_table, order, sale, sample_folder, tuples, write_lines, write_tables
 
 HEADER = "id,uniq_id,date_time,city_id,customer_id,item_id,quantity,payment_amount"
 
@@ -22,6 +27,8 @@ def test_a_new_warehouse_from_set_up_to_retention(spark, tmp_path, warehouse):
     on_time, late = "0,c,2025-12-29,1,2,1,1,6", "1,e,2025-12-27,1,2,1,1,100"
     write_lines(inbox / "2025-12-29" / ORDERS.increment_file, HEADER, on_time, late)
     write_lines(inbox / "2025-12-30" / ORDERS.increment_file, f"{HEADER},status", "0,d,2025-12-30,1,1,1,1,7,refunded")
+    for day, feed in product(["2025-12-29", "2025-12-30"], [ACTIVITY, RESEARCH]):
+        write_lines(inbox / day / feed.increment_file, ",".join(feed.columns))
 
     def run(*arguments: str) -> int:
         return main([*arguments, "--warehouse", warehouse.root], spark)
@@ -63,5 +70,23 @@ def test_a_query_writes_its_result(spark, tmp_path):
     assert tuples(spark.read.parquet(output).where("action = 'fail'"), "string(business_date)") == [("2026-01-01",)]
 
 
+def test_a_second_export_replaces_the_first(spark, tmp_path, warehouse):
+    for run, days in enumerate([(20250105, 20250205), (20250206, 20250301)]):
+        tables = write_tables(tmp_path / str(run), f_sales=[sale(day) for day in days])
+        assert main(["query", "sales_star_export", "--input", tables, "--warehouse", warehouse.root], spark) == 0
+    assert tuples(warehouse.read(SALES_STAR), f"string({SALES_STAR.partition})") == [("2025-02-01",), ("2025-03-01",)]
+
+
+@pytest.mark.parametrize("model", ["churn_prediction", "demand_forecast"])
+def test_another_session_scores_with_the_saved_model(spark, tmp_path, warehouse, model):
+    arguments = [model, "--input", sample_folder("sf0.001"), "--dates", "2024-12-29", "--warehouse", warehouse.root]
+    with pytest.raises(MissingModel):
+        main(["score", *arguments], spark)
+    assert main(["query", *arguments, "--output", str(tmp_path / "fitted")], spark) == 0
+    assert main(["score", *arguments, "--output", str(tmp_path / "scored")], spark.newSession()) == 0
+    fitted, scored = (tuples(spark.read.parquet(str(tmp_path / name))) for name in ("fitted", "scored"))
+    assert fitted and fitted == scored
+
+
 def test_every_query_says_what_it_does():
     assert all(function.__doc__ for function in named_queries().values())

@@ -11,14 +11,17 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import BatchRefused, DataError
+from tallyhouse.errors import BatchRefused, DataError, IncompleteDelivery
 from tallyhouse.functions.csv_text import parse_value, split_record, unquote
-from tallyhouse.jobs.loads import LoadOptions, run_full_load
+from tallyhouse.jobs.loads import LoadOptions, run_full_load, run_increment
+from tallyhouse.jobs.mart import fill_calendar
 from tallyhouse.jobs.staging import stage_feed
 from tallyhouse.quality.deliveries import audit_files
-from tallyhouse.schemas import ACTIVITY, ORDERS, PRICES
+from tallyhouse.schemas import ACTIVITY, DELIVERY_FILES, ORDERS, PRICES, RESEARCH, SALES
+from tallyhouse.sources.csv_lines import LineTable, file_headers
+from tallyhouse.sources.dataset import CSV_LINES, Dataset
 from tallyhouse.sources.run_folders import RunFolders
-from tests.support import frame, session_settings, tuples, write_lines
+from tests.support import frame, physical_plan, sample_folder, session_settings, tuples, write_lines
 
 ORDER_HEADER = ",uniq_id,date_time,city_id,customer_id,item_id"
 
@@ -126,6 +129,40 @@ def test_restaging_one_of_many_runs_keeps_the_others(spark, tmp_path, warehouse)
 def test_an_increment_needs_a_business_date(spark, tmp_path):
     write_lines(tmp_path / "a81f" / ORDERS.increment_file, ORDER_HEADER, "0,a,2025-12-30,1,2,3")
     with pytest.raises(DataError, match="business date"):
-        RunFolders(spark, str(tmp_path)).rows(ORDERS)
+        RunFolders(spark, str(tmp_path), "a81f").rows(ORDERS)
     rows = RunFolders(spark, str(tmp_path), "a81f", date(2025, 12, 30)).rows(ORDERS)
     assert tuples(rows, "batch_date") == [(date(2025, 12, 30),)]
+
+
+def test_a_stray_folder_stops_no_other(spark, tmp_path):
+    for run in ("a81f", "2025-13-45", "2025-12-29", "2025-12-30_b"):
+        write_lines(tmp_path / run / ORDERS.increment_file, ORDER_HEADER, "0,a,2025-12-30,1,2,3")
+    folders = RunFolders(spark, str(tmp_path))
+    assert tuples(folders.rows(ORDERS, days=[date(2025, 12, 30)]), "delivery") == [("2025-12-30_b",)]
+    assert tuples(folders.rows(ORDERS), "delivery") == [("2025-12-29",), ("2025-12-30_b",)]
+
+
+def test_a_missing_file_fails_the_load_and_a_strict_one_checks_every_feed_first(spark, tmp_path, warehouse):
+    day, inbox, strict = date(2025, 12, 29), tmp_path / "in", LoadOptions(strict=True)
+    write_lines(inbox / str(day) / ORDERS.increment_file, ORDER_HEADER, "0,a,2025-12-29,1,2,3")
+    write_lines(inbox / str(day) / ACTIVITY.increment_file, ",uniq_id,action_id", "0,x,three")
+    fill_calendar(warehouse, day, day)
+    with pytest.raises(BatchRefused, match="customer_research_inc.csv is missing"):
+        run_increment(warehouse, str(inbox), day, options=strict)
+    assert warehouse.read(SALES).isEmpty()
+
+    with pytest.raises(IncompleteDelivery, match="2025-12-29/customer_research_inc.csv"):
+        run_increment(warehouse, str(inbox), day)
+    assert warehouse.read(SALES).count() == 1
+    assert tuples(warehouse.read(DELIVERY_FILES).where("is_missing"), "feed") == [(RESEARCH.name,)]
+
+    write_lines(inbox / str(day) / RESEARCH.increment_file, "geo_id")
+    with pytest.raises(BatchRefused, match="unfit_action_id in user_activity_log"):
+        run_increment(warehouse, str(inbox), day, options=strict)
+    assert run_increment(warehouse, str(inbox), day).missing_files == 0
+    assert warehouse.read(DELIVERY_FILES).where("is_missing").isEmpty()
+
+
+def test_finding_the_headers_sorts_no_line(spark):
+    lines = LineTable(Dataset(spark, sample_folder("sf0.01")).read(CSV_LINES)).lines()
+    assert "Sort" not in physical_plan(file_headers(lines))

@@ -31,8 +31,6 @@ def clusters(edges: list[tuple[int, int]]) -> list[tuple]:
 
 
 def is_one_typo(left: str, right: str) -> bool:
-    if min(len(left), len(right)) < identity.MIN_LETTERS_FOR_TYPO:
-        return left == right
     while left and right and left[0] == right[0]:
         left, right = left[1:], right[1:]
     return left[1:] in (right, right[1:]) or left in (right[1:], right[1::-1] + right[2:])
@@ -80,15 +78,23 @@ def test_spellings_of_one_person_are_joined_and_other_people_are_not(spark):
     sightings = [(account, *name, 1) for account, name in enumerate(one_person + others)]
     sightings.append((50, "Marénka", "Tolvane", 2))
     guest = [(-1, *name, 1) for name in [*one_person, *others, *((f"Guest{n}", "Orb") for n in range(30))]]
-    found = identity.fuzzy_clusters(frame(spark, SIGHTING, sightings + guest))
+    found = identity.fuzzy_clusters(frame(spark, SIGHTING, sightings + guest), shared_accounts=[-1])
     assert tuples(found.where("cluster_size > 1")) == [(account, 0, 8, False) for account in range(8)]
     assert tuples(found.where("is_shared")) == [(-1, -1, 1, True)]
     assert found.count() == len(sightings) + 1
 
 
+def test_short_first_names_and_accounts_with_many_names_are_matched_too(spark):
+    many_names = [(1, letter * 6, "Quill", 1) for letter in "abcdefghijklmnopqrstu"]
+    short_names = [(account, name, "Tolvane", 1) for account, name in enumerate(["Maria", "Mara", "Ivan", "Ivam"], 3)]
+    sightings = frame(spark, SIGHTING, [*many_names, (2, "aaaaaa", "Quill", 1), *short_names])
+    assert [row[1] for row in tuples(identity.fuzzy_clusters(sightings))] == [1, 1, 3, 3, 5, 5]
+    assert [row[1] for row in tuples(identity.fuzzy_clusters(sightings, min_similarity=0.95))] == [1, 1, 3, 4, 5, 6]
+
+
 def test_fuzzy_clusters_equal_comparing_all_pairs(spark, as_if_large):
     draw = Random(4)
-    names = ["".join(draw.choices("abc", k=draw.choice([4, 5, 5, 6]))) for _ in range(150)]
+    names = ["".join(draw.choices("abc", k=draw.choice([3, 4, 5, 5, 6]))) for _ in range(150)]
     sightings = [
         (draw.randrange(400), *draw.sample([draw.choice(names), "abcab"], 2), draw.randrange(3)) for _ in range(300)
     ]

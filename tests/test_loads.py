@@ -10,7 +10,9 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.errors import BatchRefused, ConstraintViolation, EmptyDelivery, Stopped
+from tallyhouse.jobs import queries
 from tallyhouse.jobs.backfill import last_week, run_backfill
+from tallyhouse.jobs.late_orders import RELOAD, reload_missed_orders
 from tallyhouse.jobs.loads import LoadOptions, run_full_load, run_increment
 from tallyhouse.jobs.mart import Arrivals, check_mart, extend_calendar, load_dimension, load_sales, working_copy
 from tallyhouse.jobs.staging import StagingReport, stage_feed
@@ -21,8 +23,10 @@ from tallyhouse.schemas import (
     CITIES,
     CORE_TABLES,
     CUSTOMERS,
+    FEEDS,
     INCREMENT,
     ITEMS,
+    LOAD_LOG,
     ORDERS,
     PRICES,
     RESEARCH,
@@ -135,12 +139,69 @@ def test_a_corrected_delivery_replaces_only_its_own_staged_rows(spark, tmp_path)
     first = write_tables(tmp_path / "first", user_order_log_inc=orders, user_activity_log=orders)
     warehouse = working_copy(spark, first, [CALENDAR])
     run_backfill(warehouse, first, MONDAY, TUESDAY, days_per_run=2)
-    run_increment(warehouse, write_tables(tmp_path / "second", user_order_log_inc=[order("bad")]), TUESDAY)
+    second = write_tables(tmp_path / "second", user_order_log_inc=[order("bad")])
+    run_increment(warehouse, second, TUESDAY, options=LoadOptions(keep_staging=True))
     assert tuples(warehouse.read(ORDERS.staging), "uniq_id") == [("bad",), ("monday",)]
     assert tuples(warehouse.read(ACTIVITY.staging), "uniq_id") == [("monday",)]
     assert warehouse.read(ORDERS.quarantine).isEmpty()
 
 
+def test_staging_holds_only_the_latest_delivery(spark, tmp_path):
+    exported = {"user_activity_log": [action("a", None)], "price_log": [{"name": "kettle", "price": 10}]}
+    folder = write_tables(tmp_path, user_order_log=[order("old")], user_order_log_inc=[order("new")], **exported)
+    warehouse = working_copy(spark, folder, [CALENDAR])
+    run_full_load(warehouse, folder)
+    assert [warehouse.read(feed.staging).count() for feed in FEEDS] == [1, 1, 0, 1]
+    run_increment(warehouse, folder, TUESDAY)
+    assert [spark.table(warehouse.catalog.name(feed.staging)).count() for feed in FEEDS] == [1, 0, 0, 0]
+    assert tuples(warehouse.read(ORDERS.staging), "uniq_id") == [("new",)]
+    with pytest.raises(EmptyDelivery):
+        run_increment(warehouse, folder, WEDNESDAY)
+    assert warehouse.read(ORDERS.staging).isEmpty() and warehouse.read(SALES).count() == 1
+
+
+def test_every_missed_order_gets_one_outcome_and_keeps_it(spark, tmp_path):
+    days = {"taken": "2025-12-28", "loses": "2025-12-27", "wins": "2025-12-27", "ancient": "1970-01-01"}
+    orders = [order(name, day, batch_date="2025-12-29") for name, day in {**days, "early": "2025-12-30"}.items()]
+    folder = write_tables(tmp_path, **STORED_MART, user_order_log_inc=[*orders, order("early")])
+    warehouse = working_copy(spark, folder)
+    run_backfill(warehouse, folder, MONDAY, TUESDAY, ORDERS_ONLY)
+
+    def quarantined() -> list[tuple]:
+        return tuples(warehouse.read(SKIPPED_SALES, [RELOAD]), "row_no", "reason")
+
+    assert reload_missed_orders(warehouse) == {"key_taken": 1, "superseded": 1, "loaded": 1, "no_calendar_day": 1}
+    assert reload_missed_orders(warehouse) == {"no_calendar_day": 1}
+    assert quarantined() == [(1, "key_taken"), (2, "superseded"), (4, "no_calendar_day")]
+    extend_calendar(warehouse, Dataset(spark, folder).rows(ORDERS))
+    assert reload_missed_orders(warehouse) == {"loaded": 1}
+    assert quarantined() == [(1, "key_taken"), (2, "superseded")]
+    assert tuples(warehouse.read(SALES), "date_id") == [(19700101,), (20251227,), (20251228,), (20251230,)]
+
+
+def test_orders_that_tie_for_a_sale_key_are_refused(spark, tmp_path):
+    folder = write_tables(tmp_path, user_order_log_inc=[order("a", row_no=1), order("b", row_no=1)])
+    with pytest.raises(ConstraintViolation, match="repeated key"):
+        run_increment(working_copy(spark, folder, [CALENDAR]), folder, TUESDAY, options=ORDERS_ONLY)
+
+
+def test_the_restart_drill_writes_nothing_beyond_its_stop_and_logs_date_by_date(spark, tmp_path, monkeypatch):
+    days = [MONDAY, TUESDAY, WEDNESDAY]
+    folder = write_tables(tmp_path, user_order_log_inc=[order(str(day), str(day), customer_id=day.day) for day in days])
+    states = []
+
+    def watched(warehouse: Warehouse, *arguments, **options) -> None:
+        try:
+            run_backfill(warehouse, *arguments, **options)
+        finally:
+            loggings = warehouse.read(LOAD_LOG).inputFiles()
+            states.append((tuples(warehouse.read(CUSTOMERS), "customer_id"), len(loggings)))
+
+    monkeypatch.setattr(queries, "run_backfill", watched)
+    queries.backfill_resume_after_stop(spark, folder, MONDAY, WEDNESDAY)
+    assert states == [([(29,), (30,)], 1), ([(29,), (30,), (31,)], 3)]
+
+
 def test_empty_and_refused_increments_change_nothing(spark, tmp_path):
     orders = [order("clean", "2025-12-29"), order("clean", "2025-12-29"), order("a"), order("same key")]
     folder = write_tables(tmp_path, **STORED_MART, user_order_log_inc=orders)
@@ -236,7 +297,9 @@ def uninterrupted(spark, odd_folder) -> dict:
 def test_dates_loaded_together_end_in_the_same_mart(spark, odd_folder, uninterrupted):
     warehouse = working_copy(spark, odd_folder)
     run_backfill(warehouse, odd_folder, *SPAN, ORDERS_ONLY, days_per_run=3)
-    assert contents(warehouse, MART, drop="id") == uninterrupted
+    assert warehouse.partitions(ORDERS.staging) == {str(MONDAY), str(TUESDAY)}
+    staged_last = {str(ORDERS.staging): tuples(warehouse.read(ORDERS.staging, [TUESDAY]))}
+    assert contents(warehouse, MART, drop="id") | staged_last == uninterrupted
 
 
 @pytest.mark.parametrize("stop_before", ["dimensions", "sales", "retention"])

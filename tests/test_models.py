@@ -232,15 +232,23 @@ def test_segment_sizes_are_saved_with_the_centres(spark, warehouse):
 
 def test_a_regression_survives_constant_repeated_and_separating_features(spark):
     examples = spark.range(400).selectExpr("1D AS constant", "id / 100 AS size", "id / 100 AS same", "id >= 200 AS big")
-    start = Regression("trial", BINOMIAL, 0.0, dict.fromkeys(["constant", "size", "same"], 0.0))
-    probability = start.fitted(examples, examples.big).prediction()
+    probability = Regression.fit("trial", BINOMIAL, ["constant", "size", "same"], examples, examples.big).prediction()
     assert examples.where((probability > 0.5) == examples.big).count() == 400
 
 
+@pytest.mark.parametrize("count", [2, 36])
+def test_a_few_examples_give_learned_weights(spark, count):
+    examples = spark.range(count).selectExpr("double(id) AS size", f"id >= {count} / 2 AS big")
+    labels = examples.big, ~examples.big, examples.big.isNotNull()
+    rising, falling, alike = (Regression.fit("trial", BINOMIAL, ["size"], examples, label) for label in labels)
+    assert rising.weights["size"] > 0 > falling.weights["size"]
+    assert alike.weights == {"size": 0} and alike.intercept > 0
+
+
 def test_a_saved_regression_comes_back_exactly(spark, warehouse):
     model = Regression("trial", BINOMIAL, -1 / 3, {"height": 1e-9, "width": -2.5})
     Regression("trial", BINOMIAL, 0.0, {"depth": 1.0}).save(warehouse)
     model.save(warehouse)
     assert Regression.load(Warehouse(spark, warehouse.root), "trial") == model
     with pytest.raises(MissingModel):
-        Regression.load(warehouse, customers.CHURN.name)
+        Regression.load(warehouse, customers.CHURN)

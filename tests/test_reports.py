@@ -5,27 +5,52 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.quality.queries import delivery_drift
+from tallyhouse.quality.drift import feature_drift
 from tallyhouse.reports import queries
-from tests.support import action, order, sale, tuples, write_tables
+from tallyhouse.schemas import EXPORT, INCREMENT, ORDERS
+from tallyhouse.sources.dataset import Dataset
+from tests.support import action, order, sale, sample_folder, tuples, write_tables
 
 
-def test_prices_sent_in_cents_count_as_drift(spark, tmp_path):
-    def orders(day: str, factor: int) -> list[dict]:
-        return [order(str(n), f"{day} {n % 24:02}:00", payment_amount=str(factor * (5 + n % 40))) for n in range(480)]
-
-    increments = orders("2025-12-29", 1) + orders("2025-12-30", 100)
-    folder = write_tables(tmp_path, user_order_log=orders("2025-06-01", 1), user_order_log_inc=increments)
-    drifted = tuples(delivery_drift(spark, folder).where("drifted"), "batch_date", "feature", "shift")
-    assert drifted == [(date(2025, 12, 30), "price_octave", pytest.approx(1))]
+@pytest.mark.parametrize(
+    ("change", "drifted"),
+    [
+        ({}, []),
+        ({"payment_amount": "payment_amount * 1.3"}, ["price"]),
+        ({"payment_amount": "payment_amount * 100", "quantity": "quantity * 2"}, ["price", "quantity"]),
+        ({"date_time": "date_time - INTERVAL 3 HOURS"}, ["time_of_day"]),
+        ({"date_time": "date_time + INTERVAL 3 HOURS"}, ["time_of_day"]),
+    ],
+)
+def test_another_currency_or_time_zone_is_drift_in_every_increment(spark, change, drifted):
+    data = Dataset(spark, sample_folder("sf0.1"))
+    increments = data.rows(ORDERS, INCREMENT).withColumns({name: F.expr(value) for name, value in change.items()})
+    verdicts = feature_drift(increments, data.rows(ORDERS, EXPORT)).select("feature", "drifted").distinct()
+    assert tuples(verdicts) == [(feature, feature in drifted) for feature in ("price", "quantity", "time_of_day")]
 
 
 def test_a_customer_with_little_time_left_does_not_lower_the_second_purchase_curve(spark, tmp_path):
     visits = {1: [20250301, 20250311], 2: [20250301], 3: [20250314], 4: [20250315, 20250401]}
     sales = [sale(day, customer_id=customer) for customer, days in visits.items() for day in days]
-    curve = queries.second_purchase_curves(spark, write_tables(tmp_path, f_sales=sales)).drop("cohort_month")
+    folder = write_tables(tmp_path, f_sales=sales)
+    curve = queries.second_purchase_curves(spark, folder, as_of=date(2025, 3, 16)).drop("cohort_month")
     assert tuples(curve) == [(1, 4, 0, 0.0), (2, 3, 0, 0.0), (10, 2, 1, 0.5), (15, 1, 0, 0.5)]
+    to_the_end = tuples(queries.second_purchase_curves(spark, folder), "days", "waiting", "returned")
+    assert to_the_end == [(10, 4, 1), (17, 3, 1), (18, 2, 0), (31, 1, 0)]
+
+
+def test_the_revenue_bridge_ends_with_the_last_month_that_has_a_purchase(spark, tmp_path):
+    spent = [(20250105, 1, "10"), (20250106, 2, "5"), (20250201, 1, "14"), (20250430, 2, "7")]
+    folder = write_tables(tmp_path, f_sales=[sale(day, 1, customer, amount) for day, customer, amount in spent])
+    columns = "month(month_start)", "previous_revenue", "new", "returned", "grown", "shrunk", "lapsed", "revenue"
+    assert tuples(queries.customer_revenue_bridge(spark, folder), *columns) == [
+        (1, 0, 15, 0, 0, 0, 0, 15),
+        (2, 15, 0, 0, 4, 0, 5, 14),
+        (3, 14, 0, 0, 0, 0, 14, 0),
+        (4, 0, 0, 7, 0, 0, 0, 7),
+    ]
 
 
 def test_the_revenue_bridge_leads_from_each_month_to_the_next(spark, odd_folder):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.jobs.mart import working_copy
+from tallyhouse.operators.sessions import merge_spans
 from tallyhouse.schemas import CALENDAR, ORDERS, RETENTION, Table
 from tallyhouse.sources.dataset import ACTIVITY_LOG, ORDER_INCREMENTS
 from tallyhouse.streaming import activity, feeds, orders, queries, revenue, sql
@@ -42,6 +43,30 @@ def test_a_copy_never_replaces_a_rejected_first_one(spark, tmp_path, warehouse):
     assert reasons == [(0, "null_item_id"), (2, "repeated"), (3, "repeated")]
 
 
+def test_folders_grow_with_the_days_and_not_with_the_micro_batches(spark, tmp_path, warehouse):
+    inbox = Inbox(spark, tmp_path, ORDER_INCREMENTS)
+    for name in "abc":
+        inbox.land(order(name), order(name))
+        orders.start_staging(warehouse, inbox.stream).awaitTermination()
+    for table in (ORDERS.staging, ORDERS.quarantine):
+        assert len(warehouse.partitions(table)) == 1 and warehouse.read(table).count() == 3
+
+
+def test_a_micro_batch_recomputes_only_its_own_customers(spark, tmp_path, warehouse, monkeypatch):
+    inbox, merged = Inbox(spark, tmp_path, ACTIVITY_LOG), []
+
+    def watched(spans, *arguments):
+        merged.append(tuples(spans, "customer_id"))
+        return merge_spans(spans, *arguments)
+
+    monkeypatch.setattr(activity, "merge_spans", watched)
+    for customers in ([1, 2, 3], [2]):
+        inbox.land(*(action(f"{inbox.landed}-{one}", "2025-12-30 10:00:00", customer_id=one) for one in customers))
+        activity.start_sessions(warehouse, inbox.stream).awaitTermination()
+    assert merged[-1] == [(2,), (2,)]
+    assert tuples(warehouse.read(activity.SESSIONS), "customer_id", "actions") == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_a_third_sale_takes_a_customer_out_of_the_returning_ones(spark, tmp_path):
     warehouse, inbox = working_copy(spark, write_tables(tmp_path), [CALENDAR]), Inbox(spark, tmp_path, ORDER_INCREMENTS)
     query = orders.start_retention(warehouse, inbox.stream, every="100 milliseconds")

@@ -79,13 +79,13 @@ def test_partition_values_and_roots_may_hold_any_characters(spark, tmp_path):
     values = ["a", "a/b", "a,b", "a*", "{a}", "50%", "it's", "30.12.2024 - 05.01.2025", "ё"]
     warehouse.append(NOTES, notes(spark, *((key, value, 0) for key, value in enumerate(values))))
     assert warehouse.partitions(NOTES) == set(values)
-    assert Warehouse(spark, warehouse.root).catalog.ensure(NOTES) == NOTES.columns
+    assert Warehouse(spark, warehouse.root).catalog.ensure(NOTES) == NOTES
     for key, value in enumerate(values):
         assert tuples(warehouse.read(NOTES, [value])) == [(key, value, 0)]
 
 
 def test_replacing_some_rows_of_a_partition_keeps_the_others(spark, filled):
-    filled.replace_partitions(NOTES, ["a", "b"], notes(spark, (2, "a", 21)), keeping=lambda rows: rows.where("key = 1"))
+    filled.rewrite(NOTES, ["a", "b"], lambda stored: stored.where("key = 1").union(notes(spark, (2, "a", 21))))
     assert tuples(filled.read(NOTES)) == [(1, "a", 10), (2, "a", 21)]
 
 
@@ -101,6 +101,24 @@ def test_a_named_change_is_applied_once(spark, filled):
     assert tuples(filled.read(NOTES, ["b"])) == [(3, "b", 31)]
 
 
+def test_named_changes_leave_one_note_and_upserts_no_backup(spark, filled):
+    root = Path(filled.root.removeprefix("file:"))
+    filled.upsert(NOTES, ["a"], notes(spark, (2, "a", 21)))
+    assert not (root / "_backups").exists()
+    for change in ("first", "second", "third"):
+        filled.rewrite(NOTES, ["b"], lambda stored: stored, change)
+    assert len(list(root.glob("_changes/[!.]*"))) == 1
+
+
+def test_a_swap_that_stopped_between_its_two_folders_is_finished(spark, warehouse):
+    warehouse.append(NOTES, notes(spark, (3, "b", 30)))
+    # What Spark leaves when it is ended after removing the old "a" and before moving in the new one.
+    aside = f"{NOTES.location(warehouse.root)}/.spark-staging-stopped"
+    notes(spark, (1, "a", 11), (3, "b", 31)).write.partitionBy("part").parquet(aside)
+    warehouse.upsert(NOTES, ["a"], notes(spark, (2, "a", 20)))
+    assert tuples(warehouse.read(NOTES)) == [(1, "a", 11), (2, "a", 20), (3, "b", 30)]
+
+
 def test_a_write_that_fails_in_a_task_shows_nothing(spark, filled):
     value = "IF(id = 99, raise_error('lost'), 1) AS value"
     failing = spark.range(0, 100, 1, 4).selectExpr("id AS key", "'a' AS part", value)
