@@ -20,13 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import code_points, let
-from tallyhouse.llm.linking import compare_sets, similar_components, with_components
-from tallyhouse.operators.skew import over_groups
+from tallyhouse.llm.linking import compare_sets, pivot_groups, similar_components, with_needed_contents
+from tallyhouse.operators.skew import over_groups, spread_join
 from tallyhouse.scratch import materialize, materialize_result
 from tallyhouse.session import default_settings
 
-# Room for all lines of a task in the quicker of Spark's two aggregation maps.
-_ROOMY_AGGREGATION = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+_DOCUMENT = ("doc_id", "digest")
+
+# Room for all lines of a task in the quicker of Spark's two aggregation maps, and no dictionaries of random numbers.
+_SIGNATURE_SETTINGS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "parquet.enable.dictionary": "false",
+}
 # A product of 31 and 32 bits cannot overflow, and checking that it does not slows a signature down.
 _UNCHECKED_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
 
@@ -56,26 +61,33 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, banding: B
     and empty texts stay as they are. Lines are ordered by `doc_id`, nulls last, and then by their
     place. Rows with the same id and text are one document, and each of them gets its result.
     """
-    lines = documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.select(F.struct("document", "place").alias("position"), _content(F.col("line")).alias("content"))
-    lines = lines.where("content != ''").withColumn("node", F.xxhash64("content"))
+    lines = documents.select(*_document(), F.posexplode(F.split("text", "\n")).alias("place", "content"))
+    lines = lines.withColumn("content", _trimmed(F.col("content")))
+    lines = lines.withColumn("node", F.xxhash64("content")).where("content != ''")
+    verdicts = materialize_result(documents.sparkSession, partial(_verdicts, lines, threshold, banding))
+    return _without_lines(documents, verdicts)
+
+
+def _verdicts(lines: DataFrame, threshold: float, banding: Banding) -> DataFrame:
+    """For each `document` that loses any of its `lines`, the places of those to be `removed`."""
 
     def shingles(line: Column) -> Column:
         return let(code_points(line), lambda points: F.transform(banding.starts(points), banding.shingle_of(points)))
 
-    def components() -> DataFrame:
-        distinct = lines.select("node", "content").dropDuplicates(["node"])
-        compare = partial(compare_sets, elements=shingles, threshold=threshold)
-        return similar_components(_buckets(distinct, banding), distinct, compare, threshold)
-
-    def verdicts() -> DataFrame:
-        linked = materialize_result(documents.sparkSession, components)
-        placed = materialize(with_components(materialize(lines.drop("content")), linked).drop("node"))
-        firsts = over_groups(placed, ["component"], first=F.min("position"))
-        removed = F.expr("collect_set(IF(position = first, NULL, position.place)) AS removed")
-        return firsts.groupBy("position.document").agg(F.expr("size(collect_set(position.place)) AS n_lines"), removed)
+    distinct = lines.select("node", "content").dropDuplicates(["node"])
+    groups = materialize_result(lines.sparkSession, lambda: pivot_groups(_buckets(distinct, banding)))
+    # One more pass notes where every line is, and keeps the text of those that have to be compared.
+    occurrences = materialize(with_needed_contents(lines, groups))
+    linked = similar_components(groups, occurrences, partial(compare_sets, elements=shingles), threshold)
 
-    return _without_lines(documents, materialize_result(documents.sparkSession, verdicts))
+    copied = occurrences.groupBy("node").count().where("count > 1").selectExpr("node", "node AS parent")
+    related = linked.union(linked.select("parent", "parent")).union(copied)
+    components = materialize(related.groupBy("node").agg(F.min("parent").alias("component")))
+    rivals = materialize(spread_join(occurrences.drop("content"), components, ["node"], "inner"))
+    position = F.struct(F.isnull("doc_id").alias("is_unnamed"), *_DOCUMENT, "place")
+    repeats = over_groups(rivals, ["component"], first=F.min(position)).where(F.col("first") != position)
+    removed = repeats.groupBy(*_DOCUMENT).agg(F.collect_set("place").alias("removed"))
+    return removed.select(F.struct(*_DOCUMENT).alias("document"), "removed")
 
 
 def _buckets(lines: DataFrame, banding: Banding) -> DataFrame:
@@ -97,7 +109,7 @@ def _buckets(lines: DataFrame, banding: Banding) -> DataFrame:
     bands = F.expr(f"array({', '.join(map(band, range(banding.bands_per_part)))}) AS buckets")
     with default_settings(lines.sparkSession, _UNCHECKED_ARITHMETIC):
         signatures = shingles.groupBy("node", "part").agg(bands).drop("part")
-    with default_settings(lines.sparkSession, _ROOMY_AGGREGATION):
+    with default_settings(lines.sparkSession, _SIGNATURE_SETTINGS):
         signatures = materialize(signatures)
     return signatures.select("node", F.explode("buckets").alias("bucket"))
 
@@ -107,21 +119,23 @@ def _without_lines(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(places, lambda place: lines[place]), "\n")
 
-    boxed, text = documents.select(_document().alias("document"), F.struct("*").alias("row")), F.col("row.text")
-    n_removed = F.coalesce(F.array_size("removed"), F.lit(0))
+    # Within a struct, a null id equals a null id.
+    boxed = documents.select(F.struct(*_document()).alias("document"), F.struct("*").alias("row"))
+    judged = boxed.join(verdicts, "document", "left").withColumn("lines", F.split("row.text", "\n"))
     changes = {
-        "text": F.when(n_removed == 0, text).otherwise(let(F.split(text, "\n"), remaining)),
-        "n_lines": F.coalesce("n_lines", F.lit(0)),
-        "n_removed": n_removed,
+        "text": F.when(F.isnull("removed"), F.col("row.text")).otherwise(remaining(F.col("lines"))),
+        "n_lines": F.coalesce(F.array_size(F.filter("lines", lambda line: _trimmed(line) != "")), F.lit(0)),
+        "n_removed": F.coalesce(F.array_size("removed"), F.lit(0)),
     }
     columns = {name: F.col("row")[name] for name in documents.columns} | changes
-    return boxed.join(verdicts, "document", "left").select(*(value.alias(name) for name, value in columns.items()))
+    return judged.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _document() -> Column:
-    """What tells documents apart and orders them."""
-    return F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest)")
+def _document() -> list[Column]:
+    return [F.col("doc_id"), F.xxhash64("text").alias("digest")]
 
 
-def _content(line: Column) -> Column:
-    return F.btrim(line, F.lit(string.whitespace))
+def _trimmed(line: Column) -> Column:
+    """`line` without surrounding white space. Trimming other characters than spaces is slow, and seldom needed."""
+    ends = (F.ascii(F.substring(line.cast("binary"), place, 1).cast("string")) for place in (1, -1))
+    return F.when(F.least(*ends) <= ord(" "), F.btrim(line, F.lit(string.whitespace))).otherwise(line)

@@ -25,31 +25,51 @@ from tallyhouse.scratch import materialize
 TILE_SIDE = 256
 # Crowded buckets are looked for in this share of the rows, which only decides how they are shuffled.
 _SKETCHED_SHARE = 0.05
+# The filter for the nodes of all groups has 64 times as many bits. With more nodes it only lets more others pass.
+_FILTER_WORDS = 1 << 17
+_MARKER = (1 << 63) - 1
 
-# Gives the rows that have a `content` and an `other_content` the columns `size` (of the first's set), `added` and
+# Takes rows with a `content` and an `other_content`, and a threshold. It adds `size` (of the first's set), `added` and
 # `removed` (the elements that only the first and only the other has), and whether the two are `linked`.
-Compare = Callable[[DataFrame], DataFrame]
+Compare = Callable[[DataFrame, float], DataFrame]
+
+
+def pivot_groups(buckets: DataFrame) -> DataFrame:
+    """From distinct rows (`node`, `bucket`), distinct rows (`pivot`, `node`) that put each bucket under one member."""
+    some = buckets.sample(_SKETCHED_SHARE, seed=0)
+    shared = over_groups(buckets, ["bucket"], keys_like=some, crowd=F.count("*")).where("crowd > 1")
+    centrality = F.sum(F.col("crowd") - 1).over(Window.partitionBy("node"))
+    ranked = materialize(shared.select("bucket", "node", centrality.alias("centrality")))
+    led = over_groups(ranked, ["bucket"], pivot=F.max_by("node", F.struct("centrality", "node")))
+    return led.where("node != pivot").select("pivot", "node").distinct()
+
+
+def with_needed_contents(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """`rows` with a null `content` for most nodes outside the `groups`, found by a bit filter and without a shuffle."""
+    word, bit = F.expr(f"pmod(shiftright(node, 6), {_FILTER_WORDS}) AS word"), F.expr("shiftleft(1L, int(node & 63))")
+    words = _nodes(groups).groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "word", "left")
+    is_needed = F.col("bits").bitwiseAND(bit) != 0
+    return probed.withColumn("content", F.when(is_needed, F.col("content"))).select(*rows.columns)
 
 
 def similar_components(
-    buckets: DataFrame, contents: DataFrame, compare: Compare, threshold: float, confirm: bool = False
+    groups: DataFrame, contents: DataFrame, compare: Compare, threshold: float, confirm: bool = False
 ) -> DataFrame:
-    """Link the nodes that share a bucket and whose sets have a Jaccard similarity of at least `threshold`.
+    """Link the nodes that share one of the `pivot_groups` and whose sets have a Jaccard similarity of `threshold`.
 
-    `buckets` has distinct rows (`node`, `bucket`), and `contents` one row (`node`, `content`) per
-    node. With `confirm`, `compare` may ask more of a link than that similarity, and sees every one.
-    Returns `node` and `parent` as `connected_components` does.
+    `contents` has the `content` of each such `node` at least once. With `confirm`, `compare` may ask
+    more of a link than that similarity, and sees every one. Returns `node` and `parent` as
+    `connected_components` does.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    groups = materialize(_groups(buckets))
-    grouped = groups.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    contents = materialize(contents.join(grouped, "node"))
+    contents = materialize(contents.select("node", "content").dropna().dropDuplicates(["node"]))
 
     def compared(pairs: DataFrame, other: str) -> DataFrame:
         both = spread_join(pairs, contents, ["node"], "inner")
         others = contents.selectExpr(f"node AS {other}", "content AS other_content")
-        return compare(spread_join(both, others, [other], "inner", keys_like=pairs))
+        return compare(spread_join(both, others, [other], "inner", keys_like=pairs), threshold)
 
     members = materialize(compared(groups, "pivot").select("pivot", "node", "size", "added", "removed", "linked"))
     stars = connected_components(members.where("linked").selectExpr("node", "pivot AS parent"))
@@ -60,17 +80,16 @@ def similar_components(
         links = materialize(confirmed).where("linked")
     merged = connected_components(links.selectExpr("component AS node", "other_component AS parent"))
     moved = spread_join(stars, merged.selectExpr("node AS parent", "parent AS root"), ["parent"])
-    return moved.selectExpr("node", "coalesce(root, parent) AS parent").union(merged)
+    return materialize(moved.selectExpr("node", "coalesce(root, parent) AS parent").union(merged))
 
 
-def compare_sets(pairs: DataFrame, elements: Callable[[Column], Column], threshold: float) -> DataFrame:
-    """A `Compare` by exact Jaccard similarity, for contents whose `elements` are an array that may have repeats."""
+def compare_sets(pairs: DataFrame, threshold: float, elements: Callable[[Column], Column]) -> DataFrame:
+    """A `Compare` by exact Jaccard similarity, for contents whose `elements` are 64-bit hashes, perhaps repeated."""
     sets = pairs.withColumns({"own": elements(F.col("content")), "others": elements(F.col("other_content"))})
-    differences = sets.selectExpr(
-        "*",
-        "size(array_distinct(own)) AS size",
-        "array_except(own, others) AS added",
-        "array_except(others, own) AS removed",
+    # One hash table gives both the size of the first set and, after a marker, what only the other has.
+    merged = sets.withColumn("merged", F.expr(f"array_union(array_append(own, {_MARKER}L), others)"))
+    differences = merged.withColumn("size", F.expr(f"array_position(merged, {_MARKER}L) - 1")).selectExpr(
+        "*", "array_except(own, others) AS added", "slice(merged, int(size) + 2, size(merged)) AS removed"
     )
     return differences.withColumn("linked", F.expr("(size - size(added)) / (size + size(removed))") >= threshold)
 
@@ -80,18 +99,15 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return spread_join(rows, components, ["node"]).withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
-def _groups(buckets: DataFrame) -> DataFrame:
-    """Distinct rows (`pivot`, `node`) that put all members of each bucket under one of them."""
-    some = buckets.sample(_SKETCHED_SHARE, seed=0)
-    shared = over_groups(buckets, ["bucket"], keys_like=some, crowd=F.count("*")).where("crowd > 1")
-    centrality = F.sum(F.col("crowd") - 1).over(Window.partitionBy("node"))
-    ranked = materialize(shared.select("bucket", "node", centrality.alias("centrality")))
-    led = over_groups(ranked, ["bucket"], pivot=F.max_by("node", F.struct("centrality", "node")))
-    return led.where("node != pivot").select("pivot", "node").distinct()
+def _nodes(groups: DataFrame) -> DataFrame:
+    return groups.select(F.explode(F.array("node", "pivot")).alias("node"))
 
 
 def _open_members(members: DataFrame, stars: DataFrame, threshold: float) -> DataFrame:
     """The members that could still match another of their group, with their `component` and `changes` so far."""
+    sizes = members.groupBy("pivot").agg(F.count("*").alias("members"), F.every("linked").alias("is_settled"))
+    unsettled = materialize(sizes.where("members > 1 AND NOT is_settled").select("pivot"))
+    members = spread_join(members, unsettled, ["pivot"], "left_semi")
     added = members.select("pivot", "node", F.explode("added").alias("element"))
     holders = added.groupBy("pivot", "element").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
     own = holders.where("holders = 1").groupBy("pivot", "node").agg(F.count("*").alias("own"))

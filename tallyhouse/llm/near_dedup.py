@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.linking import similar_components, with_components
+from tallyhouse.llm.linking import pivot_groups, similar_components, with_components, with_needed_contents
 from tallyhouse.llm.tasks import aligned_slices, matrix_rows, per_text, structs
 from tallyhouse.llm.words import Words, mix, repeats
 from tallyhouse.operators.picking import first_rows
@@ -126,28 +127,29 @@ def is_aligned(left: np.ndarray, right: np.ndarray, threshold: float) -> bool:
 
 def _placed(documents: DataFrame, threshold: float, hashing: OrderMinHash) -> DataFrame:
     """Each row's `doc_id`, the `node` of its text and the `component` of that."""
-    spark, texts = documents.sparkSession, documents.select("doc_id", _node(), F.col("text").alias("content"))
-
-    @F.arrow_udf("size bigint, added array<bigint>, removed array<bigint>, linked boolean")
-    def differences(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for both in batches:
-            for some, others in aligned_slices(both):
-                yield _differences(hashing.kmers(some), hashing.kmers(others), threshold)
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        return pairs.withColumn("found", differences("content", "other_content")).select(*pairs.columns, "found.*")
+    spark, texts = documents.sparkSession, documents.select("doc_id", _node(), F.expr("coalesce(text, '') AS content"))
 
     def placed() -> DataFrame:
         sketches = per_text(spark, hashing.sketch, "array<bigint>")("content")
         sketched = materialize(texts.select("doc_id", "node", sketches.alias("buckets")))
         buckets = materialize(sketched.dropDuplicates(["node"]).select("node", F.explode("buckets").alias("bucket")))
-        contents = texts.drop("doc_id").dropDuplicates(["node"])
-        components = materialize(similar_components(buckets, contents, compare, threshold, confirm=True))
+        groups, compare = materialize(pivot_groups(buckets)), partial(_compare_texts, hashing=hashing)
+        components = similar_components(groups, with_needed_contents(texts, groups), compare, threshold, confirm=True)
         return with_components(sketched.drop("buckets"), components)
 
     return materialize_result(spark, placed)
 
 
+def _compare_texts(pairs: DataFrame, threshold: float, hashing: OrderMinHash) -> DataFrame:
+    @F.arrow_udf("size bigint, added array<bigint>, removed array<bigint>, linked boolean")
+    def differences(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for both in batches:
+            for some, others in aligned_slices(both):
+                yield _differences(hashing.kmers(some), hashing.kmers(others), threshold)
+
+    return pairs.withColumn("found", differences("content", "other_content")).select(*pairs.columns, "found.*")
+
+
 def _differences(some: Kmers, others: Kmers, threshold: float) -> pa.Array:
     """What `similar_components` asks of pairs of texts. Only those with enough k-mers in common are aligned."""
     added, removed, linked = [], [], []

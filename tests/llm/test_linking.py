@@ -19,8 +19,8 @@ def test_no_link_within_a_crowded_bucket_is_lost(spark, as_if_large, monkeypatch
     table = spark.createDataFrame(list(enumerate(map(list, sets))), "node long, content array<long>")
     buckets = table.selectExpr("node", "0L AS bucket")
 
-    compare = partial(linking.compare_sets, elements=lambda content: content, threshold=0.8)
-    found = linking.similar_components(buckets, table, compare, 0.8)
+    compare = partial(linking.compare_sets, elements=lambda content: content)
+    found = linking.similar_components(linking.pivot_groups(buckets), table, compare, 0.8)
 
     expected = smallest_reachable(range(len(sets)), similar_pairs(dict(enumerate(sets))))
     assert 20 < len(set(expected.values())) < 130
