@@ -15,6 +15,7 @@ import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,13 @@ from tallyhouse.scratch import materialize, materialize_result
 from tallyhouse.session import default_settings
 
 _DOCUMENT = ("doc_id", "digest")
+_HASH_RANGE = 1 << 32
+# On average. With none, as happens to one hash in 400, the minimum is that of the shingles which other hashes let in.
+_HASHES_BELOW_CEILING = 6
+_PROBE_BYTES = 20
 
 # Room for all lines of a task in the quicker of Spark's two aggregation maps, and no dictionaries of random numbers.
-_SIGNATURE_SETTINGS = {
+_SETTINGS = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
     "parquet.enable.dictionary": "false",
 }
@@ -64,7 +69,8 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, banding: B
     lines = documents.select(*_document(), F.posexplode(F.split("text", "\n")).alias("place", "content"))
     lines = lines.withColumn("content", _trimmed(F.col("content")))
     lines = lines.withColumn("node", F.xxhash64("content")).where("content != ''")
-    verdicts = materialize_result(documents.sparkSession, partial(_verdicts, lines, threshold, banding))
+    with default_settings(documents.sparkSession, _SETTINGS):
+        verdicts = materialize_result(documents.sparkSession, partial(_verdicts, lines, threshold, banding))
     return _without_lines(documents, verdicts)
 
 
@@ -92,26 +98,41 @@ def _verdicts(lines: DataFrame, threshold: float, banding: Banding) -> DataFrame
 
 def _buckets(lines: DataFrame, banding: Banding) -> DataFrame:
     """One row (`node`, `bucket`) for each band of each line's signature."""
-    points = F.col("points")
-    starts = lines.select("node", code_points(F.col("content")).alias("points")).select(
-        "*", F.explode(banding.starts(points)).alias("start")
-    )
-    shingles = starts.select("node", banding.shingle_of(points)(F.col("start")).alias("shingle")).selectExpr(
-        "node", f"int((shingle & 65535) % {banding.parts}) AS part", "shiftrightunsigned(shingle, 33) AS value"
+    points, line = F.col("points"), F.col("content")
+    encoded = lines.select("node", line, code_points(line).alias("points"))
+    starts = encoded.select("node", points, _ceiling(line, F.length(points) / 4, banding).alias("ceiling"))
+    starts = starts.select("*", F.explode(banding.starts(points)).alias("start"))
+    # The partition id changes no value. It keeps the filter below from moving here and hashing anew in every term.
+    ceiling = F.expr("ceiling + (spark_partition_id() & 0) AS ceiling")
+    shingles = starts.select("node", ceiling, banding.shingle_of(points)(F.col("start")).alias("shingle")).selectExpr(
+        "*", f"int((shingle & 65535) % {banding.parts}) AS part", "shiftrightunsigned(shingle, 33) AS value"
     )
     # Multiplying by an odd number permutes the 32-bit numbers.
-    generator = random.Random(0)
+    generator, count = random.Random(0), banding.bands_per_part * banding.hashes_per_band
+    hashes = [f"(value * {generator.getrandbits(32) | 1}L & {_HASH_RANGE - 1})" for _ in range(count)]
+    bands = ", ".join(
+        f"xxhash64(part, {number}, {', '.join(f'min({value})' for value in band)})"
+        for number, band in enumerate(batched(hashes, banding.hashes_per_band))
+    )
+    with default_settings(lines.sparkSession, _UNCHECKED_ARITHMETIC):
+        # One sign bit says whether any of the hashes is below the ceiling.
+        low = shingles.where(f"({' | '.join(f'({value} - ceiling)' for value in hashes)}) < 0")
+        signatures = low.groupBy("node", "part").agg(F.expr(f"array({bands}) AS buckets")).drop("part")
+    return materialize(signatures).select("node", F.explode("buckets").alias("bucket"))
 
-    def band(number: int) -> str:
-        odd = (generator.getrandbits(32) | 1 for _ in range(banding.hashes_per_band))
-        return f"xxhash64(part, {number}, {', '.join(f'min((value * {factor}L) & {2**32 - 1})' for factor in odd)})"
 
-    bands = F.expr(f"array({', '.join(map(band, range(banding.bands_per_part)))}) AS buckets")
-    with default_settings(lines.sparkSession, _UNCHECKED_ARITHMETIC):
-        signatures = shingles.groupBy("node", "part").agg(bands).drop("part")
-    with default_settings(lines.sparkSession, _SIGNATURE_SETTINGS):
-        signatures = materialize(signatures)
-    return signatures.select("node", F.explode("buckets").alias("bucket"))
+def _ceiling(line: Column, length: Column, banding: Banding) -> Column:
+    """A value that each minimum of the line is almost sure to be below, so that higher ones need no aggregating.
+
+    The more shingles there are, the lower it is. A line that repeats itself has fewer than its length
+    promises, so there is no ceiling if any of a few probes also occurs earlier in it.
+    """
+    data, is_varied = line.cast("binary"), length > 8 * _PROBE_BYTES
+    for share in (0.25, 0.5, 0.75, 1):
+        end = (F.length(data) * share).cast("int")
+        is_varied &= ~F.contains(F.substring(data, 1, end - 1), F.substring(data, end - _PROBE_BYTES + 1, _PROBE_BYTES))
+    ceiling = _HASH_RANGE * _HASHES_BELOW_CEILING * banding.parts / length
+    return F.when(is_varied, ceiling.cast("long")).otherwise(_HASH_RANGE)
 
 
 def _without_lines(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -121,10 +142,11 @@ def _without_lines(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     # Within a struct, a null id equals a null id.
     boxed = documents.select(F.struct(*_document()).alias("document"), F.struct("*").alias("row"))
-    judged = boxed.join(verdicts, "document", "left").withColumn("lines", F.split("row.text", "\n"))
+    judged = boxed.join(verdicts.hint("shuffle_hash"), "document", "left")
+    judged = judged.withColumn("lines", F.split("row.text", "\n"))
     changes = {
         "text": F.when(F.isnull("removed"), F.col("row.text")).otherwise(remaining(F.col("lines"))),
-        "n_lines": F.coalesce(F.array_size(F.filter("lines", lambda line: _trimmed(line) != "")), F.lit(0)),
+        "n_lines": F.coalesce(F.array_size(F.filter("lines", _has_content)), F.lit(0)),
         "n_removed": F.coalesce(F.array_size("removed"), F.lit(0)),
     }
     columns = {name: F.col("row")[name] for name in documents.columns} | changes
@@ -139,3 +161,7 @@ def _trimmed(line: Column) -> Column:
     """`line` without surrounding white space. Trimming other characters than spaces is slow, and seldom needed."""
     ends = (F.ascii(F.substring(line.cast("binary"), place, 1).cast("string")) for place in (1, -1))
     return F.when(F.least(*ends) <= ord(" "), F.btrim(line, F.lit(string.whitespace))).otherwise(line)
+
+
+def _has_content(line: Column) -> Column:
+    return (F.ascii(line) > ord(" ")) | (_trimmed(line) != "")

@@ -45,6 +45,11 @@ def test_nearly_all_pairs_just_above_the_threshold_are_found(spark):
     assert len(similar) > 1_000 and removed >= 0.995 * len(similar)
 
 
+def test_long_lines_with_few_distinct_shingles_are_found_too(spark):
+    texts = [f"{prose(seed, 3) * 2_000}\n{prose(seed, 3) * 30}" for seed in range(20)]
+    assert [row.n_removed for row in drop_repeated_lines(documents(spark, texts)).collect()] == [1] * 20
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark, as_if_large):
     rows = [(None, "a\nb\nc"), (7, "b\nb\n\nd"), (7, "b\nb\n\nd"), (3, "a"), (4, None)]
     clashing = ["node", "line", "document", "row", "removed", "place", "n_lines"]
