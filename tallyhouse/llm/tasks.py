@@ -51,6 +51,7 @@ def per_text(
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, slices(texts, size))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(on_texts, returns)
 

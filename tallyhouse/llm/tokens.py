@@ -8,13 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyhouse.llm.tasks import binaries, lists, offsets_of, raw_bytes
+from tallyhouse.llm.words import string_hashes
 
 # The larger a slice, the more of its words are repeats.
 TOKEN_SLICE_BYTES = 4 << 20
-MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_LENGTH = 40
+MAX_CACHE_BYTES = 32 << 20
 
 # The bytes with which a white space character beyond ASCII can begin in UTF-8.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -40,7 +41,7 @@ class WordwiseEncoder:
         if any({*token} & {*" \n.,"} for token in special_tokens):
             raise ValueError("special tokens with white space, full stops or commas are not supported")
         self._encode_words = encode_words
-        self._cache: dict[str, bytes] = {}
+        self._known = _KnownWords()
         # White space before more of it, or before a special token, belongs with what precedes it.
         self._begins_word = np.arange(256) > 0x20
         self._begins_word[_WHITE_SPACE_LEADS + [token.encode()[0] for token in special_tokens]] = False
@@ -49,7 +50,8 @@ class WordwiseEncoder:
         data, bounds = raw_bytes(texts)
         cuts = self._cuts(data, bounds)
         words = binaries(data, cuts).view(pa.large_string()).dictionary_encode()
-        ids = self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
+        known, entries = self._ids(words.dictionary)
+        ids = known.take(entries[words.indices.to_numpy()])
         return lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -64,14 +66,48 @@ class WordwiseEncoder:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _ids(self, words: list[str]) -> pa.ListArray:
-        found = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._cache) + len(missing) > MAX_CACHED_WORDS:
-            self._cache = {word: ids for word, ids in zip(words, found) if ids is not None}
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing]), strict=True):
-            found[place] = ids
-            if len(words[place]) <= MAX_CACHED_LENGTH:
-                self._cache[words[place]] = ids
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        return lists(np.frombuffer(b"".join(found), np.int32), offsets_of(lengths))
+    def _ids(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Lists of ids, and which of them is that of each of the distinct `words`."""
+        hashes = string_hashes(words)
+        entries = self._known.find(words, hashes)
+        if self._known.size > MAX_CACHE_BYTES:
+            self._known = self._known.only(entries[entries >= 0])
+            entries = self._known.find(words, hashes)
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._known.words) + np.arange(len(missing))
+        new = words.take(missing)
+        encoded = list(self._encode_words(new.to_numpy(zero_copy_only=False).tolist()))
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        self._known.add(new, hashes[missing], lists(np.frombuffer(b"".join(encoded), np.int32), offsets_of(lengths)))
+        return self._known.ids, entries
+
+
+class _KnownWords:
+    """Words and their ids in flat arrays, which take a fraction of the memory of a dictionary."""
+
+    def __init__(self):
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self._sorted_hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    @property
+    def size(self) -> int:
+        return self.words.nbytes + self.ids.nbytes
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The entry of each of `words`, or -1."""
+        if not len(self.words):
+            return np.full(len(words), -1)
+        entries = self._entries.take(np.searchsorted(self._sorted_hashes, hashes), mode="clip")
+        return np.where(pc.equal(self.words.take(entries), words), entries, -1)
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: pa.ListArray) -> None:
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._sorted_hashes, hashes[order])
+        self._sorted_hashes = np.insert(self._sorted_hashes, places, hashes[order])
+        self._entries = np.insert(self._entries, places, len(self.words) + order)
+        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, ids])
+
+    def only(self, entries: np.ndarray) -> _KnownWords:
+        kept, words = _KnownWords(), self.words.take(entries)
+        kept.add(words, string_hashes(words), self.ids.take(entries))
+        return kept

@@ -32,7 +32,7 @@ class Words:
     """Word `i` is `data[starts[i]:ends[i]]`.
 
     Text `t` has the words from `first[t]` up to `first[t + 1]`, and the bytes from `bounds[t]` up
-    to `bounds[t + 1]`, the last of which is an added line feed.
+    to `bounds[t + 1]`. `of` ends each text with a line feed.
     """
 
     data: np.ndarray
@@ -63,7 +63,7 @@ class Words:
     def packed(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The `lengths` bytes, eight at most, from each of `starts` as one number."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         return eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
     @cached_property
@@ -94,6 +94,12 @@ class Words:
         return mix(rolled[ranges(padded_first[:-1], counts)]), offsets_of(counts)
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A hash of each of the large `strings`, white space and all."""
+    data, bounds = raw_bytes(strings)
+    return Words(data, bounds, bounds[:-1], bounds[1:], np.arange(len(bounds))).hashes
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The `lengths` consecutive numbers from each of `starts`, end to end."""
     offsets = offsets_of(lengths)

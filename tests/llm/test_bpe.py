@@ -57,7 +57,7 @@ def test_overlapping_and_unreachable_merges():
 
 
 def test_a_full_word_cache_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 3)
+    monkeypatch.setattr(tokens, "MAX_CACHE_BYTES", 3)
     for text in ("one two three four", "four five one six", "seven one"):
         assert codec().encode(pa.array([text], pa.large_string())).to_pylist() == [expected_ids(text)]
 
