@@ -52,6 +52,10 @@ class Concentration:
     tolerance: float = 0.02
     max_steps: int = 12
 
+    def supporting(self, rows: int) -> int:
+        """How many of a group's `rows` it takes to fill the support, once the prior rows are in it."""
+        return max(math.ceil(self.support * (rows + self.prior_rows)) - self.prior_rows, 0)
+
     def estimate(self, count: float, mean: np.ndarray, products: np.ndarray, share: float) -> dict[str, np.ndarray]:
         """From the mean and mean `products` of `count` rows, which would be the inner `share` of a normal sample."""
         size, trust = mean.shape[-1], count / (count + self.prior_rows)
@@ -99,7 +103,7 @@ class RobustEstimates:
             estimates = materialize(_best_starts(points, fit))
             for _ in range(fit.max_steps):
                 measured = _measured(points, estimates, size, points)
-                step = _refit(measured, size, fit, fit.support, _innermost(fit.support))
+                step = _refit(measured, size, fit, fit.support, _innermost(fit))
                 estimates, found = materialize_with(step, moved="coalesce(max(moved), 0)")
                 if found["moved"] <= fit.tolerance:
                     break
@@ -125,8 +129,8 @@ def _consistency(share: float, size: int) -> float:
     return share / chi_squared_share(chi_squared_quantile(share, size), size + 2)
 
 
-def _innermost(share: float) -> _Selection:
-    return lambda rings, rows: np.clip((math.ceil(share * rows.sum()) - (np.cumsum(rows) - rows)) / rows, 0, 1)
+def _innermost(fit: Concentration) -> _Selection:
+    return lambda rings, rows: np.clip((fit.supporting(rows.sum()) - (np.cumsum(rows) - rows)) / rows, 0, 1)
 
 
 def _within(squared: float) -> _Selection:
@@ -156,12 +160,12 @@ def _best_starts(points: DataFrame, fit: Concentration) -> DataFrame:
     def best(drawn: pa.Table) -> dict[str, np.ndarray]:
         z = as_matrix(drawn.sort_by("draw")["z"])
         subsets = np.random.default_rng(0).integers(len(z), size=(fit.trials, z.shape[1] + 1))
-        support = math.ceil(fit.support * len(z))
+        support = fit.supporting(len(z))
         for _ in range(_TRIAL_STEPS):
             some = z[subsets]
             trials = fit.estimate(support, some.mean(axis=1), some.mT @ some / some.shape[1], fit.support)
             whitened = (z - trials["center"][:, None]) @ trials["whitening"].mT
-            subsets = np.argsort(np.vecdot(whitened, whitened), axis=1)[:, :support]
+            subsets = np.argsort(np.vecdot(whitened, whitened), axis=1)[:, : max(support, 1)]
         return {name: values[trials["log_det"].argmin()] for name, values in trials.items()} | {"moved": np.float64(0)}
 
     sized = spread_join(points, materialize(points.groupBy("group").count()), ["group"])

@@ -34,9 +34,10 @@ def test_the_counts_of_awkward_and_repetitive_texts(spark):
     assert all((row.kept, row.distance) == (False, None) for row in rows if row.base_failed)
 
 
-def test_the_sample_keeps_clean_documents_and_rejects_junk(spark):
-    rows = {row.doc_id: row for row in queries.quality_rules(spark, sample_folder("sf0.01")).collect()}
-    labelled = [(label["quality"], rows[label["doc_id"]]) for label in sample_rows("labels")]
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_sample_keeps_clean_documents_and_rejects_junk(spark, scale):
+    rows = {row.doc_id: row for row in queries.quality_rules(spark, sample_folder(scale)).collect()}
+    labelled = [(label["quality"], rows[label["doc_id"]]) for label in sample_rows("labels", scale)]
     junk, clean = ([row.kept for mark, row in labelled if mark == good and not row.base_failed] for good in (0, 1))
     assert np.mean(clean) >= 0.99 and np.mean(junk) <= 0.05
 
