@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import offsets_of, per_text, raw_bytes, slices, structs, sum_over_partitions
 from tallyhouse.operators.picking import top_rows
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.scratch import materialize, materialize_with
 
 UNDETERMINED = "und"
@@ -96,7 +97,7 @@ def fit_classifier(
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
     labelled = labelled.select("lang", F.xxhash64("text").alias("draw"), "text")
-    draws = top_rows(labelled.drop("text").distinct(), ["lang"], ["draw"], examples_per_language, "place")
+    draws = _drawn(materialize(labelled.drop("text").distinct()), examples_per_language)
     draws, found = materialize_with(draws, examples="count(*)", languages="count_if(place = 1)")
     if found["languages"] > MAX_LANGUAGES:
         raise ValueError(f"{found['languages']} languages are more than {MAX_LANGUAGES}")
@@ -132,6 +133,12 @@ def identify_languages(rows: DataFrame, classifier: Classifier, text: str = "tex
     return rows.withColumns({name: F.when(has_letter, predicted[name]).otherwise(defaults[name]) for name in defaults})
 
 
+def _drawn(texts: DataFrame, count: int) -> DataFrame:
+    """Up to `count` of each language's `texts` with their `place`. Only about twice as many are shuffled."""
+    sized = spread_join(texts, materialize(texts.groupBy("lang").agg(F.count("*").alias("texts"))), ["lang"])
+    return top_rows(sized.where(F.pmod("draw", "texts") < 2 * count), ["lang"], ["draw"], count, "place")
+
+
 def _landmarks(chosen: DataFrame, spectrum: Spectrum) -> tuple[tuple[str, ...], np.ndarray]:
     """The languages of the `chosen` examples, and their n-grams as packed bits, whose size the texts do not change."""
 
