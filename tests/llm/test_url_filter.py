@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import duckdb
 import pytest
 
-from tallyhouse.llm.queries import URL_RULES
+from tallyhouse.llm.queries import URL_RULES, url_verdicts
+from tallyhouse.llm.sql import URL_VERDICTS
 from tallyhouse.llm.url_filter import build_index, judge_urls
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan, sample_folder
 
 RULES = "host string, path string, verdict string"
 
@@ -20,6 +22,11 @@ def judged(spark, urls: list[str | None], rules, **options) -> list[tuple]:
     return [(row.host, row.path, row.rule, row.verdict) for row in result.collect()]
 
 
+def test_the_sample_matches_its_sql(spark):
+    expected = duckdb.read_parquet(f"{sample_folder('sf0.1')}/pages.parquet").query("pages", URL_VERDICTS).fetchall()
+    assert_same_rows(url_verdicts(spark, sample_folder("sf0.1")).collect(), expected)
+
+
 def test_hand_worked_urls(spark):
     endless = "a." * 50_000 + "org"
     cases = {
