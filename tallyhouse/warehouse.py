@@ -168,13 +168,7 @@ class Warehouse:
 
     def recover(self, table: Table) -> None:
         """Make the table whole after a write that was cut short. Every overwrite starts with this."""
-        location = table.location(self.root)
-        # A swap removes the old folder before it moves the new one in. The marker says that all new ones are complete.
-        for marker in self._files.glob(f"{glob_literal(location)}/.spark-staging-*/_SUCCESS"):
-            for folder in self._files.glob(f"{glob_literal(marker.rpartition('/')[0])}/*=*"):
-                if not self._files.exists(destination := f"{location}/{folder.rpartition('/')[2]}"):
-                    log.warning("finishing the stopped swap of %s", destination)
-                    self._files.move(folder, destination)
+        self._finish_swaps(table)
         for backup in self._files.labelled(f"{self.root}/_backups/{table}", "attempt").values():
             changes = self._files.labelled(backup, "change")
             if not changes or self._files.exists(f"{backup}/{SETTLED}"):
@@ -186,6 +180,19 @@ class Warehouse:
                 self._overwrite(layout, self._backed_up(layout, backup), partitions)
             self._files.touch(f"{backup}/{SETTLED}")
 
+    def _finish_swaps(self, table: Table) -> None:
+        """A swap removes the old folder before it moves in the new one, once a marker says that all are complete."""
+        location = table.location(self.root)
+        for marker in self._files.glob(f"{glob_literal(location)}/.spark-staging-*/_SUCCESS"):
+            aside = marker.rpartition("/")[0]
+            if self._files.exists(f"{aside}/{SETTLED}"):
+                continue
+            for folder in self._files.glob(f"{glob_literal(aside)}/*=*"):
+                if not self._files.exists(destination := f"{location}/{folder.rpartition('/')[2]}"):
+                    log.warning("finishing the stopped swap of %s", destination)
+                    self._files.move(folder, destination)
+            self._files.touch(f"{aside}/{SETTLED}")
+
     def _rewrite_stored(self, layout: Table, partitions: Collection | None, update: Update, change: str | None) -> None:
         """`rewrite` for the table as it is stored. A whole table is always backed up, as Spark empties it first."""
         if partitions is not None and change is None:

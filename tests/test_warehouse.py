@@ -117,6 +117,9 @@ def test_a_swap_that_stopped_between_its_two_folders_is_finished(spark, warehous
     notes(spark, (1, "a", 11), (3, "b", 31)).write.partitionBy("part").parquet(aside)
     warehouse.upsert(NOTES, ["a"], notes(spark, (2, "a", 20)))
     assert tuples(warehouse.read(NOTES)) == [(1, "a", 11), (2, "a", 20), (3, "b", 30)]
+    warehouse.replace(NOTES, None)
+    warehouse.recover(NOTES)
+    assert warehouse.read(NOTES).isEmpty()
 
 
 def test_a_write_that_fails_in_a_task_shows_nothing(spark, filled):
