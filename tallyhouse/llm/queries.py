@@ -101,8 +101,8 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, its host and path, the longest of `URL_RULES` that fits, and the verdict. No rule means allow."""
     rules = literal_rows(spark, {"host": "string", "path": "string", "verdict": "string"}, URL_RULES)
-    judged = url_filter.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), url_filter.build_index(rules))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return url_filter.judge_urls(pages, url_filter.build_index(rules)).drop("url")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

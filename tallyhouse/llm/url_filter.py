@@ -3,7 +3,7 @@
 Spark hashes and sorts the rules into shards. Each executor fetches them once and maps them into
 memory, where all its Python workers share them, so no page is ever shuffled. A batch of URLs is
 looked up by binary search, first by host and then by path, and each hit is confirmed against the
-stored string.
+stored string. Rules too many for an executor's disk are joined instead, with the same result.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import expose_package, structs
 from tallyhouse.llm.words import ranges
-from tallyhouse.scratch import materialize_with
+from tallyhouse.operators.picking import first_rows
+from tallyhouse.operators.skew import spread_join
+from tallyhouse.scratch import materialize, materialize_with
 
 ALLOW, BLOCK = "allow", "block"
 MAX_INDEX_BYTES = 16 << 30
@@ -36,19 +38,19 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The names under which executors find the shards, the longest host of any rule, and the digests' width."""
+    """The sorted `entries`, and the names under which executors find their `shards` if those were sent."""
 
-    shards: tuple[str, ...]
+    entries: DataFrame
+    shards: tuple[str, ...] | None
     longest_host: int
     digest_bits: int
 
 
 def build_index(rules: DataFrame, digest_bits: int = 64, max_bytes: int = MAX_INDEX_BYTES) -> RuleIndex:
-    """Index `rules` (`host`, `path`, `verdict`) and send the shards to the executors.
+    """Index `rules` (`host`, `path`, `verdict`) and send the executors the shards, if within `max_bytes`.
 
     A rule without a host is ignored, and one without a path covers its whole host. Where a rule is
-    given twice, `block` wins. Any other verdict, a path that does not start with a slash, and an
-    index that takes more than `max_bytes` of an executor's disk are ValueErrors.
+    given twice, `block` wins. Any other verdict, or a path without a leading slash, is a ValueError.
     """
     rules = rules.where("host != ''").select(
         _lower_ascii(F.col("host")).alias("host"), F.expr("coalesce(path, '') AS path"), "verdict"
@@ -71,11 +73,11 @@ def build_index(rules: DataFrame, digest_bits: int = 64, max_bytes: int = MAX_IN
     if found["invalid"]:
         raise ValueError(f"{found['invalid']} rules have an unknown verdict or a path without a leading slash")
     if found["size"] > max_bytes:
-        raise ValueError(f"the index takes {found['size']} bytes on every executor, more than {max_bytes}")
+        return RuleIndex(written, None, found["longest_host"], digest_bits)
     files = sorted(written.inputFiles())
     for file in files:
         rules.sparkSession.sparkContext.addFile(file)
-    return RuleIndex(tuple(file.rpartition("/")[2] for file in files), found["longest_host"], digest_bits)
+    return RuleIndex(written, tuple(file.rpartition("/")[2] for file in files), found["longest_host"], digest_bits)
 
 
 def judge_urls(rows: DataFrame, index: RuleIndex, url: str = "url", default: str = ALLOW) -> DataFrame:
@@ -86,27 +88,21 @@ def judge_urls(rows: DataFrame, index: RuleIndex, url: str = "url", default: str
     path starts with its own. The longest rule wins, and of equally long ones that with the longer
     host. Where none fits, `rule` is null and the verdict is `default`.
     """
-    expose_package(rows.sparkSession)
-
-    @F.arrow_udf("rule string, verdict string")
-    def decide(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        digests = SortedDigests(index)
-        for hosts, paths in batches:
-            yield _longest_rules(digests, hosts.to_pylist(), paths.to_pylist(), index.longest_host)
-
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    host = _lower_ascii(host)
-    decision = decide(host, path)
-    verdict = F.coalesce(decision["verdict"], F.lit(default))
-    return rows.withColumns({"host": host, "path": path, "rule": decision["rule"], "verdict": verdict})
+    placed = rows.select(F.struct("*").alias("row"), _lower_ascii(host).alias("host"), path.alias("path"))
+    judged = _joined(placed, index) if index.shards is None else _probed(placed, index)
+    columns = {name: F.col("row")[name] for name in rows.columns}
+    columns |= {name: F.col(name) for name in ("host", "path", "rule")}
+    columns["verdict"] = F.coalesce("verdict", F.lit(default))
+    return judged.select(*(value.alias(name) for name, value in columns.items()))
 
 
 class SortedDigests:
     """An executor's view of a `RuleIndex`."""
 
-    def __init__(self, index: RuleIndex):
-        self._shift = 64 - index.digest_bits
-        self._shards = [batch for name in index.shards for batch in _mapped(SparkFiles.get(name)) if len(batch)]
+    def __init__(self, shards: Sequence[str], digest_bits: int):
+        self._shift = 64 - digest_bits
+        self._shards = [batch for name in shards for batch in _mapped(SparkFiles.get(name)) if len(batch)]
 
     def look_up(self, keys: Sequence[str], column: str) -> Iterator[tuple[int, object]]:
         """The place of each of `keys` that has an entry, with that entry's `column`."""
@@ -122,6 +118,35 @@ class SortedDigests:
             yield from zip(places[same].tolist(), shard[column].take(entries[same]).to_pylist())
 
 
+def _probed(places: DataFrame, index: RuleIndex) -> DataFrame:
+    expose_package(places.sparkSession)
+    shards, longest_host, digest_bits = index.shards, index.longest_host, index.digest_bits
+
+    @F.arrow_udf("rule string, verdict string")
+    def decide(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        digests = SortedDigests(shards, digest_bits)
+        for hosts, paths in batches:
+            yield _longest_rules(digests, hosts.to_pylist(), paths.to_pylist(), longest_host)
+
+    return places.withColumn("decision", decide("host", "path")).select("*", "decision.*")
+
+
+def _joined(places: DataFrame, index: RuleIndex) -> DataFrame:
+    """The two lookups of `_longest_rules` as joins."""
+    labels = f"split(right('.' || host, {index.longest_host + 1}), '[.]') AS labels"
+    domains = "transform(labels, (_, at) -> array_join(slice(labels, at + 2, size(labels)), '.'))"
+    distinct = materialize(places.select("host", "path").distinct())
+    keys = distinct.selectExpr("*", labels).selectExpr("host", "path", f"explode({domains}) AS key")
+    prefixes = "transform(filter(lengths, n -> n <= length(path)), n -> key || left(path, n))"
+    tried = spread_join(keys, index.entries, ["key"], "inner").selectExpr(
+        "host", "path", "key AS domain", f"explode({prefixes}) AS rule"
+    )
+    rules = index.entries.selectExpr("key AS rule", "verdict").dropna()
+    fitting = spread_join(materialize(tried), rules, ["rule"], "inner")
+    longest = first_rows(fitting, ["host", "path"], [F.length("rule").desc(), F.length("domain").desc()])
+    return spread_join(places, longest, ["host", "path"])
+
+
 def _longest_rules(digests: SortedDigests, hosts: list[str], paths: list[str], longest_host: int) -> pa.Array:
     domains = [(row, domain) for row, host in enumerate(hosts) for domain in _domains(host, longest_host)]
     tried = []

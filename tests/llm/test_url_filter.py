@@ -16,10 +16,10 @@ RULES = "host string, path string, verdict string"
 
 
 def judged(spark, urls: list[str | None], rules, **options) -> list[tuple]:
-    rows = spark.createDataFrame([(url, "mine", "mine") for url in urls], "url string, host string, verdict string")
+    rows = spark.createDataFrame(list(enumerate(urls)), "row int, url string").selectExpr("*", "1 AS host", "2 AS rule")
     result = judge_urls(rows, build_index(spark.createDataFrame(list(rules), RULES), **options))
-    assert "Exchange" not in physical_plan(result)
-    return [(row.host, row.path, row.rule, row.verdict) for row in result.collect()]
+    assert ("Exchange" in physical_plan(result)) == ("max_bytes" in options)
+    return [(row.host, row.path, row.rule, row.verdict) for row in sorted(result.collect())]
 
 
 def test_the_sample_matches_its_sql(spark):
@@ -27,7 +27,8 @@ def test_the_sample_matches_its_sql(spark):
     assert_same_rows(url_verdicts(spark, sample_folder("sf0.1")).collect(), expected)
 
 
-def test_hand_worked_urls(spark):
+@pytest.mark.parametrize("options", [{}, {"max_bytes": 10}], ids=["mapped", "joined"])
+def test_hand_worked_urls(spark, options):
     endless = "a." * 50_000 + "org"
     cases = {
         "https://WWW.Example.ORG/es/1?x=/y": ("www.example.org", "/es/1", "example.org/es/", "block"),
@@ -43,11 +44,11 @@ def test_hand_worked_urls(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    assert judged(spark, [*cases, *cases], URL_RULES) == [*cases.values()] * 2
+    assert judged(spark, [*cases, *cases], URL_RULES, **options) == [*cases.values()] * 2
 
 
-@pytest.mark.parametrize("digest_bits", [64, 3])
-def test_many_rules_in_several_shards_even_when_digests_collide(spark, as_if_large, digest_bits):
+@pytest.mark.parametrize("options", [{}, {"digest_bits": 3}, {"max_bytes": 10}], ids=str)
+def test_many_rules_in_several_shards_even_when_digests_collide(spark, as_if_large, options):
     generator = random.Random(2)
 
     def place() -> tuple[str, str]:
@@ -61,7 +62,7 @@ def test_many_rules_in_several_shards_even_when_digests_collide(spark, as_if_lar
 
     rules = [(*place(), generator.choice(["allow", "block"])) for _ in range(150)]
     places = [place() for _ in range(500)]
-    actual = judged(spark, [f"http://{host}{path}" for host, path in places], rules, digest_bits=digest_bits)
+    actual = judged(spark, [f"http://{host}{path}" for host, path in places], rules, **options)
     assert actual == [expected(*place) for place in places]
 
 
@@ -72,8 +73,6 @@ def test_rules_with_nulls_and_no_rules_or_urls(spark):
     assert judged(spark, [], rules) == []
 
 
-def test_bad_rules_and_an_oversized_index_are_refused(spark):
+def test_bad_rules_are_refused(spark):
     with pytest.raises(ValueError, match="2 rules"):
         judged(spark, [], [("a.com", "/", None), ("b.com", "x", "block")])
-    with pytest.raises(ValueError, match="bytes"):
-        judged(spark, [], URL_RULES, max_bytes=10)
