@@ -114,8 +114,9 @@ def fit_classifier(
             sums += kernel.T @ np.hstack([kernel, targets])
         return sums
 
-    spread = examples.select("lang", "text").repartition(math.ceil(found["examples"] / _EXAMPLES_PER_TASK))
-    sums = sum_over_partitions(spread, normal_equations, like=np.zeros((len(marks), len(marks) + len(languages))))
+    tasks = math.ceil(found["examples"] / _EXAMPLES_PER_TASK)
+    shape = np.empty((len(marks), len(marks) + len(languages)))
+    sums = sum_over_partitions(examples.select("lang", "text").repartition(tasks), tasks, normal_equations, like=shape)
     (gram, moments), basis = np.hsplit(sums, [len(marks)]), _unpacked(marks)
     coefficients = np.linalg.lstsq(gram + ridge * (basis @ basis.T), moments, rcond=1e-10)[0]
     return Classifier(spectrum, languages, basis.T @ coefficients.astype(np.float32))

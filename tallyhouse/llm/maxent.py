@@ -184,7 +184,7 @@ def train_model(documents: DataFrame, design: Design = Design()) -> LanguageMode
     tasks = math.ceil(found["tokens"] / design.steps / design.tokens_per_task)
     for step in range(design.steps if tasks else 0):
         share = documents.where(F.pmod(F.xxhash64("text"), F.lit(design.steps)) == step).select("text")
-        changes, used = _mixed_changes(share.coalesce(tasks), vocabulary, weights, uses)
+        changes, used = _mixed_changes(share, tasks, vocabulary, weights, uses)
         weights, uses = weights + changes, uses + used / tasks
     return LanguageModel(vocabulary, weights, counts.where(~is_listed), found["tokens"], found["words"])
 
@@ -234,7 +234,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _mixed_changes(
-    share: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, uses: np.ndarray
+    share: DataFrame, tasks: int, vocabulary: Vocabulary, weights: np.ndarray, uses: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The tasks' changes to each weight row, averaged by how often they used it, and the sum of those uses."""
 
@@ -247,7 +247,7 @@ def _mixed_changes(
         used = (own_uses - uses).astype(np.float32)[:, None]
         return np.hstack([(softmaxes.weights - weights) * used, used])
 
-    sums = sum_over_partitions(share, learn, like=np.empty((len(weights), weights.shape[1] + 1), np.float32))
+    sums = sum_over_partitions(share, tasks, learn, like=np.empty((len(weights), weights.shape[1] + 1), np.float32))
     return sums[:, :-1] / np.maximum(sums[:, -1:], 1), sums[:, -1]
 
 

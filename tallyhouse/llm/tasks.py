@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -10,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 1 << 10
 SUM_BLOCK = 1 << 16
+SUM_FAN_IN = 256
 
 
 def expose_package(spark: SparkSession) -> None:
@@ -57,31 +60,36 @@ def per_text(
 
 
 def sum_over_partitions(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray], like: np.ndarray
+    rows: DataFrame, partitions: int, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray], like: np.ndarray
 ) -> np.ndarray:
-    """The sum of what `function` makes of each partition: arrays of the fixed shape and type of `like`.
+    """The sum of what `function` makes of each of at most `partitions` parts of `rows`: arrays `like` the given one.
 
-    They are added up block by block on the executors, so only the total is collected.
+    They are added up on the executors, block by block and `SUM_FAN_IN` at a time, so only the total is collected.
     """
     expose_package(rows.sparkSession)
-    schema, dtype = "start bigint, block binary", like.dtype
+    schema, dtype = "lane bigint, start bigint, block binary", like.dtype
 
-    def as_row(start: int, block: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"start": [start], "block": [block.astype(dtype).tobytes()]})
+    def as_row(lane: int, start: int, block: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"lane": [lane], "start": [start], "block": [block.astype(dtype).tobytes()]})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = function(batches).ravel()
         for start in range(0, len(values), SUM_BLOCK):
             if (block := values[start : start + SUM_BLOCK]).any():
-                yield as_row(start, block)
+                yield as_row(TaskContext.get().partitionId(), start, block)
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (np.frombuffer(block.as_buffer(), dtype) for batch in batches for block in batch["block"])
-        yield as_row(key[0].as_py(), sum(blocks, np.float64(0)))
+        yield as_row(*(part.as_py() for part in key), sum(blocks, np.float64(0)))
 
+    sums = rows.coalesce(partitions).mapInArrow(split, schema)
+    while partitions > 1:
+        partitions = math.ceil(partitions / SUM_FAN_IN)
+        merging = sums.withColumn("lane", F.expr(f"lane DIV {SUM_FAN_IN}"))
+        sums = merging.groupBy("lane", "start").applyInArrow(add, schema)
     total = np.zeros(like.size, dtype)
-    for start, block in rows.mapInArrow(split, schema).groupBy("start").applyInArrow(add, schema).collect():
-        total[start : start + SUM_BLOCK] = np.frombuffer(block, dtype)
+    for _, start, block in sums.collect():
+        total[start : start + SUM_BLOCK] += np.frombuffer(block, dtype)
     return total.reshape(like.shape)
 
 
