@@ -6,6 +6,8 @@ tables. All but the last return the columns that they were given, with `n_chars`
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tallyhouse.llm.near_dedup import drop_near_duplicates
 from tallyhouse.llm.pii import find_personal_data, redact
 from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.queries import packing_plan, read_documents
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import discard, materialize_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +55,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the `documents` of a folder. Each result is written to the shared folder and read back."""
-    docs = read_documents(spark, sf_dir)
+    docs = documents = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize_result(spark, partial(stage, spark, docs, sf_dir))
+        if given is not documents:
+            discard(given)
     return docs
 
 

@@ -64,7 +64,8 @@ def similar_components(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    contents = materialize(contents.select("node", "content").dropna().dropDuplicates(["node"]))
+    contents = contents.select("node", "content").dropna().dropDuplicates(["node"])
+    contents = materialize(contents.join(_nodes(groups).distinct(), "node"))
 
     def compared(pairs: DataFrame, other: str) -> DataFrame:
         both = spread_join(pairs, contents, ["node"], "inner")
