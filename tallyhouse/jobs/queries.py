@@ -1,6 +1,6 @@
 """The jobs, ready to run on a folder of Parquet tables.
 
-The folder is only read. Each function writes a new warehouse in the cluster's shared folder,
+The folder is only read. Each function writes a temporary warehouse in the cluster's shared folder,
 copying in what it needs of the stored mart, runs its job there and returns the written table.
 """
 
