@@ -22,7 +22,7 @@ from tallyhouse.llm.hnsw import Graph
 from tallyhouse.llm.linking import with_components
 from tallyhouse.llm.tasks import as_matrix, expose_package, lists, offsets_of
 from tallyhouse.operators.graph import connected_components
-from tallyhouse.operators.skew import over_groups, spread_join
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.scratch import materialize, materialize_with
 from tallyhouse.session import shuffle_partitions
 
@@ -74,7 +74,9 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, indexi
 
     partners = met.groupBy("node").agg(F.sum("partners").alias("partners"))
     placed = with_components(nodes.drop("embedding"), connected_components(met)).join(partners, "node", "left")
-    outcomes = over_groups(materialize(placed), ["component"], smallest=F.min("first_id")).selectExpr(
+    placed = materialize(placed)
+    smallest = placed.groupBy("component").agg(F.min("first_id").alias("smallest"))
+    outcomes = spread_join(placed, smallest, ["component"]).selectExpr(
         "node", "coalesce(partners, 0) + copies - 1 AS n_links", "smallest"
     )
     judged = spread_join(rows.drop("embedding"), outcomes, ["node"]).selectExpr(
