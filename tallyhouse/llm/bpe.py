@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.tasks import binaries, expose_package, offsets_of, per_text, raw_bytes, structs
+from tallyhouse.llm.tasks import binaries, offsets_of, per_text, prepare_workers, raw_bytes, structs
 from tallyhouse.llm.tokens import TOKEN_SLICE_BYTES, WordwiseEncoder
 
 CACHED_PAIRS = 1 << 17
@@ -49,7 +49,7 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "ids", into: str = "text"
     A null list gives the empty text. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
     definition = _read_definition(tokenizer)
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.hnsw import Graph
 from tallyhouse.llm.linking import with_components
-from tallyhouse.llm.tasks import as_matrix, expose_package, lists, offsets_of
+from tallyhouse.llm.tasks import as_matrix, lists, offsets_of, prepare_workers
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.scratch import materialize, materialize_with
@@ -62,7 +62,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, indexi
     null, empty or zero, or that hold a null or non-finite number, link with nothing, nor do vectors
     of different lengths. Repeated rows are linked like any copies. Other columns are ignored.
     """
-    expose_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.selectExpr("vec_id", "embedding", f"if({_IS_USABLE}, xxhash64(embedding), NULL) AS node")
     distinct = rows.where("node IS NOT NULL").groupBy("node")
     nodes, found = materialize_with(

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import expose_package, lists, offsets_of, per_text, slices, structs, sum_over_partitions
+from tallyhouse.llm.tasks import lists, offsets_of, per_text, prepare_workers, slices, structs, sum_over_partitions
 from tallyhouse.llm.words import GOLDEN, Words, mix, ranges
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.scratch import materialize, materialize_with
@@ -167,7 +167,7 @@ def train_model(documents: DataFrame, design: Design = Design()) -> LanguageMode
     """Learn from the whole `text` of every row. A null text is empty, and with no rows all slots are alike."""
     if design.width < 2 or design.width % 2:
         raise ValueError("the width must be even")
-    expose_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     counted = documents.select("text").mapInArrow(_count_tokens, "token bigint, count bigint")
     counts, found = materialize_with(
         counted.groupBy("token").agg(F.sum("count").alias("count")), tokens="coalesce(sum(count), 0)", words="count(*)"

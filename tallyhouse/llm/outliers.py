@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import as_matrix, expose_package
+from tallyhouse.llm.tasks import as_matrix, prepare_workers
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.scratch import materialize, materialize_result, materialize_with
 
@@ -93,7 +93,7 @@ class RobustEstimates:
         Features are first scaled by their medians and quartiles in the row's `family`, a set of whole
         groups, but by no less than their `floors`. Neither key may be null.
         """
-        expose_package(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         size, known = len(floors), rows.select("family", "group", "features").where("features IS NOT NULL")
         cuts = ", ".join(f"percentile_approx(features[{at}], array(0.25, 0.5, 0.75), 1000)" for at in range(size))
         quartiles = materialize(known.groupBy("family").agg(F.expr(f"array({cuts}) AS quartiles")))
@@ -102,13 +102,13 @@ class RobustEstimates:
             points = materialize(_scaled(known, quartiles, floors, known).select("group", "z"))
             estimates = materialize(_best_starts(points, fit))
             for _ in range(fit.max_steps):
-                measured = _measured(points, estimates, size, points)
+                measured = _measured(points, estimates, points)
                 step = _refit(measured, size, fit, fit.support, _innermost(fit))
                 estimates, found = materialize_with(step, moved="coalesce(max(moved), 0)")
                 if found["moved"] <= fit.tolerance:
                     break
             inliers = _within(chi_squared_quantile(_REWEIGHTING_LEVEL, size))
-            return _refit(_measured(points, estimates, size, points), size, fit, _REWEIGHTING_LEVEL, inliers)
+            return _refit(_measured(points, estimates, points), size, fit, _REWEIGHTING_LEVEL, inliers)
 
         return cls(floors, quartiles, materialize_result(rows.sparkSession, reweighted))
 
@@ -119,7 +119,7 @@ class RobustEstimates:
         """
         keys_like = rows if keys_like is None else keys_like
         scaled = _scaled(rows, self.quartiles, self.floors, keys_like)
-        measured = _measured(scaled, self.groups, len(self.floors), keys_like)
+        measured = _measured(scaled, self.groups, keys_like)
         return measured.selectExpr(*rows.columns, "sqrt(squared) AS distance")
 
 
@@ -138,22 +138,27 @@ def _within(squared: float) -> _Selection:
 
 
 def _scaled(rows: DataFrame, quartiles: DataFrame, floors: Sequence[float], keys_like: DataFrame) -> DataFrame:
-    values = ", ".join(
-        f"(features[{at}] - quartiles[{at}][1]) / "
-        f"hypot((quartiles[{at}][2] - quartiles[{at}][0]) / {_NORMAL_QUARTILE_RANGE}, {floor})"
-        for at, floor in enumerate(floors)
-    )
+    floor = f"array({', '.join(f'{floor}D' for floor in floors)})[at]"
+    spread = f"hypot((cuts[2] - cuts[0]) / {_NORMAL_QUARTILE_RANGE}, {floor})"
     joined = spread_join(rows, quartiles, ["family"], keys_like=keys_like)
-    return joined.selectExpr(*rows.columns, f"array({values}) AS z")
+    z = f"transform(quartiles, (cuts, at) -> (features[at] - cuts[1]) / {spread}) AS z"
+    return joined.selectExpr(*rows.columns, z)
+
 
+def _measured(points: DataFrame, estimates: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """`points` with their group's estimate and their `squared` distance from it.
 
-def _measured(points: DataFrame, estimates: DataFrame, size: int, keys_like: DataFrame) -> DataFrame:
-    """`points` with their group's estimate and their `squared` distance from it."""
-    whitened = (
-        " + ".join(f"whitening[{row}][{at}] * (z[{at}] - center[{at}])" for at in range(row + 1)) for row in range(size)
+    Written out term by term, the product would take the JVM's compiler hundreds of megabytes.
+    """
+    whitened = "aggregate(zip_with(weights, offsets, (weight, offset) -> weight * offset), 0D, (a, b) -> a + b)"
+    joined = spread_join(points, estimates, ["group"], keys_like=keys_like)
+    return joined.selectExpr(
+        "*",
+        f"""transform(
+            array(zip_with(z, center, (value, middle) -> value - middle)),
+            offsets -> aggregate(whitening, 0D, (total, weights) -> total + pow({whitened}, 2))
+        )[0] AS squared""",
     )
-    squares = " + ".join(f"pow({value}, 2)" for value in whitened)
-    return spread_join(points, estimates, ["group"], keys_like=keys_like).selectExpr("*", f"{squares} AS squared")
 
 
 def _best_starts(points: DataFrame, fit: Concentration) -> DataFrame:
@@ -186,8 +191,9 @@ def _refit(measured: DataFrame, size: int, fit: Concentration, share: float, sel
         estimate = fit.estimate(count, mean, products + np.tril(products, -1).T, share)
         return estimate | {"moved": abs(estimate["log_det"] - rings["log_det"][0].as_py())}
 
-    sums = [f"sum(z[{at}])" for at in range(size)] + [f"sum(z[{row}] * z[{at}])" for row, at in zip(*lower)]
-    rings = measured.groupBy("group", F.expr(f"floor({_RINGS_PER_E_FOLD} * log1p(squared)) AS ring")).agg(
+    sums = [f"sum(z{at})" for at in range(size)] + [f"sum(z{row} * z{at})" for row, at in zip(*lower)]
+    columns = measured.selectExpr("group", "squared", "log_det", *(f"z[{at}] AS z{at}" for at in range(size)))
+    rings = columns.groupBy("group", F.expr(f"floor({_RINGS_PER_E_FOLD} * log1p(squared)) AS ring")).agg(
         *map(F.expr, ["count(*) AS rows", "max(log_det) AS log_det", f"array({', '.join(sums)}) AS moments"])
     )
     return _per_group(rings, refit)

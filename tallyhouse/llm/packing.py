@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.tasks import expose_package, lists, offsets_of, per_text, structs
+from tallyhouse.llm.tasks import lists, offsets_of, per_text, prepare_workers, structs
 from tallyhouse.llm.tokens import TOKEN_SLICE_BYTES, WordwiseEncoder
 from tallyhouse.llm.words import ranges
 from tallyhouse.scratch import materialize_with
@@ -111,7 +111,7 @@ def pack(
     below 1 or too much for an empty sequence is a ValueError.
     """
     spark = pieces.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     # Until a piece is placed, `offset` is its place in the input and `sequence_id` its shard.
     numbered, found = materialize_with(
         pieces.drop("sequence_id", "offset").withColumn("offset", F.monotonically_increasing_id()),

@@ -15,6 +15,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Each task holds several copies of a batch outside the JVM's heap.
+BATCH_BYTES = 6 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 1 << 10
@@ -22,11 +26,13 @@ SUM_BLOCK = 1 << 16
 SUM_FAN_IN = 256
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Have Python workers also look for this package where this process found it.
+def prepare_workers(spark: SparkSession) -> None:
+    """Have Python workers look for this package where this process found it, and send them small batches.
 
-    That is all that one machine needs. A cluster installs the package or gets it by `--py-files`.
+    A cluster installs the package or gets it by `--py-files`. A batch size that the session names is kept.
     """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
@@ -49,7 +55,7 @@ def per_text(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """`function`, which maps a slice of texts to as many values of the type `returns`, as a column function."""
-    expose_package(spark)
+    prepare_workers(spark)
 
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -66,7 +72,7 @@ def sum_over_partitions(
 
     They are added up on the executors, block by block and `SUM_FAN_IN` at a time, so only the total is collected.
     """
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema, dtype = "lane bigint, start bigint, block binary", like.dtype
 
     def as_row(lane: int, start: int, block: np.ndarray) -> pa.RecordBatch:

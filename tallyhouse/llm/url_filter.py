@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import expose_package, structs
+from tallyhouse.llm.tasks import prepare_workers, structs
 from tallyhouse.llm.words import ranges
 from tallyhouse.operators.picking import first_rows
 from tallyhouse.operators.skew import spread_join
@@ -119,7 +119,7 @@ class SortedDigests:
 
 
 def _probed(places: DataFrame, index: RuleIndex) -> DataFrame:
-    expose_package(places.sparkSession)
+    prepare_workers(places.sparkSession)
     shards, longest_host, digest_bits = index.shards, index.longest_host, index.digest_bits
 
     @F.arrow_udf("rule string, verdict string")
