@@ -20,7 +20,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import code_points, let
+from tallyhouse.llm.arrays import characters, code_points, let
 from tallyhouse.llm.linking import compare_sets, pivot_groups, similar_components, with_needed_contents
 from tallyhouse.operators.skew import over_groups, spread_join
 from tallyhouse.scratch import materialize, materialize_result
@@ -31,6 +31,7 @@ _HASH_RANGE = 1 << 32
 # On average. With none, as happens to one hash in 400, the minimum is that of the shingles which other hashes let in.
 _HASHES_BELOW_CEILING = 6
 _PROBE_BYTES = 20
+_TWO_BYTES = "UTF-16BE"
 
 # Room for all lines of a task in the quicker of Spark's two aggregation maps, and no dictionaries of random numbers.
 _SETTINGS = {
@@ -50,12 +51,30 @@ class Banding:
     bands_per_part: int = 3
     hashes_per_band: int = 4
 
-    def starts(self, points: Column) -> Column:
-        """The byte of `code_points`, from 1, at which each shingle starts. A line shorter than a shingle is one."""
-        return F.sequence(F.lit(1), F.greatest(F.length(points) - 4 * self.shingle + 1, F.lit(1)), F.lit(4))
+    def starts(self, points: Column, width: Column) -> Column:
+        """The byte, from 1, at which each shingle starts if characters take `width`. A shorter line is one shingle."""
+        return F.sequence(F.lit(1), F.greatest(F.length(points) - width * self.shingle + 1, F.lit(1)), width)
 
-    def shingle_of(self, points: Column) -> Callable[[Column], Column]:
-        return lambda start: F.xxhash64(F.substring(points, start, 4 * self.shingle))
+    def narrow_shingle(self, points: Column, start: Column) -> Column:
+        """The hash of a shingle of a line whose characters all fit in two bytes."""
+        return F.xxhash64(F.substring(points, start, 2 * self.shingle))
+
+    def wide_shingle(self, points: Column, start: Column) -> Column:
+        """The same hash, more slowly, out of the `code_points` of any line."""
+        first = F.shiftright(start, 2)
+        return F.xxhash64(F.encode(characters(points, first, first + self.shingle), _TWO_BYTES))
+
+    def shingles(self, line: Column) -> Column:
+        """The hashes of all shingles of `line`, in its order."""
+
+        def hashed(points: Column, width: int, shingle: Callable[[Column, Column], Column]) -> Column:
+            return F.transform(self.starts(points, F.lit(width)), lambda start: shingle(points, start))
+
+        wide = let(code_points(line), lambda points: hashed(points, 4, self.wide_shingle))
+        return let(
+            F.encode(line, _TWO_BYTES),
+            lambda units: F.when(_is_narrow(line, units), hashed(units, 2, self.narrow_shingle)).otherwise(wide),
+        )
 
 
 def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, banding: Banding = Banding()) -> DataFrame:
@@ -66,7 +85,9 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, banding: B
     and empty texts stay as they are. Lines are ordered by `doc_id`, nulls last, and then by their
     place. Rows with the same id and text are one document, and each of them gets its result.
     """
-    lines = documents.select(*_document(), F.posexplode(F.split("text", "\n")).alias("place", "content"))
+    # Selected together with its lines, a text would be hashed again for each of them.
+    named = documents.select(*_document(), "text")
+    lines = named.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("place", "content"))
     lines = lines.withColumn("content", _trimmed(F.col("content")))
     lines = lines.withColumn("node", F.xxhash64("content")).where("content != ''")
     with default_settings(documents.sparkSession, _SETTINGS):
@@ -76,15 +97,11 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, banding: B
 
 def _verdicts(lines: DataFrame, threshold: float, banding: Banding) -> DataFrame:
     """For each `document` that loses any of its `lines`, the places of those to be `removed`."""
-
-    def shingles(line: Column) -> Column:
-        return let(code_points(line), lambda points: F.transform(banding.starts(points), banding.shingle_of(points)))
-
     distinct = lines.select("node", "content").dropDuplicates(["node"])
     groups = materialize_result(lines.sparkSession, lambda: pivot_groups(_buckets(distinct, banding)))
     # One more pass notes where every line is, and keeps the text of those that have to be compared.
     occurrences = materialize(with_needed_contents(lines, groups))
-    linked = similar_components(groups, occurrences, partial(compare_sets, elements=shingles), threshold)
+    linked = similar_components(groups, occurrences, partial(compare_sets, elements=banding.shingles), threshold)
 
     copied = occurrences.groupBy("node").count().where("count > 1").selectExpr("node", "node AS parent")
     related = linked.union(linked.select("parent", "parent")).union(copied)
@@ -98,27 +115,30 @@ def _verdicts(lines: DataFrame, threshold: float, banding: Banding) -> DataFrame
 
 def _buckets(lines: DataFrame, banding: Banding) -> DataFrame:
     """One row (`node`, `bucket`) for each band of each line's signature."""
-    points, line = F.col("points"), F.col("content")
-    encoded = lines.select("node", line, code_points(line).alias("points"))
-    starts = encoded.select("node", points, _ceiling(line, F.length(points) / 4, banding).alias("ceiling"))
-    starts = starts.select("*", F.explode(banding.starts(points)).alias("start"))
+    line, units, is_narrow, points, start = map(F.col, ("content", "units", "is_narrow", "points", "start"))
+    encoded = lines.withColumn("units", F.encode(line, _TWO_BYTES)).withColumn("is_narrow", _is_narrow(line, units))
+    width = F.when(is_narrow, 2).otherwise(4)
+    encoded = encoded.withColumn("points", F.when(is_narrow, units).otherwise(code_points(line)))
+    starts = encoded.withColumn("ceiling", _ceiling(line, F.length(points) / width, banding)).drop("content", "units")
+    starts = starts.select("*", F.explode(banding.starts(points, width)).alias("start"))
+    shingle = F.when(is_narrow, banding.narrow_shingle(points, start)).otherwise(banding.wide_shingle(points, start))
     # The partition id changes no value. It keeps the filter below from moving here and hashing anew in every term.
     ceiling = F.expr("ceiling + (spark_partition_id() & 0) AS ceiling")
-    shingles = starts.select("node", ceiling, banding.shingle_of(points)(F.col("start")).alias("shingle")).selectExpr(
+    shingles = starts.select("node", ceiling, shingle.alias("shingle")).selectExpr(
         "*", f"int((shingle & 65535) % {banding.parts}) AS part", "shiftrightunsigned(shingle, 33) AS value"
     )
     # Multiplying by an odd number permutes the 32-bit numbers.
     generator, count = random.Random(0), banding.bands_per_part * banding.hashes_per_band
     hashes = [f"(value * {generator.getrandbits(32) | 1}L & {_HASH_RANGE - 1})" for _ in range(count)]
-    bands = ", ".join(
-        f"xxhash64(part, {number}, {', '.join(f'min({value})' for value in band)})"
+    bands = {
+        f"band_{number}": f"xxhash64(part, {number}, {', '.join(f'min({value})' for value in band)})"
         for number, band in enumerate(batched(hashes, banding.hashes_per_band))
-    )
+    }
     with default_settings(lines.sparkSession, _UNCHECKED_ARITHMETIC):
         # One sign bit says whether any of the hashes is below the ceiling.
         low = shingles.where(f"({' | '.join(f'({value} - ceiling)' for value in hashes)}) < 0")
-        signatures = low.groupBy("node", "part").agg(F.expr(f"array({bands}) AS buckets")).drop("part")
-    return materialize(signatures).select("node", F.explode("buckets").alias("bucket"))
+        signatures = low.groupBy("node", "part").agg(*(F.expr(f"{band} AS {name}") for name, band in bands.items()))
+    return materialize(signatures.drop("part")).unpivot("node", list(bands), "band", "bucket").drop("band")
 
 
 def _ceiling(line: Column, length: Column, banding: Banding) -> Column:
@@ -163,5 +183,9 @@ def _trimmed(line: Column) -> Column:
     return F.when(F.least(*ends) <= ord(" "), F.btrim(line, F.lit(string.whitespace))).otherwise(line)
 
 
+def _is_narrow(line: Column, units: Column) -> Column:
+    return F.length(units) == 2 * F.length(line)
+
+
 def _has_content(line: Column) -> Column:
     return (F.ascii(line) > ord(" ")) | (_trimmed(line) != "")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from tallyhouse.llm.line_dedup import drop_repeated_lines
+import xxhash
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.line_dedup import Banding, drop_repeated_lines
 from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, prose, similar_pairs, smallest_reachable
 
 
@@ -28,6 +31,7 @@ def test_the_first_line_of_each_component_stays(spark):
     lines = [prose(seed, generator.randint(2, 60), generator.choice(["north", "east"])) for seed in range(60)]
     for seed in range(400):
         lines.append(edited(generator.choice(lines), seed, generator.randint(0, 2)))
+    lines += [f"{prose(seed, 30)}{ending}" for seed in range(100, 110) for ending in ("", " 🙂")]
     generator.shuffle(lines)
     texts = ["\n".join([*lines[at : at + 5], "", "  All rights reserved."]) for at in range(0, len(lines), 5)]
     texts += [*AWKWARD_TEXTS, prose(1, 30_000), edited(prose(1, 30_000), 1, 50)]
@@ -38,6 +42,15 @@ def test_the_first_line_of_each_component_stays(spark):
     assert [(row.n_lines, row.n_removed) for row in rows[-2:]] == [(1, 0), (1, 1)]
 
 
+def test_shingles_are_eight_characters_however_many_bytes_those_take(spark):
+    generator = random.Random(2)
+    alphabets = ["abc ", "abcdefgé", "жук ", "日本語", "🙂🙃", "a\x00é\ufeff日🙂"]
+    lines = ["".join(generator.choices(letters, k=length)) for letters in alphabets for length in range(1, 41)]
+    for line, hashes in documents(spark, lines).select("text", Banding().shingles(F.col("text"))).collect():
+        shingles = [line[at : at + 8].encode("utf-16-be") for at in range(max(len(line) - 7, 1))]
+        assert [value % 2**64 for value in hashes] == [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
+
+
 def test_nearly_all_pairs_just_above_the_threshold_are_found(spark):
     pairs = [(prose(seed, 40), edited(prose(seed, 40), seed, 2)) for seed in range(3_000)]
     similar = [pair for pair in pairs if by_brute_force(list(pair))[1] == ""]
