@@ -40,8 +40,8 @@ class Concentration:
 
     They rest on the `support` share of each group. The unit matrix has the weight `regularization`,
     and further that of `prior_rows` rows. The starting point is the best of `trials` on about
-    `trial_rows` rows. Steps end when no group's log determinant moves by more than `tolerance`, or
-    after `max_steps`.
+    `trial_rows` distinct rows. Steps end when no group's log determinant moves by more than
+    `tolerance`, or after `max_steps`.
     """
 
     support: float = 0.6
@@ -100,7 +100,7 @@ class RobustEstimates:
 
         def reweighted() -> DataFrame:
             points = materialize(_scaled(known, quartiles, floors, known).select("group", "z"))
-            estimates = materialize(_best_starts(points, fit))
+            estimates = materialize(_best_starts(points, size, fit))
             for _ in range(fit.max_steps):
                 measured = _measured(points, estimates, points)
                 step = _refit(measured, size, fit, fit.support, _innermost(fit))
@@ -161,7 +161,9 @@ def _measured(points: DataFrame, estimates: DataFrame, keys_like: DataFrame) ->
     )
 
 
-def _best_starts(points: DataFrame, fit: Concentration) -> DataFrame:
+def _best_starts(points: DataFrame, size: int, fit: Concentration) -> DataFrame:
+    """A start for every group: the best trial on a draw of its distinct points, or else zero and the unit matrix."""
+
     def best(drawn: pa.Table) -> dict[str, np.ndarray]:
         z = as_matrix(drawn.sort_by("draw")["z"])
         subsets = np.random.default_rng(0).integers(len(z), size=(fit.trials, z.shape[1] + 1))
@@ -173,9 +175,14 @@ def _best_starts(points: DataFrame, fit: Concentration) -> DataFrame:
             subsets = np.argsort(np.vecdot(whitened, whitened), axis=1)[:, : max(support, 1)]
         return {name: values[trials["log_det"].argmin()] for name, values in trials.items()} | {"moved": np.float64(0)}
 
-    sized = spread_join(points, materialize(points.groupBy("group").count()), ["group"])
+    # Copies share a hash and are drawn together or not at all, so they must count as one.
+    distinct = materialize(points.distinct())
+    counts = materialize(distinct.groupBy("group").count())
+    sized = spread_join(distinct, counts, ["group"])
     drawn = sized.withColumn("draw", F.xxhash64("z")).where(F.pmod("draw", "count") < fit.trial_rows)
-    return _per_group(drawn.distinct(), best)
+    neutral = {"center": [0.0] * size, "whitening": np.eye(size).tolist(), "log_det": 0.0, "moved": 0.0}
+    starts = counts.join(_per_group(drawn, best), "group", "left")
+    return starts.select("group", *(F.coalesce(name, F.lit(value)).alias(name) for name, value in neutral.items()))
 
 
 def _refit(measured: DataFrame, size: int, fit: Concentration, share: float, select: _Selection) -> DataFrame:

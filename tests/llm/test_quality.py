@@ -52,6 +52,22 @@ def test_each_source_is_judged_by_its_own_habits(spark):
     assert physical_plan(kept).count("ArrowEvalPython") == 1
 
 
+def test_sources_of_thousands_of_copies_of_one_text_are_judged(spark):
+    rows = [(seed, prose(seed, 40), "north", f"mirror {seed}") for seed in range(4)] * 5_000
+    given = documents(spark, [*rows, (4, prose(0, 40).upper(), "north", "mirror 0")])
+    verdicts = Counter(tuples(assess_quality(given), "doc_id", "kept"))
+    assert verdicts == {(seed, True): 5_000 for seed in range(4)} | {(4, False): 1}
+
+
+def test_a_group_of_which_no_row_is_drawn_is_still_estimated(spark, as_if_large):
+    features = [*np.random.default_rng(3).uniform(-1, 1, (200, 2)).tolist(), [30.0, -30.0]]
+    rows = spark.createDataFrame(list(enumerate(features)), "id int, features array<double>")
+    rows = rows.selectExpr("*", "0 AS family", "struct(string(NULL) AS source) AS group")
+    measured = RobustEstimates.of(rows, [0.01, 0.01], Concentration(trial_rows=0)).distances(rows)
+    limit = chi_squared_quantile(0.999, 2)
+    assert [place for place, distance in tuples(measured, "id", "distance") if distance**2 > limit] == [200]
+
+
 def test_a_quarter_of_outliers_cannot_hide_a_correlation(spark, as_if_large):
     generator = np.random.default_rng(9)
     along = generator.standard_normal((1500, 1)) + 0.05 * generator.standard_normal((1500, 2))
