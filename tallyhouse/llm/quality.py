@@ -25,17 +25,18 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # The features, each with the least spread that it is taken to have, since many are zero in nearly
 # all clean texts. The first is a logarithm, and the others are arcsines of the roots of shares,
 # which makes their variance independent of their level. Length is no feature: long texts are fine.
+# In a source that has none, about 15% digits, 25% repeated words or 53% repeated lines reject alone.
 FEATURE_FLOORS = {
     "word_length": 0.12,
     "symbols": 0.04,
     "capitals": 0.08,
-    "digits": 0.16,
+    "digits": 0.12,
     "punctuation": 0.06,
     "short_words": 0.10,
     "echoed_words": 0.12,
-    "repeated_words": 0.30,
+    "repeated_words": 0.16,
     "line_ends": 0.10,
-    "repeated_lines": 0.35,
+    "repeated_lines": 0.25,
 }
 
 _SHORT_WORD_BYTES = 3

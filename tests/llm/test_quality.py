@@ -80,6 +80,18 @@ def test_a_quarter_of_outliers_cannot_hide_a_correlation(spark, as_if_large):
     assert is_far[:1500].mean() < 0.01 and is_far[1500:].mean() > 0.97
 
 
+def test_digits_repeated_words_or_repeated_lines_alone_can_reject(spark):
+    # Made up for the test: each of these is spoilt in one way, too little for the base rules.
+    lines = prose(1000, 300, words_per_line=3).split("\n")
+    shuffled = random.Random(0).sample(lines[:34] * 3, 100)
+    numbered = "\n".join(lines).translate(str.maketrans("eo", "30"))
+    spoilt = [numbered, "\n".join(lines[:86] + lines[:14]), "\n".join(shuffled)]
+    clean = [prose(seed, 300, words_per_line=3) for seed in range(600)]
+    rows = assess_quality(documents(spark, [*spoilt, *clean])).collect()
+    assert not any(row.base_failed for row in rows)
+    assert sorted(row.doc_id for row in rows if not row.kept) == [0, 1, 2]
+
+
 def test_chi_squared_quantiles():
     assert [chi_squared_quantile(0.975, degrees) for degrees in (1, 10)] == pytest.approx([5.024, 20.483], abs=0.002)
 
