@@ -28,9 +28,6 @@ from tallyhouse.session import default_settings
 
 _DOCUMENT = ("doc_id", "digest")
 _HASH_RANGE = 1 << 32
-# On average. With none, as happens to one hash in 400, the minimum is that of the shingles which other hashes let in.
-_HASHES_BELOW_CEILING = 6
-_PROBE_BYTES = 20
 _TWO_BYTES = "UTF-16BE"
 
 # Room for all lines of a task in the quicker of Spark's two aggregation maps, and no dictionaries of random numbers.
@@ -119,13 +116,10 @@ def _buckets(lines: DataFrame, banding: Banding) -> DataFrame:
     encoded = lines.withColumn("units", F.encode(line, _TWO_BYTES)).withColumn("is_narrow", _is_narrow(line, units))
     width = F.when(is_narrow, 2).otherwise(4)
     encoded = encoded.withColumn("points", F.when(is_narrow, units).otherwise(code_points(line)))
-    starts = encoded.withColumn("ceiling", _ceiling(line, F.length(points) / width, banding)).drop("content", "units")
-    starts = starts.select("*", F.explode(banding.starts(points, width)).alias("start"))
+    starts = encoded.select("node", is_narrow, points, F.explode(banding.starts(points, width)).alias("start"))
     shingle = F.when(is_narrow, banding.narrow_shingle(points, start)).otherwise(banding.wide_shingle(points, start))
-    # The partition id changes no value. It keeps the filter below from moving here and hashing anew in every term.
-    ceiling = F.expr("ceiling + (spark_partition_id() & 0) AS ceiling")
-    shingles = starts.select("node", ceiling, shingle.alias("shingle")).selectExpr(
-        "*", f"int((shingle & 65535) % {banding.parts}) AS part", "shiftrightunsigned(shingle, 33) AS value"
+    shingles = starts.select("node", shingle.alias("shingle")).selectExpr(
+        "node", f"int((shingle & 65535) % {banding.parts}) AS part", "shiftrightunsigned(shingle, 33) AS value"
     )
     # Multiplying by an odd number permutes the 32-bit numbers.
     generator, count = random.Random(0), banding.bands_per_part * banding.hashes_per_band
@@ -135,26 +129,11 @@ def _buckets(lines: DataFrame, banding: Banding) -> DataFrame:
         for number, band in enumerate(batched(hashes, banding.hashes_per_band))
     }
     with default_settings(lines.sparkSession, _UNCHECKED_ARITHMETIC):
-        # One sign bit says whether any of the hashes is below the ceiling.
-        low = shingles.where(f"({' | '.join(f'({value} - ceiling)' for value in hashes)}) < 0")
-        signatures = low.groupBy("node", "part").agg(*(F.expr(f"{band} AS {name}") for name, band in bands.items()))
+        minima = (F.expr(f"{band} AS {name}") for name, band in bands.items())
+        signatures = shingles.groupBy("node", "part").agg(*minima)
     return materialize(signatures.drop("part")).unpivot("node", list(bands), "band", "bucket").drop("band")
 
 
-def _ceiling(line: Column, length: Column, banding: Banding) -> Column:
-    """A value that each minimum of the line is almost sure to be below, so that higher ones need no aggregating.
-
-    The more shingles there are, the lower it is. A line that repeats itself has fewer than its length
-    promises, so there is no ceiling if any of a few probes also occurs earlier in it.
-    """
-    data, is_varied = line.cast("binary"), length > 8 * _PROBE_BYTES
-    for share in (0.25, 0.5, 0.75, 1):
-        end = (F.length(data) * share).cast("int")
-        is_varied &= ~F.contains(F.substring(data, 1, end - 1), F.substring(data, end - _PROBE_BYTES + 1, _PROBE_BYTES))
-    ceiling = _HASH_RANGE * _HASHES_BELOW_CEILING * banding.parts / length
-    return F.when(is_varied, ceiling.cast("long")).otherwise(_HASH_RANGE)
-
-
 def _without_lines(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     def remaining(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")

@@ -63,6 +63,14 @@ def test_long_lines_with_few_distinct_shingles_are_found_too(spark):
     assert [row.n_removed for row in drop_repeated_lines(documents(spark, texts)).collect()] == [1] * 20
 
 
+def test_templated_lines_with_a_few_unique_marks_are_found_too(spark):
+    templates = [prose(seed, 60) for seed in range(20)]
+    texts = ["".join(template * 25 + mark for mark in "1234") + f"\n{template * 2}" for template in templates]
+    rows = drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in rows] == [1] * 20
+    assert [row.text for row in rows] == by_brute_force(texts)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark, as_if_large):
     rows = [(None, "a\nb\nc"), (7, "b\nb\n\nd"), (7, "b\nb\n\nd"), (3, "a"), (4, None)]
     clashing = ["node", "line", "document", "row", "removed", "place", "n_lines"]
