@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import BatchRefused, DataError, EmptyDelivery, IncompleteDelivery, Stopped
 from tallyhouse.functions.times import TUESDAY
-from tallyhouse.jobs.mart import Arrivals, adopt_sales, check_mart, load_dimensions, load_sales
+from tallyhouse.jobs.mart import Arrivals, adopt_sales, check_mart, judge_sales, load_dimensions, load_sales
 from tallyhouse.jobs.retention import RetentionReport, refresh_retention
 from tallyhouse.jobs.staging import Intake, StagingReport, stage_feed
 from tallyhouse.plans.staging import with_lot
@@ -141,12 +141,13 @@ def load(
         step("staging", partial(stage, ORDERS, intake, orders))
         staged = intake.read(warehouse, ORDERS.staging)
         of_increments = None if source == EXPORT else staged.where(F.col("source") == INCREMENT)
-        report.dimensions, _ = concurrently(
+        report.dimensions, judged, _ = concurrently(
             warehouse.spark,
             partial(step, "dimensions", partial(load_dimensions, warehouse, staged, intake)),
+            partial(step, "judging", partial(judge_sales, warehouse, staged, report.staging[ORDERS.name].staged)),
             partial(step, "order notes", partial(intake.replace, warehouse, INCREMENT_ORDERS, of_increments)),
         )
-        report.sales = step("sales", partial(load_sales, warehouse, staged, intake))
+        report.sales = step("sales", partial(load_sales, warehouse, staged, intake, judged))
         retention_days = [day for day in report.business_dates() if day.weekday() == options.retention_weekday]
         report.retention = step("retention", partial(refresh_retention, warehouse, retention_days))
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.literals import literal_rows
 from tallyhouse.jobs.staging import Intake
+from tallyhouse.operators.skew import in_few_tasks
 from tallyhouse.operators.upsert import with_new_ids
 from tallyhouse.plans.calendar import calendar_between, missing_weeks, not_in_calendar
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension, new_members
@@ -49,6 +51,15 @@ class Arrivals:
     disputed: int = 0
 
 
+@dataclass(frozen=True)
+class JudgedSales:
+    """Orders as sales with an unused `id` and a `reason`, a number that no id exceeds, and their `_TALLY`."""
+
+    rows: DataFrame
+    last_id: int
+    tally: Mapping[str, Any]
+
+
 def import_mart(warehouse: Warehouse, data: Dataset, tables: Sequence[Table] = STORED_MART) -> Warehouse:
     """Take over an existing mart, replacing the warehouse's `tables` with their copies in `data`."""
     writes = [partial(warehouse.replace, table, data.read(table)) for table in tables]
@@ -105,28 +116,39 @@ def load_dimensions(warehouse: Warehouse, orders: DataFrame, intake: Intake) ->
     return dict(zip((dimension.label for dimension in DIMENSIONS), concurrently(warehouse.spark, *loads), strict=True))
 
 
-def load_sales(warehouse: Warehouse, orders: DataFrame, intake: Intake) -> Counter[str]:
+def judge_sales(warehouse: Warehouse, orders: DataFrame, row_count: int | None = None) -> JudgedSales:
+    """Decide which of the staged `orders` make a sale. That changes no table and needs no new dimension member."""
+    classified, last_id = concurrently(
+        warehouse.spark,
+        lambda: in_few_tasks(classify_sales(orders, warehouse.read(CALENDAR), row_count), row_count),
+        partial(_last_sale_id, warehouse),
+    )
+    tally = Observation()
+    sales, last_id = with_new_ids(classified.observe(tally, *map(F.expr, _TALLY)).drop("rivals"), after=last_id)
+    return JudgedSales(sales, last_id, tally.get)
+
+
+def load_sales(
+    warehouse: Warehouse, orders: DataFrame, intake: Intake, judged: JudgedSales | None = None
+) -> Counter[str]:
     """Upsert the sales of the staged `orders` and quarantine the orders that make none.
 
     Only the days that get a sale are read and written. Returns the number of orders that were
-    'loaded', and of those skipped for each reason.
+    'loaded', and of those skipped for each reason. The orders are `judged` here unless that has been done.
     """
     with scratch_scope(warehouse.spark):
-        classified, last_id = concurrently(
-            warehouse.spark, lambda: classify_sales(orders, warehouse.read(CALENDAR)), partial(_last_sale_id, warehouse)
-        )
-        tally = Observation()
-        sales, last_id = with_new_ids(classified.observe(tally, *map(F.expr, _TALLY)).drop("rivals"), after=last_id)
-        if tally.get["broken_keys"]:
+        judged = judged or judge_sales(warehouse, orders)
+        sales, tally = judged.rows, judged.tally
+        if tally["broken_keys"]:
             raise ConstraintViolation(f"null or repeated key ({', '.join(SALES.key)}) among the new sales")
-        winners, days = sales.where("reason IS NULL"), tally.get["days"]
-        outcomes = +Counter({outcome: tally.get[outcome] for outcome in (LOADED, *SKIP_REASONS)})
+        winners, days = sales.where("reason IS NULL"), tally["days"]
+        outcomes = +Counter({outcome: tally[outcome] for outcome in (LOADED, *SKIP_REASONS)})
         skipped = with_lot(sales.where("reason IS NOT NULL")) if outcomes.keys() - {LOADED} else None
         enforce(bad_sale_references(winners, warehouse.read))
         concurrently(
             warehouse.spark,
             partial(intake.replace, warehouse, SKIPPED_SALES, skipped),
-            partial(_upsert_sales, warehouse, days, winners, last_id),
+            partial(_upsert_sales, warehouse, days, winners, judged.last_id),
         )
     log.info("%s: %s on %d days", SALES, dict(outcomes), len(days))
     return outcomes

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_set, parsed_days
-from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.skew import in_few_tasks, spread_join
 from tallyhouse.plans.staging import classify_rows, with_lot
 from tallyhouse.schemas import INCREMENT, Feed, Table, without
 from tallyhouse.scratch import discard, materialize, materialize_with
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, is_small
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,7 +83,10 @@ def stage_feed(
     A given `intake` must cover them, and any of its deliveries that has no rows now loses those of
     an earlier attempt. Staged `alone`, they also take the place of all other deliveries in staging.
     """
-    return write_classified(warehouse, feed, classify_rows(rows, feed), intake, alone)
+    # One day of a long feed is estimated at the size of all its days, so only a count tells that it is small.
+    row_count = None if is_small(rows) else rows.count()
+    classified = in_few_tasks(classify_rows(rows, feed, row_count), row_count)
+    return write_classified(warehouse, feed, classified, intake, alone)
 
 
 def write_classified(

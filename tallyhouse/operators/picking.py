@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import is_small
+from tallyhouse.session import estimated_bytes, is_small
+
+# Ids of up to this size are quicker to take whole than to narrow.
+FEW_ID_BYTES = 256 << 10
 
 Names = Sequence[str]
 Expressions = Sequence[Column | str]
@@ -35,9 +38,10 @@ def flag_members(rows: DataFrame, members: DataFrame, identity: Names, flag: str
 
 
 def narrowed(ids: DataFrame, column: str, rows: DataFrame) -> DataFrame:
-    """The `column` of `ids`, or if `rows` are small only its values that they mention.
+    """The `column` of `ids`, or if `rows` are small beside them only its values that they mention.
 
-    Looking up a small batch in a large dimension then scans the dimension without shuffling it.
+    Looking up a small batch in a larger dimension then scans the dimension without shuffling or broadcasting it.
     """
     ids, mentioned = ids.select(column), rows.select(column)
-    return ids.join(F.broadcast(mentioned), column, "left_semi") if not is_small(ids) and is_small(mentioned) else ids
+    are_many = not is_small(ids) or estimated_bytes(ids) > max(FEW_ID_BYTES, estimated_bytes(mentioned))
+    return ids.join(F.broadcast(mentioned), column, "left_semi") if are_many and is_small(mentioned) else ids

@@ -14,6 +14,10 @@ MAX_HOT_KEYS = 4_000
 MIN_HOT_ROWS = 1_000
 # Repetitive rows compress well, so only very small inputs go without a search.
 HARMLESS_BYTES = 4 << 20
+# Rows that have been counted need no such caution: this many are an ordinary task, even if all share a key.
+HARMLESS_ROWS = 500_000
+# With far fewer rows, a task spends its time on starting, compiling its code and opening files.
+ROWS_PER_TASK = 125_000
 
 # The tasks' sketches are merged in this many groups first, so that no task reads them all.
 MERGE_GROUPS = 256
@@ -39,6 +43,16 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], count: int) -> Data
     )
 
 
+def are_few(row_count: int | None) -> bool:
+    """Whether so many rows are sure to overload no task. None stands for rows that were not counted."""
+    return row_count is not None and row_count <= HARMLESS_ROWS
+
+
+def in_few_tasks(rows: DataFrame, row_count: int | None) -> DataFrame:
+    """`rows`, which if they `are_few` take only the tasks that they fill, as do all readers of the files they make."""
+    return rows.coalesce(row_count // ROWS_PER_TASK + 1) if are_few(row_count) else rows
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that picks out the hot values of `keys`, null included, or None if there are none.
 
@@ -74,15 +88,21 @@ def spread_join(
 
 
 def over_groups(
-    rows: DataFrame, keys: Sequence[str], *, keys_like: DataFrame | None = None, **aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    keys_like: DataFrame | None = None,
+    row_count: int | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
     """Add to every row the `aggregates` of its group, as a window over `keys` does.
 
     That window is used for ordinary keys. The rows of a hot key stay where they are and get their
     aggregates from a broadcast of at most `MAX_HOT_KEYS` rows. `keys_like` is as in `spread_join`.
+    A known `row_count` can spare the search for hot keys.
     """
     windowed = {name: aggregate.over(Window.partitionBy(*keys)) for name, aggregate in aggregates.items()}
-    is_hot = hot_keys(rows if keys_like is None else keys_like, keys)
+    is_hot = None if are_few(row_count) else hot_keys(rows if keys_like is None else keys_like, keys)
     if is_hot is None:
         return rows.withColumns(windowed)
     crowded = rows.where(is_hot).withColumn("_group", F.struct(*keys))

@@ -68,7 +68,7 @@ def winning_sales(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     return first_rows(eligible, SALE_KEY, [F.desc(name) for name in ARRIVAL]).selectExpr(*SALE_KEY, *SALE_MEASURES)
 
 
-def classify_sales(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+def classify_sales(orders: DataFrame, calendar: DataFrame, row_count: int | None = None) -> DataFrame:
     """All staged `orders` as sales with a `reason`: null for the winners, else why it is not loaded.
 
     An order that has a reason keeps it. `rivals` counts the orders that competed for its key.
@@ -79,6 +79,7 @@ def classify_sales(orders: DataFrame, calendar: DataFrame) -> DataFrame:
         _candidates(orders, calendar),
         DAY_KEY,
         keys_like=orders.withColumn("sale_day", day_of()),
+        row_count=row_count,
         _last=last_arrival,
         rivals=F.expr("count_if(reason IS NULL)"),
     )

@@ -48,14 +48,15 @@ def staged_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     return first_rows(checked, copy_key(feed), ["row_no"]).where("_is_valid").drop("_is_valid")
 
 
-def classify_rows(rows: DataFrame, feed: Feed) -> DataFrame:
+def classify_rows(rows: DataFrame, feed: Feed, row_count: int | None = None) -> DataFrame:
     """All of `rows` with a `reason`: null for those that staging keeps, else why it does not."""
     if "reason" not in rows.columns:
         rows = rows.selectExpr("*", "string(NULL) AS reason")
     if feed.id_column is None:
         return rows.withColumn("reason", F.coalesce("reason", broken_rule(feed)))
     first_readable = F.expr("min(IF(reason IS NULL, row_no, NULL))")
-    flagged = over_groups(rows, copy_key(feed), _first=first_readable).selectExpr("*", "row_no = _first AS is_first")
+    copies = over_groups(rows, copy_key(feed), row_count=row_count, _first=first_readable)
+    flagged = copies.selectExpr("*", "row_no = _first AS is_first")
     return flagged.withColumn("reason", F.coalesce("reason", rejection(feed))).drop("_first", "is_first")
 
 

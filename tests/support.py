@@ -68,7 +68,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
     }
-    with patch.object(skew, "MIN_HOT_ROWS", 2), session_settings(spark, settings):
+    with patch.multiple(skew, MIN_HOT_ROWS=2, HARMLESS_ROWS=0), session_settings(spark, settings):
         yield
 
 
