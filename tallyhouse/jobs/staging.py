@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_set, parsed_days
-from tallyhouse.operators.skew import in_few_tasks, spread_join
-from tallyhouse.plans.staging import classify_rows, with_lot
+from tallyhouse.operators.repeats import repeat_sieve
+from tallyhouse.operators.skew import are_few, in_few_tasks, spread_join
+from tallyhouse.plans.staging import classify_rows, copy_key, split_doubtful, with_lot
 from tallyhouse.schemas import INCREMENT, Feed, Table, without
 from tallyhouse.scratch import discard, materialize, materialize_with
 from tallyhouse.session import concurrently, is_small
@@ -75,6 +77,9 @@ class StagingReport:
     business_dates: set[date]
 
 
+_ORIGINS = {"business_dates": day_set(f"IF(source = '{INCREMENT}', batch_date, NULL)"), **Intake.AGGREGATES}
+
+
 def stage_feed(
     warehouse: Warehouse, feed: Feed, rows: DataFrame, intake: Intake | None = None, alone: bool = False
 ) -> tuple[Intake, StagingReport]:
@@ -85,6 +90,8 @@ def stage_feed(
     """
     # One day of a long feed is estimated at the size of all its days, so only a count tells that it is small.
     row_count = None if is_small(rows) else rows.count()
+    if row_count is not None and not are_few(row_count):
+        return _stage_many(warehouse, feed, rows, intake, alone)
     classified = in_few_tasks(classify_rows(rows, feed, row_count), row_count)
     return write_classified(warehouse, feed, classified, intake, alone)
 
@@ -94,15 +101,58 @@ def write_classified(
 ) -> tuple[Intake, StagingReport]:
     """Stage the rows without a `reason`, quarantine the rest and count both, computing them only once."""
     rows, found = materialize_with(
-        with_lot(classified),
-        staged="count_if(reason IS NULL)",
-        quarantined="count(reason)",
-        business_dates=day_set(f"IF(source = '{INCREMENT}', batch_date, NULL)"),
-        **Intake.AGGREGATES,
+        with_lot(classified), staged="count_if(reason IS NULL)", quarantined="count(reason)", **_ORIGINS
     )
-    report = StagingReport(found["staged"], found["quarantined"], parsed_days(found["business_dates"]))
     intake = intake or Intake.of(rows, found)
     counts = rows.groupBy(*without(feed.row_counts.columns, "rows")).agg(F.expr("count(*) AS rows"))
+    report = _write(warehouse, feed, rows, counts, found, intake, alone)
+    discard(rows)
+    return intake, report
+
+
+def _stage_many(
+    warehouse: Warehouse, feed: Feed, rows: DataFrame, intake: Intake | None, alone: bool
+) -> tuple[Intake, StagingReport]:
+    """Only the rows that break a rule or may be copies are shuffled. The others go straight to staging."""
+    with ExitStack() as scratch:
+
+        def held(result: DataFrame) -> DataFrame:
+            scratch.callback(discard, result)
+            return result
+
+        # Rows with a reason are parsed from text, which is too slow to do for each of the passes below.
+        rows = with_lot(held(materialize(rows)) if "reason" in rows.columns else rows)
+        sieve = held(materialize(repeat_sieve(rows, copy_key(feed)))) if feed.id_column else None
+        sure, doubtful = split_doubtful(rows, feed, sieve)
+        decided = held(materialize(classify_rows(held(materialize(doubtful)), feed)))
+        counts, found = materialize_with(
+            _row_counts(feed, rows, decided.where("reason IS NOT NULL")),
+            staged="sum(IF(reason IS NULL, rows, 0))",
+            quarantined="sum(IF(reason IS NULL, 0, rows))",
+            **_ORIGINS,
+        )
+        intake = intake or Intake.of(counts, found)
+        return intake, _write(warehouse, feed, sure.unionByName(decided), held(counts), found, intake, alone)
+
+
+def _row_counts(feed: Feed, delivered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of `feed.row_counts`. Counting the staged as delivered less rejected spares reading them."""
+    origin = without(feed.row_counts.columns, "reason", "rows")
+    moves = rejected.selectExpr(*origin, "stack(2, string(NULL), -1, reason, 1) AS (reason, rows)")
+    entries = moves.union(delivered.selectExpr(*origin, "string(NULL)", "1"))
+    return entries.groupBy(*origin, "reason").agg(F.expr("sum(rows) AS rows")).where("rows > 0")
+
+
+def _write(
+    warehouse: Warehouse,
+    feed: Feed,
+    rows: DataFrame,
+    counts: DataFrame,
+    found: Mapping[str, Any],
+    intake: Intake,
+    alone: bool,
+) -> StagingReport:
+    report = StagingReport(found["staged"], found["quarantined"], parsed_days(found["business_dates"]))
     replace = partial(intake.replace, warehouse)
     stage = partial(warehouse.replace, partitions=intake.lots) if alone else replace
     concurrently(
@@ -111,6 +161,5 @@ def write_classified(
         partial(replace, feed.quarantine, rows.where("reason IS NOT NULL") if report.quarantined else None),
         partial(replace, feed.row_counts, counts if found["lots"] else None),
     )
-    discard(rows)
     log.info("%s: %d rows staged, %d quarantined", feed.name, report.staged, report.quarantined)
-    return intake, report
+    return report

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.picking import first_rows
+from tallyhouse.operators.repeats import flag_repeats
 from tallyhouse.operators.skew import over_groups
 from tallyhouse.schemas import EXPORT, INCREMENT, STREAM, Feed
 
@@ -60,6 +61,20 @@ def classify_rows(rows: DataFrame, feed: Feed, row_count: int | None = None) ->
     return flagged.withColumn("reason", F.coalesce("reason", rejection(feed))).drop("_first", "is_first")
 
 
+def split_doubtful(rows: DataFrame, feed: Feed, sieve: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The rows that staging is sure to keep, with a null `reason`, and those left for `classify_rows`.
+
+    `sieve` is the `repeat_sieve` of their `copy_key`, if the feed has ids. All copies of an id are doubtful.
+    """
+    if "reason" not in rows.columns:
+        rows = rows.selectExpr("*", "string(NULL) AS reason")
+    is_doubtful = F.coalesce("reason", broken_rule(feed)).isNotNull()
+    if sieve is not None:
+        rows, is_doubtful = flag_repeats(rows, copy_key(feed), sieve, "_may_repeat"), is_doubtful | F.col("_may_repeat")
+    sure = rows.where(~is_doubtful).withColumn("reason", F.expr("string(NULL)"))
+    return sure.drop("_may_repeat"), rows.where(is_doubtful).drop("_may_repeat")
+
+
 def rejection(feed: Feed) -> Column:
     """Why staging rejects a row that is flagged `is_first` or not, or null if it keeps it."""
     has_id = f"{feed.id_column} IS NOT NULL" if feed.id_column in feed.required else "true"

@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 from threading import Barrier
-from unittest.mock import patch
+from unittest.mock import DEFAULT, patch
+
+import pytest
+from pyspark.sql import DataFrame
 
 from tallyhouse.jobs.loads import LoadOptions, run_increment
 from tallyhouse.jobs.mart import working_copy
-from tallyhouse.operators import skew
+from tallyhouse.jobs.staging import stage_feed, write_classified
+from tallyhouse.operators import repeats, skew
 from tallyhouse.operators.picking import narrowed
-from tallyhouse.schemas import CALENDAR, ORDERS, SALES
+from tallyhouse.plans import staging
+from tallyhouse.schemas import ACTIVITY, CALENDAR, ORDERS, PRICES, SALES
 from tallyhouse.scratch import materialize
 from tallyhouse.session import is_small
-from tests.support import order, session_settings, tuples, write_tables
+from tallyhouse.sources.dataset import Dataset
+from tallyhouse.warehouse import Warehouse
+from tests.support import large_data_paths, order, session_settings, tuples, write_tables
 
 MONDAY = date(2025, 12, 29)
 
@@ -57,3 +64,34 @@ def test_sales_are_judged_while_the_dimensions_load(spark, tmp_path):
 
     run_increment(warehouse, folder, MONDAY, options=LoadOptions(side_feeds=(), retries=0, before_step=meet))
     assert tuples(warehouse.read(SALES), "date_id") == [(20251229,)]
+
+
+def actions(spark, count: int, uniq_id: str = "id", day: str = "0") -> DataFrame:
+    """`count` made-up actions in four tasks, whose id and day number are SQL expressions of their row number `id`."""
+    return spark.range(0, count, 1, 4).selectExpr(
+        f"int({day}) AS load_order",
+        "date_from_unix_date(load_order) AS batch_date",
+        "string(batch_date) AS delivery",
+        "'increment' AS source",
+        "id AS row_no",
+        f"string({uniq_id}) AS uniq_id",
+    )
+
+
+def test_of_a_large_delivery_only_the_copies_are_shuffled(spark, warehouse, as_if_large):
+    with patch.object(staging, "over_groups", wraps=staging.over_groups) as shuffle:
+        sizes = []
+        shuffle.side_effect = lambda rows, *others, **options: sizes.append(rows.count()) or DEFAULT
+        _, report = stage_feed(warehouse, ACTIVITY, actions(spark, 1_010, uniq_id="id % 1000"))
+    assert (report.staged, report.quarantined, sizes) == (1_000, 10, [20])
+    assert tuples(warehouse.read(ACTIVITY.staging), "row_no") == [(number,) for number in range(1_000)]
+
+
+@pytest.mark.parametrize(("feed", "words"), [(ORDERS, repeats.SIEVE_WORDS), (ACTIVITY, 1), (PRICES, 1)])
+def test_a_sieve_of_any_size_stages_what_comparing_all_rows_does(spark, odd_folder, warehouse, feed, words):
+    rows, compared = Dataset(spark, odd_folder).rows(feed), Warehouse.scratch(spark)
+    _, expected = write_classified(compared, feed, staging.classify_rows(rows, feed))
+    with large_data_paths(spark), patch.object(repeats, "SIEVE_WORDS", words):
+        assert stage_feed(warehouse, feed, rows)[1] == expected
+    for table in (feed.staging, feed.quarantine, feed.row_counts):
+        assert tuples(warehouse.read(table)) == tuples(compared.read(table))
