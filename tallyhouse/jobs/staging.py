@@ -28,6 +28,9 @@ from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Rows of several lots are shuffled by lot if their files would otherwise hold fewer than this on average.
+MIN_FILE_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -49,7 +52,7 @@ class Intake:
     def read(self, warehouse: Warehouse, table: Table) -> DataFrame:
         return self._pick(warehouse.read(table, self.lots), own=True)
 
-    def replace(self, warehouse: Warehouse, table: Table, rows: DataFrame | None) -> None:
+    def replace(self, warehouse: Warehouse, table: Table, rows: DataFrame | None, grouped: bool = False) -> None:
         """Put `rows`, or nothing, in place of what an earlier attempt at these deliveries left in the table."""
 
         def beside_others(stored: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ class Intake:
         if warehouse.partitions(table, self.lots) and not self.read(warehouse, table).isEmpty():
             warehouse.rewrite(table, self.lots, beside_others)
         elif rows is not None:
-            warehouse.append(table, rows, self.lots)
+            warehouse.append(table, rows, self.lots, grouped)
 
     def _pick(self, rows: DataFrame, own: bool) -> DataFrame:
         if isinstance(self.deliveries, str):
@@ -132,7 +135,14 @@ def _stage_many(
             **_ORIGINS,
         )
         intake = intake or Intake.of(counts, found)
-        return intake, _write(warehouse, feed, sure.unionByName(decided), held(counts), found, intake, alone)
+        grouped = len(intake.lots) > 1 and found["staged"] >= MIN_FILE_ROWS * _unshuffled_files(rows)
+        classified = sure.unionByName(decided.hint("rebalance", "lot") if grouped else decided)
+        return intake, _write(warehouse, feed, classified, held(counts), found, intake, alone, grouped)
+
+
+def _unshuffled_files(rows: DataFrame) -> int:
+    """How many files `rows` make if each task writes its own: one for every lot that it holds."""
+    return rows.select(F.spark_partition_id(), "lot").distinct().count()
 
 
 def _row_counts(feed: Feed, delivered: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -151,13 +161,14 @@ def _write(
     found: Mapping[str, Any],
     intake: Intake,
     alone: bool,
+    grouped: bool = False,
 ) -> StagingReport:
     report = StagingReport(found["staged"], found["quarantined"], parsed_days(found["business_dates"]))
     replace = partial(intake.replace, warehouse)
     stage = partial(warehouse.replace, partitions=intake.lots) if alone else replace
     concurrently(
         warehouse.spark,
-        partial(stage, feed.staging, rows.where("reason IS NULL") if report.staged else None),
+        partial(stage, feed.staging, rows.where("reason IS NULL") if report.staged else None, grouped=grouped),
         partial(replace, feed.quarantine, rows.where("reason IS NOT NULL") if report.quarantined else None),
         partial(replace, feed.row_counts, counts if found["lots"] else None),
     )

@@ -102,18 +102,27 @@ class Warehouse:
     def has_files(self, table: Table) -> bool:
         return self._files.any_entry(table.location(self.root)) is not None
 
-    def append(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
-        """Add `rows`. Saying that they fall in just one of the `partitions` spares a shuffle."""
-        self._arranged(table, rows, partitions).write.insertInto(self.catalog.name(table))
+    def append(
+        self, table: Table, rows: DataFrame, partitions: Collection | None = None, grouped: bool = False
+    ) -> None:
+        """Add `rows`. Saying that they fall in just one of the `partitions` spares a shuffle.
+
+        So does saying that they are `grouped`: that their tasks as they are would write files of a useful size.
+        """
+        self._arranged(table, rows, partitions, grouped).write.insertInto(self.catalog.name(table))
 
-    def replace(self, table: Table, rows: DataFrame | None, partitions: Collection | None = None) -> None:
+    def replace(
+        self, table: Table, rows: DataFrame | None, partitions: Collection | None = None, grouped: bool = False
+    ) -> None:
         """Make `rows`, which must not be computed from the table, the whole table, or else empty it.
 
-        As in `append`, naming their `partitions` can spare a shuffle.
+        As in `append`, `partitions` and `grouped` can spare a shuffle.
         """
         self.recover(table)
         layout = self.catalog.ensure(table)
-        self._overwrite(layout, rows, partitions if layout.partition == table.partition else None, clear_others=True)
+        if layout.partition != table.partition:
+            partitions, grouped = None, False
+        self._overwrite(layout, rows, partitions, clear_others=True, grouped=grouped)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table with `rows` and read it back."""
@@ -221,7 +230,12 @@ class Warehouse:
         return self.spark.read.schema(ddl(layout.columns)).parquet(*folders)
 
     def _overwrite(
-        self, layout: Table, rows: DataFrame | None, partitions: Collection | None, clear_others: bool = False
+        self,
+        layout: Table,
+        rows: DataFrame | None,
+        partitions: Collection | None,
+        clear_others: bool = False,
+        grouped: bool = False,
     ) -> None:
         """Make `rows`, or nothing, the contents of `partitions` or of the whole table as it is stored."""
         name = self.catalog.name(layout)
@@ -234,7 +248,7 @@ class Warehouse:
             return f"PARTITION (`{layout.partition}` = {'NULL' if value is None else quoted(value)})"
 
         stored = self.partitions(layout, None if clear_others else partitions)
-        filled = set() if rows is None else self._swap_in(layout, rows, partitions)
+        filled = set() if rows is None else self._swap_in(layout, rows, partitions, grouped)
         if filled:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(clause, filled))}")
         # Spark leaves alone the partitions that get no rows, so those have to be emptied by name.
@@ -242,19 +256,21 @@ class Warehouse:
         for value in stored - filled:
             self.spark.sql(f"INSERT OVERWRITE {name} {clause(value)} SELECT {nulls} WHERE false")
 
-    def _swap_in(self, layout: Table, rows: DataFrame, partitions: Collection | None) -> set[str | None]:
+    def _swap_in(self, layout: Table, rows: DataFrame, partitions: Collection | None, grouped: bool) -> set[str | None]:
         """Replace the partitions that `rows` fall in, and return their values.
 
         The write names the folder and its own mode, so no option of the table or session can make it empty others.
         """
         rows = rows if partitions is None else _confined(layout, rows, partitions)
-        arranged, written = self._arranged(layout, rows, partitions), Observation()
+        arranged, written = self._arranged(layout, rows, partitions, grouped), Observation()
         writer = arranged.observe(written, F.expr(f"collect_set(array(string(`{layout.partition}`))) AS filled")).write
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(layout.partition)
         writer.parquet(layout.location(self.root), mode="overwrite")
         return {value for (value,) in written.get["filled"]}
 
-    def _arranged(self, table: Table, rows: DataFrame, partitions: Collection | None) -> DataFrame:
+    def _arranged(
+        self, table: Table, rows: DataFrame, partitions: Collection | None, grouped: bool = False
+    ) -> DataFrame:
         """`rows` with the table's stored columns, and grouped so that each task writes to few folders.
 
         Rebalancing splits a partition that holds a large share of the rows over many tasks. It
@@ -264,6 +280,8 @@ class Warehouse:
         rows = _conformed(layout, rows)
         if layout.partition is None or (partitions is not None and len(partitions) == 1):
             return rows
+        if grouped and layout.partition == table.partition:
+            return rows
         if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, layout.partition)
         return rows.hint("rebalance", layout.partition)

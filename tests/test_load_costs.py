@@ -95,3 +95,17 @@ def test_a_sieve_of_any_size_stages_what_comparing_all_rows_does(spark, odd_fold
         assert stage_feed(warehouse, feed, rows)[1] == expected
     for table in (feed.staging, feed.quarantine, feed.row_counts):
         assert tuples(warehouse.read(table)) == tuples(compared.read(table))
+
+
+@pytest.mark.parametrize("alone", [False, True])
+def test_tasks_that_fill_their_files_stage_many_deliveries_without_a_shuffle(spark, warehouse, as_if_large, alone):
+    stage_feed(warehouse, ACTIVITY, actions(spark, 80_000, day="id % 2"), alone=alone)
+    files = warehouse.read(ACTIVITY.staging).selectExpr("input_file_name() AS file", "lot", "row_no DIV 20000 AS task")
+    sizes = files.groupBy("file", "lot", "task").count()
+    assert tuples(sizes, "count(DISTINCT file)", "min(count)", "sum(count)") == [(8, 10_000, 80_000)]
+
+
+def test_deliveries_that_are_spread_thinly_over_tasks_are_still_gathered(spark, warehouse, as_if_large):
+    stage_feed(warehouse, ACTIVITY, actions(spark, 400, day="id % 5"))
+    staged = warehouse.read(ACTIVITY.staging)
+    assert (staged.count(), len(staged.inputFiles())) == (400, 5)
